@@ -9,8 +9,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from driftwork.functions.splines import stacked, stacks, stretch_costs
 
-# A timing has settled once no stretch, lengthened by 1%, changes the cost by over 0.001%.
-TOLERANCE = 1e-3
 MAX_STEPS = 400
 MEMORY = 8
 
@@ -58,7 +56,9 @@ def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
     return point
 
 
-def _settle(times: np.ndarray, positions: np.ndarray, ends: np.ndarray, free: slice) -> np.ndarray:
+def _settle(
+    times: np.ndarray, positions: np.ndarray, ends: np.ndarray, free: slice, tolerance: float
+) -> np.ndarray:
     """Share out anew the time of the `free` stretches. Log-weights keep every duration positive."""
 
     def schedule(logs: np.ndarray, chunks: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def _settle(times: np.ndarray, positions: np.ndarray, ends: np.ndarray, free: sl
         costs, slopes = stretch_costs(durations, positions[:, chunks], ends[:, chunks])
         gaps, slopes, cost = durations[free], slopes[free], costs.sum(axis=0)
         gradient = gaps * (slopes - (slopes * gaps).sum(axis=0) / gaps.sum(axis=0))
-        unsettled = np.abs(gradient).max(axis=0) > TOLERANCE * costs[free].sum(axis=0)
+        unsettled = np.abs(gradient).max(axis=0) > tolerance * costs[free].sum(axis=0)
         return np.log(cost), gradient / cost, unsettled
 
     start = np.log(np.diff(times, axis=0)[free])
@@ -86,17 +86,27 @@ def _settle(times: np.ndarray, positions: np.ndarray, ends: np.ndarray, free: sl
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def smoother_times(
-    times: pd.Series, positions: pd.Series, ends: pd.Series, first: pd.Series, last: pd.Series
+    times: pd.Series,
+    positions: pd.Series,
+    ends: pd.Series,
+    first: pd.Series,
+    last: pd.Series,
+    tolerance: pd.Series,
 ) -> pd.Series:
-    """Locally optimal times between the indexes `first` and `last`; settled ones come back as is."""
+    """Locally optimal times between the indexes `first` and `last`.
+
+    Times have settled, and come back unchanged, once lengthening any one stretch by 1% changes the
+    cost by at most `tolerance` percent.
+    """
     result = times.to_numpy(copy=True)
     for rows in stacks(positions, times.map(len), first, last):
         free = slice(first.iloc[rows[0]], last.iloc[rows[0]])
         if free.stop - free.start > 1:
             given = stacked(times, rows, -1)
             places = stacked(positions, rows, len(given), -1)
+            states = stacked(ends, rows, 2, 2, -1)
             with np.errstate(all="ignore"):
-                settled = _settle(given, places, stacked(ends, rows, 2, 2, -1), free)
+                settled = _settle(given, places, states, free, tolerance.iloc[0])
             for row, schedule in zip(rows, settled.T.copy(), strict=True):
                 result[row] = schedule
     return pd.Series(result)

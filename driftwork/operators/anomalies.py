@@ -5,13 +5,14 @@ Medians and quartile ranges are used because the learning days hold incidents of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwork.functions.numbers import squared, total
 
 # The quartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
+QUANTILE_ACCURACY = 100
 
 # A service's own baseline weighs as much as the fleet's once it rests on this many minutes.
 FLEET_WEIGHT_MINUTES = 30
@@ -20,35 +21,45 @@ FLEET_WEIGHT_MINUTES = 30
 HALF_SCORE_DISTANCE = 3.0
 
 
-def fit_baselines(points: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
-    """Each metric's `minutes`, `center` and `spread` per key, and for all keys under a null key."""
+def _center_and_spread(name: str) -> tuple[Column, Column]:
+    quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    return quartiles[1], (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
+
+
+def fit_baselines(points: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """One row per key with `<metric>_minutes`, `<metric>_center` and `<metric>_spread`."""
     figures = []
     for name in metrics:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+        center, spread = _center_and_spread(name)
         figures += [
             F.count(name).alias(f"{name}_minutes"),
-            quartiles[1].alias(f"{name}_center"),
-            ((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE).alias(f"{name}_spread"),
+            center.alias(f"{name}_center"),
+            spread.alias(f"{name}_spread"),
         ]
-    return points.rollup(key).agg(*figures)
+    return points.groupBy(*keys).agg(*figures)
+
+
+def _fleet_baseline(name: str) -> Column:
+    """The typical center, and a spread that covers both a key's noise and how keys differ."""
+    center, between = _center_and_spread(f"{name}_center")
+    within, _ = _center_and_spread(f"{name}_spread")
+    spread = F.nullif(F.hypot(between, within), F.lit(0.0))
+    return F.array(F.coalesce(center, F.lit(0.0)), F.coalesce(spread, F.lit(1.0)))
 
 
 def rate_anomalies(
-    points: DataFrame, baselines: DataFrame, key: str, metrics: Sequence[str]
+    points: DataFrame, baselines: DataFrame, keys: Sequence[str], metrics: Sequence[str]
 ) -> DataFrame:
     """Add `anomaly`, from 0 to 1, to the points that have every metric.
 
     A key's baseline is pulled towards the fleet's the less of it was seen, so an unknown key is
-    judged by the fleet alone. So is the spread of a metric that was stuck.
+    judged by the fleet alone. A metric that was stuck takes the fleet's spread.
     """
-    fleet = baselines.where(F.col(key).isNull()).first()
-    fleet = fleet.asDict() if fleet else {}
+    fleet = baselines.agg(*map(_fleet_baseline, metrics)).first()
     deviations = []
-    for name in metrics:
+    for name, (fleet_center, fleet_spread) in zip(metrics, fleet, strict=True):
         minutes = F.coalesce(f"{name}_minutes", F.lit(0))
         trust = minutes / (minutes + FLEET_WEIGHT_MINUTES)
-        fleet_center = fleet.get(f"{name}_center") or 0.0
-        fleet_spread = fleet.get(f"{name}_spread") or 1.0
         own_center = F.coalesce(f"{name}_center", F.lit(fleet_center))
         own_spread = F.coalesce(F.nullif(f"{name}_spread", F.lit(0.0)), F.lit(fleet_spread))
         center = trust * own_center + (1 - trust) * fleet_center
@@ -57,6 +68,6 @@ def rate_anomalies(
     distance = F.sqrt(total(deviations) / len(metrics))
     return (
         points.dropna(subset=list(metrics))
-        .join(baselines, key, "left")
+        .join(baselines, list(keys), "left")
         .select(*points.columns, (1 - 1 / (1 + distance / HALF_SCORE_DISTANCE)).alias("anomaly"))
     )

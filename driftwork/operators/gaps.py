@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from driftwork.functions.clock import MICROS_PER_MINUTE, epoch_minute
 from driftwork.functions.nesting import struct_of
 from driftwork.functions.numbers import finite, floor_div
-from driftwork.operators.relational import expand_range
+from driftwork.operators.relational import expand_range, with_keys
 from driftwork.sources.folders import materialize
 
-BLOCK_TICKS = 8192
+# Spark keeps a window's group in a plain array only up to 4,096 rows.
+BLOCK_TICKS = 4000
 
 
 def finite_means(values: Sequence[str]) -> list[Column]:
@@ -62,8 +63,8 @@ def regularize_grid(
     return grid.join(seen, [*keys, "ts"], "left").fillna({"readings": 0})
 
 
-def _anchor(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.struct("tick", F.col(name).alias("value")))
+def _tick_with(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.col("tick"))
 
 
 def _next_present(name: str) -> Column:
@@ -74,105 +75,104 @@ def _next_present(name: str) -> Column:
 def local_neighbours(points: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `next_tick` and each value's anchors, for groups that are known to be short.
 
-    `<value>_before` is the nearest `(tick, value)` at or before the row, `<value>_after` the
-    nearest after it.
+    `<value>_before` is the nearest value at or before the row and `<value>_after` the nearest after
+    it. They lie at `<value>_tick_before` and `<value>_tick_after`.
     """
     order = Window.partitionBy(*keys).orderBy("tick")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    ticks = {f"{name}_tick": _tick_with(name) for name in values}
     columns = {"next_tick": F.lead("tick").over(order)}
-    for name in values:
-        columns[f"{name}_before"] = F.last(f"{name}_own", ignorenulls=True).over(so_far)
-        columns[f"{name}_after"] = _next_present(f"{name}_own").over(order)
-    own = {f"{name}_own": _anchor(name) for name in values}
-    return points.withColumns(own).withColumns(columns).drop(*own)
+    for name in (*values, *ticks):
+        columns[f"{name}_before"] = F.last(name, ignorenulls=True).over(so_far)
+        columns[f"{name}_after"] = _next_present(name).over(order)
+    return points.withColumns(ticks).withColumns(columns).drop(*ticks)
 
 
-def _block_surroundings(blocked: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """For every block of a key's span, empty ones too, the nearest anchors outside the block."""
-    edges = [F.min("tick").alias("opening_tick"), F.max("tick").alias("closing_tick")]
-    anchors = {}
-    for name in values:
-        present = F.when(F.col(name).isNotNull(), F.col("tick"))
-        for edge, extreme, pick in (("opening", F.min, F.min_by), ("closing", F.max, F.max_by)):
-            anchor = struct_of(tick=extreme(present), value=pick(name, present))
-            edges.append(F.when(F.count(name) > 0, anchor).alias(f"{name}_{edge}"))
+def _borrowed_points(
+    blocked: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
+) -> DataFrame:
+    """For every block of a key's span, empty ones too, the points that make it self-contained.
+
+    These are each value's nearest points outside the block, a stand-in without values if the
+    block's first tick has no point, and a header without a tick. All carry the span's ends.
+    """
+
+    def point(tick: Column, **known: Column) -> Column:
+        return struct_of(tick=tick, **dict.fromkeys(values, F.lit(None).cast("double")) | known)
 
     order = Window.partitionBy(*keys).orderBy("block")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    edges = [F.min("tick").alias("opening_tick"), F.max("tick").alias("closing_tick")]
+    links = {
+        "first_tick": F.min("opening_tick").over(whole),
+        "last_tick": F.max("closing_tick").over(whole),
+        "last_covered": F.coalesce(F.lead("block").over(order) - 1, "block"),
+    }
+    # A block with points also answers for the empty blocks that follow it.
+    is_empty, start = F.col("covered") > F.col("block"), F.col("covered") * block_ticks
+    needs_stand_in = (start > F.col("first_tick")) & (start != F.col("opening_tick"))
+    borrowed = [point(F.lit(None)), F.when(needs_stand_in, point(start))]
     for name in values:
-        anchors[f"{name}_earlier"] = F.last(f"{name}_closing", ignorenulls=True).over(earlier)
-        anchors[f"{name}_later"] = _next_present(f"{name}_opening").over(order)
-    summaries = (
+        at, opening, closing = _tick_with(name), f"{name}_opening", f"{name}_closing"
+        for edge, extreme, pick in ((opening, F.min, F.min_by), (closing, F.max, F.max_by)):
+            outermost = point(extreme(at), **{name: pick(name, at)})
+            edges.append(F.when(F.count(name) > 0, outermost).alias(edge))
+        links[f"{name}_earlier"] = F.last(closing, ignorenulls=True).over(earlier)
+        links[f"{name}_later"] = _next_present(opening).over(order)
+        borrowed.append(F.coalesce(F.when(is_empty, F.col(closing)), f"{name}_earlier"))
+        borrowed.append(F.col(f"{name}_later"))
+    return (
         blocked.groupBy(*keys, "block")
         .agg(*edges)
-        .withColumns(
-            {
-                **anchors,
-                "first_tick": F.min("opening_tick").over(whole),
-                "last_tick": F.max("closing_tick").over(whole),
-                "later_tick": F.lead("opening_tick").over(order),
-                "last_empty": F.coalesce(F.lead("block").over(order) - 1, "block"),
-            }
+        .withColumns(links)
+        .withColumn("covered", F.explode(F.sequence("block", "last_covered")))
+        .select(
+            *keys,
+            F.col("covered").alias("block"),
+            "first_tick",
+            "last_tick",
+            F.inline(F.array_compact(F.array(*borrowed))),
         )
     )
 
-    # A block with points also answers for the empty blocks that follow it.
-    is_empty = F.col("covered") > F.col("block")
-    return summaries.withColumn("covered", F.explode(F.sequence("block", "last_empty"))).select(
-        *keys,
-        F.col("covered").alias("block"),
-        *("first_tick", "last_tick", "later_tick"),
-        *(f"{name}_later" for name in values),
-        *(
-            F.coalesce(F.when(is_empty, F.col(f"{name}_closing")), f"{name}_earlier").alias(
-                f"{name}_earlier"
-            )
-            for name in values
-        ),
-    )
-
 
 def neighbours(
     points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
 ) -> DataFrame:
     """`local_neighbours` for histories of any length; also adds `first_tick` and `last_tick`.
 
-    A block without points gets one stand-in row at its start, with `observed` false.
+    Stand-in rows, with `observed` false, make sure that `next_tick` is at most a block away. After
+    a key's last point it is simply the next tick.
     """
-    blocked = points.withColumn("block", floor_div(F.col("tick"), block_ticks))
     block = [*keys, "block"]
-    # Shuffling first keeps the anchors, which double a row's width, out of the shuffle.
-    inside = local_neighbours(blocked.repartition(*block), block, values)
-    fallbacks = {"next_tick": "later_tick"}
-    for name in values:
-        fallbacks |= {f"{name}_before": f"{name}_earlier", f"{name}_after": f"{name}_later"}
+    marks = {"block": floor_div(F.col("tick"), block_ticks), "observed": F.lit(True)}
+    blocked = with_keys(points.withColumns(marks), ["block"])
+    borrowed = _borrowed_points(blocked, keys, values, block_ticks)
+    # Shuffling first keeps the window's helper columns out of the shuffle.
+    together = blocked.unionByName(borrowed, allowMissingColumns=True).repartition(*block)
+    so_far = Window.partitionBy(*block).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    start, stop = F.col("block") * block_ticks, (F.col("block") + 1) * block_ticks
     return (
-        _block_surroundings(blocked, keys, values)
-        .join(inside, block, "left")
-        .withColumns(
-            {
-                **{name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()},
-                "observed": F.col("tick").isNotNull(),
-                "tick": F.coalesce("tick", F.col("block") * block_ticks),
-            }
-        )
-        .drop(*fallbacks.values())
+        local_neighbours(together, block, values)
+        .withColumns({name: F.first(name).over(so_far) for name in ("first_tick", "last_tick")})
+        .where((F.col("tick") >= start) & (F.col("tick") < stop))
+        .withColumn("next_tick", F.least("next_tick", stop, F.col("last_tick") + 1))
+        .withColumn("observed", F.col("observed").isNotNull())
     )
 
 
 def slope(name: str) -> Column:
     """A value's change per tick between a row's anchors; 0 before the first and after the last."""
-    before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-    rise = (after["value"] - before["value"]) / (after["tick"] - before["tick"])
-    return F.coalesce(rise, F.lit(0.0))
+    rise = F.col(f"{name}_after") - F.col(f"{name}_before")
+    run = F.col(f"{name}_tick_after") - F.col(f"{name}_tick_before")
+    return F.coalesce(rise / run, F.lit(0.0))
 
 
 def value_at(name: str, tick: Column) -> Column:
     """A value on the line between a row's anchors, or the nearest one if it has only one."""
-    before = F.col(f"{name}_before")
-    on_line = before["value"] + slope(name) * (tick - before["tick"])
-    return F.coalesce(on_line, F.col(f"{name}_after.value"))
+    on_line = F.col(f"{name}_before") + slope(name) * (tick - F.col(f"{name}_tick_before"))
+    return F.coalesce(on_line, f"{name}_after")
 
 
 def interpolate_gaps(
@@ -184,15 +184,11 @@ def interpolate_gaps(
     points are kept on their own ticks and are null on the added ones.
     """
     carried = [name for name in points.columns if name not in (*keys, "tick", *values)]
-    block_end = (F.col("block") + 1) * block_ticks
-    # A row fills up to the next point, or up to the stand-in of an empty block.
-    stop = F.when(F.col("next_tick") >= block_end + block_ticks, block_end)
-    stop = F.coalesce(stop, "next_tick", F.col("tick") + 1)
     filled = F.col("filled")
     is_own = filled == F.col("tick")
     return (
         neighbours(points, keys, values, block_ticks)
-        .withColumn("filled", F.explode(F.sequence("tick", stop - 1)))
+        .withColumn("filled", F.explode(F.sequence("tick", F.col("next_tick") - 1)))
         .select(
             *keys,
             filled.alias("tick"),
@@ -212,7 +208,7 @@ def find_gaps(
     def gap_from_here(name: str) -> Column:
         has_value = F.col(name).isNotNull()
         start = F.col("tick") + has_value.cast("long")
-        end = F.coalesce(F.col(f"{name}_after.tick") - 1, "last_tick")
+        end = F.coalesce(F.col(f"{name}_tick_after") - 1, "last_tick")
         opens = (has_value | (F.col("tick") == F.col("first_tick"))) & (start <= end)
         return F.when(opens, struct_of(metric=F.lit(name), start_tick=start, end_tick=end))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.numbers import floor_div, is_finite
+from driftwork.operators.relational import with_keys
 
 SERIES = ["bundle_id", "series_no"]
 BLOCK = [*SERIES, "block"]
@@ -20,11 +21,8 @@ SCALE = 10.0
 
 def usable_steps(steps: DataFrame, block_positions: int = BLOCK_POSITIONS) -> DataFrame:
     """The distinct finite increments, each with its `block`."""
-    return (
-        steps.where(is_finite("delta"))
-        .dropDuplicates([*SERIES, "pos"])
-        .withColumn("block", floor_div(F.col("pos"), block_positions))
-    )
+    usable = steps.where(is_finite("delta")).dropDuplicates([*SERIES, "pos"])
+    return with_keys(usable.withColumn("block", floor_div(F.col("pos"), block_positions)), BLOCK)
 
 
 def _rises(usable: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from driftwork.functions.credit import (
     next_period_end,
     outstanding,
 )
+from driftwork.operators.relational import cached
+from driftwork.sources.folders import materialize
 
 SNAPSHOT = ["loan_id", "snapshot_dt"]
 
@@ -145,16 +147,19 @@ def transition_flows(
     """Destination balance by period, the origin's `by`, both ratings, destination mob and dpd.
 
     Each side is reduced to the states that the result tells apart before the two meet, so a loan
-    adds at most one row to each flow, however many rows it has.
+    adds at most one row to each flow, however many rows it has. The flows are computed at once,
+    which lets the history be cached for its two roles and then released.
     """
-    origins = history.groupBy(
-        *dict.fromkeys([*SNAPSHOT, *by]), F.col("rating").alias("rating_from")
-    ).agg(F.count("*").alias("origins"))
-    destinations = history.groupBy(*SNAPSHOT, F.col("rating").alias("rating_to"), "mob", "dpd").agg(
-        F.sum("balance").alias("balance")
-    )
-    return (
-        pair_next_period(origins, destinations)
-        .groupBy("date_from", "date_to", *by, "rating_from", "rating_to", "mob", "dpd")
-        .agg(money_sum(F.col("balance") * F.col("origins")).alias("balance"))
-    )
+    origin = dict.fromkeys([*SNAPSHOT, *by, "rating"])
+    with cached(history.select(*origin, "mob", "dpd", "balance")) as states:
+        origins = states.groupBy(*origin).agg(F.count("*").alias("origins"))
+        destinations = states.groupBy(*SNAPSHOT, "rating", "mob", "dpd").agg(
+            F.sum("balance").alias("balance")
+        )
+        pairs = pair_next_period(
+            origins.withColumnRenamed("rating", "rating_from"),
+            destinations.withColumnRenamed("rating", "rating_to"),
+        )
+        flow = ["date_from", "date_to", *by, "rating_from", "rating_to", "mob", "dpd"]
+        balance = money_sum(F.col("balance") * F.col("origins")).alias("balance")
+        return materialize(pairs.groupBy(*flow).agg(balance))

@@ -1,6 +1,7 @@
 """Small relational steps that several families of operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,25 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose keys are all set, before they are combined with their own summary.
+
+    Spark would infer this test for one branch only. With it in both, they share one shuffle.
+    """
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows, partitioned as they are, for the actions run inside the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def normalize_shares(cells: DataFrame, by: Sequence[str], weight: str = "balance") -> DataFrame:
     """Add `share`, each cell's part of its group's weight. For cells that are already pooled."""
     group_weight = F.sum(weight).over(Window.partitionBy(*by))

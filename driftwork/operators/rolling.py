@@ -22,12 +22,16 @@ def feature_names(values: Sequence[str]) -> list[str]:
     return [f"{name}{suffix}" for suffix in ("", "_mean", "_std") for name in values]
 
 
-def _running_moments(values: Sequence[str], side: str, frame: WindowSpec) -> dict[str, Column]:
-    return {
-        f"{name}_{side}_{figure}": aggregate(name).over(frame)
-        for name in values
-        for figure, aggregate in (("mean", F.avg), ("variance", F.var_pop))
-    }
+def _with_running_moments(
+    rows: DataFrame, values: Sequence[str], side: str, frame: WindowSpec
+) -> DataFrame:
+    """Add `<value>_<side>_mean` and `_variance`. The mean of equal values is exactly that value."""
+    running, exact = {}, {}
+    for name in values:
+        mean, variance = f"{name}_{side}_mean", f"{name}_{side}_variance"
+        running |= {mean: F.avg(name).over(frame), variance: F.var_pop(name).over(frame)}
+        exact[mean] = F.when(F.col(variance) == 0, F.col(name)).otherwise(F.col(mean))
+    return rows.withColumns(running).withColumns(exact)
 
 
 def rolling_stats(
@@ -50,12 +54,11 @@ def rolling_stats(
 
     in_pane = Window.partitionBy(*keys, "shard", "pane").rowsBetween(Window.unboundedPreceding, 0)
     in_shard = Window.partitionBy(*keys, "shard").orderBy("pane", "position")
-    tails = _running_moments(values, "tail", in_pane.orderBy(F.desc("position")))
-    heads = _running_moments(values, "head", in_pane.orderBy("position"))
+    tails = [f"{name}_tail_{figure}" for name in values for figure in ("mean", "variance")]
     head_rows = (F.col("position") % width + 1).cast("double")
     parts = (
-        sharded.withColumns(tails)
-        .withColumns(heads)
+        sharded.transform(_with_running_moments, values, "tail", in_pane.orderBy(F.desc("position")))
+        .transform(_with_running_moments, values, "head", in_pane.orderBy("position"))
         .withColumns({name: F.lag(name, width - 1, 0.0).over(in_shard) for name in tails})
         .where(F.col("shard") == floor_div(pane, PANES_PER_SHARD))
     )

@@ -71,7 +71,8 @@ class IncidentModel:
 
 def newest_features(recent_points: DataFrame, keys: Sequence[str], scaler: Scaler) -> DataFrame:
     """The feature row of each key that spans two minutes or more, from its look-back's minutes."""
-    stats = latest_stats(scaler.apply(recent_points), keys, scaler.metrics, WINDOW_MINUTES)
+    scaled = scaler.apply(recent_points).repartition(*keys)
+    stats = latest_stats(scaled, keys, scaler.metrics, WINDOW_MINUTES)
     return stats.where(F.col("grid_points") > 1).withColumn("ts", minute_start(F.col("tick")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwork.sources.folders import materialize
 
-BINS = 1024
+BINS = 256
 SMALL_ZONE = 100_000
 
 # A zone spans `lo` to `hi`. It has `below` values under it, the greatest being `previous`;

@@ -16,6 +16,7 @@ from driftwork.sources.folders import materialize
 # Candidate schedules share out time by distance to these powers; 0 is even spacing.
 DISTANCE_POWERS = (0.0, 0.25, 0.5, 1.0)
 NEAR_TIE = 1e-6
+SEARCH_TOLERANCE = 1e-3
 MAX_SWEEPS = 12
 
 
@@ -79,27 +80,24 @@ def optimize_timing(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataF
     """The chunks with their inner times moved to a local minimum of the track's jerk.
 
     In a sweep all chunks search at once, each holding the times at its cuts. That settles a short
-    track. A long one is cut again half a chunk further on, until a sweep moves nothing.
+    track. A long one is cut again half a chunk further on, until a sweep moves nothing. The
+    tolerance grows with each sweep, so that neighbours do not trade slivers of time for ever.
     """
-    last_index = F.least("own_to", F.size("times") - 1)
-    searched = smoother_times(
-        "times", F.flatten("positions"), "track.end_states", "own_from", last_index
-    )
+    free = "own_from", F.least("own_to", F.size("times") - 1)
     is_long = F.col("track.points") > chunking.points
-    for sweep in range(MAX_SWEEPS):
-        if sweep:
-            chunks = cut_chunks(owned_pieces(chunks), chunking, sweep % 2 * chunking.points // 2)
-        # Chunks of one shape are searched as one array, so a task should get few shapes.
-        alike = [F.size("times"), "track.dims", "track_id", "chunk"]
-        chunks = materialize(
+    # Chunks of one shape are searched as one array, so a task should get few shapes.
+    alike = F.size("times"), "track.dims", "track_id", "chunk"
+    for sweep in range(1, MAX_SWEEPS + 1):
+        tolerance = F.lit(sweep * SEARCH_TOLERANCE)
+        times = smoother_times("times", F.flatten("positions"), "track.end_states", *free, tolerance)
+        searched = materialize(
             chunks.repartitionByRange(task_count(chunks), *alike)
-            .withColumn("searched", searched)
-            .withColumns({"moved": F.col("searched") != F.col("times"), "times": F.col("searched")})
-            .drop("searched")
+            .withColumns({"moved": times != F.col("times"), "times": times})
         )
-        if chunks.where(is_long & (F.col("moved") | (sweep == 0))).isEmpty():
-            break
-    return chunks.drop("moved")
+        if searched.where(is_long & (F.col("moved") | (sweep == 1))).isEmpty():
+            return searched.drop("moved")
+        chunks = cut_chunks(owned_pieces(searched), chunking, sweep % 2 * chunking.points // 2)
+    return chunks
 
 
 def passage_times(chunks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.nesting import pairwise, struct_of
 from driftwork.functions.numbers import floor_div, is_finite
+from driftwork.operators.relational import with_keys
 
 TIMED, UNTIMED = "timed", "untimed"
 ARRAYS = {"seqs": "seq", "times": "t", "positions": "pos"}
@@ -33,12 +34,13 @@ class Chunking:
 def _blocks(points: DataFrame, chunking: Chunking) -> DataFrame:
     """The distinct waypoints, in order, of each range of `seq`. Copies fold before the shuffle."""
     waypoint = F.struct("seq", "t", "pos", "vel", "acc", "device_id")
-    block = floor_div(F.col("seq"), chunking.points).alias("block")
+    blocked = points.withColumn("block", floor_div(F.col("seq"), chunking.points))
     found = F.col("found")
     # Copies that hold NaN can survive the set.
     is_new = F.filter(found, lambda point, i: ~point["seq"].eqNullSafe(F.get(found, i - 1)["seq"]))
     return (
-        points.groupBy("track_id", block)
+        with_keys(blocked, ["track_id", "block"])
+        .groupBy("track_id", "block")
         .agg(F.sort_array(F.collect_set(waypoint)).alias("found"))
         .select("track_id", "block", is_new.alias("waypoints"))
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from driftwork.operators import markov, matrix, panel
 from driftwork.operators.matrix import Run
 from driftwork.plans.migration import END, MAX_MOB, START, read_book
-from driftwork.sources.folders import materialize
 
 STANDARD_RUN = Run(1, START, END, MAX_MOB)
 
@@ -80,5 +79,4 @@ def matrix_backtest(
     learn_until: date = date(2022, 9, 30),
 ) -> DataFrame:
     """Test how well the shares of earlier months predict the rating mix of later months."""
-    flows = materialize(matrix.eligible_flows(read_book(spark, tables), [run]))
-    return matrix.backtest(flows, learn_until)
+    return matrix.backtest(matrix.eligible_flows(read_book(spark, tables), [run]), learn_until)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwork.operators import bootstrap, matrix, panel
 from driftwork.operators.matrix import BY_SEGMENT, ONE_PRODUCT, MatrixRules, Run
-from driftwork.sources.folders import materialize
 from driftwork.sources.stored import RunTable, store_path
 from driftwork.sources.tables import read_table
 
@@ -87,7 +86,7 @@ def replace_run(
 
     The book is read once for the whole queue.
     """
-    flows = materialize(matrix.eligible_flows(read_book(spark, tables), refreshes))
+    flows = matrix.eligible_flows(read_book(spark, tables), refreshes)
     table = matrix_table(spark, store)
     for run in refreshes:
         table.replace_runs(matrix.migration_matrix(flows, [run]))

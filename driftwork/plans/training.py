@@ -146,8 +146,8 @@ def learn_metric_anomalies(
     is_held_out = F.col("ts") >= midnight(holdout_from)
     earlier = minute_points(readings.where(~is_held_out), SERVICE, METRICS)
     later = minute_points(readings.where(is_held_out), SERVICE, METRICS)
-    fitted = anomalies.fit_baselines(earlier, "service_id", METRICS)
+    fitted = anomalies.fit_baselines(earlier, SERVICE, METRICS)
     baselines = publish(fitted, store, "metric_baselines")
-    return anomalies.rate_anomalies(later, baselines, "service_id", METRICS).select(
+    return anomalies.rate_anomalies(later, baselines, SERVICE, METRICS).select(
         "service_id", minute_start(F.col("tick")).alias("ts"), "anomaly"
     )

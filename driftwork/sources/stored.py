@@ -8,6 +8,7 @@ ever deleted: superseded folders are left to the owner's retention rules.
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -119,13 +120,14 @@ class StoredTable:
         return self._current([Version(batch, 1, path)])
 
     def _merge_up_to(self, batch: int) -> None:
-        span = 1
-        while (batch + 1) % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        if span > 1:
+        """Merge the newest folders under each size in turn, once together they reach that size."""
+        for size in (MERGE_EVERY**level for level in count(1)):
             live = self.versions.newest_first(before=batch + 1, live=True)
-            merged = self._newest([version for version in live if version.number > batch - span])
-            self.versions.commit(merged.write.parquet, batch, span)
+            small = [version for version in live if version.span < size]
+            span = batch - small[-1].number + small[-1].span if small else 0
+            if span < size:
+                return
+            self.versions.commit(self._newest(small).write.parquet, batch, span)
 
     def _newest(self, versions: Sequence[Version]) -> DataFrame:
         rows = self.spark.read.schema(self._file_schema).parquet(*(v.path for v in versions))

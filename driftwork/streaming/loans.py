@@ -16,6 +16,7 @@ from driftwork.operators.panel_audit import rating_moves
 from driftwork.operators.relational import normalize_shares
 from driftwork.plans.audits import COMBINATION
 from driftwork.plans.loads import RATINGS
+from driftwork.sources.folders import materialize
 from driftwork.sources.tables import SCHEMAS, read_table
 from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob, add_up
 
@@ -128,7 +129,7 @@ def stream_coverage(
     combinations.write(expected.withColumns(unseen), 0)
 
     def process(rows: DataFrame, batch: int) -> None:
-        combinations.write(rows.withColumn("missing", F.lit(False)), batch + 1)
+        combinations.write(materialize(rows).withColumn("missing", F.lit(False)), batch + 1)
 
     seen = (
         job.source("calibration_rows")

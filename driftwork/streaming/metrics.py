@@ -9,6 +9,7 @@ from driftwork.functions.numbers import finite, floor_div
 from driftwork.operators import requests
 from driftwork.operators.gaps import trailing_slice
 from driftwork.operators.profiles import summarize_metrics
+from driftwork.operators.relational import computed_once
 from driftwork.operators.scoring import LOOKBACK_MINUTES, SERVICE, newest_features
 from driftwork.sources.folders import materialize
 from driftwork.sources.models import load_incident_model
@@ -17,7 +18,7 @@ from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob, add_up
 
 MINUTE = ["service_id", "tick"]
 WINDOW = ["service_id", "metric", "end_hour"]
-WINDOW_HOURS = 24
+DAY_HOURS = 24
 
 MINUTE_SUMS = "tick bigint, readings bigint, " + ", ".join(
     f"{name}_sum double, {name}_count bigint" for name in METRICS
@@ -74,6 +75,8 @@ def stream_minute_metrics(
 
     def process(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
+        if rows.isEmpty():
+            return
         too_late.write(rows.where(is_late), batch)
         arrived = _minute_sums(rows.where(~is_late))
         merged = add_up(minutes.lookup(arrived, MINUTE, batch), arrived, MINUTE)
@@ -84,19 +87,45 @@ def stream_minute_metrics(
     return minutes.read().select("service_id", "ts", "readings", *METRICS)
 
 
+def _day_windows(readings: DataFrame) -> DataFrame:
+    """The `summary` of each metric's values in every window that the readings fall in.
+
+    Readings are summarized by hour. An hour is shuffled only to the two days on which its 24
+    windows end, and each day forms its windows from at most 47 such summaries.
+    """
+    hour, day, end = F.col("hour"), F.col("day"), F.col("end_hour")
+    hours = summarize_metrics(
+        readings.withColumn("hour", floor_div(F.unix_micros("ts") - 1, MICROS_PER_HOUR) + 1),
+        ["service_id", "hour"],
+        METRICS,
+        lambda metric: {"summary": Moments.of(finite(metric)).pack()},
+    )
+    days = F.sequence(floor_div(hour, DAY_HOURS), floor_div(hour + DAY_HOURS - 1, DAY_HOURS))
+    inside = F.filter("hours", lambda one: (one["hour"] <= end) & (one["hour"] > end - DAY_HOURS))
+    windows = (
+        hours.where(F.col("summary.n") > 0)
+        .withColumn("day", F.explode(days))
+        .groupBy("service_id", "metric", "day")
+        .agg(F.collect_list(F.struct("hour", "summary")).alias("hours"))
+        .withColumn("end_hour", F.explode(F.sequence(day * DAY_HOURS, (day + 1) * DAY_HOURS - 1)))
+    )
+    merged = computed_once(windows, summary=merge_all(inside["summary"]))
+    return merged.where(F.col("summary.n") > 0).select(*WINDOW, "summary")
+
+
 def stream_day_windows(
     spark: SparkSession, tables: str, *, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every metric's mean and deviation over the 24 hours up to and including each full hour.
 
     No reading is too late, so no watermark could close a window, and the windows live in the stored
-    table instead of the stream's state. Readings are summarized by hour before they fan out.
+    table instead of the stream's state.
     """
     job = StreamJob(spark, tables, store, "day_windows", pace)
     windows = job.table("windows", WINDOWS, WINDOW)
-    closing_hour = floor_div(F.unix_micros("ts") - 1, MICROS_PER_HOUR) + 1
     summary = Moments.unpack(F.col("summary"))
-    merged = merge_all(F.collect_list("summary"))
+    merged = summary.merge(Moments.unpack(F.col("held"))).pack()
+    updated = F.when(F.col("held").isNotNull(), merged).otherwise(F.col("summary"))
     figures = {
         "window_end": F.timestamp_micros(F.col("end_hour") * MICROS_PER_HOUR),
         "value_count": summary.n,
@@ -105,17 +134,10 @@ def stream_day_windows(
     }
 
     def process(rows: DataFrame, batch: int) -> None:
-        hours = summarize_metrics(
-            rows.withColumn("hour", closing_hour),
-            ["service_id", "hour"],
-            METRICS,
-            lambda metric: {"summary": Moments.of(finite(metric)).pack()},
-        )
-        ends = F.explode(F.sequence("hour", F.col("hour") + (WINDOW_HOURS - 1)))
-        arrived = hours.where(summary.n > 0).withColumn("end_hour", ends).drop("hour")
-        held = windows.lookup(arrived, WINDOW, batch).select(*arrived.columns)
-        updated = held.union(arrived).groupBy(*WINDOW).agg(merged.alias("summary"))
-        windows.write(updated.withColumns(figures), batch)
+        arrived = materialize(_day_windows(rows))
+        held = windows.lookup(arrived, WINDOW, batch).select(*WINDOW, F.col("summary").alias("held"))
+        changed = arrived.join(held, WINDOW, "left").withColumn("summary", updated)
+        windows.write(changed.withColumns(figures), batch)
 
     job.run(job.source("metric_readings"), process)
     return windows.read().select("service_id", "metric", *figures)

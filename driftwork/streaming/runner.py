@@ -43,7 +43,11 @@ class StreamJob:
         return StoredTable(self._spark, f"{self._folder}/{name}", schema, keys)
 
     def run(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
-        """Call `process` with each batch's new or changed rows and its id, and wait for the end."""
+        """Call `process` with each batch's new or changed rows and its id, and wait for the end.
+
+        If the stream has state of its own, `process` must first `materialize` its rows. Spark saves
+        that state only when they are read, and a replayed batch may skip all of its writes.
+        """
 
         def process_in_scope(rows: DataFrame, batch: int) -> None:
             with scratch_scope():

@@ -16,12 +16,13 @@ def spark():
         "driftwork-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.codegen.fallback": "false",
+            "spark.buffer.pageSize": "2m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftwork.sources.tables import SCHEMAS
+from driftwork.sources.tables import METRICS, SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
@@ -26,6 +26,17 @@ def write_table(folder, name, rows, part=0):
     pq.write_table(pa.Table.from_pylist(records, schema), path / f"part-{part:04d}.parquet")
 
 
+def write_model(folder):
+    """Write a scaler and linear model for the four metrics."""
+    figures = [
+        (100.0, 50.0, 0.8, -0.6, -0.1),
+        (300.0, 200.0, -0.3, 0.2, 0.1),
+        (0.01, 0.02, 0.7, -0.5, -0.2),
+        (10.0, 8.0, 0.4, -0.3, 0.2),
+    ]
+    write_table(folder, "metric_model", [(m, *row) for m, row in zip(METRICS, figures, strict=True)])
+
+
 def read_rows(folder, name):
     """A table's rows as dicts."""
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
