@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         headline = summary.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=summary)
         command.add_argument("tables", help="the folder of the input tables, or catalog:<database>")
-        command.add_argument("--output", help="a new folder for the result; default: show some rows")
+        command.add_argument("--output", help="a new folder for the result; default: show it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)

@@ -51,5 +51,5 @@ def merge_all(summaries: Column) -> Column:
     """Merge an array of `MOMENTS` structs, none of them empty, into one."""
     nothing = Moments(F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0)).pack()
     return F.aggregate(
-        summaries, nothing, lambda one, other: Moments.unpack(one).merge(Moments.unpack(other)).pack()
+        summaries, nothing, lambda a, b: Moments.unpack(a).merge(Moments.unpack(b)).pack()
     )

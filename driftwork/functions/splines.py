@@ -48,7 +48,8 @@ def _solve_chain(diagonal: np.ndarray, upper: np.ndarray, right: np.ndarray) ->
     inverse = _invert(diagonal[1::2])
     before, after = upper[0::2], upper[1::2]
     odd, inner = len(before), len(after)
-    alone, from_before, from_after = inverse @ right[1::2], inverse @ before.mT, inverse[:inner] @ after
+    alone = inverse @ right[1::2]
+    from_before, from_after = inverse @ before.mT, inverse[:inner] @ after
 
     even_diagonal, even_right = diagonal[0::2].copy(), right[0::2].copy()
     even_diagonal[:odd] -= before @ from_before

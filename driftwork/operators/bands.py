@@ -46,7 +46,7 @@ def flag_out_of_band(points: DataFrame, band: Band) -> DataFrame:
     return points.where(band.is_outside(x)).withColumns(
         {
             "side": F.when(is_low, "low").otherwise("high"),
-            "depth": F.when(is_low, band.low * band.scale - x).otherwise(x - band.high * band.scale),
+            "depth": F.greatest(band.low * band.scale - x, x - band.high * band.scale),
         }
     )
 

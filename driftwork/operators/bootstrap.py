@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.credit import money_sum
 from driftwork.functions.numbers import squared, total
-from driftwork.operators.matrix import CELL, MATRIX_ROW
+from driftwork.operators.matrix import MATRIX_ROW
+from driftwork.operators.panel import CELL
 from driftwork.operators.relational import join_nulls_equal, normalize_shares, task_count
 from driftwork.sources.folders import materialize
 
@@ -45,18 +46,18 @@ def _draws(spark: SparkSession, replicates: int, seed: int) -> DataFrame:
 
 
 def share_intervals(
-    loan_flows: DataFrame, replicates: int = 200, confidence: float = 0.95, seed: int = 0
+    moves: DataFrame, replicates: int = 200, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Each matrix cell's share with its percentile interval and standard error.
 
-    `loan_flows` are eligible flows that still carry `loan_id`. A replicate that has a cell's
+    `moves` are the eligible moves, each with its `loan_id`. A replicate that has a cell's
     matrix row but not the cell counts as a share of 0; one without the row does not count, and the
     column `replicates` tells how many did.
     """
     if not 2 <= replicates <= MAX_REPLICATES or not 0 < confidence < 1:
         raise ValueError(f"need 2 to {MAX_REPLICATES} replicates and a confidence inside (0, 1)")
     lots = materialize(
-        loan_flows.groupBy(*CELL, "loan_id")
+        moves.groupBy(*CELL, "loan_id")
         .agg(F.sum("balance").alias("balance"))
         .groupBy(*CELL, F.pmod(F.xxhash64("loan_id", F.lit(seed)), LOTS).alias("lot"))
         .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance"))

@@ -90,7 +90,7 @@ def centered() -> Column:
 
 
 def rescaled(scale: float = SCALE) -> Column:
-    """A level from exactly 0 at its series' least to exactly `scale`; null if the series is flat."""
+    """A level from exactly 0 at its series' least to exactly `scale`; null in a flat series."""
     level, least, greatest = F.col("level"), F.col("min_level"), F.col("max_level")
     between = F.least(scale * (level - least) / (greatest - least), F.lit(scale))
     return F.when(least < greatest, F.when(level == greatest, scale).otherwise(between))

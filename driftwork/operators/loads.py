@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.clock import midnight
 from driftwork.functions.credit import next_period_end, previous_period_end
-from driftwork.operators.panel import SNAPSHOT, LoanBook
+from driftwork.operators.panel import FLOW_KEY, SNAPSHOT, LoanBook
 from driftwork.operators.relational import join_nulls_equal
 from driftwork.sources.folders import materialize
 
-FLOW_KEY = [
-    *("date_from", "date_to", "product_type", "segment"),
-    *("rating_from", "rating_to", "mob", "dpd"),
-]
-
 
 def _loaded_before(day: date | None, otherwise: bool) -> Column:
     return F.lit(otherwise) if day is None else F.col("loaded_at") < midnight(day)

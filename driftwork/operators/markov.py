@@ -120,7 +120,8 @@ def balance_forecast(
         for mob, cohort in opening.groupby("mob"):
             amounts = np.bincount(cohort["rating"] - 1, cohort["amount"], DEFAULT_RATING)
             balances += list(_age(amounts, steps, mob, max_mob, months))
-        grid = pd.MultiIndex.from_product([range(months + 1), RATINGS], names=["month_no", "rating"])
+        axes = {"month_no": range(months + 1), "rating": RATINGS}
+        grid = pd.MultiIndex.from_product(axes.values(), names=list(axes))
         return grid.to_frame(index=False).assign(
             segment=opening["segment"].iloc[0], balance=balances.ravel()
         )

@@ -1,6 +1,7 @@
 """Rating migration matrices: pooling flows into runs, and judging the runs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,16 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.credit import DEFAULT_RATING, MONEY, money_sum, on_scale
+from driftwork.functions.nesting import struct_of
 from driftwork.operators.panel import (
+    CELL,
     PRODUCT_TYPE,
     LoanBook,
     PanelRules,
+    loan_moves,
     rating_history,
-    transition_flows,
+    sum_flows,
 )
 from driftwork.operators.relational import join_nulls_equal, normalize_shares
+from driftwork.sources.folders import materialize
 
-CELL = ["segment", "rating_from", "rating_to", "mob", "dpd"]
 MATRIX_ROW = ["segment", "rating_from", "mob", "dpd"]
 
 MATRIX_SCHEMA = """
@@ -76,10 +80,11 @@ def filter_transitions(flows: DataFrame, rules: MatrixRules = ONE_PRODUCT) -> Da
     return flows.where(keep)
 
 
-def eligible_flows(
-    book: LoanBook, runs: Sequence[Run], rules: MatrixRules = ONE_PRODUCT, by: Sequence[str] = ()
-) -> DataFrame:
-    """The flows that any of the runs may use, from one pass over the book."""
+@contextmanager
+def eligible_moves(
+    book: LoanBook, runs: Sequence[Run], rules: MatrixRules = ONE_PRODUCT
+) -> Iterator[DataFrame]:
+    """The `loan_moves` that any of the runs may use, from one pass over the book."""
     history = rating_history(
         book,
         start=min(run.start for run in runs),
@@ -87,8 +92,16 @@ def eligible_flows(
         max_mob=max(run.max_mob for run in runs),
         rules=rules.panel,
     )
-    flows = transition_flows(history, [*by, *rules.panel.detail_attributes, "segment"])
-    return filter_transitions(flows, rules)
+    with loan_moves(history) as moves:
+        yield filter_transitions(moves, rules)
+
+
+def eligible_flows(
+    book: LoanBook, runs: Sequence[Run], rules: MatrixRules = ONE_PRODUCT
+) -> DataFrame:
+    """The `eligible_moves` summed over loans, computed at once into a scratch table."""
+    with eligible_moves(book, runs, rules) as moves:
+        return materialize(sum_flows(moves))
 
 
 def pool_transitions(flows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -98,23 +111,19 @@ def pool_transitions(flows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _each_run(runs: Sequence[Run]) -> Column:
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(run.run_id).cast("long").alias("run_id"),
-                    F.lit(run.start).alias("start"),
-                    F.lit(run.end).alias("end"),
-                    F.lit(run.max_mob).alias("max_mob"),
-                )
-                for run in runs
-            )
+    def fields(run: Run) -> Column:
+        return struct_of(
+            run_id=F.lit(run.run_id).cast("long"),
+            start=F.lit(run.start),
+            end=F.lit(run.end),
+            max_mob=F.lit(run.max_mob),
         )
-    )
+
+    return F.inline(F.array(*map(fields, runs)))
 
 
 def observed_cells(flows: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Balance and share by run and cell, from eligible flows."""
+    """Balance and share by run and cell, from eligible moves or flows."""
     if len({run.run_id for run in runs}) < len(runs):
         raise ValueError("runs that are computed together need different ids")
     in_run = (
@@ -148,7 +157,7 @@ def add_absorbing_state(
 def migration_matrix(
     flows: DataFrame, runs: Sequence[Run], rules: MatrixRules = ONE_PRODUCT
 ) -> DataFrame:
-    """The complete rows of the runs, as `MATRIX_SCHEMA` lists them, from eligible flows."""
+    """The runs' complete rows, as in `MATRIX_SCHEMA`, from eligible moves or flows."""
     product_code = F.col("segment") if rules.segment_is_product else F.lit(1)
     cells = observed_cells(flows, runs).withColumn("product_code", product_code)
     return add_absorbing_state(cells, runs, rules).select(

@@ -97,7 +97,7 @@ def segment_peaks(segments: DataFrame) -> DataFrame:
     root = F.sqrt(F.greatest(squared(linear) - 4 * square * constant, F.lit(0.0)))
     # This form of the quadratic formula stays accurate when the square term all but vanishes.
     half_sum = -(linear + F.when(linear < 0, -root).otherwise(root)) / 2
-    zeros = _within_move(F.try_divide(half_sum, square)), _within_move(F.try_divide(constant, half_sum))
+    zeros = [_within_move(F.try_divide(a, b)) for a, b in pairwise([constant, half_sum, square])]
     marked = computed_once(
         segments,
         early=F.least(*zeros),

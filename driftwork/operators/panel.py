@@ -4,7 +4,8 @@ Repeated rows multiply in these joins. To get that result without producing the
 is first reduced to distinct rows with a count or a sum, and amounts are multiplied by the counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,6 +24,8 @@ from driftwork.operators.relational import cached
 from driftwork.sources.folders import materialize
 
 SNAPSHOT = ["loan_id", "snapshot_dt"]
+CELL = ["segment", "rating_from", "rating_to", "mob", "dpd"]
+FLOW_KEY = ["date_from", "date_to", "product_type", *CELL]
 
 # Warehouse codes of the trusted rating source, the modelled product type and self-build loans.
 RATING_SOURCE = "СВ ПВР"
@@ -100,9 +103,10 @@ def rating_history(
     grouping, which lets adaptive execution split a blanket application across tasks.
     """
     attributes = [*rules.detail_attributes, *rules.application_attributes]
+    number = F.col("app_id").cast("string").alias("application_no")
     applications = (
         classify_segment(book.applications, book.product_map, rules.self_build)
-        .groupBy(F.col("app_id").cast("string").alias("application_no"), *rules.application_attributes)
+        .groupBy(number, *rules.application_attributes)
         .agg(F.count("*").alias("copies"))
     )
     dpd = capped_dpd("days_past_due", rules.dpd_cap)
@@ -141,18 +145,18 @@ def pair_next_period(origins: DataFrame, destinations: DataFrame) -> DataFrame:
     )
 
 
-def transition_flows(
-    history: DataFrame, by: Sequence[str] = ("product_type", "segment")
-) -> DataFrame:
-    """Destination balance by period, the origin's `by`, both ratings, destination mob and dpd.
+@contextmanager
+def loan_moves(history: DataFrame) -> Iterator[DataFrame]:
+    """Each loan's part of each flow, for the actions run inside the block.
 
-    Each side is reduced to the states that the result tells apart before the two meet, so a loan
-    adds at most one row to each flow, however many rows it has. The flows are computed at once,
-    which lets the history be cached for its two roles and then released.
+    A flow is the destination's balance, once per origin row, by `FLOW_KEY`. Product and segment
+    are the origin's, and mob and dpd the destination's. Each side is reduced to those states before
+    the two meet, so a loan adds at most one row to a flow however many rows it has. The history is
+    cached for its two roles and released afterwards.
     """
-    origin = dict.fromkeys([*SNAPSHOT, *by, "rating"])
-    with cached(history.select(*origin, "mob", "dpd", "balance")) as states:
-        origins = states.groupBy(*origin).agg(F.count("*").alias("origins"))
+    origin = [name for name in ("product_type", "segment") if name in history.columns]
+    with cached(history.select(*SNAPSHOT, *origin, "rating", "mob", "dpd", "balance")) as states:
+        origins = states.groupBy(*SNAPSHOT, *origin, "rating").count()
         destinations = states.groupBy(*SNAPSHOT, "rating", "mob", "dpd").agg(
             F.sum("balance").alias("balance")
         )
@@ -160,6 +164,16 @@ def transition_flows(
             origins.withColumnRenamed("rating", "rating_from"),
             destinations.withColumnRenamed("rating", "rating_to"),
         )
-        flow = ["date_from", "date_to", *by, "rating_from", "rating_to", "mob", "dpd"]
-        balance = money_sum(F.col("balance") * F.col("origins")).alias("balance")
-        return materialize(pairs.groupBy(*flow).agg(balance))
+        yield pairs.withColumn("balance", F.col("balance") * F.col("count")).drop("count")
+
+
+def sum_flows(moves: DataFrame) -> DataFrame:
+    """Add up the loans' moves, one row per flow."""
+    key = [name for name in FLOW_KEY if name in moves.columns]
+    return moves.groupBy(*key).agg(money_sum("balance").alias("balance"))
+
+
+def transition_flows(history: DataFrame) -> DataFrame:
+    """All flows of a history, computed at once into a scratch table."""
+    with loan_moves(history) as moves:
+        return materialize(sum_flows(moves))

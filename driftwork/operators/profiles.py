@@ -31,7 +31,7 @@ def summarize_metrics(
 
 
 def long_metrics(readings: DataFrame, keep: Sequence[str], scaler: Scaler) -> DataFrame:
-    """One row per reading and `metric`, with its finite `value` or null, and that value `scaled`."""
+    """One row per reading and `metric`, with its finite `value` or null, and that `scaled`."""
 
     def columns(metric: str) -> dict[str, Column]:
         return {"value": finite(metric), "scaled": scaler.scale(metric, finite(metric))}

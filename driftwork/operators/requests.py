@@ -4,6 +4,8 @@ A payload looks like `{"params": {...}, "dataframe": {"timestamp": [...], "<metr
 is parsed once, into a variant, which keeps JSON types apart. No payload can raise an error.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +154,7 @@ def metric_rows(parts: DataFrame) -> DataFrame:
 def typed_params(parsed: DataFrame) -> DataFrame:
     """One row per parameter of each valid request, with its JSON type and value."""
     value, kind = F.col("value"), F.col("kind")
-    kinds = F.create_map(*(F.lit(text) for pair in KIND_BY_FIRST_CHARACTER.items() for text in pair))
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(KIND_BY_FIRST_CHARACTER.items())))
     return (
         _valid(parsed)
         .select("request_id", F.explode(F.col("params").cast(OBJECT)).alias("name", "value"))

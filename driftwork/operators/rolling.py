@@ -5,7 +5,7 @@ Both operators give the values, then every `<value>_mean`, then every `<value>_s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftwork.functions.moments import Moments
@@ -57,7 +57,7 @@ def rolling_stats(
     tails = [f"{name}_tail_{figure}" for name in values for figure in ("mean", "variance")]
     head_rows = (F.col("position") % width + 1).cast("double")
     parts = (
-        sharded.transform(_with_running_moments, values, "tail", in_pane.orderBy(F.desc("position")))
+        _with_running_moments(sharded, values, "tail", in_pane.orderBy(F.desc("position")))
         .transform(_with_running_moments, values, "head", in_pane.orderBy("position"))
         .withColumns({name: F.lag(name, width - 1, 0.0).over(in_shard) for name in tails})
         .where(F.col("shard") == floor_div(pane, PANES_PER_SHARD))
@@ -97,7 +97,8 @@ def latest_stats(
     stretches = (
         local_neighbours(points, keys, values)
         .withColumns({**newest, "last_tick": F.max("tick").over(whole)})
-        .withColumns({"n": F.greatest(last - first + 1.0, F.lit(0.0)), "middle": (first + last) / 2})
+        .withColumn("n", F.greatest(last - first + 1.0, F.lit(0.0)))
+        .withColumn("middle", (first + last) / 2)
     )
 
     n = F.col("n")

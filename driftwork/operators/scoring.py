@@ -1,9 +1,12 @@
 """From gappy service metrics to incident probabilities, alerts and their quality."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +64,34 @@ class LinearClassifier:
         return features.withColumn("score", logistic(self.intercept + terms))
 
 
+@dataclass(frozen=True)
+class PythonClassifier:
+    """A model fitted outside Spark, applied to batches of rows.
+
+    `load` runs once per task and returns a function from a pandas frame of the `features` to their
+    probabilities. If that gives several columns, the first is the incident probability.
+    """
+
+    load: Callable[[], Callable[[pd.DataFrame], ArrayLike]]
+    features: Sequence[str]
+
+    def score_rows(self, features: DataFrame) -> DataFrame:
+        """Add `score`, null where a feature is null. The model never sees such rows."""
+        load = self.load
+
+        @F.pandas_udf("double")
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            predict = load()
+            for batch in batches:
+                complete, scores = batch.dropna(), pd.Series(np.nan, batch.index)
+                if len(complete):
+                    outputs = np.asarray(predict(complete), dtype=float)
+                    scores[complete.index] = outputs.reshape(len(complete), -1)[:, 0]
+                yield scores
+
+        return features.withColumn("score", score(F.struct(*self.features)))
+
+
 @dataclass(frozen=True)
 class IncidentModel:
     """A classifier with the scaler that its features were made with."""
@@ -76,7 +107,9 @@ def newest_features(recent_points: DataFrame, keys: Sequence[str], scaler: Scale
     return stats.where(F.col("grid_points") > 1).withColumn("ts", minute_start(F.col("tick")))
 
 
-def latest_features(readings: DataFrame, scaler: Scaler, keys: Sequence[str] = SERVICE) -> DataFrame:
+def latest_features(
+    readings: DataFrame, scaler: Scaler, keys: Sequence[str] = SERVICE
+) -> DataFrame:
     """The newest feature row of each key. Readings before the look-back never matter."""
     recent = trailing_slice(readings, keys, LOOKBACK_MINUTES)
     return newest_features(minute_points(recent, keys, scaler.metrics), keys, scaler)
@@ -90,7 +123,9 @@ def score_latest(
     return scored.select(*keys, "ts", "grid_points", "score")
 
 
-def feature_history(readings: DataFrame, scaler: Scaler, keys: Sequence[str] = SERVICE) -> DataFrame:
+def feature_history(
+    readings: DataFrame, scaler: Scaler, keys: Sequence[str] = SERVICE
+) -> DataFrame:
     """Features for every minute of a key but its first, which has no deviation.
 
     If the readings have `incident`, so does a minute: true if any reading says so, else false if

@@ -20,7 +20,9 @@ SMALL_ZONE = 100_000
 SURROUNDINGS = ["below", "previous", "following", "points"]
 
 
-def _narrow(candidates: DataFrame, keys: Sequence[str], target: Column, bin_of: Column) -> DataFrame:
+def _narrow(
+    candidates: DataFrame, keys: Sequence[str], target: Column, bin_of: Column
+) -> DataFrame:
     """Each group's next zone: the first bin that reaches the target, or else its last."""
     order = Window.partitionBy(*keys).orderBy("bin")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -83,13 +83,14 @@ def optimize_timing(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataF
     track. A long one is cut again half a chunk further on, until a sweep moves nothing. The
     tolerance grows with each sweep, so that neighbours do not trade slivers of time for ever.
     """
+    curve = F.flatten("positions"), "track.end_states"
     free = "own_from", F.least("own_to", F.size("times") - 1)
     is_long = F.col("track.points") > chunking.points
     # Chunks of one shape are searched as one array, so a task should get few shapes.
     alike = F.size("times"), "track.dims", "track_id", "chunk"
     for sweep in range(1, MAX_SWEEPS + 1):
         tolerance = F.lit(sweep * SEARCH_TOLERANCE)
-        times = smoother_times("times", F.flatten("positions"), "track.end_states", *free, tolerance)
+        times = smoother_times("times", *curve, *free, tolerance)
         searched = materialize(
             chunks.repartitionByRange(task_count(chunks), *alike)
             .withColumns({"moved": times != F.col("times"), "times": times})
@@ -106,6 +107,11 @@ def passage_times(chunks: DataFrame) -> DataFrame:
     return owned_pieces(chunks).select("track_id", waypoints)
 
 
+def _in_order(*columns: str) -> Column:
+    """Aggregate the last column's values into an array that is sorted by the other columns."""
+    return F.sort_array(F.collect_list(F.struct(*columns)))[columns[-1]]
+
+
 def smoothing_report(even: DataFrame, optimized: DataFrame) -> DataFrame:
     """One row per track: its cost before and after, and its times and samples as arrays.
 
@@ -116,9 +122,9 @@ def smoothing_report(even: DataFrame, optimized: DataFrame) -> DataFrame:
     times = (
         owned_pieces(curves)
         .groupBy("track_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("start", "times")))["times"]).alias("times"))
+        .agg(F.flatten(_in_order("start", "times")).alias("times"))
     )
-    coordinates = F.sort_array(F.collect_list(F.struct("sample_no", "dim", "position")))["position"]
+    coordinates = _in_order("sample_no", "dim", "position")
     dims = F.col("dims")
     by_sample = F.transform(
         F.sequence(F.lit(1), F.size("flat"), dims), lambda at: F.slice("flat", at, dims)

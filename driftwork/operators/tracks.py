@@ -143,10 +143,11 @@ def cut_chunks(pieces: DataFrame, chunking: Chunking = Chunking(), shift: int =
         floor_div(F.least(stop + chunking.margin, points) - 1 + lead, chunking.points),
     )
     first = F.greatest(start, own_start - chunking.margin)
+    offset = first - start + 1
     length = F.least(stop, own_start + chunking.points + chunking.margin) - first
     part = struct_of(
         start=first,
-        **{name: F.slice(name, (first - start + 1).cast("int"), length.cast("int")) for name in ARRAYS},
+        **{name: F.slice(name, offset.cast("int"), length.cast("int")) for name in ARRAYS},
     )
     return (
         pieces.withColumn("chunk", F.explode(reached))

@@ -59,7 +59,8 @@ ROLL_RATES = f"""
             ON d.loan_id = o.loan_id AND d.snapshot_dt = last_day(o.snapshot_dt + 1)
           GROUP BY ALL HAVING balance > 0)"""
 
-COMBINATION_COUNTS = f"SELECT {COMBINATION}, count(*) AS row_count FROM calibration_rows GROUP BY ALL"
+COMBINATION_COUNTS = f"""
+    SELECT {COMBINATION}, count(*) AS row_count FROM calibration_rows GROUP BY ALL"""
 
 MISSING_COMBINATIONS = f"""
     SELECT DISTINCT {COMBINATION}

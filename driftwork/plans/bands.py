@@ -87,7 +87,7 @@ def calibrate_shared_band(
 
 
 def search_band(spark: SparkSession, tables: str, *, target: int = TARGET) -> DataFrame:
-    """Tune each bundle's band by repeated trials, stopping once it flags exactly `target` points."""
+    """Tune each bundle's band by repeated trials, stopping once it flags `target` points."""
     return bands.search_band(_points(spark, tables), target)
 
 
@@ -104,6 +104,6 @@ def approx_band_levels(
 
 
 def calibrate_metric_bands(spark: SparkSession, tables: str, *, percent: float = 1.0) -> DataFrame:
-    """Calibrate limits for each service's metrics so that about `percent` of readings fall outside."""
+    """Calibrate each service's metric limits so that about `percent` of readings fall outside."""
     readings = read_table(spark, tables, "metric_readings")
     return bands.calibrate_metric_bands(readings, SERVICE, METRICS, percent)

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from driftwork.operators import markov, matrix, panel
 from driftwork.operators.matrix import Run
 from driftwork.plans.migration import END, MAX_MOB, START, read_book
+from driftwork.sources.folders import materialize
 
 STANDARD_RUN = Run(1, START, END, MAX_MOB)
 
 
 def _cells(book: panel.LoanBook, run: Run) -> DataFrame:
-    return matrix.pool_transitions(matrix.eligible_flows(book, [run]), matrix.CELL)
+    with matrix.eligible_moves(book, [run]) as moves:
+        return materialize(matrix.pool_transitions(moves, panel.CELL))
 
 
 def _closing_portfolio(book: panel.LoanBook, run: Run) -> DataFrame:

@@ -9,9 +9,11 @@ _CLOSING = f"""
 
 RATING_MATRIX = f"""
     WITH pooled AS (
-        SELECT segment, rating_from, rating_to, sum(balance) AS balance FROM ({_CELLS}) GROUP BY ALL),
+        SELECT segment, rating_from, rating_to, sum(balance) AS balance
+        FROM ({_CELLS}) GROUP BY ALL),
     dense AS (
-        SELECT s.segment, i::INT AS rating_from, j::INT AS rating_to, coalesce(balance, 0) AS balance
+        SELECT s.segment, i::INT AS rating_from, j::INT AS rating_to,
+               coalesce(balance, 0) AS balance
         FROM (SELECT *, unnest(range(1, 27)) AS j
               FROM (SELECT DISTINCT segment, unnest(range(1, 27)) AS i FROM pooled)) s
         LEFT JOIN pooled p

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.clock import midnight, utc_day
 from driftwork.operators import loads
-from driftwork.operators.panel import SNAPSHOT, rating_history, transition_flows
+from driftwork.operators.panel import FLOW_KEY, SNAPSHOT, loan_moves, rating_history, sum_flows
 from driftwork.plans.migration import END, MAX_MOB, START, read_book
 from driftwork.sources.stored import StoredTable, store_path
 from driftwork.sources.tables import read_table
@@ -34,19 +34,19 @@ def merge_late_flows(
 ) -> DataFrame:
     """Keep the stored rating flows current as new and late snapshots are loaded.
 
-    Load n holds the rows loaded before the n-th cut-off and, with `take_rest`, a last load holds all
-    later ones. Finished loads are skipped, so a restart goes on with the unfinished one. A scheduled
+    Load n holds the rows loaded before the n-th cut-off and, with `take_rest`, a last load holds
+    the rest. Finished loads are skipped, so a restart goes on with the unfinished one. A scheduled
     job turns `take_rest` off and adds one cut-off each time.
     """
     if list(cutoffs) != sorted(cutoffs):
         raise ValueError("cutoffs must be in ascending order")
     book = read_book(spark, tables)
-    table = StoredTable(spark, store_path(spark, store, "rating_flows"), FLOWS, loads.FLOW_KEY)
+    table = StoredTable(spark, store_path(spark, store, "rating_flows"), FLOWS, FLOW_KEY)
     periods = list(pairwise([None, *cutoffs, None] if take_rest else [None, *cutoffs]))
     for batch in range(table.versions.next_number(), len(periods)):
         restated = loads.restatement(book, *periods[batch])
-        changes = transition_flows(rating_history(restated, start, end, MAX_MOB))
-        table.write(loads.revised_flows(table.read(), changes, load=batch + 1), batch)
+        with loan_moves(rating_history(restated, start, end, MAX_MOB)) as moves:
+            table.write(loads.revised_flows(table.read(), sum_flows(moves), batch + 1), batch)
     return table.read()
 
 

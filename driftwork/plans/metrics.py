@@ -36,7 +36,8 @@ def _minutes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _scored_minutes(spark: SparkSession, tables: str, model: str | None) -> DataFrame:
-    return scoring.score_history(_readings(spark, tables), load_incident_model(spark, tables, model))
+    incident_model = load_incident_model(spark, tables, model)
+    return scoring.score_history(_readings(spark, tables), incident_model)
 
 
 def load_metrics(spark: SparkSession, tables: str, *, scaler: str | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def interpolate_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metric_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """List the stretches in which a service's metric is missing and scores rest on filled values."""
+    """List the stretches in which a service's metric is missing and has to be filled."""
     start, end = F.col("start_tick"), F.col("end_tick")
     return gaps.find_gaps(_minutes(spark, tables), SERVICE, METRICS).select(
         "service_id",

@@ -66,10 +66,12 @@ _FEATURES = f"{_wide('scaled')}, {_wide('mean', '_mean')}, {_wide('std', '_std')
 _HISTORY = f"({rolled(_MINUTES)}) WHERE grid_points > 1"
 _NEWEST = f"({rolled(lookback(_MINUTES))}) WHERE grid_points > 1 AND is_newest"
 
-FILLED_MINUTES = f"SELECT id AS service_id, ts, {_wide('value')} FROM ({_filled(_MINUTES)}) GROUP BY ALL"
+FILLED_MINUTES = f"""
+    SELECT id AS service_id, ts, {_wide("value")} FROM ({_filled(_MINUTES)}) GROUP BY ALL"""
 FEATURE_HISTORY = f"SELECT id AS service_id, ts, {_FEATURES} FROM {_HISTORY} GROUP BY ALL"
 LATEST_FEATURES = f"SELECT id AS service_id, ts, {_FEATURES} FROM {_NEWEST} GROUP BY ALL"
-SCORE_HISTORY = f"SELECT id AS service_id, ts, observed, {SCORE} AS score FROM {_HISTORY} GROUP BY ALL"
+SCORE_HISTORY = f"""
+    SELECT id AS service_id, ts, observed, {SCORE} AS score FROM {_HISTORY} GROUP BY ALL"""
 LATEST_SCORES = f"""
     SELECT id AS service_id, ts, grid_points::INT AS grid_points, {SCORE} AS score
     FROM {_NEWEST} GROUP BY ALL"""
@@ -122,7 +124,8 @@ THRESHOLD_REPORT = f"""
            true_alerts / nullif(true_alerts + false_alerts, 0) AS alert_precision,
            true_alerts / nullif(true_alerts + missed, 0) AS alert_recall
     FROM (SELECT *, unnest(range(1, 100)) AS pct
-          FROM (SELECT score, incident FROM ({SCORE_HISTORY}) JOIN ({_LABELS}) USING (service_id, ts)
+          FROM (SELECT score, incident
+                FROM ({SCORE_HISTORY}) JOIN ({_LABELS}) USING (service_id, ts)
                 UNION ALL SELECT NULL, NULL))
     GROUP BY pct"""
 

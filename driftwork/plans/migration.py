@@ -37,9 +37,11 @@ def matrix_table(spark: SparkSession, store: str | None) -> RunTable:
 def _refresh(
     spark: SparkSession, tables: str, runs: Sequence[Run], rules: MatrixRules, store: str | None
 ) -> DataFrame:
-    flows = matrix.eligible_flows(read_book(spark, tables), runs, rules)
     table = matrix_table(spark, store)
-    table.replace_runs(matrix.migration_matrix(flows, runs, rules))
+    with matrix.eligible_moves(read_book(spark, tables), runs, rules) as moves:
+        # Several runs each take a copy of their flows, so those are summed over loans first.
+        flows = panel.sum_flows(moves) if len(runs) > 1 else moves
+        table.replace_runs(matrix.migration_matrix(flows, runs, rules))
     return table.read([run.run_id for run in runs])
 
 
@@ -142,9 +144,8 @@ def matrix_share_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """Put a confidence interval on each observed cell's share by resampling whole loans."""
-    run = Run(1, start, end, max_mob)
-    flows = matrix.eligible_flows(read_book(spark, tables), [run], by=["loan_id"])
-    return bootstrap.share_intervals(flows, replicates, confidence, seed)
+    with matrix.eligible_moves(read_book(spark, tables), [Run(1, start, end, max_mob)]) as moves:
+        return bootstrap.share_intervals(moves, replicates, confidence, seed)
 
 
 def classify_segment(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,14 +168,24 @@ def filter_snapshots(
 
 
 def rating_history(
-    spark: SparkSession, tables: str, *, start: date = START, end: date = END, max_mob: int = MAX_MOB
+    spark: SparkSession,
+    tables: str,
+    *,
+    start: date = START,
+    end: date = END,
+    max_mob: int = MAX_MOB,
 ) -> DataFrame:
     """Build the panel behind the matrix: balance by loan, date, rating, segment, age and dpd."""
     return panel.rating_history(read_book(spark, tables), start, end, max_mob)
 
 
 def transition_flows(
-    spark: SparkSession, tables: str, *, start: date = START, end: date = END, max_mob: int = MAX_MOB
+    spark: SparkSession,
+    tables: str,
+    *,
+    start: date = START,
+    end: date = END,
+    max_mob: int = MAX_MOB,
 ) -> DataFrame:
     """Sum the balance that moves between ratings in each period, before any cut or pooling."""
     history = rating_history(spark, tables, start=start, end=end, max_mob=max_mob)
@@ -182,7 +193,12 @@ def transition_flows(
 
 
 def filter_transitions(
-    spark: SparkSession, tables: str, *, start: date = START, end: date = END, max_mob: int = MAX_MOB
+    spark: SparkSession,
+    tables: str,
+    *,
+    start: date = START,
+    end: date = END,
+    max_mob: int = MAX_MOB,
 ) -> DataFrame:
     """List the flows that enter the matrix, to trace a cell back to its periods."""
     return matrix.eligible_flows(read_book(spark, tables), [Run(1, start, end, max_mob)])

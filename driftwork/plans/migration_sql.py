@@ -43,15 +43,17 @@ def flows(panel: str) -> str:
     WITH panel AS ({panel})
     SELECT o.snapshot_dt AS date_from, d.snapshot_dt AS date_to, o.product_type, o.segment,
            o.rating AS rating_from, d.rating AS rating_to, d.mob, d.dpd, sum(d.balance) AS balance
-    FROM panel o JOIN panel d ON d.loan_id = o.loan_id AND d.snapshot_dt = last_day(o.snapshot_dt + 1)
+    FROM panel o JOIN panel d
+      ON d.loan_id = o.loan_id AND d.snapshot_dt = last_day(o.snapshot_dt + 1)
     GROUP BY ALL"""
 
 
 def matrix(run: Run, by_segment: bool = False) -> str:
     """The rows of one matrix run."""
     return f"""(
-    SELECT {"segment" if by_segment else 1} AS product_code, rating_from, rating_to, mob, dpd, balance,
-           balance::DOUBLE / sum(balance) OVER (PARTITION BY segment, rating_from, mob, dpd) AS share,
+    SELECT {"segment" if by_segment else 1} AS product_code, rating_from, rating_to, mob, dpd,
+           balance, balance::DOUBLE
+           / sum(balance) OVER (PARTITION BY segment, rating_from, mob, dpd) AS share,
            {run.run_id}::BIGINT AS run_id, now() AS created_at, segment
     FROM (
         SELECT segment, rating_from, rating_to, mob, dpd, sum(balance) AS balance
@@ -78,7 +80,8 @@ ELIGIBLE_FLOWS = f"""
     SELECT * FROM ({TRANSITION_FLOWS})
     WHERE product_type = 'ПК' AND dpd < 93 AND date_to NOT IN ('2021-12-31', '2022-04-30')"""
 
-REFRESHED_RUNS = " UNION ALL ".join({run.run_id: matrix(run) for run in STANDARD_REFRESHES}.values())
+_LAST_REFRESHES = {run.run_id: run for run in STANDARD_REFRESHES}
+REFRESHED_RUNS = " UNION ALL ".join(map(matrix, _LAST_REFRESHES.values()))
 
 BACKFILLED_RUNS = " UNION ALL ".join(
     matrix(Run(int(f"{_month_end(month):%Y%m}"), _month_end(month - 12), _month_end(month)))

@@ -26,7 +26,8 @@ EASED_SAMPLES = """
         SELECT *, x1 - x0 AS d, floor(d / mean_velocity * frequency)::BIGINT AS n,
                unnest(range(1, n)) AS sample_no
         FROM (SELECT DISTINCT * FROM axis_moves)
-        WHERE isfinite(x0 + x1 + mean_velocity + frequency) AND mean_velocity <> 0 AND frequency > 0)
+        WHERE isfinite(x0 + x1 + mean_velocity + frequency)
+          AND mean_velocity <> 0 AND frequency > 0)
     SELECT move_id, sample_no, sample_no / frequency AS t,
            x0 + d * (10 * u ** 3 - 15 * u ** 4 + 6 * u ** 5) AS position,
            30 * d * u ** 2 * (1 - u) ** 2 * frequency / n AS velocity

@@ -84,7 +84,8 @@ def train_incident_model(
     scaling = models.load_scaler(spark, tables, scaler)
     examples, held_out = _labelled_minutes(spark, tables, scaling, holdout_from)
     path = store_path(spark, store, "incident_model")
-    models.save_incident_model(spark, path, scaling, Blend([LOGISTIC.fit(examples, FEATURES)], [1.0]))
+    fitted = Blend([LOGISTIC.fit(examples, FEATURES)], [1.0])
+    models.save_incident_model(spark, path, scaling, fitted)
     scored = models.load_incident_model(spark, tables, path).classifier.score_rows(held_out)
     return scored.select(
         "service_id", "ts", F.col("label").alias("incident"), F.col("score").alias("probability")

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, has no statistics by which files could be skipped.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The ids of answered requests outgrow the heap, where streaming state is kept by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job can hold more generated classes than the default of 100, and streams reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time to build a plan.
@@ -20,6 +25,7 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "driftwork", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Its master, size and shared folder come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -110,7 +110,8 @@ def stream_rating_transitions(
         shares = normalize_shares(totals, ["date_to", "rating_from"], weight="loans")
         counts.write(shares.withColumn("_removed", F.col("loans") == 0), batch)
 
-    job.run(trusted_ratings(job.source("risk_snapshots")).where(is_month_end("snapshot_dt")), process)
+    arriving = trusted_ratings(job.source("risk_snapshots"))
+    job.run(arriving.where(is_month_end("snapshot_dt")), process)
     return counts.read()
 
 

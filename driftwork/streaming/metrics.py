@@ -1,6 +1,6 @@
 """Streams over service readings and scoring requests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_minute, minute_start
@@ -9,7 +9,7 @@ from driftwork.functions.numbers import finite, floor_div
 from driftwork.operators import requests
 from driftwork.operators.gaps import trailing_slice
 from driftwork.operators.profiles import summarize_metrics
-from driftwork.operators.relational import computed_once
+from driftwork.operators.relational import computed_once, join_nulls_equal
 from driftwork.operators.scoring import LOOKBACK_MINUTES, SERVICE, newest_features
 from driftwork.sources.folders import materialize
 from driftwork.sources.models import load_incident_model
@@ -44,12 +44,8 @@ def _minute_sums(readings: DataFrame) -> DataFrame:
 
 
 def _with_means(sums: DataFrame) -> DataFrame:
-    return sums.withColumns({name: F.try_divide(f"{name}_sum", f"{name}_count") for name in METRICS})
-
-
-def _canonical(name: str) -> Column:
-    """Streaming state compares bytes, so give NaN and zero one bit pattern each."""
-    return F.nanvl(F.col(name) + 0.0, F.lit(float("nan")))
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in METRICS}
+    return sums.withColumns(means)
 
 
 def stream_minute_metrics(
@@ -57,33 +53,31 @@ def stream_minute_metrics(
     tables: str,
     *,
     late_minutes: int = LOOKBACK_MINUTES,
-    disorder: str = "1 day",
     store: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Ingest distinct readings into a wide table with one row per service and minute.
 
-    Readings received more than `late_minutes` after their time are set aside in `too_late`. Files
-    must come in the order of `received_at`, give or take `disorder`: that is the watermark after
-    which a reading is forgotten, and anything received before it counts as seen.
+    Readings received more than `late_minutes` after their time are set aside in `too_late`. A
+    watermark would silently drop a file that turns up out of order, so copies are looked up among
+    the stored readings instead. Copies share `received_at`, which confines that to a few files.
     """
     job = StreamJob(spark, tables, store, "minute_metrics", pace)
     too_late = job.table("too_late", SCHEMAS["metric_readings"])
+    readings = job.table("readings", SCHEMAS["metric_readings"])
     minutes = job.table("minutes", MINUTES, MINUTE)
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     is_late = delay > late_minutes * MICROS_PER_MINUTE
 
     def process(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        if rows.isEmpty():
-            return
         too_late.write(rows.where(is_late), batch)
-        arrived = _minute_sums(rows.where(~is_late))
+        seen = readings.lookup(rows, ["received_at"], batch)
+        unseen = join_nulls_equal(rows.where(~is_late).distinct(), seen, rows.columns, "left_anti")
+        arrived = _minute_sums(readings.write(unseen, batch))
         merged = add_up(minutes.lookup(arrived, MINUTE, batch), arrived, MINUTE)
         minutes.write(_with_means(merged).withColumn("ts", minute_start(F.col("tick"))), batch)
 
-    readings = job.source("metric_readings").withColumns({m: _canonical(m) for m in METRICS})
-    job.run(readings.withWatermark("received_at", disorder).dropDuplicates(), process)
+    job.run(job.source("metric_readings"), process)
     return minutes.read().select("service_id", "ts", "readings", *METRICS)
 
 
@@ -135,7 +129,8 @@ def stream_day_windows(
 
     def process(rows: DataFrame, batch: int) -> None:
         arrived = materialize(_day_windows(rows))
-        held = windows.lookup(arrived, WINDOW, batch).select(*WINDOW, F.col("summary").alias("held"))
+        earlier = windows.lookup(arrived, WINDOW, batch)
+        held = earlier.select(*WINDOW, F.col("summary").alias("held"))
         changed = arrived.join(held, WINDOW, "left").withColumn("summary", updated)
         windows.write(changed.withColumns(figures), batch)
 
@@ -202,7 +197,8 @@ def stream_score_requests(
         rows = materialize(rows)
         parsed = requests.parse_requests(rows)
         answered = answers.write(requests.answer_requests(parsed, incident_model), batch)
-        refused = rows.join(answered.where(F.col("status") == "rejected"), "request_id", "left_semi")
+        refusals = answered.where(F.col("status") == "rejected")
+        refused = rows.join(refusals, "request_id", "left_semi")
         rejected.write(requests.rejects(requests.parse_requests(refused)), batch)
 
     job.run(requests.distinct_requests(job.source("scoring_requests")), process)

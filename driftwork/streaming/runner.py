@@ -53,7 +53,8 @@ class StreamJob:
             with scratch_scope():
                 process(rows, batch)
 
-        trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
+        every = self._pace.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/checkpoint")

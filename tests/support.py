@@ -19,7 +19,8 @@ NAN, INF = float("nan"), float("inf")
 
 def write_table(folder, name, rows, part=0):
     """Write tuples, in the order of the table's schema, as one more file of the table."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name].replace("timestamp", "timestamp_ntz")))
+    zoneless = SCHEMAS[name].replace("timestamp", "timestamp_ntz")
+    schema = to_arrow_schema(StructType.fromDDL(zoneless))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
@@ -34,7 +35,8 @@ def write_model(folder):
         (0.01, 0.02, 0.7, -0.5, -0.2),
         (10.0, 8.0, 0.4, -0.3, 0.2),
     ]
-    write_table(folder, "metric_model", [(m, *row) for m, row in zip(METRICS, figures, strict=True)])
+    rows = [(metric, *row) for metric, row in zip(METRICS, figures, strict=True)]
+    write_table(folder, "metric_model", rows)
 
 
 def read_rows(folder, name):

@@ -10,7 +10,7 @@ from driftwork.operators import levels
 from driftwork.operators.selection import nearest_count_cut
 from driftwork.plans import bands, bands_sql
 from driftwork.sources.tables import read_table
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, rows_of, run_sql, write_table
+from tests.support import INF, NAN, assert_matches_sql, rows_of, run_sql, write_table
 
 
 @pytest.fixture
@@ -47,9 +47,10 @@ def test_points_on_an_edge_are_inside(spark, five_points):
 
 
 @pytest.mark.parametrize(
-    ("target", "alpha", "flagged"), [(4, 0.375, 4), (3, 0.125, 2), (1, 0, 0), (0, 0, 0), (9, 0.75, 5)]
+    ("target", "alpha", "flagged"),
+    [(4, 0.375, 4), (3, 0.125, 2), (1, 0, 0), (0, 0, 0), (9, 0.75, 5)],
 )
-def test_calibration_prefers_the_smaller_of_two_equal_misses(spark, five_points, target, alpha, flagged):
+def test_of_two_equal_misses_the_smaller_count_wins(spark, five_points, target, alpha, flagged):
     result = bands.calibrate_band(spark, five_points, target=target, scale=4.0)
     expected = (1, 5, alpha, 4 * alpha, 4 - 4 * alpha, flagged, (flagged - target) ** 2)
     assert rows_of(result) == [expected]

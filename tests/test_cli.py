@@ -35,7 +35,8 @@ def test_every_job_explains_itself(capsys):
 def test_a_refresh_from_the_command_line(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     options = "--start 2022-05-31 --end 2022-07-31 --max-mob 3 --run-id 42".split()
-    cli.main(["migration_matrix", sample, *options, f"--store={tmp_path}/s", f"--output={tmp_path}/o"])
+    folders = [f"--store={tmp_path}/s", f"--output={tmp_path}/o"]
+    cli.main(["migration_matrix", sample, *options, *folders])
     stored = matrix_table(spark, f"{tmp_path}/s").read()
     assert max(rows_of(stored, "run_id", "mob")) == (42, 3)
     assert rows_of(spark.read.parquet(f"{tmp_path}/o")) == rows_of(stored)

@@ -1,7 +1,8 @@
 """Filling, rolling and scoring series, against pandas and SQL on deliberately awkward rows."""
 
 import random
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from itertools import groupby
 
 import numpy as np
@@ -9,9 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from driftwork.operators import gaps, rolling
+from driftwork.operators import gaps, rolling, scoring
 from driftwork.operators.runs import consecutive_runs
 from driftwork.plans import metrics, metrics_sql
+from driftwork.sources.models import load_incident_model
+from driftwork.sources.tables import read_table
 from tests.support import (
     INF,
     NAN,
@@ -139,7 +142,7 @@ def test_awkward_services(spark, awkward, job, sql):
 
 def test_the_window_holds_1440_minutes_and_a_refitted_scaler_loads(spark, awkward, tmp_path):
     store = str(tmp_path / "store")
-    untrained = metrics.fit_scaler(spark, awkward, holdout_from=datetime(2000, 1, 1).date(), store=store)
+    untrained = metrics.fit_scaler(spark, awkward, holdout_from=date(2000, 1, 1), store=store)
     assert rows_of(untrained, "value_count", "center", "spread") == [(0, 0.0, 1.0)] * 4
     features = metrics.latest_features(spark, awkward, scaler=f"{store}/scaler")
     assert_rows(features.where("service_id = 1").select("latency_ms_mean"), [(735.5,)])
@@ -154,6 +157,19 @@ def test_the_caller_may_hand_in_readings(spark, awkward):
             metrics.score_latest(spark, awkward, readings.drop(column))
 
 
+def test_a_python_model_scores_like_the_same_model_as_an_expression(spark, awkward):
+    model = load_incident_model(spark, awkward)
+    weights = pd.Series(model.classifier.weights)
+
+    def predict(frame):
+        chance = 1 / (1 + np.exp(3 - frame @ weights))
+        return np.column_stack([chance, 1 - chance])
+
+    outside = replace(model, classifier=scoring.PythonClassifier(lambda: predict, metrics.FEATURES))
+    result = scoring.score_latest(read_table(spark, awkward, "metric_readings"), outside)
+    assert_matches_sql(result, awkward, metrics_sql.LATEST_SCORES)
+
+
 def test_a_model_without_one_of_its_metrics_is_refused(spark, tmp_path):
     write_table(tmp_path, "metric_readings", [])
     write_table(tmp_path, "metric_model", [("latency_ms", 0.0, 1.0, 1.0, 1.0, 1.0)])

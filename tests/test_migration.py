@@ -9,8 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwork.operators import bootstrap, markov, panel
-from driftwork.operators.matrix import CELL, Run
-from driftwork.plans import audits, audits_sql, forecasts, loads, loads_sql, migration, migration_sql
+from driftwork.operators.matrix import Run
+from driftwork.operators.panel import CELL
+from driftwork.plans import (
+    audits,
+    audits_sql,
+    forecasts,
+    loads,
+    loads_sql,
+    migration,
+    migration_sql,
+)
 from driftwork.sources.stored import StoredTable
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_table
 
@@ -138,8 +147,8 @@ def test_a_period_cannot_end_before_it_starts():
 
 
 def test_an_applications_own_support_flag_wins(spark):
-    applications = spark.createDataFrame([(1, "new", False)], "app_id long, product string, gov_support boolean")
-    products = spark.createDataFrame(PRODUCTS, "product string, sub_product string, gov_support boolean")
+    applications = spark.createDataFrame([(1, "new", False)], ["app_id", "product", "gov_support"])
+    products = spark.createDataFrame(PRODUCTS, ["product", "sub_product", "gov_support"])
     assert rows_of(panel.classify_segment(applications, products), "segment") == [(2,)]
 
 
@@ -169,7 +178,8 @@ def test_rating_loads_may_repeat_and_come_in_any_order(spark, dirty_book):
 def test_absorption_with_a_trap_and_a_slow_leak(spark):
     moves = [(1, 1, 50), (1, 2, 25), (1, 26, 25), (2, 3, 9), (3, 2, 9), (4, 4, 10**12), (4, 26, 1)]
     cells = spark.createDataFrame(moves, "rating_from int, rating_to int, balance long")
-    result = markov.absorption(markov.rating_matrix(cells.withColumn("segment", F.lit(None).cast("int"))))
+    monthly = markov.rating_matrix(cells.withColumn("segment", F.lit(None).cast("int")))
+    result = markov.absorption(monthly)
     never = [(None, rating, 0.0, None) for rating in (2, 3, *range(5, 26))]
     assert_rows(result, [(None, 1, 0.5, 2.0), (None, 4, 1.0, 1e12 + 1), *never])
 
@@ -187,7 +197,8 @@ def test_absorption_is_the_limit_of_repeated_moves(spark, sample):
             weighted = weighted + survive @ (weighted + 2**doubling * chance)
             chance, survive = chance + survive @ chance, survive @ survive
         assert probability == pytest.approx(chance[rating - 1], abs=1e-9)
-        assert months == (pytest.approx(weighted[rating - 1] / probability) if probability else None)
+        expected = pytest.approx(weighted[rating - 1] / probability) if probability else None
+        assert months == expected
 
 
 def test_support_counts_pairs_exactly_and_loans_closely(spark, sample):
@@ -208,7 +219,8 @@ def test_support_counts_pairs_exactly_and_loans_closely(spark, sample):
 
 
 def loan_flows(spark, rows):
-    flows = spark.createDataFrame(rows, "loan_id long, rating_from int, rating_to int, balance long")
+    schema = "loan_id long, rating_from int, rating_to int, balance long"
+    flows = spark.createDataFrame(rows, schema)
     return flows.withColumns({"segment": F.lit(None).cast("int"), "mob": F.lit(1), "dpd": F.lit(0)})
 
 
@@ -230,7 +242,8 @@ def test_intervals_match_the_binomial_and_treat_a_loan_as_one_draw(spark):
 
 def test_intervals_surround_the_shares_of_the_matrix(spark, sample):
     result = migration.matrix_share_intervals(spark, sample)
-    observed = f"SELECT {', '.join(CELL)}, share FROM {migration_sql.MIGRATION_MATRIX} WHERE dpd < 93"
+    cells = migration_sql.MIGRATION_MATRIX
+    observed = f"SELECT {', '.join(CELL)}, share FROM {cells} WHERE dpd < 93"
     assert_matches_sql(result.select(*CELL, "share"), sample, observed)
     for low, share, high in rows_of(result, "share_low", "share", "share_high"):
         assert 0 <= low <= share <= high <= 1

@@ -39,7 +39,8 @@ def settings(spark):
     ids=lambda job: job.__name__,
 )
 def test_jobs_stay_in_the_jvm_and_pair_rows_only_by_key(spark, sample, job):
-    assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", final_plan(job(spark, sample)))
+    plan = final_plan(job(spark, sample))
+    assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 @pytest.mark.parametrize(

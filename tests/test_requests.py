@@ -39,7 +39,8 @@ PAYLOADS = [
     '{"params": {}, "dataframe": {"time": [1], "value": [1, 2]}}',
     '{"params": {}, "dataframe": {"\\u0074imestamp": ["2024-03-05"], "a.b\\"": [1E2], "": [-0.0]}}',
     *(envelope([]), envelope(None), envelope("2024-03-05"), envelope(["2024-03-05"], v="[1]")),
-    *(envelope([time]) for time in ("2023-02-29", "2024-3-5", "2024-03-05 24:00:00", None, 20240305)),
+    *(envelope([time]) for time in ("2023-02-29", "2024-3-5", "2024-03-05 24:00:00")),
+    *(envelope([time]) for time in (None, 20240305)),
     *(envelope([time]) for time in ("2024-03-05\n", "2024-03-05T10:00:60", "2024-03-05 10:00")),
     *(envelope([time]) for time in ("2024-03-05T10:00:00Z", ["2024-03-05"], "1582-10-10")),
     envelope(["2024-02-29"] * 7, v=[1e300, "7", True, None, [1], {"a": 1}, 10**30]),
@@ -48,7 +49,9 @@ PAYLOADS = [
     with_metrics(["2024-03-05 10:00:00", "2024-03-05 10:02:30"], [1, 2]),
     with_metrics(["2024-03-05 10:00:00", "2024-03-05 10:02:30"], ["1", 2]),
     with_metrics(["2024-03-05T10:03:30", "2024-03-05T10:00:30"] * 2, [0.1, 0.2, 0.3, None]),
-    with_metrics(["2024-03-04 09:44:59", "2024-03-04 09:45:00", "2024-03-05 10:00:00"], [9, 0.1, 0]),
+    with_metrics(
+        ["2024-03-04 09:44:59", "2024-03-04 09:45:00", "2024-03-05 10:00:00"], [9, 0.1, 0]
+    ),
     with_metrics(["1969-12-30", "1969-12-31", "1970-01-01"], [0.3, 0.2, 0.1]),
 ]
 
@@ -65,7 +68,8 @@ def tables(spark, sample, tmp_path_factory):
 
 def is_time(value):
     try:
-        return re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?", value) and datetime.fromisoformat(value)
+        has_form = re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?", value)
+        return has_form and datetime.fromisoformat(value)
     except (TypeError, ValueError):
         return False
 
@@ -84,7 +88,8 @@ def status_of(payload):
     for part in ("params", "dataframe"):
         if not isinstance(body.get(part), dict):
             return f"no_{part}"
-    lengths = {len(entry) if isinstance(entry, list) else None for entry in body["dataframe"].values()}
+    entries = body["dataframe"].values()
+    lengths = {len(entry) if isinstance(entry, list) else None for entry in entries}
     if len(lengths) > 1 or None in lengths:
         return "ragged"
     if "timestamp" not in body["dataframe"]:
@@ -119,7 +124,8 @@ def answer(times, entries, model):
     if len(grid) < 2 or grid.isna().any(axis=None):
         return "too_short" if len(grid) < 2 else "no_data", None, None
     day = ((grid - model.center) / model.spread).tail(1440)
-    z = -3 + (model.w_value * day.iloc[-1] + model.w_mean * day.mean() + model.w_std * day.std()).sum()
+    terms = model.w_value * day.iloc[-1] + model.w_mean * day.mean() + model.w_std * day.std()
+    z = -3 + terms.sum()
     return "scored", grid.index[-1].to_pydatetime(), float(1 / (1 + np.exp(-z)))
 
 
@@ -128,7 +134,8 @@ def stored(spark, store, name):
 
 
 def test_every_request_gets_its_verdict_and_bad_ones_are_quarantined(spark, tables, tmp_path):
-    expected = [(i, "ok", len(times), len(entries)) for i, _, times, entries in valid_requests(tables)]
+    valid = valid_requests(tables)
+    expected = [(i, "ok", len(times), len(entries)) for i, _, times, entries in valid]
     expected += [(i, status, None, None) for i, _, status in invalid_requests(tables)]
     assert_rows(requests.validate_requests(spark, tables, store=str(tmp_path)), expected)
     assert len({row[1] for row in expected}) == 7
@@ -163,7 +170,8 @@ def test_parameters_keep_their_json_types(spark, tables):
 
 def test_every_request_is_answered(spark, tables):
     model = pd.DataFrame(read_rows(tables, "metric_model")).set_index("metric")
-    expected = [(i, *answer(times, entries, model)) for i, _, times, entries in valid_requests(tables)]
+    valid = valid_requests(tables)
+    expected = [(i, *answer(times, entries, model)) for i, _, times, entries in valid]
     expected += [(i, "rejected", None, None) for i, _, _ in invalid_requests(tables)]
     assert_rows(requests.score_requests(spark, tables), expected)
     assert {row[1] for row in expected} == {"scored", "rejected", "too_short", "no_data"}

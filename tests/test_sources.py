@@ -26,7 +26,8 @@ def test_zoneless_times_and_text_are_labelled_utc(spark):
 
 
 def test_a_catalog_table_reads_like_its_files(spark, sample):
-    spark.read.parquet(f"{sample}/calibration_rows.parquet").createGlobalTempView("calibration_rows")
+    files = spark.read.parquet(f"{sample}/calibration_rows.parquet")
+    files.createGlobalTempView("calibration_rows")
     from_catalog = read_table(spark, "catalog:global_temp", "calibration_rows")
     assert rows_of(from_catalog) == rows_of(read_table(spark, sample, "calibration_rows"))
 
@@ -52,7 +53,8 @@ def test_publishing_replaces_the_whole_table(spark, tmp_path):
 def test_upserts_removals_and_replays(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "k int, v int", keys=["k"])
     table.write(frame(spark, "(1, 10), (2, 20), (NULL, 30)", "k, v"), 0)
-    table.write(frame(spark, "(1, 11, false), (2, 0, true), (NULL, 31, false)", "k, v, _removed"), 1)
+    changes = frame(spark, "(1, 11, false), (2, 0, true), (NULL, 31, false)", "k, v, _removed")
+    table.write(changes, 1)
     replayed = table.write(frame(spark, "(1, 99)", "k, v"), 1)
     assert rows_of(table.read()) == rows_of(replayed) == [(1, 11), (None, 31)]
     assert rows_of(table.read(before=1)) == [(1, 10), (2, 20), (None, 30)]

@@ -111,7 +111,7 @@ def test_a_correction_withdraws_the_move_it_replaces(spark, tmp_path):
     january, february = date(2022, 1, 31), date(2022, 2, 28)
 
     def after(part, *ratings):
-        rows = [(1, day, rating, RATING_SOURCE, datetime(2022, 3, at)) for day, rating, at in ratings]
+        rows = [(1, day, grade, RATING_SOURCE, datetime(2022, 3, at)) for day, grade, at in ratings]
         deliver(tmp_path, "risk_snapshots", rows, part)
         return rows_of(loans.stream_rating_transitions(spark, str(tmp_path), store=f"{tmp_path}/s"))
 
@@ -144,7 +144,8 @@ def test_copies_in_later_batches_count_once_and_late_readings_are_set_aside(spar
     deliver(tmp_path, "metric_readings", [*just_in_time, reading(99_999, -98_544)], 0)
     copies = [reading(0, 1455, -NAN), reading(0, 1455, -0.0)]
     deliver(tmp_path, "metric_readings", [*copies, reading(0.5, 1455, 4.0), reading(0, 1456)], 1)
-    result = metrics.stream_minute_metrics(spark, str(tmp_path), store=f"{tmp_path}/s", pace=ONE_FILE)
+    store = f"{tmp_path}/s"
+    result = metrics.stream_minute_metrics(spark, str(tmp_path), store=store, pace=ONE_FILE)
     assert rows_of(result, "readings", "latency_ms") == [(1, 1.0), (3, 2.0)]
-    too_late = StoredTable(spark, f"{tmp_path}/s/minute_metrics/too_late", SCHEMAS["metric_readings"])
+    too_late = StoredTable(spark, f"{store}/minute_metrics/too_late", SCHEMAS["metric_readings"])
     assert rows_of(too_late.read()) == [reading(0, 1456)]

@@ -50,7 +50,8 @@ class Spline:
             equations += [(at(i, 0.0, 0), positions[i]), (at(i, gap, 0), positions[i + 1])]
             if i + 1 < count:
                 equations += [(at(i, gap, n) - at(i + 1, 0.0, n), rest) for n in (1, 2, 3, 4)]
-        self.pieces = np.linalg.solve(*map(np.array, zip(*equations, strict=True))).reshape(count, 6, -1)
+        matrix, right = map(np.array, zip(*equations, strict=True))
+        self.pieces = np.linalg.solve(matrix, right).reshape(count, 6, -1)
 
     def __call__(self, t, order=0):
         piece = min(self.times.searchsorted(t, "right"), len(self.gaps)) - 1
@@ -59,7 +60,7 @@ class Spline:
     def cost(self):
         nodes, weights = np.polynomial.legendre.leggauss(3)
         return sum(
-            float(gap / 2 * weights @ ((powers(gap * (nodes + 1) / 2, 3).T @ piece) ** 2).sum(axis=1))
+            float(gap / 2 * weights @ ((powers(gap * (nodes + 1) / 2, 3).T @ piece) ** 2).sum(1))
             for gap, piece in zip(self.gaps, self.pieces, strict=True)
         )
 
@@ -135,14 +136,16 @@ def test_verdicts_and_quarantine(spark, tables, tmp_path):
         *["bad_position"] * 4, *["bad_end_state"] * 2, *["bad_time"] * 5,
     ]
     quarantine = spark.read.parquet(published_path(spark, f"{tmp_path}/unusable_track_points"))
-    labelled = ((row["track_id"], statuses[row["track_id"]]) for row in read_rows(tables, "track_points"))
+    numbers = (row["track_id"] for row in read_rows(tables, "track_points"))
+    labelled = ((number, statuses[number]) for number in numbers)
     unusable = [row for row in labelled if row[1] not in ("timed", "untimed")]
     assert_rows(quarantine.select("track_id", "status"), unusable)
 
 
 @pytest.mark.parametrize("points", [1, 5, 1024])
 def test_verdicts_do_not_depend_on_the_block_size(spark, tables, points):
-    result = track_operators.validate_tracks(read_table(spark, tables, "track_points"), Chunking(points))
+    rows = read_table(spark, tables, "track_points")
+    result = track_operators.validate_tracks(rows, Chunking(points))
     assert_matches_sql(result, tables, tracks_sql.TRACK_VERDICTS)
 
 
@@ -174,7 +177,7 @@ def test_costs_and_the_roughest_tracks(spark, tables, timed):
     assert_rows(tracks.jerk_cost(spark, tables), costs)
 
     devices = {number: points[0]["device_id"] for number, points, _ in timed}
-    ranked = sorted((devices[number], -math.sqrt(cost / span), number) for number, _, span, cost in costs)
+    ranked = sorted((devices[i], -math.sqrt(cost / span), i) for i, _, span, cost in costs)
     expected = [
         (device, place, number, -rms)
         for device, rows in groupby(ranked, key=lambda row: row[0])
@@ -215,7 +218,8 @@ def test_chunks_of_a_long_uneven_track_equal_one_solve_of_the_whole(spark, tmp_p
     ends = np.array([[[[50.0], [0.0]]]] * 2)
     whole = splines.best_states(np.diff(times)[:, None], positions[:, None], ends)
     found = sorted(rows_of(tracks.waypoint_states(spark, str(tmp_path))))
-    np.testing.assert_allclose([row[-2:] for row in found], whole[:, 0, :, 0], rtol=1e-9, atol=1e-12)
+    states = [row[-2:] for row in found]
+    np.testing.assert_allclose(states, whole[:, 0, :, 0], rtol=1e-9, atol=1e-12)
 
 
 def test_best_timing(spark, tables):

@@ -1,5 +1,6 @@
 """Learned models: held-out accuracy, no leaks from the future, and reuse of the stored model."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -49,11 +50,14 @@ def test_downgrades_are_predicted_on_later_months(spark, sample):
 
 
 def test_downgrade_features_ignore_later_rows(spark, sample):
-    ratings, details = (read_table(spark, sample, name) for name in ("risk_snapshots", "loan_details"))
+    ratings = read_table(spark, sample, "risk_snapshots")
+    details = read_table(spark, sample, "loan_details")
     is_later = F.col("snapshot_dt") > date(2022, 12, 31)
-    rewritten = ratings.withColumn("rating", F.when(is_later, 27 - F.col("rating")).otherwise(F.col("rating")))
-    cases, changed = downgrade_cases(ratings, details), downgrade_cases(rewritten, details.where(~is_later))
-    assert rows_of(changed.where(~is_later).drop("label")) == rows_of(cases.where(~is_later).drop("label"))
+    reversed_later = F.when(is_later, 27 - F.col("rating")).otherwise(F.col("rating"))
+    rewritten = ratings.withColumn("rating", reversed_later)
+    cases = downgrade_cases(ratings, details).where(~is_later)
+    changed = downgrade_cases(rewritten, details.where(~is_later)).where(~is_later)
+    assert rows_of(changed.drop("label")) == rows_of(cases.drop("label"))
 
 
 def test_the_retrained_incident_model_beats_the_base_rate_and_serves(spark, sample, tmp_path):
@@ -72,11 +76,13 @@ def test_the_retrained_incident_model_beats_the_base_rate_and_serves(spark, samp
 
 def test_held_out_labels_change_no_model(spark, sample, tmp_path):
     flipped = [
-        {**row, "incident": not row["incident"]} if row["ts"] >= HELD_OUT and row["incident"] is not None else row
+        {**row, "incident": not row["incident"]}
+        if row["ts"] >= HELD_OUT and row["incident"] is not None
+        else row
         for row in read_rows(sample, "metric_readings")
     ]
     write_table(tmp_path, "metric_readings", [tuple(row.values()) for row in flipped])
-    write_table(tmp_path, "metric_model", [tuple(row.values()) for row in read_rows(sample, "metric_model")])
+    shutil.copy(f"{sample}/metric_model.parquet", tmp_path)
     for job in (training.train_incident_model, training.learn_metric_anomalies):
         original = rows_of(job(spark, sample).drop("incident"))
         assert_rows(job(spark, str(tmp_path)).drop("incident"), original, tolerance=1e-6)
