@@ -15,8 +15,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 def as_utc(clock_time: Column) -> Column:
     """Label a zoneless time, or its text, as UTC without shifting it."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, clock_time.cast("timestamp_ntz"))
-    return F.timestamp_micros(micros)
+    return F.timestamp_seconds((clock_time.cast("timestamp_ntz") - epoch).cast("decimal(18,6)"))
 
 
 def midnight(day: date) -> Column:

@@ -12,6 +12,12 @@ from driftwork.functions.splines import stacked, stacks, stretch_costs
 MAX_STEPS = 400
 MEMORY = 8
 
+# Where a position is held twice, the cost keeps falling as the stretch between shrinks to nothing,
+# which leaves the curve ill-conditioned. Under this part of the mean duration, a stretch therefore
+# shrinks only while each 1% saves at least this many percent of the cost.
+SHORT_STRETCH = 0.05
+SQUEEZE_PENALTY = 0.007
+
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -71,10 +77,13 @@ def _settle(
     def log_cost(logs: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         durations = np.diff(schedule(logs, chunks), axis=0)
         costs, slopes = stretch_costs(durations, positions[:, chunks], ends[:, chunks])
-        gaps, slopes, cost = durations[free], slopes[free], costs.sum(axis=0)
-        gradient = gaps * (slopes - (slopes * gaps).sum(axis=0) / gaps.sum(axis=0))
-        unsettled = np.abs(gradient).max(axis=0) > tolerance * costs[free].sum(axis=0)
-        return np.log(cost), gradient / cost, unsettled
+        gaps, cost = durations[free], costs.sum(axis=0)
+        squeeze = np.log(np.maximum(SHORT_STRETCH * gaps.mean(axis=0) / gaps, 1))
+        pull = gaps * slopes[free] / cost - SQUEEZE_PENALTY * np.tanh(squeeze)
+        gradient = pull - gaps * pull.sum(axis=0) / gaps.sum(axis=0)
+        unsettled = np.abs(gradient).max(axis=0) > tolerance * costs[free].sum(axis=0) / cost
+        penalty = SQUEEZE_PENALTY * np.log(np.cosh(squeeze)).sum(axis=0)
+        return np.log(cost) + penalty, gradient, unsettled
 
     start = np.log(np.diff(times, axis=0)[free])
     best = _minimize(log_cost, start)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from driftwork.functions.nesting import bind, struct_of
 from driftwork.functions.numbers import finite, squared
 from driftwork.operators.levels import SCALE, SERIES
-from driftwork.operators.profiles import summarize_metrics
+from driftwork.operators.profiles import per_metric
+from driftwork.operators.relational import join_hot_keys
 from driftwork.operators.runs import consecutive_runs
 from driftwork.operators.selection import nearest_count_cut
 from driftwork.sources.folders import materialize
@@ -132,24 +133,28 @@ def calibrate_metric_bands(
 ) -> DataFrame:
     """Limits, in each metric's own unit, that leave nearest to `percent` of its values outside."""
     group = [*keys, "metric"]
-    value, least, greatest = F.col("value"), F.col("least"), F.col("greatest")
+    least, greatest = F.col("least"), F.col("greatest")
+    extremes = {"least": F.min, "greatest": F.max}
 
     def extent(metric: str) -> dict[str, Column]:
-        return {"least": F.min(finite(metric)), "greatest": F.max(finite(metric))}
+        return {name: F.col(f"{metric}_{name}") for name in extremes}
 
-    ranges = materialize(summarize_metrics(readings, keys, metrics, extent).where(least < greatest))
+    def distance(metric: str) -> dict[str, Column]:
+        value, (low, high) = finite(metric), extent(metric).values()
+        return {"distance": F.try_divide(F.least(value - low, high - value), high - low)}
+
+    ends = (end(finite(m)).alias(f"{m}_{name}") for m in metrics for name, end in extremes.items())
+    ranges = materialize(readings.groupBy(*keys).agg(*ends))
     distances = (
-        readings.select(*keys, *(finite(metric).alias(metric) for metric in metrics))
-        .unpivot(list(keys), list(metrics), "metric", "value")
-        .where(value.isNotNull())
-        .join(ranges, group)
-        .withColumn("distance", F.least(value - least, greatest - value) / (greatest - least))
+        join_hot_keys(readings, ranges, keys)
+        .select(*keys, F.inline(per_metric(metrics, distance)))
+        .where(F.col("distance").isNotNull())
     )
     margin = F.col("alpha") * (greatest - least)
     edges = (least + margin).alias("low"), (greatest - margin).alias("high")
     return (
         nearest_count_cut(distances, group, F.col("points") * percent / 100)
-        .join(ranges, group)
+        .join(ranges.select(*keys, F.inline(per_metric(metrics, extent))), group)
         .select(*group, "points", "alpha", *edges, "flagged")
     )
 

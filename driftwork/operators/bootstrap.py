@@ -48,7 +48,7 @@ def _draws(spark: SparkSession, replicates: int, seed: int) -> DataFrame:
 def share_intervals(
     moves: DataFrame, replicates: int = 200, confidence: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """Each matrix cell's share with its percentile interval and standard error.
+    """Each matrix cell's share with its standard error and a percentile interval that holds it.
 
     `moves` are the eligible moves, each with its `loan_id`. A replicate that has a cell's
     matrix row but not the cell counts as a share of 0; one without the row does not count, and the
@@ -89,8 +89,8 @@ def share_intervals(
     squares = F.aggregate("shares", F.lit(0.0), lambda acc, x: acc + squared(x - F.col("share")))
     return join_nulls_equal(estimates, samples, CELL, "left").select(
         *estimates.columns,
-        F.get("shares", tail).alias("share_low"),
-        F.get("shares", count - 1 - tail).alias("share_high"),
+        F.least(F.get("shares", tail), "share").alias("share_low"),
+        F.greatest(F.get("shares", count - 1 - tail), "share").alias("share_high"),
         F.sqrt(squares / count).alias("std_error"),
         F.greatest(count, F.lit(0)).alias("replicates"),
     )

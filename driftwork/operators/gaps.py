@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftwork.functions.clock import MICROS_PER_MINUTE, epoch_minute
 from driftwork.functions.nesting import struct_of
 from driftwork.functions.numbers import finite, floor_div
-from driftwork.operators.relational import expand_range, with_keys
+from driftwork.operators.relational import expand_range, join_hot_keys, with_keys
 from driftwork.sources.folders import materialize
 
 # Spark keeps a window's group in a plain array only up to 4,096 rows.
@@ -38,15 +38,12 @@ def minute_points(
 def trailing_slice(readings: DataFrame, keys: Sequence[str], minutes: int) -> DataFrame:
     """Keep the readings from `minutes` before each key's newest minute, that boundary included.
 
-    The cut-offs are stored first. While they are small Spark broadcasts them, and older history is
-    dropped at the scan without being shuffled.
+    While the cut-offs are few enough to broadcast, older history is never shuffled.
     """
     cutoff = (epoch_minute(F.max("ts")) - minutes).alias("_cutoff")
-    return (
-        readings.join(materialize(readings.groupBy(*keys).agg(cutoff)), list(keys))
-        .where(epoch_minute("ts") >= F.col("_cutoff"))
-        .select(*readings.columns)
-    )
+    cutoffs = materialize(readings.groupBy(*keys).agg(cutoff))
+    is_recent = epoch_minute("ts") >= F.col("_cutoff")
+    return join_hot_keys(readings, cutoffs, keys).where(is_recent).drop("_cutoff")
 
 
 def regularize_grid(

@@ -26,7 +26,7 @@ FAMILIES = {
     "boosting": GBTClassifier,
 }
 
-PARALLEL_FITS = 6
+PARALLEL_FITS = 10
 BLEND_PICKS = 10
 SCORE_BINS = 10_000
 

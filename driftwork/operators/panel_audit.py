@@ -94,12 +94,14 @@ def unpaired_balances(history: DataFrame, end: date) -> DataFrame:
     A loan's window holds one row per date, segment and rating, however many rows the loan has.
     """
     due = next_period_end("snapshot_dt")
-    reason = F.when(F.array_max("dates") > due, "gap").otherwise("exit")
+    loan = Window.partitionBy("loan_id")
+    month_ends = F.collect_set(F.when(is_month_end("snapshot_dt"), F.col("snapshot_dt"))).over(loan)
+    reason = F.when(F.col("last_dt") > due, "gap").otherwise("exit")
     return (
         history.groupBy(*SNAPSHOT, "segment", "rating")
         .agg(F.sum("balance").alias("balance"))
-        .withColumn("dates", F.collect_set("snapshot_dt").over(Window.partitionBy("loan_id")))
-        .where((F.col("snapshot_dt") < end) & ~F.array_contains("dates", due))
+        .withColumns({"month_ends": month_ends, "last_dt": F.max("snapshot_dt").over(loan)})
+        .where((F.col("snapshot_dt") < end) & ~F.array_contains("month_ends", due))
         .groupBy("snapshot_dt", "segment", "rating", reason.alias("reason"))
         .agg(F.count("*").alias("loans"), money_sum("balance").alias("balance"))
     )
@@ -108,17 +110,15 @@ def unpaired_balances(history: DataFrame, end: date) -> DataFrame:
 def delinquency_roll_rates(details: DataFrame) -> DataFrame:
     """The monthly migration matrix between delinquency bands, weighted by the later balance."""
     worst_dpd = F.coalesce(F.max("days_past_due"), F.lit(0))
-    states = (
-        details.where(is_month_end("snapshot_dt"))
-        .groupBy(*SNAPSHOT)
-        .agg(delinquency_band(worst_dpd).alias("band"), F.sum(outstanding()).alias("balance"))
-    )
-    moves = pair_next_period(
-        states.select(*SNAPSHOT, F.col("band").alias("band_from")),
-        states.withColumnRenamed("band", "band_to"),
-    )
+    order = Window.partitionBy("loan_id").orderBy("date_to")
     cells = (
-        moves.groupBy("date_to", "band_from", "band_to")
+        details.where(is_month_end("snapshot_dt"))
+        .groupBy("loan_id", F.col("snapshot_dt").alias("date_to"))
+        .agg(delinquency_band(worst_dpd).alias("band_to"), F.sum(outstanding()).alias("balance"))
+        .withColumn("date_from", F.lag("date_to").over(order))
+        .withColumn("band_from", F.lag("band_to").over(order))
+        .where(F.col("date_to") == next_period_end("date_from"))
+        .groupBy("date_to", "band_from", "band_to")
         .agg(F.count("*").alias("loans"), money_sum("balance").alias("balance"))
         .where(F.col("balance") > 0)
     )

@@ -18,7 +18,8 @@ from driftwork.operators.scoring import Scaler
 PerMetric = Callable[[str], Mapping[str, Column]]
 
 
-def _for_each(metrics: Sequence[str], columns: PerMetric) -> Column:
+def per_metric(metrics: Sequence[str], columns: PerMetric) -> Column:
+    """An array with one struct for each metric: its name as `metric`, and its `columns`."""
     return F.array(*(struct_of(metric=F.lit(metric), **columns(metric)) for metric in metrics))
 
 
@@ -26,7 +27,7 @@ def summarize_metrics(
     rows: DataFrame, by: Sequence[str], metrics: Sequence[str], aggregates: PerMetric
 ) -> DataFrame:
     """One row per group and `metric`, with the columns that `aggregates` gives for the metric."""
-    summaries = rows.groupBy(*by).agg(_for_each(metrics, aggregates).alias("summaries"))
+    summaries = rows.groupBy(*by).agg(per_metric(metrics, aggregates).alias("summaries"))
     return summaries.select(*by, F.inline("summaries"))
 
 
@@ -36,7 +37,7 @@ def long_metrics(readings: DataFrame, keep: Sequence[str], scaler: Scaler) -> Da
     def columns(metric: str) -> dict[str, Column]:
         return {"value": finite(metric), "scaled": scaler.scale(metric, finite(metric))}
 
-    return readings.select(*keep, F.inline(_for_each(scaler.metrics, columns)))
+    return readings.select(*keep, F.inline(per_metric(scaler.metrics, columns)))
 
 
 def widen_events(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -59,7 +60,8 @@ def fit_scaler(readings: DataFrame, keys: Sequence[str], metrics: Sequence[str])
     """
 
     def aggregates(metric: str) -> dict[str, Column]:
-        varies = F.min(metric) < F.max(metric)
+        # Averages of equal readings can differ in their last digits.
+        varies = F.max(metric) - F.min(metric) > 1e-13 * F.abs(F.max(metric))
         return {
             "value_count": F.count(metric),
             "center": F.coalesce(F.avg(metric), F.lit(0.0)),

@@ -20,6 +20,18 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_hot_keys(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a great many, to a materialized row per key.
+
+    Spark broadcasts `per_key` while its files are small. Beyond that it splits a hot key across
+    tasks, but only if no later step relies on the join's partitioning. None can rely on that of a
+    null-safe join, so a grouping that follows pre-aggregates and shuffles by its own columns.
+    """
+    return join_nulls_equal(rows, per_key, keys, how)
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys are all set, before they are combined with their own summary.
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwork.operators.relational import join_hot_keys
 from driftwork.sources.folders import materialize
 
 BINS = 256
@@ -79,7 +80,7 @@ def nearest_count_cut(
     )
     while True:
         zones = materialize(_narrow(candidates, keys, target, even_bin))
-        candidates = points.join(zones, list(keys)).where(distance.between(lo, hi))
+        candidates = join_hot_keys(points, zones, keys).where(distance.between(lo, hi))
         if zones.where((F.col("inside") > small_zone) & (lo < hi)).isEmpty():
             break
 

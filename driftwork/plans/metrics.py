@@ -16,7 +16,7 @@ from driftwork.operators.rolling import feature_names
 from driftwork.operators.scoring import SERVICE
 from driftwork.sources.models import load_incident_model, load_scaler
 from driftwork.sources.stored import publish
-from driftwork.sources.tables import METRICS, conform, open_table, read_table
+from driftwork.sources.tables import METRICS, conform, open_table, read_table, require_columns
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 FEATURES = feature_names(METRICS)
@@ -113,9 +113,10 @@ def score_latest(
     Scores `readings` if given, else the stored ones. Raises ValueError if they lack a column.
     """
     if readings is None:
-        readings = open_table(spark, tables, "metric_readings")
-    checked = conform(readings, SCORER_INPUT)
-    return scoring.score_latest(checked, load_incident_model(spark, tables, model))
+        require_columns(open_table(spark, tables, "metric_readings"), SCORER_INPUT)
+        readings = _readings(spark, tables)
+    incident_model = load_incident_model(spark, tables, model)
+    return scoring.score_latest(conform(readings, SCORER_INPUT), incident_model)
 
 
 def score_history(

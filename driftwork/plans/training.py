@@ -108,7 +108,7 @@ def select_incident_model(
     spark: SparkSession,
     tables: str,
     *,
-    folds: int = 3,
+    folds: int = 2,
     holdout_from: date = HOLDOUT_FROM,
     store: str | None = None,
 ) -> DataFrame:

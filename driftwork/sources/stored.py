@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftwork.operators.relational import join_hot_keys
 from driftwork.sources.folders import Folder, materialize, scratch_folder
 
 MARKER = "_COMMITTED"
@@ -104,10 +105,11 @@ class StoredTable:
         if not live:
             return held
         wanted = materialize(rows.select(*on).distinct())
-        ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in on)).first()
-        for name, (least, greatest) in zip(on, ranges, strict=True):
+        ranges = wanted.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in on))
+        # Arrow hands times over with their zone; a collected row would give ambiguous local ones.
+        for name, (least, greatest) in ranges.toArrow().to_pylist()[0].items():
             held = held.where(F.col(name).between(least, greatest))
-        return held.join(wanted, list(on), "left_semi")
+        return join_hot_keys(held, wanted, on, "left_semi")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, unless that was done before, and read them back."""

@@ -70,17 +70,18 @@ def stream_table(
     return reader.parquet(f"{tables}/{{{name}.parquet}}")
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Select and cast the columns of `schema`, taking zoneless times as UTC.
-
-    Raises ValueError, naming the columns, if any are absent.
-    """
-    wanted = StructType.fromDDL(schema)
-    absent = [name for name in wanted.names if name not in rows.columns]
+def require_columns(rows: DataFrame, schema: str) -> None:
+    """Raise ValueError if columns are absent, which a declared schema would just read as null."""
+    absent = [name for name in StructType.fromDDL(schema).names if name not in rows.columns]
     if absent:
         raise ValueError(f"required columns are absent: {absent}; found {rows.columns}")
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Require, select and cast the columns of `schema`, taking zoneless times as UTC."""
+    require_columns(rows, schema)
     columns = []
-    for field in wanted:
+    for field in StructType.fromDDL(schema):
         column = F.col(field.name)
         if field.dataType == TimestampType() != rows.schema[field.name].dataType:
             column = as_utc(column)

@@ -7,24 +7,10 @@ import pytest
 
 from driftwork.operators import panel, panel_audit
 from driftwork.plans import audits, bands, metrics, migration, requests, tracks
+from driftwork.sources.tables import read_table
 from tests.support import final_plan
 
 
-@pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(values):
-        for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -62,7 +48,9 @@ def test_source_and_period_reach_the_scan(spark, sample, settings):
     assert "loaded_at" not in plan
 
 
-def test_a_blanket_application_is_split_across_tasks(spark, sample, settings):
+@pytest.fixture
+def everything_is_large(settings):
+    """Make the sample tables behave like large ones, in a session that forces nothing."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,6 +60,9 @@ def test_a_blanket_application_is_split_across_tasks(spark, sample, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
+
+
+def test_a_blanket_application_is_split_across_tasks(spark, sample, everything_is_large):
     book = migration.read_book(spark, sample)
     details = book.loan_details.repartition(8, "loan_id")
     spread = panel.LoanBook(book.risk_snapshots, details, book.applications, book.product_map)
@@ -80,3 +71,8 @@ def test_a_blanket_application_is_split_across_tasks(spark, sample, settings):
         panel_audit.join_outcomes(book.risk_snapshots, details, book.applications),
     ):
         assert re.search(r"Join\(skew=true\) \[application_no", final_plan(result))
+
+
+def test_a_busy_service_is_split_across_tasks(spark, sample, everything_is_large):
+    readings = read_table(spark, sample, "metric_readings").repartition(8, "ts")
+    assert "Join(skew=true)" in final_plan(metrics.score_latest(spark, sample, readings))

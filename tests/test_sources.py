@@ -25,6 +25,12 @@ def test_zoneless_times_and_text_are_labelled_utc(spark):
     assert rows_of(conform(rows, "a timestamp, b timestamp")) == [expected]
 
 
+def test_a_time_that_the_session_zone_skips_is_not_shifted(spark, settings):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS ts")
+    assert rows_of(conform(rows, "ts timestamp")) == [(datetime(2024, 3, 10, 2, 30, 0, 1),)]
+
+
 def test_a_catalog_table_reads_like_its_files(spark, sample):
     files = spark.read.parquet(f"{sample}/calibration_rows.parquet")
     files.createGlobalTempView("calibration_rows")
