@@ -1,47 +1,49 @@
 """Confidence intervals for matrix shares by a Poisson bootstrap over whole loans.
 
-A loan's months are not independent, so a replicate takes all of a loan's flows or none. Loans are
+A loan's months are not independent, so a replicate takes all of a loan's moves or none. Loans are
 hashed into a fixed number of lots that are resampled in their place (Chamandy et al., "Estimating
-Uncertainty for Massive Data Streams", 2012). One pass over the book then serves all replicates,
-and the resampling itself does not grow with the book.
+Uncertainty for Massive Data Streams", 2012). Spark sums the book by cell and lot in one pass. All
+replicates of a cell are then one small matrix product, however large the book is.
 """
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwork.functions.credit import money_sum
-from driftwork.functions.numbers import squared, total
 from driftwork.operators.matrix import MATRIX_ROW
 from driftwork.operators.panel import CELL
-from driftwork.operators.relational import join_nulls_equal, normalize_shares, task_count
-from driftwork.sources.folders import materialize
+from driftwork.operators.relational import normalize_shares, task_count
 
 LOTS = 1024
-MAX_REPLICATES = 10_000
-
-# The Poisson(1) distribution function at 0 to 11; the tail beyond is under one in a billion.
-POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
+# Whole matrix rows are resampled together, those of all days past due at once.
+ORIGIN = ["segment", "rating_from", "mob"]
 
-def _poisson(uniform: Column) -> Column:
-    return total((uniform >= level).cast("int") for level in POISSON_CDF)
+INTERVALS = """
+    segment int, rating_from int, rating_to int, mob int, dpd int, loans bigint,
+    balance decimal(38,2), share double, share_low double, share_high double, std_error double,
+    replicates int"""
 
 
-def _draws(spark: SparkSession, replicates: int, seed: int) -> DataFrame:
-    """How often each replicate draws each lot. Hashes make a retried task draw the same."""
-    uniform = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / 2**53
+def _cells_with_lots(moves: DataFrame, seed: int) -> DataFrame:
+    """The positive cells, each with the arrays `lots` and `amounts`."""
+    lots = F.sort_array(F.collect_list(F.struct("lot", F.col("balance").cast("double").alias("x"))))
     return (
-        spark.range(LOTS * replicates)
-        .select(
-            (F.col("id") % LOTS).alias("lot"),
-            (F.col("id") / LOTS).cast("int").alias("replicate"),
-            uniform.alias("uniform"),
+        moves.groupBy(*CELL, "loan_id")
+        .agg(F.sum("balance").alias("balance"))
+        .groupBy(*CELL, F.pmod(F.xxhash64("loan_id", F.lit(seed)), LOTS).alias("lot"))
+        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance"))
+        .repartition(task_count(moves), *ORIGIN)
+        .groupBy(*CELL)
+        .agg(
+            F.sum("loans").alias("loans"),
+            money_sum("balance").alias("balance"),
+            lots["lot"].alias("lots"),
+            lots["x"].alias("amounts"),
         )
-        .where(F.col("uniform") >= POISSON_CDF[0])
-        .select("lot", "replicate", _poisson(F.col("uniform")).alias("draws"))
+        .where(F.col("balance") > 0)
     )
 
 
@@ -50,47 +52,28 @@ def share_intervals(
 ) -> DataFrame:
     """Each matrix cell's share with its standard error and a percentile interval that holds it.
 
-    `moves` are the eligible moves, each with its `loan_id`. A replicate that has a cell's
-    matrix row but not the cell counts as a share of 0; one without the row does not count, and the
-    column `replicates` tells how many did.
+    `moves` are the eligible moves, each with its `loan_id`. A replicate that has a cell's matrix
+    row but not the cell counts as a share of 0. One without the row does not count, and the column
+    `replicates` tells how many did.
     """
-    if not 2 <= replicates <= MAX_REPLICATES or not 0 < confidence < 1:
-        raise ValueError(f"need 2 to {MAX_REPLICATES} replicates and a confidence inside (0, 1)")
-    lots = materialize(
-        moves.groupBy(*CELL, "loan_id")
-        .agg(F.sum("balance").alias("balance"))
-        .groupBy(*CELL, F.pmod(F.xxhash64("loan_id", F.lit(seed)), LOTS).alias("lot"))
-        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance"))
-    )
-    cells = lots.groupBy(*CELL).agg(
-        F.sum("loans").alias("loans"), money_sum("balance").alias("balance")
-    )
-    estimates = normalize_shares(cells.where(F.col("balance") > 0), MATRIX_ROW)
+    if replicates < 2 or not 0 < confidence < 1:
+        raise ValueError("need at least 2 replicates and a confidence between 0 and 1")
+    draws = np.random.default_rng(seed).poisson(1, (LOTS, replicates)).astype(np.int8)
 
-    # A matrix row has at most LOTS rows per cell, and there are at most LOTS x replicates draws.
-    resampled = (
-        lots.repartition(task_count(lots), *MATRIX_ROW)
-        .withColumn("balance", F.col("balance").cast("double"))
-        .join(F.broadcast(_draws(lots.sparkSession, replicates, seed)), "lot")
-        .groupBy(*CELL, "replicate")
-        .agg(F.sum(F.col("balance") * F.col("draws")).alias("balance"))
-        .where(F.col("balance") > 0)
-    )
-    row_replicates = F.size(F.collect_set("replicate").over(Window.partitionBy(*MATRIX_ROW)))
-    zeros = F.array_repeat(F.lit(0.0), (F.max("replicates") - F.count("*")).cast("int"))
-    samples = (
-        normalize_shares(resampled, [*MATRIX_ROW, "replicate"])
-        .withColumn("replicates", row_replicates)
-        .groupBy(*CELL)
-        .agg(F.concat(zeros, F.sort_array(F.collect_list("share"))).alias("shares"))
-    )
-    count = F.size("shares")
-    tail = F.floor((count - 1) * (1 - confidence) / 2).cast("int")
-    squares = F.aggregate("shares", F.lit(0.0), lambda acc, x: acc + squared(x - F.col("share")))
-    return join_nulls_equal(estimates, samples, CELL, "left").select(
-        *estimates.columns,
-        F.least(F.get("shares", tail), "share").alias("share_low"),
-        F.greatest(F.get("shares", count - 1 - tail), "share").alias("share_high"),
-        F.sqrt(squares / count).alias("std_error"),
-        F.greatest(count, F.lit(0)).alias("replicates"),
-    )
+    def resample(cells: pd.DataFrame) -> pd.DataFrame:
+        parts = zip(cells.pop("lots"), cells.pop("amounts"), strict=True)
+        drawn = np.maximum([amounts @ draws[lots] for lots, amounts in parts], 0)
+        row_totals = pd.DataFrame(drawn).groupby(cells["dpd"]).transform("sum").to_numpy()
+        shares = np.sort(drawn / np.where(row_totals > 0, row_totals, np.nan))
+        counted, share = (row_totals > 0).sum(axis=1), cells["share"].to_numpy()
+        tail = ((counted - 1) * (1 - confidence) / 2).astype(int)
+        squares = pd.Series(np.nansum((shares - share[:, None]) ** 2, axis=1))
+        return cells.assign(
+            share_low=np.fmin(shares[cells.index, tail], share),
+            share_high=np.fmax(shares[cells.index, counted - 1 - tail], share),
+            std_error=np.sqrt(squares / counted),
+            replicates=counted,
+        )
+
+    cells = normalize_shares(_cells_with_lots(moves, seed), MATRIX_ROW)
+    return cells.groupBy(*ORIGIN).applyInPandas(resample, INTERVALS)

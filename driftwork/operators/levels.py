@@ -15,7 +15,7 @@ from driftwork.operators.relational import with_keys
 
 SERIES = ["bundle_id", "series_no"]
 BLOCK = [*SERIES, "block"]
-BLOCK_POSITIONS = 65_536
+BLOCK_POSITIONS = 16_384
 SCALE = 10.0
 
 

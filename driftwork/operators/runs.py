@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.numbers import floor_div
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 16_384
 
 
 def consecutive_runs(

@@ -15,7 +15,11 @@ from driftwork.sources.folders import materialize
 
 # Candidate schedules share out time by distance to these powers; 0 is even spacing.
 DISTANCE_POWERS = (0.0, 0.25, 0.5, 1.0)
+
+# Costs tie within this fraction of each other, or within the noise around a cost of zero.
 NEAR_TIE = 1e-6
+COST_NOISE = 1e-20
+
 SEARCH_TOLERANCE = 1e-3
 MAX_SWEEPS = 12
 
@@ -70,7 +74,8 @@ def best_timing(chunks: DataFrame, powers: Sequence[float] = DISTANCE_POWERS) ->
             F.sort_array(F.collect_list(F.struct("candidate", "cost"))).alias("tried"),
         )
     )
-    near_best = F.filter("tried", lambda one: one["cost"] <= F.col("least") * (1 + NEAR_TIE))
+    good_enough = F.col("least") * (1 + NEAR_TIE) + COST_NOISE
+    near_best = F.filter("tried", lambda one: one["cost"] <= good_enough)
     return costs.withColumn("best", F.get(near_best, 0)).select(
         "track_id", "best.*", F.col("tried")[0]["cost"].alias("even_cost")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwork.operators import bootstrap, matrix, panel
 from driftwork.operators.matrix import BY_SEGMENT, ONE_PRODUCT, MatrixRules, Run
+from driftwork.sources.folders import materialize
 from driftwork.sources.stored import RunTable, store_path
 from driftwork.sources.tables import read_table
 
@@ -145,7 +146,7 @@ def matrix_share_intervals(
 ) -> DataFrame:
     """Put a confidence interval on each observed cell's share by resampling whole loans."""
     with matrix.eligible_moves(read_book(spark, tables), [Run(1, start, end, max_mob)]) as moves:
-        return bootstrap.share_intervals(moves, replicates, confidence, seed)
+        return materialize(bootstrap.share_intervals(moves, replicates, confidence, seed))
 
 
 def classify_segment(spark: SparkSession, tables: str) -> DataFrame:
@@ -179,6 +180,14 @@ def rating_history(
     return panel.rating_history(read_book(spark, tables), start, end, max_mob)
 
 
+def pair_next_period(
+    spark: SparkSession, tables: str, *, start: date = START, end: date = END
+) -> DataFrame:
+    """List each loan's own moves to the next month-end, to trace a flow back to its loans."""
+    with panel.loan_moves(rating_history(spark, tables, start=start, end=end)) as moves:
+        return materialize(moves.select("loan_id", *panel.FLOW_KEY, "balance"))
+
+
 def transition_flows(
     spark: SparkSession,
     tables: str,

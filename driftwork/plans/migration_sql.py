@@ -3,7 +3,7 @@
 from datetime import date
 
 from driftwork.operators.matrix import Run
-from driftwork.plans.migration import END, START, STANDARD_REFRESHES
+from driftwork.plans.migration import END, STANDARD_REFRESHES, START
 
 STANDARD = Run(1, START, END, 12)
 
@@ -37,11 +37,12 @@ def history(run: Run, by_segment: bool = False, loaded_before: date = date.max)
     GROUP BY ALL"""
 
 
-def flows(panel: str) -> str:
-    """The flows of a loan panel."""
+def flows(panel: str, by_loan: bool = False) -> str:
+    """The flows of a loan panel, in total or for each loan."""
     return f"""
     WITH panel AS ({panel})
-    SELECT o.snapshot_dt AS date_from, d.snapshot_dt AS date_to, o.product_type, o.segment,
+    SELECT {"o.loan_id," if by_loan else ""}
+           o.snapshot_dt AS date_from, d.snapshot_dt AS date_to, o.product_type, o.segment,
            o.rating AS rating_from, d.rating AS rating_to, d.mob, d.dpd, sum(d.balance) AS balance
     FROM panel o JOIN panel d
       ON d.loan_id = o.loan_id AND d.snapshot_dt = last_day(o.snapshot_dt + 1)
@@ -72,6 +73,7 @@ def _month_end(months_since_year_0: int) -> date:
 
 
 RATING_HISTORY = history(STANDARD)
+LOAN_MOVES = flows(RATING_HISTORY, by_loan=True)
 TRANSITION_FLOWS = flows(RATING_HISTORY)
 MIGRATION_MATRIX = matrix(STANDARD)
 MATRIX_BY_SEGMENT = matrix(Run(2, START, END, 12), by_segment=True)

@@ -113,6 +113,8 @@ class StoredTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, unless that was done before, and read them back."""
+        if batch + 1 < self.versions.next_number():
+            raise ValueError(f"batch {batch} is older than the table; was its checkpoint reset?")
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if self.keys:
             removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)

@@ -127,7 +127,8 @@ def stream_coverage(
     expected = read_table(spark, tables, "expected_day_types").select(*COMBINATION).distinct()
     unseen = {"row_count": F.lit(0), "first_loaded_at": F.lit(None), "missing": F.lit(True)}
     # The table opens with everything missing, which moves the stream's batches up by one.
-    combinations.write(expected.withColumns(unseen), 0)
+    if combinations.versions.next_number() == 0:
+        combinations.write(expected.withColumns(unseen), 0)
 
     def process(rows: DataFrame, batch: int) -> None:
         combinations.write(materialize(rows).withColumn("missing", F.lit(False)), batch + 1)

@@ -65,6 +65,8 @@ def test_upserts_removals_and_replays(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(replayed) == [(1, 11), (None, 31)]
     assert rows_of(table.read(before=1)) == [(1, 10), (2, 20), (None, 30)]
     assert rows_of(table.lookup(frame(spark, "(2), (7)", "k"), ["k"], before=1)) == [(2, 20)]
+    with pytest.raises(ValueError, match="older than the table"):
+        table.write(changes, 0)
 
 
 @pytest.mark.parametrize("keys", [["k"], []])

@@ -30,6 +30,7 @@ STATEMENTS = {
     migration.distinct_sub_products: migration_sql.SUB_PRODUCTS,
     migration.filter_snapshots: migration_sql.PERIOD_RATINGS,
     migration.rating_history: migration_sql.RATING_HISTORY,
+    migration.pair_next_period: migration_sql.LOAN_MOVES,
     migration.transition_flows: migration_sql.TRANSITION_FLOWS,
     migration.filter_transitions: migration_sql.ELIGIBLE_FLOWS,
     migration.period_shares: migration_sql.PERIOD_SHARES,
