@@ -26,17 +26,15 @@ from driftwork.streaming import loans as loan_streams
 from driftwork.streaming import metrics as metric_streams
 from driftwork.streaming import sequences as sequence_streams
 
-JOB_MODULES = (
-    *(migration, forecasts, audits, loads, metrics, requests, training, bands, tracks),
-    *(loan_streams, metric_streams, sequence_streams),
-)
+BATCH_MODULES = (migration, forecasts, audits, loads, metrics, requests, training, bands, tracks)
+STREAM_MODULES = (loan_streams, metric_streams, sequence_streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in BATCH_MODULES + STREAM_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,7 +58,10 @@ def _converter(annotation: typing.Any) -> Callable[[str], typing.Any]:
 
     def fields(text: str) -> typing.Any:
         given = zip(dataclasses.fields(kind), text.split(","), strict=False)
-        return kind(**{field.name: _converter(field.type)(part) for field, part in given if part})
+        try:
+            return kind(**{one.name: _converter(one.type)(part) for one, part in given if part})
+        except (TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
 
     return fields
 

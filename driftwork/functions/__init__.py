@@ -1 +1 @@
-"""Column expressions. Nothing here reads, shuffles or writes rows."""
+"""Column expressions and two pandas UDFs. Nothing here reads, shuffles or writes rows."""

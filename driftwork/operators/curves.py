@@ -116,7 +116,7 @@ def resample_tracks(curves: DataFrame, samples: int | None = None) -> DataFrame:
         last,
         "sample_no",
     ).select(
-        *("track_id", "sample_no", "dim"),
+        "track_id", "sample_no", "dim",
         F.when(number == final, last_t).otherwise(first_t + elapsed).alias("t"),
         position.alias("position"),
     )

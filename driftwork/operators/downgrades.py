@@ -14,8 +14,8 @@ from driftwork.functions.credit import (
 from driftwork.operators.panel import SNAPSHOT
 
 DOWNGRADE_FEATURES = (
-    *("rating", "notches_left", "just_downgraded", "first_rating"),
-    *("past_due", "delinquency_band", "no_details", "youth"),
+    "rating", "notches_left", "just_downgraded", "first_rating",
+    "past_due", "delinquency_band", "no_details", "youth",
 )
 
 # A new loan's rating is unsettled; the effect is taken to fade with this many months on book.

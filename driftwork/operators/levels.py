@@ -77,7 +77,7 @@ def running_levels(steps: DataFrame, block_positions: int = BLOCK_POSITIONS) ->
         .join(chain_blocks(summarize_blocks(usable)), BLOCK)
         .select(
             *SERIES,
-            *("pos", "delta", "min_level", "max_level", "mean_level"),
+            "pos", "delta", "min_level", "max_level", "mean_level",
             (F.col("offset") + F.col("rise")).alias("level"),
             (F.col("points_before") + F.col("rank")).alias("ordinal"),
         )

@@ -161,7 +161,7 @@ def migration_matrix(
     product_code = F.col("segment") if rules.segment_is_product else F.lit(1)
     cells = observed_cells(flows, runs).withColumn("product_code", product_code)
     return add_absorbing_state(cells, runs, rules).select(
-        *("product_code", "rating_from", "rating_to", "mob", "dpd", "balance", "share", "run_id"),
+        "product_code", "rating_from", "rating_to", "mob", "dpd", "balance", "share", "run_id",
         F.current_timestamp().alias("created_at"),
         "segment",
     )

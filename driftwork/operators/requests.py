@@ -129,7 +129,7 @@ def split(parsed: DataFrame) -> DataFrame:
         lambda _, elements: F.transform(elements, _number),
     )
     return parsed.select(
-        *("request_id", "received_at", "status"),
+        "request_id", "received_at", "status",
         F.when(~is_valid, F.col("payload")).alias("payload"),
         F.when(is_valid, F.to_json("params")).alias("params"),
         F.when(is_valid, F.col("times")).alias("times"),
@@ -161,7 +161,7 @@ def typed_params(parsed: DataFrame) -> DataFrame:
         .withColumn("json_value", F.to_json(value))
         .withColumn("kind", F.coalesce(kinds[F.substring("json_value", 1, 1)], F.lit("number")))
         .select(
-            *("request_id", "name", "kind"),
+            "request_id", "name", "kind",
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
             F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
             "json_value",
@@ -213,7 +213,7 @@ def answer_requests(parsed: DataFrame, model: IncidentModel) -> DataFrame:
     is_scored = F.col("status") == "scored"
     grid_end = F.timestamp_micros(F.col("origin") + F.col("tick") * MICROS_PER_MINUTE)
     return scored.withColumn("status", status).select(
-        *("request_id", "received_at", "status"),
+        "request_id", "received_at", "status",
         F.when(is_scored, grid_end).alias("ts"),
         F.when(is_scored, F.col("score")).alias("score"),
     )

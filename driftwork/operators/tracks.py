@@ -160,7 +160,7 @@ def cut_chunks(pieces: DataFrame, chunking: Chunking = Chunking(), shift: int =
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
         .select(
-            *("track_id", "chunk", "track", "start"),
+            "track_id", "chunk", "track", "start",
             (F.greatest(own_start, F.lit(0)) - start).cast("int").alias("own_from"),
             (F.least(own_start + chunking.points, points) - start).cast("int").alias("own_to"),
             *(F.flatten(f"parts.{name}").alias(name) for name in ARRAYS),

@@ -82,8 +82,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     require_columns(rows, schema)
     columns = []
     for field in StructType.fromDDL(schema):
-        column = F.col(field.name)
-        if field.dataType == TimestampType() != rows.schema[field.name].dataType:
+        column, found = F.col(field.name), rows.schema[field.name].dataType
+        if isinstance(field.dataType, TimestampType) and not isinstance(found, TimestampType):
             column = as_utc(column)
         columns.append(column.cast(field.dataType).alias(field.name))
     return rows.select(*columns)
