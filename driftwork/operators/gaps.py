@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftwork.functions.clock import MICROS_PER_MINUTE, epoch_minute
 from driftwork.functions.nesting import struct_of
 from driftwork.functions.numbers import finite, floor_div
-from driftwork.operators.relational import expand_range, join_hot_keys, with_keys
+from driftwork.operators.relational import expand_range, join_hot_keys, task_count, with_keys
 from driftwork.sources.folders import materialize
 
 # Spark keeps a window's group in a plain array only up to 4,096 rows.
@@ -146,8 +146,9 @@ def neighbours(
     marks = {"block": floor_div(F.col("tick"), block_ticks), "observed": F.lit(True)}
     blocked = with_keys(points.withColumns(marks), ["block"])
     borrowed = _borrowed_points(blocked, keys, values, block_ticks)
-    # Shuffling first keeps the window's helper columns out of the shuffle.
-    together = blocked.unionByName(borrowed, allowMissingColumns=True).repartition(*block)
+    together = blocked.unionByName(borrowed, allowMissingColumns=True)
+    # A long outage is few rows here but many once filled, so its blocks must not be coalesced.
+    together = together.repartition(task_count(points), *block)
     so_far = Window.partitionBy(*block).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     start, stop = F.col("block") * block_ticks, (F.col("block") + 1) * block_ticks
     return (
