@@ -1,8 +1,8 @@
 """From stored increments to levels and rescaled series.
 
-A running sum over a whole series would put it in one task. Sums are taken inside blocks of
-positions instead; one summary row per block then tells each block where it starts and how far the
-whole series ranges.
+A series that is known to be short is summed in one window. A long one would make that window's task
+the bottleneck, so its sums are taken inside blocks of positions; one summary row per block then
+tells each block where it starts and how far the whole series ranges.
 """
 
 from collections.abc import Sequence
@@ -10,32 +10,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions.numbers import floor_div, is_finite
-from driftwork.operators.relational import with_keys
+from driftwork.functions.numbers import is_finite
+from driftwork.operators.blocks import crowded_groups, cut_blocks
+from driftwork.operators.relational import join_hot_keys, with_keys
 
 SERIES = ["bundle_id", "series_no"]
 BLOCK = [*SERIES, "block"]
-BLOCK_POSITIONS = 16_384
+BLOCK_POINTS = 16_384
 SCALE = 10.0
 
+# What a block learns from the other blocks of its series.
+LINKS = ["offset", "points_before", "min_level", "max_level", "mean_level"]
 
-def usable_steps(steps: DataFrame, block_positions: int = BLOCK_POSITIONS) -> DataFrame:
-    """The distinct finite increments, each with its `block`."""
-    usable = steps.where(is_finite("delta")).dropDuplicates([*SERIES, "pos"])
-    return with_keys(usable.withColumn("block", floor_div(F.col("pos"), block_positions)), BLOCK)
 
+def usable_steps(steps: DataFrame) -> DataFrame:
+    """The distinct finite increments."""
+    return steps.where(is_finite("delta")).dropDuplicates([*SERIES, "pos"])
 
-def _rises(usable: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy(*BLOCK).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+
+def _running(usable: DataFrame, group: Sequence[str], total: str, number: str) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return usable.withColumns(
-        {"rise": F.sum("delta").over(so_far), "rank": F.row_number().over(so_far)}
+        {total: F.sum("delta").over(so_far), number: F.count("*").over(so_far)}
     )
 
 
 def summarize_blocks(usable: DataFrame) -> DataFrame:
     """One row per block, with levels measured from the block's own start."""
     return (
-        _rises(usable)
+        _running(usable, BLOCK, "rise", "rank")
         .groupBy(*BLOCK)
         .agg(
             F.count("*").alias("points"),
@@ -48,7 +51,7 @@ def summarize_blocks(usable: DataFrame) -> DataFrame:
     )
 
 
-def chain_blocks(summaries: DataFrame) -> DataFrame:
+def _chain_blocks(summaries: DataFrame) -> DataFrame:
     """Add each block's starting level, `offset`, and its series' least, greatest and mean level."""
     order = Window.partitionBy(*SERIES).orderBy("block")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -69,21 +72,38 @@ def chain_blocks(summaries: DataFrame) -> DataFrame:
     )
 
 
-def running_levels(steps: DataFrame, block_positions: int = BLOCK_POSITIONS) -> DataFrame:
-    """Each usable point with its `level`, its `ordinal` in the series and the series' extent."""
-    usable = usable_steps(steps, block_positions)
+def _whole_levels(short: DataFrame) -> DataFrame:
+    """Short series, copies included, fit a task, so one shuffle serves every step."""
+    levels = _running(usable_steps(short.repartition(*SERIES)), SERIES, "level", "ordinal")
+    whole = Window.partitionBy(*SERIES)
+    extent = {"min_level": F.min, "max_level": F.max, "mean_level": F.avg}
+    return levels.withColumns({name: of("level").over(whole) for name, of in extent.items()})
+
+
+def _blocked_levels(blocked: DataFrame) -> DataFrame:
+    usable = with_keys(usable_steps(blocked), BLOCK)
     return (
-        _rises(usable)
-        .join(chain_blocks(summarize_blocks(usable)), BLOCK)
-        .select(
-            *SERIES,
-            "pos", "delta", "min_level", "max_level", "mean_level",
-            (F.col("offset") + F.col("rise")).alias("level"),
-            (F.col("points_before") + F.col("rank")).alias("ordinal"),
-        )
+        _running(usable, BLOCK, "rise", "rank")
+        .join(_chain_blocks(summarize_blocks(usable)).select(*BLOCK, *LINKS), BLOCK)
+        .withColumn("level", F.col("offset") + F.col("rise"))
+        .withColumn("ordinal", F.col("points_before") + F.col("rank"))
     )
 
 
+def running_levels(steps: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Each usable point with its `level`, its `ordinal` in the series and the series' extent.
+
+    The extent is `min_level`, `max_level` and `mean_level`. The series' rows are counted at once,
+    in a pass of its own over the keys and positions.
+    """
+    long_series = crowded_groups(steps, SERIES, "pos", block_points)
+    if long_series.isEmpty():
+        return _whole_levels(steps)
+    short = _whole_levels(join_hot_keys(steps, long_series, SERIES, "left_anti"))
+    long = _blocked_levels(cut_blocks(steps, long_series, SERIES, "pos", block_points))
+    return short.union(long.select(*short.columns))
+
+
 def centered() -> Column:
     """A level less the mean of its series. No slope is removed."""
     return F.col("level") - F.col("mean_level")
@@ -110,15 +130,19 @@ def pivot_series(points: DataFrame, series_numbers: Sequence[int]) -> DataFrame:
 
 
 def current_levels(summaries: DataFrame) -> DataFrame:
-    """Each series' length, last position and level, and extent, from its block summaries."""
+    """Each series' length, last position and level, and extent, from its block summaries.
+
+    The blocks are themselves the steps of a series, so there may be any number of them.
+    """
+    level, rise = F.col("level"), F.col("delta")
     return (
-        chain_blocks(summaries)
+        running_levels(summaries.withColumnsRenamed({"block": "pos", "last_rise": "delta"}))
         .groupBy(*SERIES)
         .agg(
             F.sum("points").alias("points"),
             F.max("last_pos").alias("last_pos"),
-            F.max_by(F.col("offset") + F.col("last_rise"), "block").alias("level"),
-            F.min("min_level").alias("min_level"),
-            F.max("max_level").alias("max_level"),
+            F.max_by(level, "pos").alias("level"),
+            F.min(level + (F.col("min_rise") - rise)).alias("min_level"),
+            F.max(level + (F.col("max_rise") - rise)).alias("max_level"),
         )
     )

@@ -78,16 +78,23 @@ def nearest_count_cut(
             "points": F.lit(None).cast("long"),
         }
     )
-    while True:
-        zones = materialize(_narrow(candidates, keys, target, even_bin))
-        candidates = join_hot_keys(points, zones, keys).where(distance.between(lo, hi))
-        if zones.where((F.col("inside") > small_zone) & (lo < hi)).isEmpty():
-            break
+
+    def inside(zones: DataFrame) -> DataFrame:
+        return join_hot_keys(points, zones, keys).where(distance.between(lo, hi))
+
+    # Further passes join only the large zones, which are few however many groups there are.
+    is_large = (F.col("inside") > small_zone) & (lo < hi)
+    zones = materialize(_narrow(candidates, keys, target, even_bin))
+    settled = zones.where(~is_large)
+    while not zones.where(is_large).isEmpty():
+        large = materialize(zones.where(is_large))
+        zones = materialize(_narrow(inside(large), keys, target, even_bin))
+        settled = settled.unionByName(zones.where(~is_large))
 
     fewer, more = F.col("below"), F.col("below") + F.col("inside")
     stop_short = target - fewer <= more - target
     under = F.coalesce(_midpoint(F.col("previous"), lo), F.lit(0.0))
-    return _narrow(candidates, keys, target, distance).select(
+    return _narrow(inside(settled), keys, target, distance).select(
         *keys,
         "points",
         F.when(stop_short, under).otherwise(_midpoint(hi, F.col("following"))).alias("alpha"),

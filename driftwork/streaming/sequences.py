@@ -5,7 +5,9 @@ only what it touches with the operators of the batch jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from driftwork.functions.numbers import floor_div
 from driftwork.operators import curves, levels, tracks
 from driftwork.operators.bands import Band
 from driftwork.operators.levels import BLOCK, SERIES
@@ -38,10 +40,11 @@ def stream_series_levels(
     steps = job.table("steps", SCHEMAS["series_steps"] + ", block bigint")
     blocks = job.table("blocks", BLOCKS, BLOCK)
     series = job.table("series", LEVELS, SERIES)
+    block = floor_div(F.col("pos"), STREAM_BLOCK_POSITIONS)
     flagged = Band(low, high).is_outside(levels.rescaled())
 
     def process(rows: DataFrame, batch: int) -> None:
-        fresh = steps.write(levels.usable_steps(rows, STREAM_BLOCK_POSITIONS), batch)
+        fresh = steps.write(levels.usable_steps(rows).withColumn("block", block), batch)
         touched = steps.lookup(fresh, BLOCK, batch).unionByName(fresh).distinct()
         changed = blocks.write(levels.summarize_blocks(touched), batch)
         unchanged = blocks.lookup(changed, SERIES, batch).join(changed, BLOCK, "left_anti")

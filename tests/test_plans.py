@@ -40,6 +40,10 @@ def test_blocks_and_their_summaries_come_from_one_scan(spark, sample, job):
     assert plan.count("ArrowEvalPython") <= 1
 
 
+def test_short_series_are_shuffled_once(spark, sample):
+    assert final_plan(bands.normalize_series(spark, sample)).count("Exchange") == 1
+
+
 def test_source_and_period_reach_the_scan(spark, sample, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(migration.rating_history(spark, sample))
