@@ -60,7 +60,8 @@ def regularize_grid(
     return grid.join(seen, [*keys, "ts"], "left").fillna({"readings": 0})
 
 
-def _tick_with(name: str) -> Column:
+def tick_with(name: str) -> Column:
+    """A point's tick if it has the value, else null."""
     return F.when(F.col(name).isNotNull(), F.col("tick"))
 
 
@@ -69,7 +70,7 @@ def _next_present(name: str) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS")
 
 
-def local_neighbours(points: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _local_neighbours(points: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `next_tick` and each value's anchors, for groups that are known to be short.
 
     `<value>_before` is the nearest value at or before the row and `<value>_after` the nearest after
@@ -77,7 +78,7 @@ def local_neighbours(points: DataFrame, keys: Sequence[str], values: Sequence[st
     """
     order = Window.partitionBy(*keys).orderBy("tick")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    ticks = {f"{name}_tick": _tick_with(name) for name in values}
+    ticks = {f"{name}_tick": tick_with(name) for name in values}
     columns = {"next_tick": F.lead("tick").over(order)}
     for name in (*values, *ticks):
         columns[f"{name}_before"] = F.last(name, ignorenulls=True).over(so_far)
@@ -111,7 +112,7 @@ def _borrowed_points(
     needs_stand_in = (start > F.col("first_tick")) & (start != F.col("opening_tick"))
     borrowed = [point(F.lit(None)), F.when(needs_stand_in, point(start))]
     for name in values:
-        at, opening, closing = _tick_with(name), f"{name}_opening", f"{name}_closing"
+        at, opening, closing = tick_with(name), f"{name}_opening", f"{name}_closing"
         for edge, extreme, pick in ((opening, F.min, F.min_by), (closing, F.max, F.max_by)):
             outermost = point(extreme(at), **{name: pick(name, at)})
             edges.append(F.when(F.count(name) > 0, outermost).alias(edge))
@@ -137,7 +138,7 @@ def _borrowed_points(
 def neighbours(
     points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
 ) -> DataFrame:
-    """`local_neighbours` for histories of any length; also adds `first_tick` and `last_tick`.
+    """Add each value's anchors, `next_tick`, `first_tick` and `last_tick` in any long history.
 
     Stand-in rows, with `observed` false, make sure that `next_tick` is at most a block away. After
     a key's last point it is simply the next tick.
@@ -152,7 +153,7 @@ def neighbours(
     so_far = Window.partitionBy(*block).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     start, stop = F.col("block") * block_ticks, (F.col("block") + 1) * block_ticks
     return (
-        local_neighbours(together, block, values)
+        _local_neighbours(together, block, values)
         .withColumns({name: F.first(name).over(so_far) for name in ("first_tick", "last_tick")})
         .where((F.col("tick") >= start) & (F.col("tick") < stop))
         .withColumn("next_tick", F.least("next_tick", stop, F.col("last_tick") + 1))
@@ -160,16 +161,16 @@ def neighbours(
     )
 
 
-def slope(name: str) -> Column:
+def _slope(name: str) -> Column:
     """A value's change per tick between a row's anchors; 0 before the first and after the last."""
     rise = F.col(f"{name}_after") - F.col(f"{name}_before")
     run = F.col(f"{name}_tick_after") - F.col(f"{name}_tick_before")
     return F.coalesce(rise / run, F.lit(0.0))
 
 
-def value_at(name: str, tick: Column) -> Column:
+def _value_at(name: str, tick: Column) -> Column:
     """A value on the line between a row's anchors, or the nearest one if it has only one."""
-    on_line = F.col(f"{name}_before") + slope(name) * (tick - F.col(f"{name}_tick_before"))
+    on_line = F.col(f"{name}_before") + _slope(name) * (tick - F.col(f"{name}_tick_before"))
     return F.coalesce(on_line, f"{name}_after")
 
 
@@ -192,7 +193,7 @@ def interpolate_gaps(
             filled.alias("tick"),
             (filled - F.col("first_tick")).alias("position"),
             (is_own & F.col("observed")).alias("observed"),
-            *(value_at(name, filled).alias(name) for name in values),
+            *(_value_at(name, filled).alias(name) for name in values),
             *(F.when(is_own, F.col(name)).alias(name) for name in carried),
         )
     )

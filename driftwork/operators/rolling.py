@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.moments import Moments
 from driftwork.functions.numbers import floor_div, squared
-from driftwork.operators.gaps import local_neighbours, slope, value_at
+from driftwork.operators.gaps import tick_with
 from driftwork.operators.relational import computed_once
 
 # One task takes this many window lengths of a series, plus one more that precedes them.
@@ -78,49 +78,64 @@ def rolling_stats(
     )
 
 
-def latest_stats(
+def _stretch_sums(
     points: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
 ) -> DataFrame:
-    """The last row that filling and `rolling_stats` would give each key, with its `grid_points`.
+    """Per key, sums over the window's ticks that lie between two known values.
 
-    For points that were cut to a bounded look-back. The grid is never built: from one point to the
-    next a filled value is an arithmetic progression, whose sums have closed forms.
+    `<value>_offsets` and `_squares` are measured from the newest value, so little cancels. Walking
+    back from the newest point lets one running frame supply all that a stretch must know.
     """
-    whole = (
-        Window.partitionBy(*keys)
-        .orderBy("tick")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    newest = {f"{name}_newest": F.last(name, ignorenulls=True).over(whole) for name in values}
-    first = F.greatest("tick", F.col("last_tick") - (width - 1))
-    last = F.coalesce(F.col("next_tick") - 1, "tick")
-    stretches = (
-        local_neighbours(points, keys, values)
-        .withColumns({**newest, "last_tick": F.max("tick").over(whole)})
-        .withColumn("n", F.greatest(last - first + 1.0, F.lit(0.0)))
-        .withColumn("middle", (first + last) / 2)
+    later = (
+        Window.partitionBy(*keys).orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
     )
-
-    n = F.col("n")
-    sums, columns = [], {}
+    tick, first = F.col("tick"), F.col("first")
+    anchors = {"first": F.greatest(tick, F.max(tick).over(later) - (width - 1))}
+    sums = [F.min(tick).alias("first_tick"), F.max(tick).alias("tick")]
     for name in values:
-        # Offsets are taken from the newest value, which lies in the window, so little cancels.
-        offset = value_at(name, F.col("middle")) - F.col(f"{name}_newest")
-        squares = squared(offset) + squared(slope(name)) * (squared(n) - 1) / 12
+        value, at = F.col(name), tick_with(name)
+        anchors |= {
+            f"{name}_newest": F.first(value, ignorenulls=True).over(later),
+            f"{name}_next": F.last(value, ignorenulls=True).over(later),
+            f"{name}_next_tick": F.min(at).over(later),
+        }
+        following, stop = F.col(f"{name}_next"), F.col(f"{name}_next_tick")
+        n, slope = stop - first, (following - value) / (stop - tick)
+        offset = following - F.col(f"{name}_newest") - slope * (n + 1) * 0.5
+        square = squared(offset) + squared(slope) * (n * n - 1) / 12
         sums += [
-            F.max(f"{name}_newest").alias(name),
+            F.max_by(value, at).alias(name),
+            F.min_by(value, at).alias(f"{name}_oldest"),
+            F.min(at).alias(f"{name}_oldest_tick"),
             F.sum(F.when(n > 0, n * offset)).alias(f"{name}_offsets"),
-            F.sum(F.when(n > 0, n * squares)).alias(f"{name}_squares"),
+            F.sum(F.when(n > 0, n * square)).alias(f"{name}_squares"),
         ]
-        mean_offset = F.col(f"{name}_offsets") / n
-        m2 = F.abs(F.col(f"{name}_squares") - n * squared(mean_offset))
-        columns[f"{name}_mean"] = F.col(name) + mean_offset
-        columns[f"{name}_std"] = F.sqrt(F.try_divide(m2, n - 1))
+    return points.withColumns(anchors).groupBy(*keys).agg(*sums)
+
+
+def latest_stats(
+    points: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
+) -> DataFrame:
+    """The last row that filling and `rolling_stats` would give each key, with its `grid_points`.
 
-    grid_points = (F.max("tick") - F.min("tick") + 1).cast("int").alias("grid_points")
+    For points that were cut to a bounded look-back. The grid is never built: from one point to the
+    next a filled value is an arithmetic progression, whose sums have closed forms.
+    """
+    grid_points = (F.col("tick") - F.col("first_tick") + 1).cast("int")
+    n, zero = F.least(grid_points, F.lit(width)), F.lit(0.0)
+    start = F.col("tick") - n + 1
+    columns = {"grid_points": grid_points}
+    for name in values:
+        # Before its oldest point a value stays level; after its newest it has no offset.
+        leading = F.greatest(F.col(f"{name}_oldest_tick") - start, zero)
+        lead_offset = F.col(f"{name}_oldest") - F.col(name)
+        offsets = F.coalesce(f"{name}_offsets", zero) + leading * lead_offset
+        squares = F.coalesce(f"{name}_squares", zero) + leading * lead_offset * lead_offset
+        m2 = F.abs(squares - squared(offsets) / n)
+        columns[f"{name}_mean"] = F.col(name) + offsets / n
+        columns[f"{name}_std"] = F.sqrt(F.try_divide(m2, n - 1))
     return (
-        stretches.groupBy(*keys)
-        .agg(grid_points, F.max("tick").alias("tick"), F.sum(n).alias("n"), *sums)
+        _stretch_sums(points, keys, values, width)
         .withColumns(columns)
         .select(*keys, "tick", "grid_points", *feature_names(values))
     )
