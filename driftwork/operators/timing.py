@@ -1,6 +1,7 @@
 """Passage times for tracks that give only their first and last time."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from driftwork.functions.descent import smoother_times
 from driftwork.functions.nesting import pairwise
 from driftwork.functions.numbers import squared
 from driftwork.operators.curves import jerk_cost, resample_tracks, solve_chunks
-from driftwork.operators.relational import task_count
+from driftwork.operators.relational import join_hot_keys, task_count
 from driftwork.operators.tracks import UNTIMED, Chunking, cut_chunks, owned_pieces, track_pieces
 from driftwork.sources.folders import materialize
 
@@ -85,14 +86,16 @@ def optimize_timing(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataF
     """The chunks with their inner times moved to a local minimum of the track's jerk.
 
     In a sweep all chunks search at once, each holding the times at its cuts. That settles a short
-    track. A long one is cut again half a chunk further on, until a sweep moves nothing. The
-    tolerance grows with each sweep, so that neighbours do not trade slivers of time for ever.
+    track. A long one is cut again half a chunk further on, until a sweep moves none of its times;
+    settled tracks take no part in later sweeps. The tolerance grows with each sweep, so that
+    neighbours do not trade slivers of time for ever.
     """
     curve = F.flatten("positions"), "track.end_states"
     free = "own_from", F.least("own_to", F.size("times") - 1)
     is_long = F.col("track.points") > chunking.points
     # Chunks of one shape are searched as one array, so a task should get few shapes.
     alike = F.size("times"), "track.dims", "track_id", "chunk"
+    settled = []
     for sweep in range(1, MAX_SWEEPS + 1):
         tolerance = F.lit(sweep * SEARCH_TOLERANCE)
         times = smoother_times("times", *curve, *free, tolerance)
@@ -100,10 +103,15 @@ def optimize_timing(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataF
             chunks.repartitionByRange(task_count(chunks), *alike)
             .withColumns({"moved": times != F.col("times"), "times": times})
         )
-        if searched.where(is_long & (F.col("moved") | (sweep == 1))).isEmpty():
-            return searched.drop("moved")
-        chunks = cut_chunks(owned_pieces(searched), chunking, sweep % 2 * chunking.points // 2)
-    return chunks
+        restless = searched.where(is_long & (F.col("moved") | (sweep == 1))).select("track_id")
+        chunks = searched.drop("moved")
+        if restless.isEmpty():
+            break
+        restless = materialize(restless.distinct())
+        settled.append(join_hot_keys(chunks, restless, ["track_id"], "left_anti"))
+        pieces = owned_pieces(join_hot_keys(chunks, restless, ["track_id"], "left_semi"))
+        chunks = cut_chunks(pieces, chunking, sweep % 2 * chunking.points // 2)
+    return reduce(DataFrame.unionByName, settled, chunks)
 
 
 def passage_times(chunks: DataFrame) -> DataFrame:

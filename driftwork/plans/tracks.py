@@ -89,6 +89,14 @@ def time_waypoints(spark: SparkSession, tables: str) -> DataFrame:
     return timing.passage_times(timing.optimize_timing(_untimed(spark, tables)))
 
 
+def resample_untimed_tracks(
+    spark: SparkSession, tables: str, *, samples: int | None = None
+) -> DataFrame:
+    """Sample each untimed track's curve at its smoothest timing, as rows like `resample_tracks`."""
+    solved = curves.solve_chunks(timing.optimize_timing(_untimed(spark, tables)))
+    return curves.resample_tracks(solved, samples)
+
+
 def smooth_untimed_tracks(spark: SparkSession, tables: str) -> DataFrame:
     """Search each untimed track's smoothest timing and sample the curve, one row per track."""
     even = _untimed(spark, tables)

@@ -278,3 +278,31 @@ def test_a_long_track_is_searched_in_chunks(spark, tmp_path):
     assert cost_of(times) < cost_of(np.linspace(0, 500, 257)) / 2
     assert_locally_optimal(times, cost_of)
     assert_rows(curves.jerk_cost(curves.solve_chunks(searched)).select("cost"), [(cost_of(times),)])
+
+
+def test_tracks_that_settle_early_are_kept_while_a_long_one_goes_on(spark, tmp_path):
+    chunking = Chunking(points=16, margin=16)
+    positions = np.random.default_rng(6).normal(size=(40, 2)).cumsum(axis=0).tolist()
+    short = track(1, [0, None, None, None, 30], positions[:5])
+    write_table(tmp_path / "alone", "track_points", short)
+    write_table(tmp_path, "track_points", short + track(2, [0, *[None] * 38, 90], positions))
+    even = timing.evenly_timed_chunks(read_table(spark, str(tmp_path), "track_points"), chunking)
+    found = timing.passage_times(timing.optimize_timing(even, chunking))
+
+    alone = rows_of(tracks.time_waypoints(spark, str(tmp_path / "alone")))
+    assert_rows(found.where("track_id = 1"), alone)
+    long = sorted(rows_of(found.where("track_id = 2"), "seq", "t", "pos"))
+    assert [pos for *_, pos in long] == positions
+    assert (np.diff([t for _, t, _ in long]) > 0).all()
+
+
+def test_untimed_samples_as_rows_equal_those_as_arrays(spark, tables):
+    expected = [
+        (number, sample_no, dim, position)
+        for number, samples in rows_of(
+            tracks.smooth_untimed_tracks(spark, tables), "track_id", "samples"
+        )
+        for sample_no, sample in enumerate(samples)
+        for dim, position in enumerate(sample)
+    ]
+    assert_rows(tracks.resample_untimed_tracks(spark, tables).drop("t"), expected)
