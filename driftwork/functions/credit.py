@@ -29,10 +29,14 @@ def is_month_end(name: str) -> Column:
     return F.col(name) == F.last_day(name)
 
 
+def calendar_months(day: str, since: str) -> Column:
+    """The months from one date to another, ignoring their days."""
+    return (F.year(day) - F.year(since)) * 12 + F.month(day) - F.month(since)
+
+
 def months_on_book(day: str, issued: str, cap: int) -> Column:
     """Calendar months since issue, at most `cap`. A loan without an issue date counts as mature."""
-    months = (F.year(day) - F.year(issued)) * 12 + F.month(day) - F.month(issued)
-    return F.least(months, F.lit(cap))
+    return F.least(calendar_months(day, issued), F.lit(cap))
 
 
 def capped_dpd(days: str, cap: int) -> Column:

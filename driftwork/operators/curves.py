@@ -12,6 +12,7 @@ from driftwork.functions import quintic
 from driftwork.functions.nesting import pairwise
 from driftwork.functions.numbers import ascending
 from driftwork.functions.splines import smoothest_states
+from driftwork.operators.moves import segment_peaks
 from driftwork.operators.relational import expand_range
 from driftwork.operators.tracks import TIMED, Chunking, cut_chunks, track_pieces
 
@@ -78,6 +79,16 @@ def jerk_cost(curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _stretches(curves).groupBy("track_id", *by).agg(*facts, cost)
 
 
+def track_peaks(curves: DataFrame) -> DataFrame:
+    """The greatest absolute speed, acceleration and jerk of each track along each coordinate."""
+    axis = ["track_id", "device_id", "dim"]
+    fitted = _stretches(curves).withColumns(
+        {**quintic.coefficients(), "device_id": F.col("track.device_id")}
+    )
+    peaks = segment_peaks(fitted.select(*axis, "duration", *quintic.COEFFICIENTS), axis)
+    return peaks.groupBy(*axis).agg(*(F.max(n).alias(n) for n in peaks.columns if n not in axis))
+
+
 def roughest_tracks(costs: DataFrame, per_device: int) -> DataFrame:
     """The tracks of each device with the highest root mean square jerk.
 

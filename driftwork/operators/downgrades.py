@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from driftwork.functions.credit import (
     DEFAULT_RATING,
     delinquency_band,
-    is_month_end,
     months_on_book,
     next_period_end,
-    on_scale,
 )
 from driftwork.operators.panel import SNAPSHOT
+from driftwork.operators.paths import rating_paths
 
 DOWNGRADE_FEATURES = (
     "rating", "notches_left", "just_downgraded", "first_rating",
@@ -32,9 +31,7 @@ def downgrade_cases(ratings: DataFrame, details: DataFrame) -> DataFrame:
     order = Window.partitionBy("loan_id").orderBy("snapshot_dt")
     rating, previous = F.col("rating"), F.lag("rating").over(order)
     cases = (
-        ratings.where(is_month_end("snapshot_dt") & on_scale("rating"))
-        .groupBy(*SNAPSHOT)
-        .agg(F.max(rating).alias("rating"))
+        rating_paths(ratings)
         .withColumns(
             {
                 "date_to": F.lead("snapshot_dt").over(order),

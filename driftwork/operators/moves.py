@@ -87,7 +87,7 @@ def _sign_change(polynomial: quintic.Polynomial, first: Column, last: Column) ->
     return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTIONS)), first, advance)
 
 
-def segment_peaks(segments: DataFrame) -> DataFrame:
+def segment_peaks(segments: DataFrame, keep: Sequence[str] = ("move_id", "device_id")) -> DataFrame:
     """The greatest absolute speed, acceleration and jerk of fitted segments, without sampling.
 
     Each peaks at an end or where the next derivative is zero. The jerk is a parabola, and its two
@@ -113,8 +113,7 @@ def segment_peaks(segments: DataFrame) -> DataFrame:
 
     marked = computed_once(marked, coasting=F.array(*coasting))
     return marked.select(
-        "move_id",
-        "device_id",
+        *keep,
         peak(1, [*cuts, *(F.col("coasting")[i] for i in range(len(coasting)))]).alias("peak_speed"),
         peak(2, cuts).alias("peak_acceleration"),
         peak(3, [cuts[0], cuts[-1], F.col("vertex")]).alias("peak_jerk"),

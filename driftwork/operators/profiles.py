@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.clock import epoch_minute, minute_start, utc_day
 from driftwork.functions.nesting import struct_of
-from driftwork.functions.numbers import finite
+from driftwork.functions.numbers import finite, total
 from driftwork.operators.gaps import minute_points
-from driftwork.operators.scoring import Scaler
+from driftwork.operators.rolling import feature_names
+from driftwork.operators.scoring import LinearClassifier, Scaler
 
 PerMetric = Callable[[str], Mapping[str, Column]]
 
@@ -40,6 +41,24 @@ def long_metrics(readings: DataFrame, keep: Sequence[str], scaler: Scaler) -> Da
     return readings.select(*keep, F.inline(per_metric(scaler.metrics, columns)))
 
 
+def score_contributions(
+    features: DataFrame, keep: Sequence[str], metrics: Sequence[str], model: LinearClassifier
+) -> DataFrame:
+    """One row per feature row and `metric`, with what it adds to the log-odds of an incident.
+
+    `log_odds` is the sum of the parts due to the metric's value, mean and deviation. With the
+    intercept, a row's metrics add up to the log-odds of its score. A missing metric gives nulls.
+    """
+    parts = "from_value", "from_mean", "from_std"
+
+    def weighted(metric: str) -> dict[str, Column]:
+        terms = (F.col(name) * model.weights[name] for name in feature_names([metric]))
+        return dict(zip(parts, terms, strict=True))
+
+    by_metric = features.select(*keep, F.inline(per_metric(metrics, weighted)))
+    return by_metric.withColumn("log_odds", total(map(F.col, parts)))
+
+
 def widen_events(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """One row per minute with its number of events and each type's mean value."""
     means = (

@@ -153,5 +153,6 @@ def smoothing_report(even: DataFrame, optimized: DataFrame) -> DataFrame:
         .select("track_id", F.col("cost").alias("even_cost"))
         .join(jerk_cost(curves).select("track_id", "cost"), "track_id")
         .join(times, "track_id")
-        .join(samples, "track_id")
+        # Samples outgrow the curves by which Spark estimates their size, so never broadcast them.
+        .join(samples.hint("merge"), "track_id")
     )

@@ -1,10 +1,12 @@
 """Jobs that audit the loan tables and the day-type coverage of a calibration."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwork.operators import coverage, panel_audit
+from driftwork.operators import coverage, panel_audit, paths
+from driftwork.operators.matrix import ONE_PRODUCT
 from driftwork.operators.panel import trusted_ratings
 from driftwork.plans.migration import END, START, rating_history, read_book
 from driftwork.sources.tables import read_table
@@ -43,6 +45,23 @@ def approx_transition_support(spark: SparkSession, tables: str) -> DataFrame:
     return panel_audit.transition_support(ratings)
 
 
+def _paths(spark: SparkSession, tables: str) -> DataFrame:
+    return paths.rating_paths(trusted_ratings(read_table(spark, tables, "risk_snapshots")))
+
+
+def rating_momentum(
+    spark: SparkSession, tables: str, *, skip_dates: Sequence[date] = ONE_PRODUCT.skip_dates
+) -> DataFrame:
+    """Test whether a loan's last rating move predicts its next, which the matrix assumes away."""
+    return paths.rating_momentum(_paths(spark, tables), skip_dates)
+
+
+def vintage_default_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """Trace each issue quarter's defaults by loan age, to choose the cap on months on book."""
+    details = read_table(spark, tables, "loan_details")
+    return paths.vintage_default_curves(_paths(spark, tables), details)
+
+
 def coverage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count calibration rows by month, day type, segment and report day type."""
     return coverage.coverage_counts(read_table(spark, tables, "calibration_rows"), COMBINATION)

@@ -59,6 +59,43 @@ ROLL_RATES = f"""
             ON d.loan_id = o.loan_id AND d.snapshot_dt = last_day(o.snapshot_dt + 1)
           GROUP BY ALL HAVING balance > 0)"""
 
+_PATHS = f"""
+    SELECT loan_id, snapshot_dt AS day, max(rating) AS rating FROM ({TRUSTED_RATINGS})
+    WHERE snapshot_dt = last_day(snapshot_dt) AND rating BETWEEN 1 AND 26 GROUP BY ALL"""
+
+RATING_MOMENTUM = f"""
+    WITH paths AS ({_PATHS}),
+    counts AS (
+        SELECT b.rating AS rating_from,
+               ['up', 'none', 'down'][sign(b.rating - a.rating) + 2] AS last_move,
+               count(*) AS moves, count(*) FILTER (c.rating < b.rating) AS upgrades,
+               count(*) FILTER (c.rating > b.rating) AS downgrades
+        FROM paths a
+        JOIN paths b ON b.loan_id = a.loan_id AND b.day = last_day(a.day + 1)
+        JOIN paths c ON c.loan_id = a.loan_id AND c.day = last_day(b.day + 1)
+        WHERE b.rating < 26
+          AND NOT list_has_any([b.day, c.day], [DATE '2021-12-31', DATE '2022-04-30'])
+        GROUP BY ALL)
+    SELECT *, downgrades / moves AS downgrade_rate,
+           downgrade_rate * sum(moves) OVER origin / nullif(sum(downgrades) OVER origin, 0)
+           AS downgrade_lift
+    FROM counts WINDOW origin AS (PARTITION BY rating_from)"""
+
+VINTAGE_CURVES = f"""
+    WITH paths AS ({_PATHS}),
+    issues AS (SELECT loan_id, min(issue_dt) AS issued FROM loan_details GROUP BY ALL),
+    months AS (
+        SELECT date_trunc('quarter', issued)::DATE AS vintage,
+               date_diff('month', issued, b.day)::INT AS mob,
+               count(*) AS at_risk, count(*) FILTER (b.rating = 26) AS defaults
+        FROM issues JOIN paths a USING (loan_id)
+        JOIN paths b ON b.loan_id = a.loan_id AND b.day = last_day(a.day + 1)
+        ANTI JOIN paths d ON d.loan_id = a.loan_id AND d.day < b.day AND d.rating = 26
+        WHERE mob > 0 GROUP BY ALL)
+    SELECT *, defaults / at_risk AS rate,
+           1 - product(1 - rate) OVER (PARTITION BY vintage ORDER BY mob) AS cumulative
+    FROM months"""
+
 COMBINATION_COUNTS = f"""
     SELECT {COMBINATION}, count(*) AS row_count FROM calibration_rows GROUP BY ALL"""
 

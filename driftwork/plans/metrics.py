@@ -119,6 +119,13 @@ def score_latest(
     return scoring.score_latest(conform(readings, SCORER_INPUT), incident_model)
 
 
+def score_contributions(spark: SparkSession, tables: str) -> DataFrame:
+    """Break each service's current score down by metric, to show what raises it or is missing."""
+    model = load_incident_model(spark, tables)
+    features = scoring.latest_features(_readings(spark, tables), model.scaler)
+    return profiles.score_contributions(features, [*SERVICE, "ts"], METRICS, model.classifier)
+
+
 def score_history(
     spark: SparkSession, tables: str, *, model: str | None = None, store: str | None = None
 ) -> DataFrame:

@@ -75,6 +75,14 @@ SCORE_HISTORY = f"""
 LATEST_SCORES = f"""
     SELECT id AS service_id, ts, grid_points::INT AS grid_points, {SCORE} AS score
     FROM {_NEWEST} GROUP BY ALL"""
+SCORE_CONTRIBUTIONS = f"WITH features AS ({LATEST_FEATURES})" + " UNION ALL ".join(
+    f"""
+    SELECT service_id, ts, metric, w_value * {name} AS from_value,
+           w_mean * {name}_mean AS from_mean, w_std * {name}_std AS from_std,
+           from_value + from_mean + from_std AS log_odds
+    FROM features JOIN metric_model ON metric = '{name}'"""
+    for name in METRICS
+)
 
 SCALED_READINGS = f"""
     SELECT service_id, host, ts, metric, value, (value - center) / spread AS scaled

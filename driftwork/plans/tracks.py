@@ -69,6 +69,11 @@ def jerk_cost(spark: SparkSession, tables: str) -> DataFrame:
     return curves.jerk_cost(_curves(spark, tables)).drop("device_id")
 
 
+def track_peaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Find each timed track's peak speed, acceleration and jerk per axis, to check its limits."""
+    return curves.track_peaks(_curves(spark, tables))
+
+
 def roughest_tracks(spark: SparkSession, tables: str, *, per_device: int = 5) -> DataFrame:
     """List each device's roughest timed tracks, by root mean square jerk."""
     return curves.roughest_tracks(curves.jerk_cost(_curves(spark, tables)), per_device)

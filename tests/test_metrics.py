@@ -130,6 +130,7 @@ def awkward(spark, tmp_path):
         (metrics.regularize_grid, metrics_sql.REGULAR_GRID),
         (metrics.metric_gaps, metrics_sql.METRIC_GAPS),
         (metrics.score_latest, metrics_sql.LATEST_SCORES),
+        (metrics.score_contributions, metrics_sql.SCORE_CONTRIBUTIONS),
         (metrics.score_history, metrics_sql.SCORE_HISTORY),
         (metrics.alert_episodes, metrics_sql.ALERT_EPISODES),
         (metrics.scaler_drift, metrics_sql.SCALER_DRIFT),

@@ -45,6 +45,8 @@ STATEMENTS = {
     audits.missing_snapshots: audits_sql.MISSING_SNAPSHOTS,
     audits.unpaired_balances: audits_sql.UNPAIRED_BALANCES,
     audits.delinquency_roll_rates: audits_sql.ROLL_RATES,
+    audits.rating_momentum: audits_sql.RATING_MOMENTUM,
+    audits.vintage_default_curves: audits_sql.VINTAGE_CURVES,
     audits.coverage_counts: audits_sql.COMBINATION_COUNTS,
     audits.missing_combinations: audits_sql.MISSING_COMBINATIONS,
     audits.coverage_by_month: audits_sql.MONTHLY_COVERAGE,
@@ -59,6 +61,7 @@ STATEMENTS = {
     metrics.rolling_stats: metrics_sql.FEATURE_HISTORY,
     metrics.latest_features: metrics_sql.LATEST_FEATURES,
     metrics.score_latest: metrics_sql.LATEST_SCORES,
+    metrics.score_contributions: metrics_sql.SCORE_CONTRIBUTIONS,
     metrics.score_history: metrics_sql.SCORE_HISTORY,
     metrics.alert_episodes: metrics_sql.ALERT_EPISODES,
     metrics.score_threshold_report: metrics_sql.THRESHOLD_REPORT,

@@ -186,6 +186,20 @@ def test_costs_and_the_roughest_tracks(spark, tables, timed):
     assert_rows(tracks.roughest_tracks(spark, tables), expected)
 
 
+def test_peaks_match_dense_sampling(spark, tables, timed):
+    def peaks(spline, order):
+        grids = (powers(np.linspace(0, gap, 2001), order).T for gap in spline.gaps)
+        sampled = [grid @ piece for grid, piece in zip(grids, spline.pieces, strict=True)]
+        return np.abs(sampled).max(axis=(0, 1))
+
+    found = {row[:3]: row[3:] for row in rows_of(tracks.track_peaks(spark, tables))}
+    for number, points, spline in timed:
+        for dim, sampled in enumerate(np.transpose([peaks(spline, order) for order in (1, 2, 3)])):
+            axis = number, points[0]["device_id"], dim
+            assert found.pop(axis) == pytest.approx(sampled, rel=1e-5, abs=1e-9)
+    assert not found
+
+
 def test_samples(spark, tables, timed):
     expected = [
         (number, sample_no, dim, t, position)
