@@ -70,22 +70,6 @@ def _next_present(name: str) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS")
 
 
-def _local_neighbours(points: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add `next_tick` and each value's anchors, for groups that are known to be short.
-
-    `<value>_before` is the nearest value at or before the row and `<value>_after` the nearest after
-    it. They lie at `<value>_tick_before` and `<value>_tick_after`.
-    """
-    order = Window.partitionBy(*keys).orderBy("tick")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    ticks = {f"{name}_tick": tick_with(name) for name in values}
-    columns = {"next_tick": F.lead("tick").over(order)}
-    for name in (*values, *ticks):
-        columns[f"{name}_before"] = F.last(name, ignorenulls=True).over(so_far)
-        columns[f"{name}_after"] = _next_present(name).over(order)
-    return points.withColumns(ticks).withColumns(columns).drop(*ticks)
-
-
 def _borrowed_points(
     blocked: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
 ) -> DataFrame:
@@ -135,29 +119,53 @@ def _borrowed_points(
     )
 
 
-def neighbours(
-    points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
+def self_contained_blocks(
+    points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
 ) -> DataFrame:
-    """Add each value's anchors, `next_tick`, `first_tick` and `last_tick` in any long history.
-
-    Stand-in rows, with `observed` false, make sure that `next_tick` is at most a block away. After
-    a key's last point it is simply the next tick.
-    """
-    block = [*keys, "block"]
+    """The points with their `block`, and what every block must borrow to be filled on its own."""
     marks = {"block": floor_div(F.col("tick"), block_ticks), "observed": F.lit(True)}
     blocked = with_keys(points.withColumns(marks), ["block"])
     borrowed = _borrowed_points(blocked, keys, values, block_ticks)
-    together = blocked.unionByName(borrowed, allowMissingColumns=True)
-    # A long outage is few rows here but many once filled, so its blocks must not be coalesced.
-    together = together.repartition(task_count(points), *block)
-    so_far = Window.partitionBy(*block).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    return blocked.unionByName(borrowed, allowMissingColumns=True)
+
+
+def _spread_blocks(
+    points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
+) -> DataFrame:
+    """A long outage is few rows here but many once filled, so its blocks must not be coalesced."""
+    blocks = self_contained_blocks(points, keys, values, block_ticks)
+    return blocks.repartition(task_count(points), *keys, "block")
+
+
+def _with_anchors(
+    blocks: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
+) -> DataFrame:
+    """The blocks' own rows, with `next_tick` and each value's anchors.
+
+    `<value>_before` is the nearest value at or before the row and `<value>_after` the nearest after
+    it. They lie at `<value>_tick_before` and `<value>_tick_after`. Stand-in rows, with `observed`
+    false, make sure that `next_tick` is at most a block away. After a key's last point it is simply
+    the next tick.
+    """
+    order = Window.partitionBy(*keys, "block").orderBy("tick")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    ticks = {f"{name}_tick": tick_with(name) for name in values}
+    columns = {name: F.first(name).over(so_far) for name in ("first_tick", "last_tick")}
+    columns["next_tick"] = F.lead("tick").over(order)
+    for name in (*values, *ticks):
+        columns[f"{name}_before"] = F.last(name, ignorenulls=True).over(so_far)
+        columns[f"{name}_after"] = _next_present(name).over(order)
     start, stop = F.col("block") * block_ticks, (F.col("block") + 1) * block_ticks
     return (
-        _local_neighbours(together, block, values)
-        .withColumns({name: F.first(name).over(so_far) for name in ("first_tick", "last_tick")})
+        blocks.withColumns(ticks)
+        .withColumns(columns)
         .where((F.col("tick") >= start) & (F.col("tick") < stop))
-        .withColumn("next_tick", F.least("next_tick", stop, F.col("last_tick") + 1))
-        .withColumn("observed", F.col("observed").isNotNull())
+        .withColumns(
+            {
+                "next_tick": F.least("next_tick", stop, F.col("last_tick") + 1),
+                "observed": F.col("observed").isNotNull(),
+            }
+        )
     )
 
 
@@ -174,19 +182,16 @@ def _value_at(name: str, tick: Column) -> Column:
     return F.coalesce(on_line, f"{name}_after")
 
 
-def interpolate_gaps(
-    points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
+def fill_blocks(
+    blocks: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int
 ) -> DataFrame:
-    """One row for every tick of a key's span, with each value filled linearly.
-
-    Adds `position`, counted from the key's first tick, and `observed`. Further columns of the
-    points are kept on their own ticks and are null on the added ones.
-    """
-    carried = [name for name in points.columns if name not in (*keys, "tick", *values)]
+    """`interpolate_gaps` for `self_contained_blocks`, keeping any partitioning of whole blocks."""
+    known = *keys, "tick", *values, "block", "observed", "first_tick", "last_tick"
+    carried = [name for name in blocks.columns if name not in known]
     filled = F.col("filled")
     is_own = filled == F.col("tick")
     return (
-        neighbours(points, keys, values, block_ticks)
+        _with_anchors(blocks, keys, values, block_ticks)
         .withColumn("filled", F.explode(F.sequence("tick", F.col("next_tick") - 1)))
         .select(
             *keys,
@@ -199,6 +204,17 @@ def interpolate_gaps(
     )
 
 
+def interpolate_gaps(
+    points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
+) -> DataFrame:
+    """One row for every tick of a key's span, with each value filled linearly.
+
+    Adds `position`, counted from the key's first tick, and `observed`. Further columns of the
+    points are kept on their own ticks and are null on the added ones.
+    """
+    return fill_blocks(_spread_blocks(points, keys, values, block_ticks), keys, values, block_ticks)
+
+
 def find_gaps(
     points: DataFrame, keys: Sequence[str], values: Sequence[str], block_ticks: int = BLOCK_TICKS
 ) -> DataFrame:
@@ -220,7 +236,7 @@ def find_gaps(
         .otherwise("inner")
     )
     return (
-        neighbours(points, keys, values, block_ticks)
+        _with_anchors(_spread_blocks(points, keys, values, block_ticks), keys, values, block_ticks)
         .select(*keys, "first_tick", "last_tick", F.inline(F.array(*map(gap_from_here, values))))
         .where(F.col("metric").isNotNull())
         .select(*keys, "metric", "start_tick", "end_tick", kind.alias("kind"))

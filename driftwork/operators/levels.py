@@ -129,14 +129,15 @@ def pivot_series(points: DataFrame, series_numbers: Sequence[int]) -> DataFrame:
     return points.where(number.isin(*series_numbers)).groupBy("bundle_id", "pos").agg(*columns)
 
 
-def current_levels(summaries: DataFrame) -> DataFrame:
+def current_levels(summaries: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Each series' length, last position and level, and extent, from its block summaries.
 
     The blocks are themselves the steps of a series, so there may be any number of them.
     """
     level, rise = F.col("level"), F.col("delta")
+    steps = summaries.withColumnsRenamed({"block": "pos", "last_rise": "delta"})
     return (
-        running_levels(summaries.withColumnsRenamed({"block": "pos", "last_rise": "delta"}))
+        running_levels(steps, block_points)
         .groupBy(*SERIES)
         .agg(
             F.sum("points").alias("points"),

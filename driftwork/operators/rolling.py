@@ -1,6 +1,6 @@
 """Means and sample deviations over a trailing window of ticks.
 
-Both operators give the values, then every `<value>_mean`, then every `<value>_std`.
+All operators give the values, then every `<value>_mean`, then every `<value>_std`.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.moments import Moments
 from driftwork.functions.numbers import floor_div, squared
-from driftwork.operators.gaps import tick_with
-from driftwork.operators.relational import computed_once
+from driftwork.operators.gaps import fill_blocks, self_contained_blocks, tick_with
+from driftwork.operators.relational import computed_once, task_count
 
 # One task takes this many window lengths of a series, plus one more that precedes them.
-PANES_PER_SHARD = 8
+BLOCKS_PER_SHARD = 8
 
 
 def feature_names(values: Sequence[str]) -> list[str]:
@@ -34,33 +34,32 @@ def _with_running_moments(
     return rows.withColumns(running).withColumns(exact)
 
 
-def rolling_stats(
-    grid: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
-) -> DataFrame:
-    """Add the statistics of each row and up to `width - 1` rows before it.
+def _shards(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition window-long blocks by `shard`. A shard's last block also opens the next one."""
+    block = F.col("block")
+    shards = F.sequence(floor_div(block, BLOCKS_PER_SHARD), floor_div(block + 1, BLOCKS_PER_SHARD))
+    sharded = blocks.withColumn("shard", F.explode(shards))
+    return sharded.repartition(task_count(blocks), *keys, "shard")
+
 
-    `grid` is filled: it has a row for every `position` from 0, and a value is null throughout a key
-    or not at all. Spark would add up a sliding frame afresh for each row. Instead the series is cut
-    into panes of `width` rows, which makes every window the tail of one pane and the head of the
-    next. Both are running aggregates, at constant cost per row.
+def _roll(sharded: DataFrame, keys: Sequence[str], values: Sequence[str], width: int) -> DataFrame:
+    """The statistics of each shard's own rows.
+
+    Spark would add up a sliding frame afresh for each row. Instead the series is cut into panes of
+    `width` rows, which makes every window the tail of one pane and the head of the next. Both are
+    running aggregates, at constant cost per row.
     """
     pane = F.col("pane")
-    shards = F.sequence(floor_div(pane, PANES_PER_SHARD), floor_div(pane + 1, PANES_PER_SHARD))
-    sharded = (
-        grid.withColumn("pane", floor_div(F.col("position"), width))
-        .withColumn("shard", F.explode(shards))
-        .repartition(*keys, "shard")
-    )
-
     in_pane = Window.partitionBy(*keys, "shard", "pane").rowsBetween(Window.unboundedPreceding, 0)
     in_shard = Window.partitionBy(*keys, "shard").orderBy("pane", "position")
     tails = [f"{name}_tail_{figure}" for name in values for figure in ("mean", "variance")]
     head_rows = (F.col("position") % width + 1).cast("double")
     parts = (
-        _with_running_moments(sharded, values, "tail", in_pane.orderBy(F.desc("position")))
+        sharded.withColumn("pane", floor_div(F.col("position"), width))
+        .transform(_with_running_moments, values, "tail", in_pane.orderBy(F.desc("position")))
         .transform(_with_running_moments, values, "head", in_pane.orderBy("position"))
         .withColumns({name: F.lag(name, width - 1, 0.0).over(in_shard) for name in tails})
-        .where(F.col("shard") == floor_div(pane, PANES_PER_SHARD))
+        .where(F.col("shard") == floor_div(F.col("tick"), BLOCKS_PER_SHARD * width))
     )
     parts = computed_once(
         parts, head_rows=head_rows, tail_rows=F.when(pane > 0, width - head_rows).otherwise(0.0)
@@ -72,12 +71,32 @@ def rolling_stats(
 
     windows = {name: part(name, "head").merge(part(name, "tail")) for name in values}
     return parts.select(
-        *grid.columns,
+        *(name for name in sharded.columns if name != "shard"),
         *(windows[name].mean.alias(f"{name}_mean") for name in values),
         *(windows[name].sample_std().alias(f"{name}_std") for name in values),
     )
 
 
+def rolling_stats(
+    grid: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
+) -> DataFrame:
+    """Add the statistics of each row and up to `width - 1` rows before it.
+
+    `grid` is filled: it has a row, with its `tick`, for every `position` from 0, and a value is
+    null throughout a key or not at all.
+    """
+    blocks = grid.withColumn("block", floor_div(F.col("tick"), width))
+    return _roll(_shards(blocks, keys).drop("block"), keys, values, width)
+
+
+def filled_stats(
+    points: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
+) -> DataFrame:
+    """`interpolate_gaps` and `rolling_stats` in one stage, so the full grid is never shuffled."""
+    shards = _shards(self_contained_blocks(points, keys, values, width), keys)
+    return _roll(fill_blocks(shards, [*keys, "shard"], values, width), keys, values, width)
+
+
 def _stretch_sums(
     points: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
 ) -> DataFrame:

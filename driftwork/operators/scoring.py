@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.clock import MINUTES_PER_DAY, minute_start
 from driftwork.functions.numbers import logistic, total
-from driftwork.operators.gaps import interpolate_gaps, minute_points, trailing_slice
-from driftwork.operators.rolling import latest_stats, rolling_stats
+from driftwork.operators.gaps import minute_points, trailing_slice
+from driftwork.operators.rolling import filled_stats, latest_stats
 from driftwork.operators.runs import consecutive_runs
 
 SERVICE = ["service_id"]
@@ -133,8 +133,7 @@ def feature_history(
     """
     label = [F.max("incident").alias("incident")] if "incident" in readings.columns else []
     points = minute_points(readings, keys, scaler.metrics, *label)
-    grid = scaler.apply(interpolate_gaps(points, keys, scaler.metrics))
-    features = rolling_stats(grid, keys, scaler.metrics, WINDOW_MINUTES)
+    features = filled_stats(scaler.apply(points), keys, scaler.metrics, WINDOW_MINUTES)
     return features.where(F.col("position") > 0).withColumn("ts", minute_start(F.col("tick")))
 
 

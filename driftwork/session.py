@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once all partitions of one side are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Payloads and curves cost far more work than their bytes suggest, so coalesce them less.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The default, INT96, has no statistics by which files could be skipped.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The ids of answered requests outgrow the heap, where streaming state is kept by default.

@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from driftwork.functions.numbers import floor_div
 from driftwork.operators import blocks, levels
 from driftwork.operators.levels import SERIES
 from driftwork.plans import bands_sql
 from driftwork.sources.tables import read_table
+from driftwork.streaming import results_sql
 from tests.support import NAN, assert_matches_sql, final_plan, rows_of, write_table
 
 BLOCK_ROWS = 16
@@ -61,3 +63,10 @@ def test_long_and_short_series_get_the_levels_of_one_window(spark, tables):
     assert_matches_sql(result, tables, bands_sql.NORMALIZED_SERIES)
     # One scan serves the short series, and one both the long series' blocks and their summaries.
     assert final_plan(result).count("delta:double>") == 2
+
+
+def test_current_levels_take_any_number_of_blocks(spark, tables):
+    usable = levels.usable_steps(read_table(spark, tables, "series_steps"))
+    summaries = levels.summarize_blocks(usable.withColumn("block", floor_div(F.col("pos"), 8)))
+    sql = f"SELECT * EXCLUDE (flagged) FROM ({results_sql.CURRENT_LEVELS})"
+    assert_matches_sql(levels.current_levels(summaries, BLOCK_ROWS), tables, sql)

@@ -83,6 +83,7 @@ def test_rolling_and_latest_statistics_match_pandas(spark, width):
     points, columns = points_of(spark, rows), ["k", "tick", *rolling.feature_names("ab")]
     grid = gaps.interpolate_gaps(points, ["k"], ["a", "b"])
     assert_rows(rolling.rolling_stats(grid, ["k"], ["a", "b"], width).select(columns), every)
+    assert_rows(rolling.filled_stats(points, ["k"], ["a", "b"], width).select(columns), every)
     assert_rows(rolling.latest_stats(points, ["k"], ["a", "b"], width).select(columns), last)
 
 

@@ -40,6 +40,13 @@ def test_blocks_and_their_summaries_come_from_one_scan(spark, sample, job):
     assert plan.count("ArrowEvalPython") <= 1
 
 
+def test_the_filled_grid_is_never_shuffled(spark, sample):
+    plan = final_plan(metrics.rolling_stats(spark, sample))
+    after_filling, filling, _ = plan.partition("Generate explode(sequence(tick")
+    assert filling
+    assert "Exchange" not in after_filling
+
+
 def test_short_series_are_shuffled_once(spark, sample):
     assert final_plan(bands.normalize_series(spark, sample)).count("Exchange") == 1
 
