@@ -52,11 +52,16 @@ def open_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table with its declared schema. The Parquet reader takes zoneless times as UTC."""
+def read_with_schema(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
+    """A table with the given schema. The Parquet reader takes zoneless times as UTC."""
     if tables.startswith(CATALOG_PREFIX):
-        return conform(open_table(spark, tables, name), SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+        return conform(open_table(spark, tables, name), schema)
+    return spark.read.schema(schema).parquet(f"{tables}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return read_with_schema(spark, tables, name, SCHEMAS[name])
 
 
 def stream_table(
