@@ -78,11 +78,11 @@ def assert_rows(result, expected, tolerance=1e-9):
             raise AssertionError(f"{result.columns}: found {row}, expected {wanted}")
 
 
-def run_sql(folder, sql):
+def run_sql(folder, sql, tables=tuple(SCHEMAS)):
     """The column names and rows that DuckDB gives for SQL over the folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
