@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Each module holds one operator, as functions from DataFrames to DataFrames or Columns. `jobs` applies
-them to stored tables. Nothing else in the library depends on this package.
+The operators are functions from DataFrames to DataFrames or Columns, and `jobs` applies them to
+stored tables. Nothing else in the library depends on this package.
 """

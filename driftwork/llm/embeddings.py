@@ -150,14 +150,16 @@ def _links_in(tile: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]
     earlier, later = (order[rank[order] // search.block_rows == block] for block in (low, high))
     for start in range(0, len(later), STRIP_ROWS):
         strip = later[start : start + STRIP_ROWS]
-        near = earlier[slice(*np.searchsorted(rank[earlier], [first[strip].min(), rank[strip[-1]]]))]
+        begin, end = np.searchsorted(rank[earlier], [first[strip].min(), rank[strip[-1]]])
+        near = earlier[begin:end]
         cosines = vectors[strip] @ vectors[near].T / np.outer(norms[strip], norms[near])
         row, column = np.nonzero(cosines >= search.threshold)
         one, other, cosine = strip[row], near[column], cosines[row, column]
         new = (first[one] <= rank[other]) & (rank[other] < rank[one])
         for past in range(number):
             one, other, cosine = one[new], other[new], cosine[new]
-            new = (ranks[one, past] < firsts[other, past]) | (ranks[other, past] < firsts[one, past])
+            new = ranks[one, past] < firsts[other, past]
+            new |= ranks[other, past] < firsts[one, past]
         if new.any():
             yield one[new], other[new], cosine[new]
 

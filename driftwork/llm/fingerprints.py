@@ -102,7 +102,7 @@ def fingerprint(
         .groupBy(*keys, "_whole")
         .agg(
             F.first("_carried", ignorenulls=True).alias("_carried"),
-            F.collect_list("_known").alias("_known"),
+            F.array_distinct(F.collect_list("_known")).alias("_known"),
         )
     )
     hashes = bind(F.sort_array("_known"), lambda kept: _subset_hashes(kept, halvings, seed))

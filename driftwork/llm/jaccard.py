@@ -90,8 +90,8 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
         F.min_by("doc_id", F.struct("misses", "doc_id")).alias("centre"),
     )
     buckets = materialize(buckets.where(F.col("holders") > 1).drop("holders"))
-    entries = join_hot_keys(entries, buckets, ["signature"])
-    entries = entries.withColumn("own", F.struct("size", "reach")).where(_within_reach("own", "widest"))
+    entries = entries.withColumn("own", F.struct("size", "reach"))
+    entries = join_hot_keys(entries, buckets, ["signature"]).where(_within_reach("own", "widest"))
     return _Index(members, sets.drop("frequencies"), entries)
 
 
@@ -183,7 +183,11 @@ def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def similar_pairs(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", *, similarity: Similarity = Similarity()
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    *,
+    similarity: Similarity = Similarity(),
 ) -> tuple[DataFrame, DataFrame]:
     """All links (`low_id`, `high_id`, `jaccard`) between distinct sets, and who stands for whom.
 
@@ -197,11 +201,16 @@ def similar_pairs(
         return _verify_tile(tile, similarity.ratio)
 
     tiles = _candidate_tiles(apart, index.entries, similarity.block_tokens)
-    return tiles.applyInArrow(verify, "low_id bigint, high_id bigint, jaccard double"), index.members
+    links = tiles.applyInArrow(verify, "low_id bigint, high_id bigint, jaccard double")
+    return links, index.members
 
 
 def similar_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", *, similarity: Similarity = Similarity()
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    *,
+    similarity: Similarity = Similarity(),
 ) -> DataFrame:
     """Give every id its `n_shingles` and its `component_id`, the smallest id that links reach.
 
@@ -224,7 +233,11 @@ def similar_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", *, similarity: Similarity = Similarity()
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    *,
+    similarity: Similarity = Similarity(),
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each of `similar_groups`."""
     groups = similar_groups(docs, key, text, similarity=similarity)

@@ -64,8 +64,11 @@ def deduplicate_embeddings(
     return embeddings.near_duplicates(read_table(spark, tables, "embeddings"), search=search)
 
 
-def tokenizer_round_trip(spark: SparkSession, tables: str, *, model: str = PIECE_MODEL) -> DataFrame:
-    """Encode and decode every document, and give digests by which tokenised copies can be audited."""
+def tokenizer_round_trip(
+    spark: SparkSession, tables: str, *, model: str = PIECE_MODEL
+) -> DataFrame:
+    """Encode and decode every document, and give digests by which to audit tokenised copies."""
+    listed = F.array_join(F.col("trip.ids").cast("array<string>"), ",")
     trip = PieceModel.load(tokenizer_file(model)).round_trip("text")
     return (
         _documents(spark, tables)
@@ -73,7 +76,7 @@ def tokenizer_round_trip(spark: SparkSession, tables: str, *, model: str = PIECE
         .select(
             "doc_id",
             F.size("trip.ids").cast("bigint").alias("n_tokens"),
-            F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+            F.sha2(listed, 256).alias("ids_sha256"),
             F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         )
     )
@@ -156,6 +159,6 @@ def pack_sequences(
     capacity: int = 2048,
 ) -> DataFrame:
     """List where each piece of each document lies in the training sequences, with a checksum."""
-    docs, settings = read_table(spark, tables, "documents"), packing.Packing(capacity)
-    pieces = packing.pack_documents(docs, tokenizer_file(tokenizer), end_id=end_id, packing=settings)
+    docs, path = read_table(spark, tables, "documents"), tokenizer_file(tokenizer)
+    pieces = packing.pack_documents(docs, path, end_id=end_id, packing=packing.Packing(capacity))
     return packing.with_checksums(pieces).drop("ids")

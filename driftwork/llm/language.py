@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwork.functions.nesting import struct_of
 from driftwork.llm import arrays
 from driftwork.llm.arrays import Words
 from driftwork.llm.frames import most_frequent
@@ -82,8 +83,8 @@ class LanguageIdentifier:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in arrays.slices(arrays.byte_lengths(batch["text"]), 2 * arrays.SLICE_BYTES):
-            rows = pa.table(batch[part])
-            groups = rows.group_by(["lang", "aside"], use_threads=False).aggregate([("text", "list")])
+            grouped = pa.table(batch[part]).group_by(["lang", "aside"], use_threads=False)
+            groups = grouped.aggregate([("text", "list")])
             for group, texts in enumerate(groups["text_list"]):
                 words = Words.split(texts.values)
                 spelled = Words.of_lists(word_ngrams(words.distinct)[0])
@@ -99,7 +100,8 @@ def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
     models = {}
     for lang in sorted(pc.unique(counts["lang"]).to_pylist()):
         own = counts.filter(pc.field("lang") == lang)
-        models[lang] = CharacterModel(own["ngram"].to_numpy().view(np.uint64), own[column].to_numpy())
+        hashes = own["ngram"].to_numpy().view(np.uint64)
+        models[lang] = CharacterModel(hashes, own[column].to_numpy())
     return models
 
 
@@ -110,12 +112,13 @@ def _tally_fits(aside: DataFrame, trial: LanguageIdentifier) -> pa.Table:
         bits, lettered = trial.cross_entropies(texts)
         return arrays.lists(arrays.bounds_of(lettered * bits.shape[1]), bits[lettered].ravel())
 
-    own = F.array_position(F.lit(list(trial.models)), F.col("lang")) - 1
-    scored = aside.select(own.alias("own"), arrays.over_texts(all_bits, "text", "array<double>").alias("all"))
-    fits = F.transform("all", lambda bits, model: F.struct(bits.alias("bits"), model.alias("model")))
-    rival = F.array_min(F.filter(fits, lambda fit: fit["model"] != F.col("own")))
+    own = F.array_position(F.lit(list(trial.models)), F.col("lang")).cast("int") - 1
+    by_model = arrays.over_texts(all_bits, "text", "array<double>")
+    fits = F.transform(by_model, lambda bits, model: struct_of(bits=bits, model=model))
+    rival = F.array_min(F.filter("fits", lambda fit: fit["model"] != F.col("own")))
     return (
-        scored.select("own", F.inline(F.array_compact(F.array(F.get(fits, F.col("own").cast("int")), rival))))
+        aside.select(own.alias("own"), fits.alias("fits"))
+        .select("own", F.inline(F.array_compact(F.array(F.get("fits", "own"), rival))))
         .groupBy(
             "model",
             (F.col("model") == F.col("own")).alias("own"),
@@ -127,7 +130,7 @@ def _tally_fits(aside: DataFrame, trial: LanguageIdentifier) -> pa.Table:
 
 
 def _logistic_fit(excess: np.ndarray, own: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Steepness and midpoint of P(own) as `excess` grows, with the softened targets of Platt 1999."""
+    """Steepness and midpoint of P(own) as `excess` grows, with the soft targets of Platt 1999."""
     owns, rivals = counts[own].sum(), counts[~own].sum()
     target = np.where(own, (owns + 1) / (owns + 2), 1 / (rivals + 2))
     midpoints = np.linspace(0, max(excess.max(), TALLY_STEP), 200)[:, None]
@@ -152,11 +155,12 @@ def _calibrated(
         among = among if among.any() else own
         return np.quantile(values[among], share, weights=counts[among], method="inverted_cdf")
 
-    usual = {lang: quantile(bits, own & (model == place), 0.5) for place, lang in enumerate(trial.models)}
-    excess = bits - np.array(list(usual.values()))[model]
+    medians = np.array([quantile(bits, own & (model == n), 0.5) for n in range(len(trial.models))])
+    usual = dict(zip(trial.models, medians, strict=True))
+    excess = bits - medians[model]
     steepness, midpoint = _logistic_fit(excess, own, counts)
     margin = max(midpoint, quantile(excess, own, recall) + TALLY_STEP)
-    limits = [usual.get(lang, max(usual.values())) + margin for lang in identifier.models]
+    limits = [usual.get(lang, medians.max()) + margin for lang in identifier.models]
     return replace(identifier, limits=np.array(limits), steepness=steepness)
 
 
@@ -192,7 +196,9 @@ def fit_languages(
         return LanguageIdentifier(models, np.full(len(models), float(SYMBOL_BITS)))
 
     identifier, trial = uncalibrated("count"), uncalibrated("trial_count")
-    return _calibrated(identifier, trial, texts.where("aside"), recall) if trial.models else identifier
+    if not trial.models:
+        return identifier
+    return _calibrated(identifier, trial, texts.where("aside"), recall)
 
 
 def drop_unidentified(

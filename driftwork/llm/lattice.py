@@ -30,7 +30,7 @@ class PieceTrie:
     def matches(
         self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, which `starts` begin a piece that long within their `room`, and which."""
+        """For each length, the `starts` that begin such a piece within their `room`, and which."""
         trying, node, length = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
         while len(trying):
             node = self._steps.get_indexer(node << 8 | data[starts[trying] + length]) + 1
@@ -49,15 +49,16 @@ class Lattice:
         self._lengths = lengths
         self._firsts = arrays.bounds_of(lengths + 1)[:-1]
         offset = arrays.places_within(lengths)
-        starts = np.argsort(offset.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        narrow = offset.astype(np.min_scalar_type(lengths.max(initial=0)))
+        starts = np.argsort(narrow, kind="stable")
         offset, word = offset[starts], arrays.owners_of(lengths)[starts]
-        nodes = starts + word
+        nodes, room = starts + word, lengths[word] - offset
 
         sources, pieces, layers, edges = [np.empty(0, int)], [np.empty(0, np.int32)], [], 0
-        for length, found, piece in trie.matches(arrays.text_bytes(words), starts, lengths[word] - offset):
+        for length, found, piece in trie.matches(arrays.text_bytes(words), starts, room):
             bounds = np.flatnonzero(np.diff(offset[found], prepend=-1, append=-1))
-            begin, end = bounds[:-1], bounds[1:]
-            layers.append([offset[found[begin]], np.full(len(begin), length), edges + begin, edges + end])
+            at = offset[found[bounds[:-1]]]
+            layers.append([at, np.full_like(at, length), edges + bounds[:-1], edges + bounds[1:]])
             sources.append(nodes[found])
             pieces.append(piece)
             edges += len(found)

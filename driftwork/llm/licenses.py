@@ -1,15 +1,16 @@
 """Finding licence notices with a trained paragraph classifier, in built-in functions only.
 
 A multinomial logistic regression over words and word pairs gives each paragraph a family or
-`unknown`. It learns from the `notices`, as written, damaged, and buried in paragraphs of the corpus,
-against decoys and the corpus' ordinary paragraphs. Examples that it has not seen calibrate the
-chance of `unknown`. A prediction is confirmed if the paragraph holds most of one of its family's
-templates.
+`unknown`. It learns from the `notices`, as written, damaged, and buried in paragraphs of the
+corpus, against decoys and the corpus' ordinary paragraphs. Examples that it has not seen calibrate
+the chance of `unknown`. A prediction is confirmed if the paragraph holds most of one of its
+family's templates.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -88,7 +89,8 @@ class LicenseModel:
         dismissed, cues = set(), []
         for word in sorted(set().union(*parts), key=lambda word: (-self.commonness[word], word)):
             tried = dismissed | {word}
-            odds = np.exp(self.intercepts + gains[[part <= tried for part in parts]].sum(axis=0)).sum()
+            at_best = self.intercepts + gains[[part <= tried for part in parts]].sum(axis=0)
+            odds = np.exp(at_best).sum()
             if odds < min_probability * (1 + odds):
                 dismissed = tried
             else:
@@ -101,8 +103,10 @@ def _flat(by_family: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
 
 
 def _word_pairs(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other)))
+    def pair(word: Column, following: Column) -> Column:
+        return F.concat(word, F.lit(" "), following)
+
+    return F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), pair))
 
 
 def _ngrams(words: Column) -> Column:
@@ -118,7 +122,9 @@ def _resemblance(ngrams: Column, templates: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(templates, held)), F.lit(0.0))
 
 
-def _ordinary_paragraphs(texts: DataFrame, catalog: Catalog, separator: str, most: int) -> DataFrame:
+def _ordinary_paragraphs(
+    texts: DataFrame, catalog: Catalog, separator: str, most: int
+) -> DataFrame:
     """The `words` of one paragraph each of up to `most` texts, unless it resembles a template."""
     paragraphs = F.split("text", separator)
     drawn = bind(paragraphs, lambda each: each[F.pmod(F.hash("text"), F.size(each))])
@@ -138,14 +144,15 @@ def _examples(catalog: Catalog, ordinary: DataFrame) -> DataFrame:
     variant, draw = F.col("variant"), F.xxhash64("number", "variant")
     words = terms_of("text")
     damaged = F.filter(words, lambda _, place: F.xxhash64(draw, place) % 8 != 0)
+    notice = F.when((variant % 3 == 0) & (F.size(words) > 8), damaged).otherwise(words)
+    buried = F.coalesce(F.concat("words", notice), notice)
     host = F.when(variant % 2 == 1, F.pmod(draw, F.lit(max(ordinary.count(), 1))))
     variants = (
         catalog.wordings(ordinary.sparkSession)
         .withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))))
-        .withColumn("notice", F.when((variant % 3 == 0) & (F.size(words) > 8), damaged).otherwise(words))
         .withColumn("host", host)
         .join(F.broadcast(ordinary), "host", "left")
-        .select("family", F.coalesce(F.concat("words", "notice"), "notice").alias("words"), F.hash(draw).alias("draw"))
+        .select("family", buried.alias("words"), F.hash(draw).alias("draw"))
     )
     examples = variants.union(ordinary.select(F.lit(UNKNOWN), "words", "host"))
     fold = F.pmod("draw", F.lit(CALIBRATION_FOLDS))
@@ -159,7 +166,7 @@ def _calibrate(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         logits = np.pad(scale * log_odds + shift, ((0, 0), (1, 0)))
         return np.sum(np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels])
 
-    grid = [(scale, shift) for scale in np.geomspace(0.5, 2, 13) for shift in np.linspace(-2, 2, 17)]
+    grid = product(np.geomspace(0.5, 2, 13), np.linspace(-2, 2, 17))
     return min(grid, key=lambda choice: loss(*choice))
 
 
@@ -171,6 +178,7 @@ def fit_licenses(
     separator: str = r"\n",
     max_paragraphs: int = 4_000,
     penalty: float = 1e-4,
+    epochs: int = 60,
 ) -> LicenseModel:
     """Train on the catalog and on at most `max_paragraphs` paragraphs of the corpus.
 
@@ -186,22 +194,26 @@ def fit_licenses(
     label = F.array_position(F.lit(families), F.col("family")).alias("label")
     examples = encoder.transform(_examples(catalog, ordinary)).select(label, "features", "fold")
     examples = materialize(examples.repartition(TRAINING_TASKS))
-    learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=60)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, standardization=False, maxIter=epochs
+    )
     fitted = learner.fit(examples.where(F.col("fold") > 0))
 
     unseen = fitted.transform(examples.where(F.col("fold") == 0))
-    labels, logits = map(np.array, zip(*unseen.select("label", vector_to_array("rawPrediction")).collect(), strict=True))
+    answers = unseen.select("label", vector_to_array("rawPrediction")).collect()
+    labels, logits = map(np.array, zip(*answers, strict=True))
     scale, shift = _calibrate(logits[:, 1:] - logits[:, :1], labels)
     weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
 
-    seen = ordinary.select(F.explode(F.array_distinct("words")).alias("col")).join(F.broadcast(used), "col", "semi")
+    seen = ordinary.select(F.explode(F.array_distinct("words")).alias("ngram"))
+    seen = seen.join(F.broadcast(used.toDF("ngram")), "ngram", "semi")
     return LicenseModel(
         catalog,
         families,
         ngrams,
         weights=scale * (weights[1:] - weights[0]).T,
         intercepts=scale * (intercepts[1:] - intercepts[0]) + shift,
-        commonness=Counter(dict(seen.groupBy("col").count().collect())),
+        commonness=Counter(dict(seen.groupBy("ngram").count().collect())),
     )
 
 
@@ -220,7 +232,8 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     best = F.array_max("log_odds")
     total = F.aggregate("log_odds", F.exp(-best), lambda so_far, one: so_far + F.exp(one - best))
     family = F.element_at(F.lit(model.families), F.array_position("log_odds", best).cast("int"))
-    chances = {"probability": 1 / total, "unknown_probability": F.nanvl(F.exp(-best) / total, F.lit(1.0))}
+    unknown = F.nanvl(F.exp(-best) / total, F.lit(1.0))
+    chances = {"probability": 1 / total, "unknown_probability": unknown}
     return scored.withColumns({"family": family, **chances}).drop("log_odds")
 
 
@@ -257,7 +270,7 @@ def find_notices(
 
 
 def summarise_notices(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Per id, its likeliest confirmed `license` or `unknown`, all such `families`, and `notices`."""
+    """Per id, its likeliest confirmed `license` or `unknown`, all `families`, and `notices`."""
     confirmed = F.when(F.col("confirmed"), F.col("family"))
     likeliest = struct_of(chance=F.col("probability"), family=F.col("family"))
     per_document = found.groupBy(key).agg(

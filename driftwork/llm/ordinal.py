@@ -72,7 +72,8 @@ def fit_ordinal(
         uphill = np.sign(np.concatenate([by_weight + lasso + ridge * weights, by_distance]))
         uphill[(point <= floor) & (uphill > 0)] = 0
         trend = uphill * heading
-        step = np.minimum(step * np.select([trend > 0, trend < 0], [GROWTH, SHRINKAGE], 1), LARGEST_STEP)
+        change = np.select([trend > 0, trend < 0], [GROWTH, SHRINKAGE], 1)
+        step = np.minimum(step * change, LARGEST_STEP)
         heading = np.where(trend < 0, 0, uphill)
         point = np.maximum(point - step * heading, floor)
     return point[:width], np.cumsum(point[width:])

@@ -35,9 +35,9 @@ class Packing:
     """The sequences to fill.
 
     The default of `quadratic` is 1 / (12 d), the cost of causal attention relative to the dense
-    layers, for a model of width d = 1024. A piece that fits nowhere is cut to fill a gap of at least
-    `min_fragment` tokens; failing that, it opens a sequence. A shard holds about `shard_bytes` of
-    text.
+    layers, for a model of width d = 1024. A piece that fits nowhere is cut to fill a gap of at
+    least `min_fragment` tokens; failing that, it opens a sequence. A shard holds about
+    `shard_bytes` of text.
     """
 
     capacity: int = 2048
@@ -140,8 +140,8 @@ def pack_documents(
     """Tokenise documents, end each with `end_id`, and place every token in one of the `PIECE` rows.
 
     A document is cut into stretches of a whole sequence, which are dealt out singly, so a very long
-    one burdens no shard. A null or empty text is its end id alone. Documents are taken `one_per_id`,
-    equal lengths are placed in the order of ids, and all other columns are ignored.
+    one burdens no shard. A null or empty text is its end id alone. Documents are taken
+    `one_per_id`, equal lengths are placed in the order of ids, and all other columns are ignored.
     """
     docs = identified_texts(docs, key, text)
     weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]

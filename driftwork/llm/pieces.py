@@ -124,7 +124,8 @@ class _Codec:
         for part in arrays.slices(lengths, DECODED_IDS):
             flat = arrays.list_values(ids[part])
             flat = np.where((flat >= 0) & (flat < len(self.library)), flat, self.library.unk_id())
-            rows = (flat[slice(*ends)].tolist() for ends in pairwise(arrays.bounds_of(lengths[part])))
+            bounds = arrays.bounds_of(lengths[part])
+            rows = (flat[start:stop].tolist() for start, stop in pairwise(bounds))
             texts.append(pa.array([self.library.decode(row) if row else "" for row in rows], "str"))
         return pa.concat_arrays(texts)
 

@@ -86,7 +86,7 @@ def order_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Sets that share too few tokens to be similar to any other are left out.
     """
-    held = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    held = sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS token")
     counts = held.groupBy("token").agg(F.count("*").alias("frequency"))
     shared = join_hot_keys(held, materialize(counts.where(F.col("frequency") > 1)), ["token"])
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "token")))
@@ -119,4 +119,5 @@ def index_prefixes(ordered: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
     above, below = scheme.threshold.as_integer_ratio()
     indexed = ordered.mapInArrow(index, "doc_id bigint, size int, signature bigint, misses bigint")
-    return indexed.withColumn("reach", F.expr(f"(size - misses) * {above + below} div {above} - size"))
+    reach = F.expr(f"(size - misses) * {above + below} div {above} - size")
+    return indexed.withColumn("reach", reach)

@@ -173,7 +173,8 @@ def linkable_sets(
         .groupBy("owner")
         .agg(F.sum("shared").alias("shared"))
     )
-    hopeful = classes.join(shared, "owner").where(reaches(F.col("shared"), F.col("size"), threshold))
+    enough = reaches(F.col("shared"), F.col("size"), threshold)
+    hopeful = classes.join(shared, "owner").where(enough)
     hopeful = materialize(hopeful.select(F.col("representative").alias("doc_id")))
     return docs.join(hopeful, "doc_id", "semi").select(
         "doc_id", shingles_of("text", width).alias("shingles")

@@ -23,7 +23,7 @@ from driftwork.sources.folders import materialize
 STEM_LETTERS = (4, 5, 6)
 LONGEST_TERM_BYTES = 128
 
-# A term is considered if this many toxic texts hold it, and its chi-square exceeds that of p = 0.001.
+# A term is considered if this many toxic texts hold it, with a chi-square beyond p = 0.001.
 FEWEST_TEXTS = 2
 SIGNIFICANCE = 10.83
 
@@ -93,9 +93,10 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Up to `most` distinct labelled texts with their highest grade. Only they are shuffled."""
-    grades = labels.dropna().where(F.col("grade") >= 0).groupBy("id").agg(F.max("grade").alias("grade"))
+    highest = F.max("grade").alias("grade")
+    grades = labels.dropna().where(F.col("grade") >= 0).groupBy("id").agg(highest)
     chosen = docs.dropna().join(F.broadcast(bounded_sample(grades, "id", most)), "id")
-    return chosen.groupBy(arrays.whole_text("text").alias("text")).agg(F.max("grade").alias("grade"))
+    return chosen.groupBy(arrays.whole_text("text").alias("text")).agg(highest)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +107,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coded = terms.flatten().dictionary_encode()
             found = _occurrences(words, terms, coded.indices.to_numpy(), len(coded.dictionary))
             toxic = batch["grade"][part].to_numpy()[found.row] > 0
-            held = [np.bincount(codes, None, found.shape[1]) for codes in (found.column, found.column[toxic])]
+            held = np.bincount(found.column), np.bincount(found.column, toxic).astype(np.int64)
             yield pa.record_batch([coded.dictionary, *held], ["term", "texts", "toxic"])
 
 
@@ -120,8 +121,8 @@ def _select_terms(examples: DataFrame, texts: int, toxic: int, most: int) -> dic
     holders, rate = F.col("texts"), toxic / texts
     excess = F.col("toxic") - holders * rate
     chi_square = F.try_divide(excess**2, holders * (1 - holders / texts) * rate * (1 - rate))
-    tied = counts.where((F.col("toxic") >= FEWEST_TEXTS) & (excess > 0) & (chi_square > SIGNIFICANCE))
-    best = tied.orderBy(chi_square.desc(), "term").limit(most)
+    tied = (F.col("toxic") >= FEWEST_TEXTS) & (excess > 0) & (chi_square > SIGNIFICANCE)
+    best = counts.where(tied).orderBy(chi_square.desc(), "term").limit(most)
     return dict(best.select("term", F.col("toxic") / holders).collect())
 
 
@@ -132,15 +133,14 @@ def _collect_features(examples: DataFrame, vocabulary: list[str]) -> tuple[Spars
         return arrays.lists(bounds, arrays.structs(term=found.column, value=found.value))
 
     features = arrays.over_texts(cells, "text", "array<struct<term: bigint, value: double>>")
-    table = examples.select("grade", features.alias("cells")).select("grade", "cells.term", "cells.value").toArrow()
+    table = examples.withColumn("x", features).select("grade", "x.term", "x.value").toArrow()
     row = arrays.owners_of(arrays.list_lengths(table["term"]))
     columns = (arrays.list_values(table[name]) for name in ("term", "value"))
     return SparseRows(row, *columns, (len(table), len(vocabulary))), table["grade"].to_numpy()
 
 
-def _split_toxic(features: SparseRows, toxic: np.ndarray, abusive: np.ndarray, parts: int) -> np.ndarray:
+def _split_toxic(toxic: np.ndarray, abuse: np.ndarray, parts: int) -> np.ndarray:
     """Grade toxic examples from 1 to `parts` by quantiles of the abuse that they hold."""
-    abuse = features.times(abusive)
     steps = np.quantile(abuse[toxic], np.arange(1, parts) / parts)
     return toxic * (1 + np.searchsorted(steps, abuse))
 
@@ -163,7 +163,7 @@ def fit_toxicity(
 
     At most `max_examples` labels are used, and only their counts of at most `max_terms` terms leave
     the cluster. Where labels only say 0 or 1, the toxic examples are split into `toxic_grades`
-    grades by how much abuse they hold. Null ids, texts and grades and negative grades teach nothing.
+    grades by how much abuse they hold. Rows with a null or a negative grade teach nothing.
     Repeated ids and texts count once, with their highest grade. Without both clean and toxic
     examples, the model finds every text clean.
     """
@@ -178,7 +178,7 @@ def fit_toxicity(
     features, grades = _collect_features(examples, list(shares))
     if grades.max() == 1:
         abusive = np.array(list(shares.values())) >= ABUSIVE_SHARE
-        grades = _split_toxic(features, grades > 0, abusive, toxic_grades)
+        grades = _split_toxic(grades > 0, features.times(abusive), toxic_grades)
     seen, ranks = np.unique(grades, return_inverse=True)
     weights, cuts = fit_ordinal(features, ranks, lasso=lasso, ridge=ridge, epochs=epochs)
     terms = [term for term, weight in zip(shares, weights, strict=True) if weight > 0]

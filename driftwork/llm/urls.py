@@ -151,9 +151,9 @@ def judge_urls(
     """Add `host`, `path`, `rule`, `verdict`, `trust` and `distrust` to every page.
 
     `rules` has the columns of `RULE`, with the verdict `allow` or `block`. A page that no rule fits
-    is judged by its host's standing, and allowed if the host has none. A host's seeds are the shares
-    of its pages that rules allow and block. A null page has no links, repeated rows stay repeated,
-    and columns with the added names are replaced.
+    is judged by its host's standing, and allowed if the host has none. A host's seeds are the
+    shares of its pages that rules allow and block. A null page has no links, repeated rows stay
+    repeated, and columns with the added names are replaced.
     """
     parts = url_parts(url)
     named = (column.alias(name) for name, column in parts.items())
@@ -164,7 +164,8 @@ def judge_urls(
         return F.avg(F.col("verdict").eqNullSafe(verdict).cast("int"))
 
     ruled = join_hot_keys(located, matches, ["host", "path"], "left")
-    seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    shares = share("allow").alias("trust"), share("block").alias("distrust")
+    seeds = ruled.groupBy("host").agg(*shares)
     standing = materialize(propagate(host_edges(located, settings.kinship), seeds, settings))
 
     judged = pages.withColumns(parts).drop("rule", "verdict", "trust", "distrust")
