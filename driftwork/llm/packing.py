@@ -43,7 +43,7 @@ class Packing:
     capacity: int = 2048
     quadratic: float = 1 / 12_288
     min_fragment: int = 16
-    shard_bytes: int = 16 << 20
+    shard_bytes: int = 2 << 20
 
     def __post_init__(self):
         if min(self.capacity, self.min_fragment, self.shard_bytes) < 1 or self.quadratic < 0:

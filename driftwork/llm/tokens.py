@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -16,16 +17,19 @@ from driftwork.llm.arrays import Words
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, of up to this many bytes: about 170 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers the ids of this many words, of up to this many bytes: about 100 MB.
+REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED = 32
 
 # New words are encoded this many to a line, with a token between them that no vocabulary has.
-LINE_WORDS = 256
+LINE_WORDS = 512
 SEPARATOR = "\t"
 
-# A tokenizer that gives this text the ids of its words, in order, ignores white space.
-PROBE = " One two,  three\n\nfour's 5 6\t(seven) ! ?\x0b\x0c\r\N{COMBINING ACUTE ACCENT}e "
+# Latin letters and perhaps a closing stop or comma. Such words differ mostly in case and in that.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+# A tokenizer is used word by word only if that gives this text its true ids.
+PROBE = " One two,  THREE.\n\nfour's 5 6\t(seven) Été, ! ?\x0b\x0c\r\N{COMBINING ACUTE ACCENT}e "
 
 
 class _Encoder:
@@ -53,50 +57,72 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def ignores_white_space(self) -> bool:
-        whole, *words = _ids(self.plain, [PROBE, *PROBE.split()])
-        return whole == list(chain(*words))
+    def works_by_words(self) -> bool:
+        probe = pa.array([PROBE])
+        return self._by_words(probe).equals(self._by_texts(probe))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        if not self.ignores_white_space:
-            ids = (_ids(self.plain, [text])[0] for text in texts.to_pylist())
-            return pa.array([np.array(row, ID).tobytes() for row in ids], pa.binary())
+        return self._by_words(texts) if self.works_by_words else self._by_texts(texts)
+
+    def _by_texts(self, texts: pa.Array) -> pa.BinaryArray:
+        ids = (_ids(self.plain, text).tobytes() for text in texts.to_pylist())
+        return pa.array(ids, pa.binary())
+
+    def _by_words(self, texts: pa.Array) -> pa.BinaryArray:
         words = Words.split(texts)
-        per_word = self._recall(words.distinct).take(words.codes)
-        bounds = arrays.bounds_of(arrays.byte_lengths(per_word))[words.bounds]
-        return arrays.cut_bytes(arrays.text_bytes(per_word), bounds)
+        parts = Words.split(_simplified(words.distinct))
+        return _strung_together(words, _strung_together(parts, self._recall(parts.distinct)))
 
     def _recall(self, distinct: pa.Array) -> pa.BinaryArray:
         """The ids of words, encoding only those that this worker does not remember."""
         known = self.memory.value
         words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(new), LINE_WORDS):
-            line = new[start : start + LINE_WORDS]
-            ids[line] = self._encode_words(words[line])
-        learnt = zip(words[new], ids[new], strict=True)
-        short = (entry for entry in learnt if len(entry[0]) <= LONGEST_REMEMBERED)
-        known.update(islice(short, REMEMBERED_WORDS - len(known)))
+        new = np.equal(ids, None)
+        letters = pc.ascii_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((letters, self._encode_letters), (~letters, self._encode_line)):
+            places = np.flatnonzero(new & chosen)
+            for start in range(0, len(places), LINE_WORDS):
+                line = places[start : start + LINE_WORDS]
+                ids[line] = encode(words[line]).to_numpy(zero_copy_only=False)
+        short = arrays.byte_lengths(distinct) <= LONGEST_REMEMBERED
+        learnt = np.flatnonzero(new & short)[: REMEMBERED_WORDS - len(known)]
+        known.update(zip(words[learnt], ids[learnt], strict=True))
         return pa.array(ids, pa.binary())
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        line = SEPARATOR.encode().join([b"", *words, b""]).decode()
-        ids = np.array(_ids(self.separating, [line])[0], ID)
+    def _encode_letters(self, words: np.ndarray) -> pa.BinaryArray:
+        """Words of a to z need neither normalising nor splitting, which is most of the work."""
+        tokens = list(map(self.plain.model.tokenize, map(bytes.decode, words)))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], ID)
+        return arrays.cut_bytes(ids, arrays.bounds_of(list(map(len, tokens))))
+
+    def _encode_line(self, words: np.ndarray) -> pa.BinaryArray:
+        ids = _ids(self.separating, SEPARATOR.encode().join([b"", *words, b""]).decode())
         between = ids == self.separating.token_to_id(SEPARATOR)
-        bounds = np.flatnonzero(between) - np.arange(len(words) + 1)
-        return arrays.cut_bytes(ids[~between], bounds).to_numpy(zero_copy_only=False)
+        return arrays.cut_bytes(ids[~between], np.flatnonzero(between) - np.arange(len(words) + 1))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case A to Z in plain words, and set their punctuation apart."""
+    simple = pc.ascii_lower(words)
+    for mark in ".,":
+        simple = pc.replace_substring(simple, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), simple, words)
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _strung_together(words: Words, per_word: pa.BinaryArray) -> pa.BinaryArray:
+    return pc.binary_join(arrays.lists(words.bounds, per_word.take(words.codes)), b"")
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
     """A whole text's ids as a binary column, without special tokens added. Null has none.
 
-    Where the tokenizer ignores white space, each distinct word is encoded once. The words that a
-    worker has met are kept in its own copy of an empty broadcast value, which outlives a task.
+    Where the tokenizer ignores white space and case, each distinct word is encoded once. The words
+    that a worker has met are kept in its copy of an empty broadcast value, which outlives a task.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = _Encoder(definition, spark.sparkContext.broadcast({}))
