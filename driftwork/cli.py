@@ -6,7 +6,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -28,13 +28,14 @@ from driftwork.streaming import sequences as sequence_streams
 
 BATCH_MODULES = (migration, forecasts, audits, loads, metrics, requests, training, bands, tracks)
 STREAM_MODULES = (loan_streams, metric_streams, sequence_streams)
+JOB_MODULES = BATCH_MODULES + STREAM_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a DataFrame, by name."""
     return {
         name: function
-        for module in BATCH_MODULES + STREAM_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -74,6 +75,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         settings["nargs"] = "+"
     if dataclasses.is_dataclass(kind):
         settings["metavar"] = ",".join(field.name.upper() for field in dataclasses.fields(kind))
+    if parameter.name == "store":
+        settings |= {"required": True, "help": "the folder in which the job keeps its tables"}
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
@@ -81,11 +84,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="driftwork", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job)
         headline = summary.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=summary)
@@ -97,11 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
-    result = jobs()[name](build_session(f"driftwork {name}"), **options)
+    result = jobs(modules)[name](build_session(f"driftwork {name}"), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -17,12 +17,18 @@ def parse(line):
 
 def test_options_are_converted_by_their_types():
     assert parse("matrix_horizon t --horizons 1 2").horizons == [1, 2]
-    assert parse("merge_late_flows t --no-take-rest").take_rest is False
-    assert parse("stream_coverage t --pace 5").pace == Pace(files_per_batch=5)
+    assert parse("merge_late_flows t --store s --no-take-rest").take_rest is False
+    assert parse("stream_coverage t --store s --pace 5").pace == Pace(files_per_batch=5)
     run = parse("rating_matrix t --run 4,2022-01-31,2022-06-30").run
     assert run == Run(4, date(2022, 1, 31), date(2022, 6, 30))
 
 
+def test_a_job_that_stores_must_be_told_where(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        parse("migration_matrix t")
+    assert "required: --store" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():
