@@ -57,7 +57,7 @@ def test_held_out_toxicity_is_right(spark, sample):
     model = toxicity.fit_toxicity(docs, labels.where("doc_id % 4 > 0"), toxic_grades=3)
     unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
     flagged = (model.assess("text")["toxicity"] > 0.5).cast("int")
-    rates = dict(unseen.select("toxic", flagged.alias("flag")).groupBy("toxic").avg("flag").collect())
+    rates = dict(unseen.withColumn("flag", flagged).groupBy("toxic").avg("flag").collect())
     assert rates[0] < 0.02 and rates[1] > 0.8
 
 

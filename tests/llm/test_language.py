@@ -24,7 +24,8 @@ SCHEMA = "text string, lang string"
 
 def speak(lang, seed, words=40):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    parts = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def hashes_of(words):

@@ -75,7 +75,8 @@ def test_a_text_scores_as_one_forward_pass_over_all_its_bytes(spark, model):
 def test_each_pass_of_adaptation_helps_unseen_texts(spark, model):
     counts = count_words(documents(spark, corpus(1, 200)))
     models = [model.adapted(counts, passes=passes, prior=100) for passes in (0, 1, 3)]
-    scores = [sum(column_for(spark, corpus(2, 30), one.log10_probability("text"))) for one in models]
+    unseen = corpus(2, 30)
+    scores = [sum(column_for(spark, unseen, one.log10_probability("text"))) for one in models]
     assert scores[0] < scores[1] < scores[2] < 0
     assert models[2].probabilities.sum() == pytest.approx(1)
 
