@@ -92,11 +92,17 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
+def over_texts(
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    kind: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """The column of type `kind` that `function` computes from slices of whole texts."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(byte_lengths(texts))])
+        parts = slices(byte_lengths(texts), slice_bytes)
+        return pa.concat_arrays([function(texts[part]) for part in parts])
 
     return F.arrow_udf(per_batch, kind)(whole_text(text))
 

@@ -67,9 +67,10 @@ def connected_components(edges: DataFrame, share_edges: int = SHARE_EDGES) -> Da
     """
     edges = edges.toDF("node", "root").dropna()
     while True:
-        edges = materialize(edges.mapInArrow(_collapse_batches, EDGE))
+        edges = materialize(edges)
         shares = max(1, math.ceil(edges.count() / share_edges))
-        dealt = edges.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(shares)))
+        share = F.pmod(F.xxhash64("node"), F.lit(shares))
+        dealt = edges.mapInArrow(_collapse_batches, EDGE).withColumn("share", share)
         edges = materialize(dealt.groupBy("share").applyInArrow(_collapse, EDGE))
         if shares == 1 or _are_stars(edges):
             return edges

@@ -14,6 +14,9 @@ from driftwork.sources.folders import materialize
 # `monotonically_increasing_id` puts a row's place in its partition in this many low bits.
 PLACE_BITS = 33
 
+# More ids than this are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -57,6 +60,12 @@ def with_summary(rows: DataFrame, keys: Sequence[str], **figures: Column) -> Dat
     return join_hot_keys(rows, materialize(rows.groupBy(*keys).agg(*named)), keys)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """A scratch table of 8-byte values, marked for broadcast only if a count shows it small."""
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most `most` distinct rows, drawn by a hash of `key` so that every run draws the same."""
     draw = F.pmod(F.xxhash64(key), F.lit(2**62))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwork.llm import arrays, prefixes, shingles
 from driftwork.llm.components import EDGE, connected_components, stars, with_root
-from driftwork.llm.frames import identified_texts, one_per_id, with_summary
+from driftwork.llm.frames import broadcast_if_few, identified_texts, one_per_id, with_summary
 from driftwork.operators.relational import join_hot_keys
 from driftwork.sources.folders import materialize
 
@@ -241,6 +241,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each of `similar_groups`."""
     groups = similar_groups(docs, key, text, similarity=similarity)
-    surplus = materialize(groups.where(F.col(key) != F.col("component_id")).select(key))
+    surplus = broadcast_if_few(groups.where(F.col(key) != F.col("component_id")).select(key))
     kept = one_per_id(docs, key, text)
     return kept.join(surplus, kept[key] == surplus[key], "anti")

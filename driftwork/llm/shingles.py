@@ -7,6 +7,7 @@ other, and a join need not look at it. Finding that out shuffles four bytes per
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 
 from driftwork.llm import arrays
 from driftwork.llm.arrays import Words
+from driftwork.llm.frames import broadcast_if_few
 from driftwork.operators.relational import task_count
-from driftwork.sources.folders import materialize
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Shingles are counted in buckets of about this many, and in at least this many buckets.
-BUCKET_SHINGLES = 2_000_000
-FEWEST_BUCKETS = 64
+BUCKET_SHINGLES = 1_000_000
+FEWEST_BUCKETS = 128
+
+# Shingling holds several numbers per word, so it takes less text at once than other work.
+SLICE_BYTES = arrays.SLICE_BYTES // 2
 
 # A parcel holds 32 bits of each shingle that a slice of texts sends to a bucket. The first
 # `runs[0]` of them belong to the set `owners[0]`, and so on.
@@ -72,7 +76,7 @@ def _digests(sets: pa.ListArray) -> np.ndarray:
 
 def shingles_of(text: str, width: int) -> Column:
     """A text's set of shingles as an array."""
-    return arrays.over_texts(lambda texts: shingle_sets(texts, width), text, "array<bigint>")
+    return arrays.over_texts(partial(shingle_sets, width=width), text, "array<bigint>", SLICE_BYTES)
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -84,7 +88,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         size = arrays.list_lengths(sets).astype(np.int64)
         return arrays.structs(size=size, owner=owner, check=check)
 
-    facts = arrays.over_texts(describe, "text", "size bigint, owner bigint, check bigint")
+    kind = "size bigint, owner bigint, check bigint"
+    facts = arrays.over_texts(describe, "text", kind, SLICE_BYTES)
     return docs.select("doc_id", facts.alias("facts")).select("doc_id", "facts.*")
 
 
@@ -161,7 +166,7 @@ def linkable_sets(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(arrays.byte_lengths(batch["text"])):
+            for part in arrays.slices(arrays.byte_lengths(batch["text"]), SLICE_BYTES):
                 yield from _parcels(shingle_sets(batch["text"][part], width), buckets)
 
     # A task that runs again must form the same slices, since its parcels complement each other.
@@ -175,7 +180,7 @@ def linkable_sets(
     )
     enough = reaches(F.col("shared"), F.col("size"), threshold)
     hopeful = classes.join(shared, "owner").where(enough)
-    hopeful = materialize(hopeful.select(F.col("representative").alias("doc_id")))
+    hopeful = broadcast_if_few(hopeful.select(F.col("representative").alias("doc_id")))
     return docs.join(hopeful, "doc_id", "semi").select(
         "doc_id", shingles_of("text", width).alias("shingles")
     )
