@@ -1,16 +1,29 @@
-"""The local search that moves one chunk's passage times towards a smoother curve."""
+"""The local search that moves one chunk's passage times towards a smoother curve.
 
-from collections.abc import Callable
+It takes damped Gauss-Newton steps (Marquardt, 1963) in the times and states together, which is
+again a block-tridiagonal system. There is no limit on the steps: the search ends when the times
+pass the test of `TOLERANCE`, or when no step that a double can express lowers the cost.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from driftwork.functions.splines import stacked, stacks, stretch_costs
+from driftwork.functions.splines import (
+    POWERS,
+    best_boundaries,
+    inner_joints,
+    jerk_modes,
+    stacked,
+    stacks,
+)
 
-MAX_STEPS = 400
-MEMORY = 8
+# Times have settled once giving any stretch 1% more, at the expense of the others, changes the
+# track's cost by at most this many percent.
+TOLERANCE = 1e-3
 
 # Where a position is held twice, the cost keeps falling as the stretch between shrinks to nothing,
 # which leaves the curve ill-conditioned. Under this part of the mean duration, a stretch therefore
@@ -18,104 +31,109 @@ MEMORY = 8
 SHORT_STRETCH = 0.05
 SQUEEZE_PENALTY = 0.007
 
-Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+class Chunks(NamedTuple):
+    """A stack of chunks, with the cost of the `rest` of their tracks and those tracks' mean gap."""
+
+    positions: np.ndarray
+    ends: np.ndarray
+    rest: np.ndarray
+    mean_gap: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> "Chunks":
+        """The stack of some of the chunks."""
+        return Chunks(*(part[:, chosen] for part in self))
 
 
-def _direction(gradient: np.ndarray, moves: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """The limited-memory BFGS step (Nocedal, 1980), at most 1 long; unused history is all zero."""
-    curvature = (moves * changes).sum(axis=1)
-    weights = np.where(curvature > 0, 1 / curvature, 0)
-    step, parts = -gradient, []
-    for move, change, weight in zip(moves, changes, weights, strict=True):
-        parts.append(weight * (move * step).sum(axis=0))
-        step = step - parts[-1] * change
-    step = step * np.where(curvature[0] > 0, curvature[0] / (changes[0] ** 2).sum(axis=0), 0.1)
-    for i in reversed(range(MEMORY)):
-        step = step + moves[i] * (parts[i] - weights[i] * (changes[i] * step).sum(axis=0))
-    return step / np.maximum(np.abs(step).max(axis=0), 1)
+class _Trial(NamedTuple):
+    """Times with their curve. `value` is the logarithm of the track's cost plus the penalty."""
 
+    times: np.ndarray
+    jerks: np.ndarray
+    easing: np.ndarray
+    squeeze: np.ndarray
+    cost: np.ndarray
+    value: np.ndarray
+    gradient: np.ndarray
 
-def _minimize(objective: Objective, point: np.ndarray) -> np.ndarray:
-    """Improve each column of `point` on its own, taking only steps that lower its value.
 
-    `objective(points, columns)` gives their values, gradients and whether they are unsettled.
+def _try(times: np.ndarray, chunks: Chunks) -> _Trial:
+    """`easing` and `gradient` are derivatives by the logarithms of the durations.
+
+    The states are optimal, so their own change adds nothing to the gradient.
     """
-    point = point.copy()
-    value, gradient, unsettled = objective(point, np.arange(point.shape[1]))
-    moves, changes = np.zeros((2, MEMORY, *point.shape))
-    reach = np.ones_like(value)
-    for _ in range(MAX_STEPS):
-        live = np.flatnonzero(unsettled & (reach > 1e-9))
-        if not live.size:
-            break
-        step = reach[live] * _direction(gradient[:, live], moves[..., live], changes[..., live])
-        new_value, new_gradient, still_unsettled = objective(point[:, live] + step, live)
-        better = new_value < value[live]
-        reach[live] = np.where(better, 1, reach[live] / 4)
-        won = live[better]
-        moves[1:, :, won], changes[1:, :, won] = moves[:-1, :, won], changes[:-1, :, won]
-        moves[0][:, won] = step[:, better]
-        changes[0][:, won] = new_gradient[:, better] - gradient[:, won]
-        point[:, won] += step[:, better]
-        value[won], gradient[:, won] = new_value[better], new_gradient[:, better]
-        unsettled[won] = still_unsettled[better]
-    return point
-
-
-def _settle(
-    times: np.ndarray, positions: np.ndarray, ends: np.ndarray, free: slice, tolerance: float
-) -> np.ndarray:
-    """Share out anew the time of the `free` stretches. Log-weights keep every duration positive."""
-
-    def schedule(logs: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-        passed = np.exp(logs).cumsum(axis=0)
-        trial = times[:, chunks]
-        first, last = trial[free.start], trial[free.stop]
-        trial[free.start + 1 : free.stop] = first + (last - first) * passed[:-1] / passed[-1]
-        return trial
-
-    def log_cost(logs: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        durations = np.diff(schedule(logs, chunks), axis=0)
-        costs, slopes = stretch_costs(durations, positions[:, chunks], ends[:, chunks])
-        gaps, cost = durations[free], costs.sum(axis=0)
-        squeeze = np.log(np.maximum(SHORT_STRETCH * gaps.mean(axis=0) / gaps, 1))
-        pull = gaps * slopes[free] / cost - SQUEEZE_PENALTY * np.tanh(squeeze)
-        gradient = pull - gaps * pull.sum(axis=0) / gaps.sum(axis=0)
-        unsettled = np.abs(gradient).max(axis=0) > tolerance * costs[free].sum(axis=0) / cost
-        penalty = SQUEEZE_PENALTY * np.log(np.cosh(squeeze)).sum(axis=0)
-        return np.log(cost) + penalty, gradient, unsettled
-
-    start = np.log(np.diff(times, axis=0)[free])
-    best = _minimize(log_cost, start)
-    moved = np.flatnonzero((best != start).any(axis=0))
-    settled = times.copy()
-    settled[:, moved] = schedule(best[:, moved], moved)
-    return settled
+    gaps = np.diff(times, axis=0)
+    modes = jerk_modes(gaps)
+    boundaries = best_boundaries(gaps, chunks.positions, chunks.ends)
+    jerks, easing = modes @ boundaries, (modes * -(POWERS + 0.5)) @ boundaries
+    cost = chunks.rest + (jerks * jerks).sum(axis=(0, 2, 3))
+    squeeze = np.log(np.maximum(SHORT_STRETCH * chunks.mean_gap / gaps, 1))
+    value = np.log(cost) + SQUEEZE_PENALTY * np.log(np.cosh(squeeze)).sum(axis=0)
+    pull = 2 * (jerks * easing).sum(axis=(2, 3)) / cost - SQUEEZE_PENALTY * np.tanh(squeeze)
+    gradient = pull - gaps * pull.sum(axis=0) / gaps.sum(axis=0)
+    return _Trial(times, jerks, easing, squeeze, cost, value, gradient)
+
+
+def _step(trial: _Trial, damping: np.ndarray) -> np.ndarray:
+    """The relative change of each duration that the damped linear model of the jerks favours."""
+    gaps, dims = np.diff(trial.times, axis=0), trial.jerks.shape[-1]
+    by_state = np.kron(jerk_modes(gaps)[..., :4], np.eye(dims))
+    by_time = (trial.easing / gaps[..., None, None]).reshape(*gaps.shape, -1, 1)
+    entry, departure = np.split(by_state, 2, axis=-1)
+    jerks = trial.jerks.reshape(by_time.shape)
+    model = np.concatenate([-by_time, entry, by_time, departure, jerks], axis=-1)
+    links = model[..., :-1].mT @ model * (2 / trial.cost[..., None, None])
+
+    lengthening = np.zeros(links.shape[-2])
+    lengthening[[0, 1 + 2 * dims]] = -1, 1
+    stiffness = damping + SQUEEZE_PENALTY * (trial.squeeze > 0) / np.cosh(trial.squeeze) ** 2
+    links[..., :-1] += (stiffness / gaps**2)[..., None, None] * np.outer(lengthening, lengthening)
+    links[..., -1] -= (SQUEEZE_PENALTY * np.tanh(trial.squeeze) / gaps)[..., None] * lengthening
+    change = np.diff(inner_joints(links)[..., 0, 0], axis=0, prepend=0, append=0) / gaps
+    return change / np.maximum(np.abs(change).max(axis=0), 1)
+
+
+def _stretched(times: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Scale the durations, which keeps them positive, and fit them between the same two ends."""
+    passed = (np.diff(times, axis=0) * np.exp(change)).cumsum(axis=0)
+    inner = times[0] + (times[-1] - times[0]) * (passed[:-1] / passed[-1])
+    return np.concatenate([times[:1], inner, times[-1:]])
+
+
+def settle(times: np.ndarray, chunks: Chunks) -> np.ndarray:
+    """Improve the inner times of each chunk on its own, taking only steps that lower its value."""
+    best = _try(times.copy(), chunks)
+    damping = np.full(times.shape[1], 10 / len(times))
+    stuck = np.zeros(times.shape[1], bool)
+    while (live := np.flatnonzero(~stuck & (np.abs(best.gradient).max(axis=0) > TOLERANCE))).size:
+        current = _Trial(*(part[:, live] for part in best))
+        change = _step(current, damping[live])
+        trial = _try(_stretched(current.times, change), chunks.pick(live))
+        gain = (current.value - trial.value)[0]
+        trust = gain / np.abs((current.gradient * change).sum(axis=0) / 2)
+        damping[live] *= np.where(gain > 0, np.maximum(1 - (2 * trust - 1) ** 3, 0.2), 4)
+        stuck[live] = ~(np.abs(change).max(axis=0) > np.finfo(float).eps)
+        for kept, new in zip(best, trial, strict=True):
+            kept[:, live[gain > 0]] = new[:, gain > 0]
+    return best.times
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def smoother_times(
-    times: pd.Series,
-    positions: pd.Series,
-    ends: pd.Series,
-    first: pd.Series,
-    last: pd.Series,
-    tolerance: pd.Series,
+    times: pd.Series, positions: pd.Series, ends: pd.Series, rest: pd.Series, mean_gap: pd.Series
 ) -> pd.Series:
-    """Locally optimal times between the indexes `first` and `last`.
-
-    Times have settled, and come back unchanged, once lengthening any one stretch by 1% changes the
-    cost by at most `tolerance` percent.
-    """
+    """`settle` each row. Times that have settled already come back unchanged."""
     result = times.to_numpy(copy=True)
-    for rows in stacks(positions, times.map(len), first, last):
-        free = slice(first.iloc[rows[0]], last.iloc[rows[0]])
-        if free.stop - free.start > 1:
-            given = stacked(times, rows, -1)
-            places = stacked(positions, rows, len(given), -1)
-            states = stacked(ends, rows, 2, 2, -1)
-            with np.errstate(all="ignore"):
-                settled = _settle(given, places, states, free, tolerance.iloc[0])
-            for row, schedule in zip(rows, settled.T.copy(), strict=True):
-                result[row] = schedule
+    for rows in stacks(positions, times.map(len)):
+        given = stacked(times, rows, -1)
+        chunks = Chunks(
+            stacked(positions, rows, len(given), -1),
+            stacked(ends, rows, 2, 2, -1),
+            rest.to_numpy()[None, rows],
+            mean_gap.to_numpy()[None, rows],
+        )
+        with np.errstate(all="ignore"):
+            settled = settle(given, chunks)
+        for row, schedule in zip(rows, settled.T.copy(), strict=True):
+            result[row] = schedule
     return pd.Series(result)

@@ -20,3 +20,8 @@ def pairwise(items: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Combine each element of a non-empty array with the next."""
     pairs = F.size(items) - 1
     return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), combine)
+
+
+def joined_in_order(order: str, arrays: str) -> Column:
+    """Aggregate a group's arrays into one, in the order of another column."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct(order, arrays)))[arrays])

@@ -4,10 +4,14 @@ The cost of a stretch is a sum of three squares that are linear in the velocitie
 at its ends. The best inner states therefore solve a least-squares problem whose normal equations
 are block tridiagonal (Todorov and Jordan, 1998).
 
+A *link* is that cost for any run of stretches, as a function of the states at its two ends only:
+the 4-by-4 matrix of its square terms beside one column of linear terms per coordinate. A chain of
+links condenses exactly into one link, which is how a long track is solved in parts.
+
 Chunks of equal shape are solved together. Arrays are indexed [point or stretch, chunk, ...].
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +22,17 @@ from pyspark.sql.types import ArrayType, DoubleType
 MODES = np.sqrt([[1], [3], [5]]) * [[0, -1, 0, 1, 0], [2, 1, -2, 1, 0], [-6, -1, -6, 1, 12]]
 POWERS = np.array([1, 0, 1, 0, 2])
 
+# What each part of w, times T^2, adds to the position: a polynomial in t / T, from power 1 to 5.
+HERMITE = np.array(
+    [
+        [1, 0, -6, 8, -3],
+        [0, 0.5, -1.5, 1.5, -0.5],
+        [0, 0, -4, 7, -3],
+        [0, 0, 0.5, -1, 0.5],
+        [0, 0, 10, -15, 6],
+    ]
+)
+
 # Stacks of about this many coordinates keep the temporary arrays in the processor's cache.
 STACK_COORDINATES = 50_000
 
@@ -36,9 +51,15 @@ def stacked(column: pd.Series, rows: np.ndarray, *shape: int) -> np.ndarray:
 
 
 def _invert(blocks: np.ndarray) -> np.ndarray:
-    """Invert 2-by-2 blocks. Unlike LAPACK, a degenerate one gives NaN and spares the others."""
-    adjugate = blocks[..., ::-1, ::-1].mT * [[1, -1], [-1, 1]]
-    return adjugate / (blocks[..., :1, :] @ adjugate[..., :1])
+    """Invert blocks. A degenerate one gives NaN and spares the others."""
+    if blocks.shape[-1] == 2:
+        adjugate = blocks[..., ::-1, ::-1].mT * [[1, -1], [-1, 1]]
+        return adjugate / (blocks[..., :1, :] @ adjugate[..., :1])
+    try:
+        return np.linalg.inv(blocks)
+    except np.linalg.LinAlgError:
+        singular = np.linalg.slogdet(blocks).sign == 0
+        return np.linalg.inv(np.where(singular[..., None, None], np.nan, blocks))
 
 
 def _solve_chain(diagonal: np.ndarray, upper: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,52 +85,134 @@ def _solve_chain(diagonal: np.ndarray, upper: np.ndarray, right: np.ndarray) ->
     return solution
 
 
-def _modes(durations: np.ndarray) -> np.ndarray:
+def inner_joints(links: np.ndarray) -> np.ndarray:
+    """The best values at the joints between links of any width, if both outer ends are zero."""
+    half = links.shape[-2] // 2
+    entry, departure = links[..., :half, :], links[..., half:, :]
+    return _solve_chain(
+        departure[:-1, ..., half : 2 * half] + entry[1:, ..., :half],
+        entry[1:-1, ..., half : 2 * half],
+        -departure[:-1, ..., 2 * half :] - entry[1:, ..., 2 * half :],
+    )
+
+
+def joint_states(links: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Velocity and acceleration at every joint and both ends, as [joint, chunk, 2, coordinate]."""
+    loaded = links.copy()
+    loaded[0, ..., 4:] += links[0, ..., :2] @ ends[0]
+    loaded[-1, ..., 4:] += links[-1, ..., 2:4] @ ends[1]
+    return np.concatenate([ends[:1], inner_joints(loaded), ends[1:]])
+
+
+def condense(links: np.ndarray) -> np.ndarray:
+    """The one link that a chain amounts to when its joints take their best states."""
+    loads = np.concatenate([np.zeros_like(links[..., :4]), links[..., 4:]], axis=-1)
+    loads[0, ..., :2], loads[-1, ..., 2:4] = links[0, ..., :2], links[-1, ..., 2:4]
+    whole = np.concatenate([loads[0, :, :2], loads[-1, :, 2:]], axis=1)
+    if len(links) > 1:
+        response = inner_joints(np.concatenate([links[..., :4], loads], axis=-1))
+        whole[:, :2] += links[0, :, :2, 2:4] @ response[0]
+        whole[:, 2:] += links[-1, :, 2:, :2] @ response[-1]
+    return whole[None]
+
+
+def jerk_modes(durations: np.ndarray) -> np.ndarray:
+    """The matrices that turn each stretch's (v0, a0, v1, a1, x1 - x0) into its three jerks."""
     return MODES / durations[..., None, None] ** (POWERS + 0.5)
 
 
-def _boundaries(states: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return np.concatenate([states[:-1], states[1:], np.diff(positions, axis=0)[:, :, None]], axis=2)
+def stretch_links(durations: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Each stretch as a link."""
+    modes = jerk_modes(durations)
+    gram = modes[..., :4].mT @ modes
+    return np.concatenate([gram[..., :4], gram[..., 4:] * _rises(positions)], axis=-1)
+
+
+def _rises(positions: np.ndarray) -> np.ndarray:
+    return np.diff(positions, axis=0)[:, :, None]
 
 
 def best_states(durations: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Velocity and acceleration at every point, as [point, chunk, 2, coordinate]."""
-    states = np.zeros((len(positions), *ends.shape[1:]))
-    states[[0, -1]] = ends
-    modes = _modes(durations)
-    gram = modes.mT @ modes
-    pull = gram @ _boundaries(states, positions)
-    states[1:-1] = _solve_chain(
-        gram[:-1, :, 2:4, 2:4] + gram[1:, :, :2, :2],
-        gram[1:-1, :, :2, 2:4],
-        -pull[:-1, :, 2:4] - pull[1:, :, :2],
-    )
-    return states
+    return joint_states(stretch_links(durations, positions), ends)
 
 
-def stretch_costs(
-    durations: np.ndarray, positions: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each stretch's cost on the best curve, and the total's derivative by its duration.
+def best_boundaries(durations: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each stretch's (v0, a0, v1, a1, x1 - x0) on the best curve."""
+    states = best_states(durations, positions, ends)
+    return np.concatenate([states[:-1], states[1:], _rises(positions)], axis=2)
 
-    The states are optimal, so their own change adds nothing to the derivative.
-    """
-    modes = _modes(durations)
-    boundaries = _boundaries(best_states(durations, positions, ends), positions)
-    jerks = modes @ boundaries
-    shrinking = (modes * (2 * POWERS + 1)) @ boundaries
-    return (jerks * jerks).sum(axis=(2, 3)), -(jerks * shrinking).sum(axis=(2, 3)) / durations
 
+def least_costs(durations: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each chunk's cost on its best curve."""
+    jerks = jerk_modes(durations) @ best_boundaries(durations, positions, ends)
+    return (jerks * jerks).sum(axis=(0, 2, 3))
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def smoothest_states(durations: pd.Series, positions: pd.Series, ends: pd.Series) -> pd.Series:
-    """`best_states` of each row. Positions, end states and the result are flattened arrays."""
+
+def _per_chunk(
+    compute: Callable[..., np.ndarray], durations: pd.Series, positions: pd.Series, ends: pd.Series
+) -> pd.Series:
+    """Apply a function of stacks to rows of flattened arrays, and flatten its results."""
     result = np.empty(len(durations), dtype=object)
     for rows in stacks(positions, durations.map(len)):
         gaps = stacked(durations, rows, -1)
         places = stacked(positions, rows, len(gaps) + 1, -1)
         with np.errstate(all="ignore"):
-            states = best_states(gaps, places, stacked(ends, rows, 2, 2, -1))
-        for row, flat in zip(rows, states.swapaxes(0, 1).reshape(len(rows), -1), strict=True):
+            found = compute(gaps, places, stacked(ends, rows, 2, 2, -1))
+        for row, flat in zip(rows, found.swapaxes(0, 1).reshape(len(rows), -1), strict=True):
             result[row] = flat
     return pd.Series(result)
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def smoothest_states(durations: pd.Series, positions: pd.Series, ends: pd.Series) -> pd.Series:
+    """`best_states` of each row. Positions, end states and the result are flattened arrays."""
+    return _per_chunk(best_states, durations, positions, ends)
+
+
+@F.pandas_udf(DoubleType())
+def smoothest_cost(durations: pd.Series, positions: pd.Series, ends: pd.Series) -> pd.Series:
+    """`least_costs` of each row."""
+    costs = _per_chunk(lambda *stack: least_costs(*stack)[None], durations, positions, ends)
+    return costs.map(np.ndarray.item)
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def chunk_link(durations: pd.Series, positions: pd.Series, ends: pd.Series) -> pd.Series:
+    """Each row's stretches as one link."""
+    return _per_chunk(lambda t, x, _: condense(stretch_links(t, x)), durations, positions, ends)
+
+
+def _chain(links: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return links.reshape(-1, 1, 4, 4 + len(ends) // 4)
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def chain_link(links: pd.Series, ends: pd.Series) -> pd.Series:
+    """Each row's links as one."""
+    return pd.Series([condense(chain).ravel() for chain in map(_chain, links, ends)])
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def chain_states(links: pd.Series, ends: pd.Series) -> pd.Series:
+    """`joint_states` of each row."""
+    chains = zip(map(_chain, links, ends), ends, strict=True)
+    return pd.Series([joint_states(one, at.reshape(2, 1, 2, -1)).ravel() for one, at in chains])
+
+
+@F.pandas_udf(ArrayType(ArrayType(DoubleType())))
+def smoothest_positions(
+    times: pd.Series, positions: pd.Series, ends: pd.Series, wanted: pd.Series
+) -> pd.Series:
+    """The coordinates of each row's best curve at the `wanted` times."""
+
+    def sample(at: np.ndarray, places: np.ndarray, boundaries: np.ndarray, t: np.ndarray) -> list:
+        stretch = np.searchsorted(at[1:-1], t, side="right")
+        duration = np.diff(at)[stretch, None]
+        progress = (t - at[stretch])[:, None] / duration
+        weights = progress ** np.arange(1, 6) @ HERMITE.T * duration ** (2 - POWERS)
+        rise = weights[:, None] @ boundaries.reshape(len(at) - 1, 5, -1)[stretch]
+        return (places.reshape(len(at), -1)[stretch] + rise[:, 0]).tolist()
+
+    solved = _per_chunk(best_boundaries, times.map(np.diff), positions, ends)
+    return pd.Series(list(map(sample, times, positions, solved, wanted)))

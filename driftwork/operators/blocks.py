@@ -22,17 +22,27 @@ LEAST_PARTS = 64
 LONGEST_SPAN = 2**63 - 1
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], order: str, block_rows: int) -> DataFrame:
-    """The groups that are too long for one task, as a scratch table.
+def measure_groups(rows: DataFrame, keys: Sequence[str], order: str, block_rows: int) -> DataFrame:
+    """Every group, with whether it is `crowded`, or too long for one task.
 
     `width` is a power of two, such that a range of `order` that wide holds about `block_rows`.
     """
     count = F.count("*")
-    span = F.coalesce(F.try_subtract(F.max(order), F.min(order)), F.lit(LONGEST_SPAN))
+    span = F.coalesce(F.try_subtract(F.max(order).cast("long"), F.min(order)), F.lit(LONGEST_SPAN))
     even_width = span / F.greatest(count / block_rows, F.lit(LEAST_PARTS))
     width = F.pow(2.0, F.floor(F.log2(F.greatest(even_width, F.lit(block_rows))))).cast("long")
-    sizes = rows.groupBy(*keys).agg(count.alias("size"), width.alias("width"))
-    return materialize(sizes.where(F.col("size") > SLACK * block_rows).drop("size"))
+    crowded = count > SLACK * block_rows
+    return rows.groupBy(*keys).agg(crowded.alias("crowded"), width.alias("width"))
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str], order: str, block_rows: int) -> DataFrame:
+    """The crowded groups with their `width`, as a scratch table."""
+    return only_crowded(measure_groups(rows, keys, order, block_rows))
+
+
+def only_crowded(measured: DataFrame) -> DataFrame:
+    """`crowded_groups` from the result of `measure_groups`."""
+    return materialize(measured.where("crowded").drop("crowded"))
 
 
 def cut_blocks(

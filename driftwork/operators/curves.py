@@ -1,6 +1,7 @@
 """The smoothest curve through each timed track: its states, polynomials, cost and samples.
 
-A chunk visits Python once, for the linear solve. Everything before and after is Spark expressions.
+A chunk visits Python for the linear solve. Everything before and after is Spark expressions. The
+chunks of a long track are first condensed to links, whose chain gives the exact states at the cuts.
 """
 
 from collections.abc import Sequence
@@ -8,35 +9,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions import quintic
-from driftwork.functions.nesting import pairwise
-from driftwork.functions.numbers import ascending
-from driftwork.functions.splines import smoothest_states
+from driftwork.functions import quintic, splines
+from driftwork.functions.nesting import joined_in_order, pairwise
+from driftwork.functions.numbers import ascending, floor_div
 from driftwork.operators.moves import segment_peaks
 from driftwork.operators.relational import expand_range
-from driftwork.operators.tracks import TIMED, Chunking, cut_chunks, track_pieces
+from driftwork.operators.tracks import (
+    TIMED,
+    TRACK,
+    Tracks,
+    clock_time,
+    own_points,
+    track_chunks,
+)
+from driftwork.sources.folders import materialize
 
 
-def solve_chunks(chunks: DataFrame, durations: Column | None = None) -> DataFrame:
-    """Add the `durations` between points, by default from `times`, and the best `states`."""
-    if durations is None:
-        durations = pairwise(F.col("times"), lambda t, following: following - t)
-    states = smoothest_states("durations", F.flatten("positions"), "track.end_states")
-    return chunks.withColumn("durations", durations).withColumn("states", states)
+def gaps_between(times: Column) -> Column:
+    """The durations from each time to the next."""
+    return pairwise(times, lambda t, following: following - t)
 
 
-def fit_curves(points: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def _link_ends(links: DataFrame, keys: Sequence[str], last: int, chain_links: int) -> DataFrame:
+    """The `ends` of each link numbered `chunk`, from 0 to at most `last`, given those of its track.
+
+    Links are gathered into chains. If a track has several, they are the links of the next level.
+    """
+    chains = links.groupBy(*keys, floor_div(F.col("chunk"), chain_links).alias("chunk")).agg(
+        joined_in_order("chunk", "link").alias("links"),
+        F.count("*").cast("int").alias("size"),
+        F.any_value("ends").alias("ends"),
+    )
+    if last >= chain_links:
+        chains = materialize(chains)
+        above = chains.withColumn("link", splines.chain_link("links", "ends"))
+        outer = _link_ends(above, keys, last // chain_links, chain_links)
+        chains = chains.drop("ends").join(outer, [*keys, "chunk"])
+    place, width = F.col("place"), F.size("ends")
+    return (
+        chains.withColumn("states", splines.chain_states("links", "ends"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        .select(
+            *keys,
+            (F.col("chunk") * chain_links + place).alias("chunk"),
+            F.slice("states", place * F.shiftright(width, 1) + 1, width).alias("ends"),
+        )
+    )
+
+
+def with_ends(
+    chunks: DataFrame, durations: Column, keys: Sequence[str] = TRACK, name: str = "ends"
+) -> DataFrame:
+    """Add the whole curve's velocity and acceleration at each chunk's first and last point."""
+    given = F.col("track.end_states")
+    cut = chunks.where("cut")
+    if cut.isEmpty():
+        return chunks.withColumn(name, given)
+    link = splines.chunk_link(durations, F.flatten("positions"), given).alias("link")
+    size = F.size("seqs").alias("points")
+    links = materialize(cut.select(*keys, "chunk", size, link, given.alias("ends")))
+    ends = _link_ends(links, keys, *links.agg(F.max("chunk"), F.max("points")).first())
+    pinned = cut.join(ends.withColumnRenamed("ends", name), [*keys, "chunk"])
+    return chunks.where("NOT cut").withColumn(name, given).unionByName(pinned)
+
+
+def solve_chunks(chunks: DataFrame, durations: Column, keys: Sequence[str] = TRACK) -> DataFrame:
+    """Add the `durations` between points and the best `states` for them."""
+    pinned = with_ends(chunks.withColumn("durations", durations), F.col("durations"), keys)
+    states = splines.smoothest_states("durations", F.flatten("positions"), "ends")
+    return pinned.withColumn("states", states)
+
+
+def fit_curves(tracks: Tracks) -> DataFrame:
     """The solved chunks of the timed tracks, which the other operators take as `curves`."""
-    return solve_chunks(cut_chunks(track_pieces(points, TIMED, chunking), chunking))
+    return solve_chunks(track_chunks(tracks, TIMED), gaps_between(F.col("times")))
 
 
 def _coordinates(curves: DataFrame, stop: Column) -> DataFrame:
-    """One row for each owned `index` below `stop` and each coordinate `dim`."""
-    indexes = F.explode(ascending(F.col("own_from"), stop - 1))
+    """One row for each `index` below `stop` and each coordinate `dim`."""
+    indexes = F.explode(ascending(F.lit(0), stop - 1))
     dims = F.explode(F.sequence(F.lit(0), F.col("track.dims") - 1))
-    return curves.withColumn("index", indexes).withColumn("dim", dims).withColumns(
-        {"seq": F.get("seqs", "index"), "t": F.get("times", "index")}
-    )
+    t = clock_time(F.get("times", "index"), F.get("elapsed", "index"))
+    numbered = curves.withColumn("index", indexes).withColumn("dim", dims)
+    return numbered.withColumns({"seq": F.get("seqs", "index"), "t": t})
 
 
 def _state(index: Column) -> list[Column]:
@@ -51,7 +106,7 @@ def waypoint_states(curves: DataFrame) -> DataFrame:
     """Position, velocity and acceleration by track, waypoint and coordinate."""
     names = "position", "velocity", "acceleration"
     return (
-        _coordinates(curves, F.col("own_to"))
+        _coordinates(curves, own_points())
         .withColumns(dict(zip(names, _state(F.col("index")), strict=True)))
         .select("track_id", "seq", "dim", "t", *names)
     )
@@ -61,8 +116,8 @@ def _stretches(curves: DataFrame) -> DataFrame:
     """One row per coordinate and pair of neighbouring waypoints, with the states at both."""
     index = F.col("index")
     ends = dict(zip(quintic.END_STATES, _state(index) + _state(index + 1), strict=True))
-    return _coordinates(curves, F.least("own_to", F.size("durations"))).withColumns(
-        {**ends, "duration": F.get("durations", index), "next_t": F.get("times", index + 1)}
+    return _coordinates(curves, F.size("durations")).withColumns(
+        {**ends, "duration": F.get("durations", index)}
     )
 
 
@@ -102,31 +157,40 @@ def roughest_tracks(costs: DataFrame, per_device: int) -> DataFrame:
     )
 
 
+def final_sample(samples: int | None = None) -> Column:
+    """The number of a track's last sample, if there are `samples` or else one per time step."""
+    count = F.floor("track.duration") if samples is None else F.lit(samples).cast("long")
+    return F.greatest(count, F.lit(2)) - 1
+
+
+def sample_range(first: Column, last: Column, final: Column) -> tuple[Column, Column]:
+    """The numbers of the first and last sample between two indexes of a chunk."""
+
+    def first_sample_from(index: Column) -> Column:
+        return F.least(F.ceil(F.get("elapsed", index) / F.col("track.duration") * final), final)
+
+    closes = F.col("start") + last == F.col("track.points") - 1
+    return first_sample_from(first), F.when(closes, final).otherwise(first_sample_from(last) - 1)
+
+
 def resample_tracks(curves: DataFrame, samples: int | None = None) -> DataFrame:
     """Evenly spaced positions, both ends included: `samples` of them, or one per time step.
 
     Every stretch works out which sample numbers fall in it, so no range join is needed.
     """
-    first_t, last_t, span = F.col("first_t"), F.col("last_t"), F.col("last_t") - F.col("first_t")
-    count = F.floor("track.duration") if samples is None else F.lit(samples).cast("long")
+    first_t, last_t, index = F.col("first_t"), F.col("last_t"), F.col("index")
     final, number = F.col("final"), F.col("sample_no")
-
-    def first_sample_from(t: str) -> Column:
-        return F.least(F.ceil((F.col(t) - first_t) / span * final), final)
-
-    stretches = _stretches(curves).withColumns(
-        {**quintic.coefficients(), "final": F.greatest(count, F.lit(2)) - 1}
+    first, last = sample_range(index, index + 1, final)
+    stretches = (
+        _stretches(curves)
+        .withColumns({**quintic.coefficients(), "final": final_sample(samples)})
+        .withColumns({"first": first, "last": last, "since": F.get("elapsed", index)})
+        .select("*", "track.first_t", "track.last_t")
     )
-    last = F.when(F.col("next_t") == last_t, final).otherwise(first_sample_from("next_t") - 1)
-    elapsed = span * (number / final)
-    position = quintic.evaluate(quintic.derivative(), elapsed - (F.col("t") - first_t))
-    return expand_range(
-        stretches.select("*", "track.first_t", "track.last_t"),
-        ["track_id", "seq"],
-        first_sample_from("t"),
-        last,
-        "sample_no",
-    ).select(
+    elapsed = (last_t - first_t) * (number / final)
+    position = quintic.evaluate(quintic.derivative(), elapsed - F.col("since"))
+    rows = expand_range(stretches, ["track_id", "seq"], F.col("first"), F.col("last"), "sample_no")
+    return rows.select(
         "track_id", "sample_no", "dim",
         F.when(number == final, last_t).otherwise(first_t + elapsed).alias("t"),
         position.alias("position"),

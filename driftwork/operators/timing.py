@@ -1,17 +1,30 @@
-"""Passage times for tracks that give only their first and last time."""
+"""Passage times for tracks that give only their first and last time.
+
+All work is done in the time since a track's start, so a late start costs no precision.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.descent import smoother_times
-from driftwork.functions.nesting import pairwise
-from driftwork.functions.numbers import squared
-from driftwork.operators.curves import jerk_cost, resample_tracks, solve_chunks
+from driftwork.functions.nesting import bind, joined_in_order, pairwise
+from driftwork.functions.numbers import ascending, squared
+from driftwork.functions.splines import smoothest_cost, smoothest_positions
+from driftwork.operators import curves
+from driftwork.operators.curves import gaps_between, jerk_cost, solve_chunks, with_ends
 from driftwork.operators.relational import join_hot_keys, task_count
-from driftwork.operators.tracks import UNTIMED, Chunking, cut_chunks, owned_pieces, track_pieces
+from driftwork.operators.tracks import (
+    CHUNK_STRETCHES,
+    TRACK,
+    clock_time,
+    cut_chunks,
+    even_elapsed,
+    owned_pieces,
+)
 from driftwork.sources.folders import materialize
 
 # Candidate schedules share out time by distance to these powers; 0 is even spacing.
@@ -21,21 +34,6 @@ DISTANCE_POWERS = (0.0, 0.25, 0.5, 1.0)
 NEAR_TIE = 1e-6
 COST_NOISE = 1e-20
 
-SEARCH_TOLERANCE = 1e-3
-MAX_SWEEPS = 12
-
-
-def evenly_timed_chunks(points: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks of the untimed tracks, with evenly spaced times."""
-    track = F.col("track")
-
-    def even_time(given: Column, index: Column) -> Column:
-        progress = (F.col("start") + index) / (track["points"] - 1)
-        return F.coalesce(given, track["first_t"] + track["duration"] * progress)
-
-    chunks = cut_chunks(track_pieces(points, UNTIMED, chunking), chunking)
-    return chunks.withColumn("times", F.transform("times", even_time))
-
 
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -57,18 +55,17 @@ def best_timing(chunks: DataFrame, powers: Sequence[float] = DISTANCE_POWERS) ->
         .select("*", F.posexplode(F.lit(list(powers))).alias("candidate", "power"))
         .withColumn("weights", weights)
     )
-    own = F.slice("weights", F.col("own_from") + 1, F.col("own_to") - F.col("own_from"))
     whole = Window.partitionBy(*candidate)
     totals = weighted.select(
         *candidate,
         "chunk",
-        F.sum(_array_sum(own)).over(whole).alias("total"),
+        F.sum(_array_sum(F.col("weights"))).over(whole).alias("total"),
         F.min(F.array_min("weights")).over(whole).alias("lightest"),
     )
     standing = weighted.join(totals.where(F.col("lightest") > 0), [*candidate, "chunk"])
     durations = F.transform("weights", lambda w: F.col("track.duration") * w / F.col("total"))
     costs = (
-        jerk_cost(solve_chunks(standing, durations), by=["candidate"])
+        jerk_cost(solve_chunks(standing, durations, candidate), by=["candidate"])
         .groupBy("track_id")
         .agg(
             F.min("cost").alias("least"),
@@ -82,77 +79,89 @@ def best_timing(chunks: DataFrame, powers: Sequence[float] = DISTANCE_POWERS) ->
     )
 
 
-def optimize_timing(chunks: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def _durations() -> Column:
+    return gaps_between(F.col("elapsed"))
+
+
+def _search(chunks: DataFrame, ends: Column, rest: Column) -> DataFrame:
+    """Settle each chunk's inner times, and tell whether they `moved`."""
+    mean_gap = F.col("track.duration") / (F.col("track.points") - 1)
+    elapsed = smoother_times("elapsed", F.flatten("positions"), ends, rest, mean_gap)
+    # Chunks of one shape are searched as one array, so a task should get few shapes.
+    alike = F.size("elapsed"), "track.dims", "track_id", "chunk"
+    return materialize(
+        chunks.repartitionByRange(task_count(chunks), *alike)
+        .withColumns({"moved": elapsed != F.col("elapsed"), "elapsed": elapsed})
+    )
+
+
+def _sweep(chunks: DataFrame) -> DataFrame:
+    """Search with the times and states at the cuts held, under which the chunks are independent."""
+    cost = smoothest_cost(_durations(), F.flatten("positions"), "ends")
+    priced = materialize(with_ends(chunks, _durations()).withColumn("cost", cost))
+    totals = priced.groupBy(*TRACK).agg(F.sum("cost").alias("total"))
+    rest = F.col("total") - F.col("cost")
+    return _search(join_hot_keys(priced, totals, TRACK), F.col("ends"), rest)
+
+
+def optimize_timing(chunks: DataFrame, chunk_stretches: int = CHUNK_STRETCHES) -> DataFrame:
     """The chunks with their inner times moved to a local minimum of the track's jerk.
 
-    In a sweep all chunks search at once, each holding the times at its cuts. That settles a short
-    track. A long one is cut again half a chunk further on, until a sweep moves none of its times;
-    settled tracks take no part in later sweeps. The tolerance grows with each sweep, so that
-    neighbours do not trade slivers of time for ever.
+    A track of one chunk settles in one search. A longer one is swept again and again, its cuts
+    moved by half a chunk each time, until two sweeps in a row move nothing: then all its times have
+    passed the same test on the same curve. Settled tracks take no part in later sweeps.
     """
-    curve = F.flatten("positions"), "track.end_states"
-    free = "own_from", F.least("own_to", F.size("times") - 1)
-    is_long = F.col("track.points") > chunking.points
-    # Chunks of one shape are searched as one array, so a task should get few shapes.
-    alike = F.size("times"), "track.dims", "track_id", "chunk"
-    settled = []
-    for sweep in range(1, MAX_SWEEPS + 1):
-        tolerance = F.lit(sweep * SEARCH_TOLERANCE)
-        times = smoother_times("times", *curve, *free, tolerance)
-        searched = materialize(
-            chunks.repartitionByRange(task_count(chunks), *alike)
-            .withColumns({"moved": times != F.col("times"), "times": times})
-        )
-        restless = searched.where(is_long & (F.col("moved") | (sweep == 1))).select("track_id")
-        chunks = searched.drop("moved")
+    settled = [_search(chunks.where("NOT cut"), F.col("track.end_states"), F.lit(0.0))]
+    restless = chunks.where("cut")
+    moved_before = restless.select(*TRACK)
+    for sweep in count(1):
         if restless.isEmpty():
-            break
-        restless = materialize(restless.distinct())
-        settled.append(join_hot_keys(chunks, restless, ["track_id"], "left_anti"))
-        pieces = owned_pieces(join_hot_keys(chunks, restless, ["track_id"], "left_semi"))
-        chunks = cut_chunks(pieces, chunking, sweep % 2 * chunking.points // 2)
-    return reduce(DataFrame.unionByName, settled, chunks)
+            return reduce(DataFrame.union, (part.select(*chunks.columns) for part in settled))
+        searched = _sweep(restless)
+        moved = searched.where("moved").select(*TRACK)
+        going_on, moved_before = materialize(moved.union(moved_before).distinct()), moved
+        settled.append(join_hot_keys(searched, going_on, TRACK, "left_anti"))
+        pieces = owned_pieces(join_hot_keys(searched, going_on, TRACK, "left_semi"))
+        restless = cut_chunks(pieces, chunk_stretches, sweep % 2 * chunk_stretches // 2)
+
+
+def fit_curves(chunks: DataFrame) -> DataFrame:
+    """The curves through chunks at their elapsed times, for the operators of `curves`."""
+    return solve_chunks(chunks, _durations())
+
+
+def _clock_times() -> Column:
+    return F.zip_with("times", "elapsed", clock_time)
 
 
 def passage_times(chunks: DataFrame) -> DataFrame:
     """One row per waypoint with its `seq`, time `t` and `pos`."""
-    waypoints = F.inline(F.arrays_zip("seqs", "times", "positions")).alias("seq", "t", "pos")
+    waypoints = F.inline(F.arrays_zip("seqs", _clock_times(), "positions")).alias("seq", "t", "pos")
     return owned_pieces(chunks).select("track_id", waypoints)
 
 
-def _in_order(*columns: str) -> Column:
-    """Aggregate the last column's values into an array that is sorted by the other columns."""
-    return F.sort_array(F.collect_list(F.struct(*columns)))[columns[-1]]
-
-
-def smoothing_report(even: DataFrame, optimized: DataFrame) -> DataFrame:
+def smoothing_report(optimized: DataFrame) -> DataFrame:
     """One row per track: its cost before and after, and its times and samples as arrays.
 
-    This layout suits tracks that fit in a row. For longer ones `passage_times` and
-    `resample_tracks` give the same content as rows.
+    Each chunk computes its own part of the row, and one grouping joins the parts. This layout suits
+    tracks that fit in a row; `passage_times` and `resample_tracks` give the same content as rows.
     """
-    curves = materialize(solve_chunks(optimized))
-    times = (
-        owned_pieces(curves)
-        .groupBy("track_id")
-        .agg(F.flatten(_in_order("start", "times")).alias("times"))
-    )
-    coordinates = _in_order("sample_no", "dim", "position")
-    dims = F.col("dims")
-    by_sample = F.transform(
-        F.sequence(F.lit(1), F.size("flat"), dims), lambda at: F.slice("flat", at, dims)
-    )
-    samples = (
-        resample_tracks(curves)
-        .groupBy("track_id")
-        .agg(coordinates.alias("flat"), (F.max("dim") + 1).alias("dims"))
-        .select("track_id", by_sample.alias("samples"))
+    even, positions = bind(even_elapsed(), gaps_between), F.flatten("positions")
+    final = curves.final_sample()
+    first, last = curves.sample_range(F.lit(0), F.size("seqs") - 1, final)
+    numbers = F.coalesce(ascending(first, last), F.array())
+    wanted = F.transform(numbers, lambda number: F.col("track.duration") * (number / final))
+    # A chunk's first time is also the last of the chunk before.
+    times = F.slice(_clock_times(), 1 + (F.col("chunk") > 0).cast("int"), F.size("times"))
+    parts = with_ends(with_ends(optimized, _durations()), even, name="even_ends").select(
+        "track_id",
+        "chunk",
+        smoothest_cost(even, positions, "even_ends").alias("even_cost"),
+        smoothest_cost(_durations(), positions, "ends").alias("cost"),
+        times.alias("times"),
+        smoothest_positions("elapsed", positions, "ends", wanted).alias("samples"),
     )
-    return (
-        jerk_cost(solve_chunks(even))
-        .select("track_id", F.col("cost").alias("even_cost"))
-        .join(jerk_cost(curves).select("track_id", "cost"), "track_id")
-        .join(times, "track_id")
-        # Samples outgrow the curves by which Spark estimates their size, so never broadcast them.
-        .join(samples.hint("merge"), "track_id")
+    return parts.groupBy("track_id").agg(
+        *(F.sum(name).alias(name) for name in ("even_cost", "cost")),
+        *(joined_in_order("chunk", name).alias(name) for name in ("times", "samples")),
     )

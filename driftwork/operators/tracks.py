@@ -1,9 +1,9 @@
 """Checking waypoint tracks and cutting them into chunks of bounded size.
 
-A *piece* is a stretch of one track as the arrays `seqs`, `times` and `positions`, with `start`, the
-number of points before it, and `track`, a struct of facts about the whole track. A *chunk* is a
-piece that also holds a margin of its neighbours' points; it owns the array indexes from `own_from`
-to before `own_to`. No row ever holds a long track whole.
+A *piece* is a run of one track's points as the arrays `seqs`, `times`, `elapsed` and `positions`,
+with `start`, the number of points before it, and `track`, a struct of facts about the whole track.
+`elapsed` counts from the track's first time, and is evenly spaced where times are left free. A
+*chunk* is a piece that ends with the first point of the next. No row ever holds a long track whole.
 """
 
 from dataclasses import dataclass
@@ -13,36 +13,46 @@ from pyspark.sql import functions as F
 
 from driftwork.functions.nesting import pairwise, struct_of
 from driftwork.functions.numbers import floor_div, is_finite
-from driftwork.operators.relational import with_keys
+from driftwork.operators.blocks import SLACK, crowded_groups, cut_blocks
+from driftwork.operators.relational import join_hot_keys, with_keys
+from driftwork.sources.folders import materialize
 
 TIMED, UNTIMED = "timed", "untimed"
-ARRAYS = {"seqs": "seq", "times": "t", "positions": "pos"}
+TRACK = ["track_id"]
+BLOCK = [*TRACK, "block"]
+ARRAYS = ("seqs", "times", "elapsed", "positions")
+
+# The most stretches between waypoints that one chunk holds.
+CHUNK_STRETCHES = 8192
 
 
 @dataclass(frozen=True)
-class Chunking:
-    """How many points a chunk owns, and how many more it sees on either side.
+class Tracks:
+    """Blocks of `waypoints` with their `start` and `track` facts.
 
-    A waypoint's pull on the smoothest curve fades geometrically with each further waypoint, to 0.43
-    of itself for even times. Beyond the margin it is far below the precision of a double.
+    A `short` track is a single block. `long` holds the other tracks' blocks, if there are any.
     """
 
-    points: int = 1024
-    margin: int = 128
+    short: DataFrame
+    long: DataFrame | None
+    chunk_stretches: int
+
+    def materialized(self) -> "Tracks":
+        """The same tracks in scratch tables, for use more than once."""
+        return Tracks(materialize(self.short), self.long, self.chunk_stretches)
 
 
-def _blocks(points: DataFrame, chunking: Chunking) -> DataFrame:
-    """The distinct waypoints, in order, of each range of `seq`. Copies fold before the shuffle."""
+def _blocks(blocked: DataFrame) -> DataFrame:
+    """The distinct waypoints of each block, in order."""
     waypoint = F.struct("seq", "t", "pos", "vel", "acc", "device_id")
-    blocked = points.withColumn("block", floor_div(F.col("seq"), chunking.points))
     found = F.col("found")
     # Copies that hold NaN can survive the set.
     is_new = F.filter(found, lambda point, i: ~point["seq"].eqNullSafe(F.get(found, i - 1)["seq"]))
     return (
-        with_keys(blocked, ["track_id", "block"])
-        .groupBy("track_id", "block")
+        with_keys(blocked, BLOCK)
+        .groupBy(*BLOCK)
         .agg(F.sort_array(F.collect_set(waypoint)).alias("found"))
-        .select("track_id", "block", is_new.alias("waypoints"))
+        .select(*BLOCK, is_new.alias("waypoints"))
     )
 
 
@@ -50,14 +60,14 @@ def _is_vector(values: Column, dims: Column) -> Column:
     return ((F.array_size(values) == dims) & F.forall(values, is_finite)).eqNullSafe(True)
 
 
-def _block_facts(blocks: DataFrame) -> DataFrame:
-    """For each block, its `start` and the `track` facts, from a window over summaries only."""
+def _block_facts(blocks: DataFrame, *kept: str) -> DataFrame:
+    """For each block, its `start` and the `track` facts, from a window over its summary."""
     waypoints, times = F.col("waypoints"), F.col("waypoints.t")
     block_dims = F.array_size(waypoints[0]["pos"])
     rises = F.forall(pairwise(times, lambda t, following: t < following), lambda rose: rose)
     summaries = blocks.select(
-        "track_id",
-        "block",
+        *BLOCK,
+        *kept,
         F.size(waypoints).alias("size"),
         F.size(F.array_compact(times)).alias("with_time"),
         waypoints[0].alias("opening"),
@@ -104,10 +114,26 @@ def _block_facts(blocks: DataFrame) -> DataFrame:
         duration=last["t"] - first["t"],
         end_states=F.concat(*(F.coalesce(state, at_rest) for state in end_states)),
     )
-    return linked.select("track_id", "block", "start", track.alias("track"))
+    return linked.select(*BLOCK, *kept, "start", track.alias("track"))
+
+
+def gather_tracks(points: DataFrame, chunk_stretches: int = CHUNK_STRETCHES) -> Tracks:
+    """Order and check the waypoints. A counting pass finds the long tracks at once.
+
+    Short tracks take one shuffle. Long ones get blocks that are fitted to the spacing of `seq`, and
+    only the blocks' summaries meet in a window.
+    """
+    block_rows = max(chunk_stretches // SLACK, 1)
+    crowded, long = crowded_groups(points, TRACK, "seq", block_rows), None
+    if not crowded.isEmpty():
+        blocks = _blocks(cut_blocks(points, crowded, TRACK, "seq", block_rows))
+        long = materialize(blocks.join(_block_facts(blocks), BLOCK))
+        points = join_hot_keys(points, crowded, TRACK, "left_anti")
+    whole = _blocks(points.repartition(*TRACK).withColumn("block", F.lit(0).cast("long")))
+    return Tracks(_block_facts(whole, "waypoints"), long, chunk_stretches)
 
 
-def validate_tracks(points: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def validate_tracks(tracks: Tracks) -> DataFrame:
     """Each track's `points` and `status` and, if it is usable, its `dims` and `duration`.
 
     The status is the first that applies of 'too_short', 'bad_position', 'bad_end_state', 'timed',
@@ -115,7 +141,8 @@ def validate_tracks(points: DataFrame, chunking: Chunking = Chunking()) -> DataF
     """
     usable = F.col("track.status").isin(TIMED, UNTIMED)
     extent = (F.when(usable, F.col("track")[name]).alias(name) for name in ("dims", "duration"))
-    first_blocks = _block_facts(_blocks(points, chunking)).where(F.col("start") == 0)
+    blocks = tracks.short if tracks.long is None else tracks.short.unionByName(tracks.long)
+    first_blocks = blocks.where(F.col("start") == 0)
     return first_blocks.select("track_id", "track.points", "track.status", *extent)
 
 
@@ -125,51 +152,75 @@ def unusable_points(points: DataFrame, verdicts: DataFrame) -> DataFrame:
     return points.join(unusable.select("track_id", "status"), "track_id")
 
 
-def track_pieces(points: DataFrame, status: str, chunking: Chunking = Chunking()) -> DataFrame:
-    """The pieces of the tracks that have a status."""
-    blocks = _blocks(points, chunking)
-    facts = _block_facts(blocks).where(F.col("track.status") == status)
-    arrays = (F.col("waypoints")[field].alias(name) for name, field in ARRAYS.items())
-    return blocks.join(facts, ["track_id", "block"]).select("track_id", "track", "start", *arrays)
+def even_elapsed() -> Column:
+    """The elapsed times of a piece's points if all of its track's stretches last equally long."""
+    track = F.col("track")
+
+    def even(_: Column, index: Column) -> Column:
+        return track["duration"] * ((F.col("start") + index) / (track["points"] - 1))
+
+    return F.transform("seqs", even)
+
+
+def clock_time(given: Column, elapsed: Column) -> Column:
+    """A point's time: the one it came with, or else the one that it was given here."""
+    return F.coalesce(given, F.col("track.first_t") + elapsed)
 
 
-def cut_chunks(pieces: DataFrame, chunking: Chunking = Chunking(), shift: int = 0) -> DataFrame:
-    """Regroup pieces into chunks. `shift` moves the cuts of a long track forward by some points."""
-    start, points, own_start = F.col("start"), F.col("track.points"), F.col("own_start")
-    stop = start + F.size("seqs")
-    lead = F.when(points > chunking.points, shift).otherwise(0)
+def _pieces(blocks: DataFrame, status: str) -> DataFrame:
+    given = F.transform("times", lambda t: t - F.col("track.first_t"))
+    arrays = "waypoints.seq AS seqs", "waypoints.t AS times", "waypoints.pos AS positions"
+    return (
+        blocks.where(F.col("track.status") == status)
+        .selectExpr("track_id", "track", "start", *arrays)
+        .withColumn("elapsed", given if status == TIMED else even_elapsed())
+    )
+
+
+def track_chunks(tracks: Tracks, status: str) -> DataFrame:
+    """The numbered chunks of the tracks that have a status. `cut` says that a track has several."""
+    alone = {"chunk": F.lit(0).cast("long"), "cut": F.lit(False)}
+    whole = _pieces(tracks.short, status).withColumns(alone)
+    if tracks.long is None:
+        return whole
+    return whole.unionByName(cut_chunks(_pieces(tracks.long, status), tracks.chunk_stretches))
+
+
+def cut_chunks(pieces: DataFrame, stretches: int, shift: int = 0) -> DataFrame:
+    """Regroup pieces into chunks, as a scratch table. `shift` makes the first one shorter."""
+    start, chunk_start = F.col("start"), F.col("chunk") * stretches - shift
+    stop, final = start + F.size("seqs"), F.col("track.points") - 2
     reached = F.sequence(
-        floor_div(F.greatest(start - chunking.margin, F.lit(0)) + lead, chunking.points),
-        floor_div(F.least(stop + chunking.margin, points) - 1 + lead, chunking.points),
+        floor_div(F.greatest(start - 1, F.lit(0)) + shift, stretches),
+        floor_div(F.least(stop - 1, final) + shift, stretches),
     )
-    first = F.greatest(start, own_start - chunking.margin)
-    offset = first - start + 1
-    length = F.least(stop, own_start + chunking.points + chunking.margin) - first
+    first = F.greatest(start, chunk_start)
+    offset, length = first - start + 1, F.least(stop, chunk_start + stretches + 1) - first
     part = struct_of(
         start=first,
         **{name: F.slice(name, offset.cast("int"), length.cast("int")) for name in ARRAYS},
     )
-    return (
+    return materialize(
         pieces.withColumn("chunk", F.explode(reached))
-        .withColumn("own_start", F.col("chunk") * chunking.points - lead)
         .groupBy("track_id", "chunk")
         .agg(
             F.any_value("track").alias("track"),
-            F.any_value(own_start).alias("own_start"),
             F.min(first).alias("start"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
-        .select(
-            "track_id", "chunk", "track", "start",
-            (F.greatest(own_start, F.lit(0)) - start).cast("int").alias("own_from"),
-            (F.least(own_start + chunking.points, points) - start).cast("int").alias("own_to"),
-            *(F.flatten(f"parts.{name}").alias(name) for name in ARRAYS),
-        )
+        .withColumns({name: F.flatten(f"parts.{name}") for name in ARRAYS})
+        .withColumn("cut", final + shift >= stretches)
+        .drop("parts")
     )
 
 
+def own_points() -> Column:
+    """How many of a chunk's points belong to no later chunk."""
+    goes_on = F.col("start") + F.size("seqs") < F.col("track.points")
+    return F.size("seqs") - goes_on.cast("int")
+
+
 def owned_pieces(chunks: DataFrame) -> DataFrame:
-    """Drop the margins, which turns chunks into pieces again."""
-    own_from, length = F.col("own_from"), F.col("own_to") - F.col("own_from")
-    arrays = (F.slice(name, own_from + 1, length).alias(name) for name in ARRAYS)
-    return chunks.select("track_id", "track", (F.col("start") + own_from).alias("start"), *arrays)
+    """Turn chunks into pieces again, which share no point."""
+    arrays = (F.slice(name, 1, own_points()).alias(name) for name in ARRAYS)
+    return chunks.select("track_id", "track", "start", *arrays)

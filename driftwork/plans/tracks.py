@@ -18,12 +18,16 @@ def _segments(spark: SparkSession, tables: str) -> DataFrame:
     return moves.fit_segments(read_table(spark, tables, "axis_moves"))
 
 
+def _tracks(spark: SparkSession, tables: str) -> tracks.Tracks:
+    return tracks.gather_tracks(read_table(spark, tables, "track_points"))
+
+
 def _curves(spark: SparkSession, tables: str) -> DataFrame:
-    return curves.fit_curves(read_table(spark, tables, "track_points"))
+    return curves.fit_curves(_tracks(spark, tables))
 
 
 def _untimed(spark: SparkSession, tables: str) -> DataFrame:
-    return materialize(timing.evenly_timed_chunks(read_table(spark, tables, "track_points")))
+    return materialize(tracks.track_chunks(_tracks(spark, tables), tracks.UNTIMED))
 
 
 def fit_segments(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +53,7 @@ def ease_moves(spark: SparkSession, tables: str) -> DataFrame:
 def validate_tracks(spark: SparkSession, tables: str, *, store: str | None = None) -> DataFrame:
     """Sort tracks into timed, untimed and unusable, and quarantine the points of the unusable."""
     points = read_table(spark, tables, "track_points")
-    verdicts = materialize(tracks.validate_tracks(points))
+    verdicts = materialize(tracks.validate_tracks(tracks.gather_tracks(points)))
     publish(tracks.unusable_points(points, verdicts), store, "unusable_track_points")
     return verdicts
 
@@ -98,11 +102,10 @@ def resample_untimed_tracks(
     spark: SparkSession, tables: str, *, samples: int | None = None
 ) -> DataFrame:
     """Sample each untimed track's curve at its smoothest timing, as rows like `resample_tracks`."""
-    solved = curves.solve_chunks(timing.optimize_timing(_untimed(spark, tables)))
+    solved = timing.fit_curves(timing.optimize_timing(_untimed(spark, tables)))
     return curves.resample_tracks(solved, samples)
 
 
 def smooth_untimed_tracks(spark: SparkSession, tables: str) -> DataFrame:
     """Search each untimed track's smoothest timing and sample the curve, one row per track."""
-    even = _untimed(spark, tables)
-    return timing.smoothing_report(even, timing.optimize_timing(even))
+    return timing.smoothing_report(timing.optimize_timing(_untimed(spark, tables)))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from driftwork.functions import splines
 from driftwork.operators import curves, timing
 from driftwork.operators import tracks as track_operators
-from driftwork.operators.tracks import Chunking
+from driftwork.operators.tracks import UNTIMED, gather_tracks, track_chunks
 from driftwork.plans import tracks, tracks_sql
 from driftwork.sources.stored import published_path
 from driftwork.sources.tables import read_table
@@ -128,6 +128,10 @@ def timed(tables):
     ]
 
 
+def gathered(spark, folder, chunk_stretches):
+    return gather_tracks(read_table(spark, str(folder), "track_points"), chunk_stretches)
+
+
 def test_verdicts_and_quarantine(spark, tables, tmp_path):
     result = tracks.validate_tracks(spark, tables, store=str(tmp_path))
     statuses = dict(rows_of(result, "track_id", "status"))
@@ -145,7 +149,7 @@ def test_verdicts_and_quarantine(spark, tables, tmp_path):
 @pytest.mark.parametrize("points", [1, 5, 1024])
 def test_verdicts_do_not_depend_on_the_block_size(spark, tables, points):
     rows = read_table(spark, tables, "track_points")
-    result = track_operators.validate_tracks(rows, Chunking(points))
+    result = track_operators.validate_tracks(gather_tracks(rows, points))
     assert_matches_sql(result, tables, tracks_sql.TRACK_VERDICTS)
 
 
@@ -231,11 +235,34 @@ def test_chunks_of_a_long_uneven_track_equal_one_solve_of_the_whole(spark, tmp_p
     write_table(tmp_path, "track_points", track(1, times.tolist(), positions.tolist(), vel=[50]))
     ends = np.array([[[[50.0], [0.0]]]] * 2)
     whole = splines.best_states(np.diff(times)[:, None], positions[:, None], ends)
-    found = sorted(rows_of(tracks.waypoint_states(spark, str(tmp_path))))
-    states = [row[-2:] for row in found]
+    solved = curves.fit_curves(gathered(spark, tmp_path, 1024))
+    states = [row[-2:] for row in sorted(rows_of(curves.waypoint_states(solved)))]
     np.testing.assert_allclose(states, whole[:, 0, :, 0], rtol=1e-9, atol=1e-12)
 
 
+@pytest.mark.parametrize("chunk_stretches", [7, 1024])
+def test_steep_grading_across_a_cut_equals_one_solve_of_the_whole(spark, tmp_path, chunk_stretches):
+    positions = np.random.default_rng(4).normal(size=(1200, 2)).cumsum(axis=0)
+    rows, expected = [], []
+    for number, factor in enumerate((1.5, 2.0)):
+        gaps = factor ** -np.clip(np.arange(1200) - 1020, 0, 140)
+        times = -np.cumsum(gaps[::-1])[::-1]
+        rows += track(number, times.tolist(), positions.tolist(), acc=[1, 2])
+        ends = np.array([[[[0.0, 0.0], [1.0, 2.0]]]] * 2)
+        expected.append(splines.best_states(np.diff(times)[:, None], positions[:, None], ends).mT)
+    write_table(tmp_path, "track_points", rows)
+    solved = curves.fit_curves(gathered(spark, tmp_path, chunk_stretches))
+    states = [row[-2:] for row in sorted(rows_of(curves.waypoint_states(solved)))]
+    np.testing.assert_allclose(states, np.reshape(expected, (-1, 2)), rtol=1e-8)
+
+
+def test_leaping_numbers_give_few_blocks(spark, tmp_path):
+    rows = [(1, 50_000 * i, 1, float(i), [0.0], None, None) for i in range(-20_000, 20_000)]
+    write_table(tmp_path, "track_points", rows)
+    sizes = rows_of(gathered(spark, tmp_path, 2048).long.selectExpr("size(waypoints)"))
+    assert len(sizes) < 200 and max(sizes) <= (2048,)
+
+
 def test_best_timing(spark, tables):
     expected = []
     for number, points, positions, ends in usable_tracks(tables, "untimed"):
@@ -277,31 +304,52 @@ def test_searched_times_are_local_optima(spark, tables):
 
 
 def test_a_long_track_is_searched_in_chunks(spark, tmp_path):
-    chunking = Chunking(points=64, margin=48)
     positions = np.random.default_rng(5).standard_t(3, size=(257, 2)).cumsum(axis=0)
     write_table(tmp_path, "track_points", track(1, [0, *[None] * 255, 500], positions.tolist()))
-    even = timing.evenly_timed_chunks(read_table(spark, str(tmp_path), "track_points"), chunking)
-    searched = timing.optimize_timing(even, chunking)
+    searched = timing.optimize_timing(track_chunks(gathered(spark, tmp_path, 64), UNTIMED), 64)
     times = [t for _, t in sorted(rows_of(timing.passage_times(searched), "seq", "t"))]
 
     def cost_of(times):
         at_rest = np.zeros((2, 1, 2, 2))
-        return splines.stretch_costs(np.diff(times)[:, None], positions[:, None], at_rest)[0].sum()
+        return splines.least_costs(np.diff(times)[:, None], positions[:, None], at_rest)[0]
 
     assert (len(times), times[0], times[-1]) == (257, 0, 500)
     assert cost_of(times) < cost_of(np.linspace(0, 500, 257)) / 2
     assert_locally_optimal(times, cost_of)
-    assert_rows(curves.jerk_cost(curves.solve_chunks(searched)).select("cost"), [(cost_of(times),)])
+    assert_rows(curves.jerk_cost(timing.fit_curves(searched)).select("cost"), [(cost_of(times),)])
+
+    [(_, even_cost, cost, listed, samples)] = rows_of(timing.smoothing_report(searched))
+    spline = Spline(times, positions, np.zeros((2, 2, 2)))
+    assert (even_cost, cost) == pytest.approx((cost_of(np.linspace(0, 500, 257)), spline.cost()))
+    assert listed == times
+    np.testing.assert_allclose(samples, list(map(spline, spline.sample_times())), atol=1e-7)
+
+
+def test_points_on_a_line_reach_the_cost_of_a_single_move(spark, tmp_path):
+    line = track(1, [0, *[None] * 998, 1000], [[float(x)] for x in range(1000)])
+    write_table(tmp_path, "track_points", line)
+    [(cost,)] = rows_of(tracks.smooth_untimed_tracks(spark, str(tmp_path)), "cost")
+    assert cost == pytest.approx(720 * 999**2 / 1000**5, rel=1e-3)
+
+
+def test_a_late_start_changes_no_cost(spark, tmp_path):
+    positions = [[0], [1], [5], [2], [8], [9], [3]]
+    starts = enumerate((0, 1.7e12))
+    rows = [row for i, t in starts for row in track(i, [t, *[None] * 5, t + 10], positions)]
+    write_table(tmp_path, "track_points", rows)
+    report = tracks.smooth_untimed_tracks(spark, str(tmp_path))
+    early, late = rows_of(report, "even_cost", "cost", "samples")
+    assert early == late
+    assert_rows(tracks.best_timing(spark, str(tmp_path)).select("even_cost"), [early[:1]] * 2)
 
 
 def test_tracks_that_settle_early_are_kept_while_a_long_one_goes_on(spark, tmp_path):
-    chunking = Chunking(points=16, margin=16)
     positions = np.random.default_rng(6).normal(size=(40, 2)).cumsum(axis=0).tolist()
     short = track(1, [0, None, None, None, 30], positions[:5])
     write_table(tmp_path / "alone", "track_points", short)
     write_table(tmp_path, "track_points", short + track(2, [0, *[None] * 38, 90], positions))
-    even = timing.evenly_timed_chunks(read_table(spark, str(tmp_path), "track_points"), chunking)
-    found = timing.passage_times(timing.optimize_timing(even, chunking))
+    even = track_chunks(gathered(spark, tmp_path, 16), UNTIMED)
+    found = timing.passage_times(timing.optimize_timing(even, 16))
 
     alone = rows_of(tracks.time_waypoints(spark, str(tmp_path / "alone")))
     assert_rows(found.where("track_id = 1"), alone)
