@@ -1,8 +1,9 @@
 """Arithmetic that stays well defined on dirty doubles."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +43,21 @@ def logistic(z: Column) -> Column:
 def ascending(first: Column, last: Column, step: int = 1) -> Column:
     """The integers from `first` to `last`; null, which explodes to no rows, if there are none."""
     return F.when(first <= last, F.sequence(first, last, F.lit(step)))
+
+
+def split_exactly(value: Column) -> list[Column]:
+    """Parts of a double that add up to it, each a multiple of a step 2^24 times the next one's.
+
+    Sums of like parts need no rounding, so they are the same in any order and grouping. That holds
+    for a billion values of 1e-13 and more whose sums stay under 9e15. Beyond that, sums are merely
+    as good as plain ones.
+    """
+    fraction = value - F.rint(value)
+    coarser = [F.rint(fraction * 2.0**bits) / 2.0**bits for bits in (24, 48, 72)]
+    steps = (finer - coarse for coarse, finer in pairwise([*coarser, fraction]))
+    return [F.rint(value), coarser[0], *steps]
+
+
+def rejoin(parts: Sequence[Column]) -> Column:
+    """The value of `split_exactly` parts, or of their sums."""
+    return total(parts[:2]) + total(parts[:1:-1])

@@ -6,17 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions.nesting import bind, struct_of
+from driftwork.functions.clock import epoch_minute
+from driftwork.functions.nesting import bind, pairwise, struct_of
 from driftwork.functions.numbers import finite, squared
 from driftwork.operators.levels import SCALE, SERIES
 from driftwork.operators.profiles import per_metric
-from driftwork.operators.relational import join_hot_keys
+from driftwork.operators.relational import computed_once, join_hot_keys, task_count
 from driftwork.operators.runs import consecutive_runs
-from driftwork.operators.selection import nearest_count_cut
+from driftwork.operators.selection import midpoint, nearest_count_cut
 from driftwork.sources.folders import materialize
 
-# This many halvings narrow alpha to 1e-13; closer levels differ only by floating-point error.
-MAX_TRIALS = 44
+# Levels beyond the target that a search keeps on either side, as rounding can make neighbours tie.
+SPARE_LEVELS = 8
+
+# A value breaches a limit only by more than this part of the band's width.
+BREACH_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -102,9 +106,12 @@ def band_loss_curve(points: DataFrame, target: int, scale: float = SCALE) -> Dat
     )
 
 
+def _edge_distance(x: Column, scale: float) -> Column:
+    return F.least(x, scale - x) / scale
+
+
 def _edge_distances(points: DataFrame, scale: float) -> DataFrame:
-    distance = F.least("x", scale - F.col("x")) / scale
-    return points.select("bundle_id", distance.alias("distance"))
+    return points.select("bundle_id", _edge_distance(F.col("x"), scale).alias("distance"))
 
 
 def _band_columns(target: int, scale: float) -> list[Column]:
@@ -159,8 +166,54 @@ def calibrate_metric_bands(
     )
 
 
-def _bisect(tallies: Column, target: int, scale: float) -> Column:
-    """Halve the range of alpha until a trial hits the target; gives `best` and `trials`."""
+def find_breaches(
+    readings: DataFrame, limits: DataFrame, keys: Sequence[str], metrics: Sequence[str]
+) -> DataFrame:
+    """An alert for each finite value beyond the `limits` of its keys and metric, if it has any."""
+    value, low, high = F.col("worst"), F.col("low"), F.col("high")
+    slack = (high - low) * BREACH_SLACK
+    side = F.when(low - value > slack, "low").when(value - high > slack, "high")
+    values = readings.select(
+        *keys,
+        epoch_minute("ts").alias("tick"),
+        F.col("received_at").alias("first_received_at"),
+        F.inline(per_metric(metrics, lambda metric: {"worst": finite(metric)})),
+    )
+    threshold = F.when(value < low, low).otherwise(high)
+    judged = join_hot_keys(values, limits, [*keys, "metric"]).where(side.isNotNull())
+    return judged.withColumns({"side": side, "breaches": F.lit(1), "threshold": threshold})
+
+
+def merge_alerts(alerts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the alerts that agree in `keys`, which include `side`. Any order gives the same."""
+    worst = F.when(F.col("side") == "low", F.min("worst")).otherwise(F.max("worst"))
+    return alerts.groupBy(*keys).agg(
+        F.sum("breaches").alias("breaches"),
+        F.max("threshold").alias("threshold"),
+        worst.alias("worst"),
+        F.min("first_received_at").alias("first_received_at"),
+    )
+
+
+def _candidate_alphas(tallies: Column, scale: float) -> Column:
+    """One alpha for each count that a band can have: 0, and the midpoints between distances.
+
+    A level marked `frontier` may have unlisted ones behind it, so no candidate reaches it.
+    """
+
+    def distances(levels: Column) -> Column:
+        return F.array_append(F.transform(levels["x"], lambda x: _edge_distance(x, scale)), 1.0)
+
+    def up_to(limit: Column) -> Column:
+        known = F.filter(distances(tallies), lambda distance: distance <= limit)
+        return bind(F.array_distinct(F.sort_array(known)), lambda steps: pairwise(steps, midpoint))
+
+    frontier = F.array_min(distances(F.filter(tallies, lambda level: level["frontier"])))
+    return F.array_prepend(bind(frontier, up_to), 0.0)
+
+
+def _bisect(tallies: Column, alphas: Column, target: int, scale: float) -> Column:
+    """Halve the candidates until one hits the target or none is left; gives `best` and `trials`."""
 
     def trial(alpha: Column) -> Column:
         low, high = scale * alpha, scale * (1 - alpha)
@@ -169,49 +222,54 @@ def _bisect(tallies: Column, target: int, scale: float) -> Column:
             F.lit(0).cast("long"),
             lambda n, at: F.when((at["x"] < low) | (at["x"] > high), n + at["count"]).otherwise(n),
         )
-        return struct_of(alpha=alpha, flagged=flagged)
+        return bind(flagged, lambda n: struct_of(miss=F.abs(n - target), flagged=n, alpha=alpha))
 
-    def miss(result: Column) -> Column:
-        return F.abs(result["flagged"] - target)
+    def step(state: Column, _: Column) -> Column:
+        middle = F.shiftright(state["lower"] + state["upper"], 1)
 
-    def step(state: Column, number: Column) -> Column:
         def record(result: Column) -> Column:
-            falls_short = result["flagged"] < target
             return struct_of(
-                lower=F.when(falls_short, result["alpha"]).otherwise(state["lower"]),
-                upper=F.when(falls_short, state["upper"]).otherwise(result["alpha"]),
-                best=F.when(miss(result) < miss(state["best"]), result).otherwise(state["best"]),
-                trials=number,
+                lower=F.when(result["flagged"] <= target, middle + 1).otherwise(state["lower"]),
+                upper=F.when(result["flagged"] >= target, middle).otherwise(state["upper"]),
+                best=F.least(result, state["best"]),
+                trials=state["trials"] + 1,
             )
 
-        middle = trial((state["lower"] + state["upper"]) / 2)
-        return F.when(miss(state["best"]) > 0, bind(middle, record)).otherwise(state)
+        is_open = state["lower"] < state["upper"]
+        return F.when(is_open, bind(trial(F.get(alphas, middle)), record)).otherwise(state)
 
-    start = struct_of(lower=F.lit(0.0), upper=F.lit(1.0), best=trial(F.lit(0.0)), trials=F.lit(1))
-    return F.aggregate(F.sequence(F.lit(2), F.lit(MAX_TRIALS)), start, step)
+    untried = F.lit(None).cast("struct<miss: bigint, flagged: bigint, alpha: double>")
+    start = struct_of(lower=F.lit(0), upper=F.size(alphas), best=untried, trials=F.lit(0))
+    return F.aggregate(alphas, start, step)
 
 
 def search_band(points: DataFrame, target: int, scale: float = SCALE) -> DataFrame:
     """Tune each bundle's symmetric band by trials, stopping at the first that hits `target`.
 
     A band that reaches past the `target + 1` outermost distinct levels of either half has overshot
-    already. Each task therefore passes on only those, and the trials count on that short list.
+    already. Only a few more than those are gathered, from random lots of the levels first, so that
+    no task sorts a long bundle. Trials are confined to the bands that this list counts exactly.
     """
-    x = F.col("x")
-    tallies = materialize(points.groupBy("bundle_id", "x").count())
+    x, kept = F.col("x"), target + SPARE_LEVELS
     is_low = x < scale / 2
-    inwards = Window.partitionBy("bundle_id", is_low).orderBy(F.when(is_low, x).otherwise(-x))
-    outermost = (
-        tallies.withColumn("place", F.row_number().over(inwards))
-        .where(F.col("place") <= target + 1)
+
+    def outermost(levels: DataFrame, *lot: Column) -> DataFrame:
+        inwards = Window.partitionBy("bundle_id", is_low, *lot).orderBy(F.least(x, scale - x))
+        return levels.withColumn("place", F.row_number().over(inwards)).where(f"place <= {kept}")
+
+    tallies = materialize(points.groupBy("bundle_id", "x").count())
+    level = struct_of(x=x, count=F.col("count"), frontier=F.col("place") == kept)
+    listed = (
+        outermost(outermost(tallies, F.pmod(F.xxhash64(x), F.lit(task_count(points)))))
         .groupBy("bundle_id")
-        .agg(F.collect_list(F.struct("x", "count")).alias("tallies"))
+        .agg(F.collect_list(level).alias("tallies"))
+        .transform(computed_once, alphas=_candidate_alphas(F.col("tallies"), scale))
     )
     return (
         tallies.groupBy("bundle_id")
         .agg(F.sum("count").alias("points"))
-        .join(outermost, "bundle_id")
-        .withColumn("search", _bisect(F.col("tallies"), target, scale))
+        .join(listed, "bundle_id")
+        .withColumn("search", _bisect(F.col("tallies"), F.col("alphas"), target, scale))
         .select("bundle_id", "points", "search.best.*", "search.trials")
         .select("bundle_id", "points", "alpha", "flagged", _loss(target), "trials")
     )

@@ -1,26 +1,27 @@
 """From stored increments to levels and rescaled series.
 
 A series that is known to be short is summed in one window. A long one would make that window's task
-the bottleneck, so its sums are taken inside blocks of positions; one summary row per block then
-tells each block where it starts and how far the whole series ranges.
+the bottleneck, so its sums are taken inside blocks of positions, and one summary row per block
+tells each block where it starts. Increments are added without rounding, so both ways give the same
+levels to the last bit, and no tie depends on where the blocks were cut.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftwork.functions.numbers import is_finite
-from driftwork.operators.blocks import crowded_groups, cut_blocks
+from driftwork.functions.numbers import is_finite, rejoin, split_exactly
+from driftwork.operators.blocks import cut_blocks, measure_groups, only_crowded
 from driftwork.operators.relational import join_hot_keys, with_keys
+from driftwork.sources.folders import materialize
 
 SERIES = ["bundle_id", "series_no"]
 BLOCK = [*SERIES, "block"]
 BLOCK_POINTS = 16_384
 SCALE = 10.0
 
-# What a block learns from the other blocks of its series.
-LINKS = ["offset", "points_before", "min_level", "max_level", "mean_level"]
+EXTENT = {"min_level": F.min, "max_level": F.max, "mean_level": F.avg}
 
 
 def usable_steps(steps: DataFrame) -> DataFrame:
@@ -28,75 +29,72 @@ def usable_steps(steps: DataFrame) -> DataFrame:
     return steps.where(is_finite("delta")).dropDuplicates([*SERIES, "pos"])
 
 
-def _running(usable: DataFrame, group: Sequence[str], total: str, number: str) -> DataFrame:
-    so_far = Window.partitionBy(*group).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return usable.withColumns(
-        {total: F.sum("delta").over(so_far), number: F.count("*").over(so_far)}
-    )
+def _so_far(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _tallies() -> list[Column]:
+    """Aggregates for the number of points and for the parts of their increments' sum."""
+    return [F.count("*"), *map(F.sum, split_exactly(F.col("delta")))]
+
+
+def _with_levels(usable: DataFrame, tallies: Sequence[Column]) -> DataFrame:
+    ordinal, *parts = tallies
+    return usable.withColumns({"level": rejoin(parts), "ordinal": ordinal})
 
 
 def summarize_blocks(usable: DataFrame) -> DataFrame:
     """One row per block, with levels measured from the block's own start."""
     return (
-        _running(usable, BLOCK, "rise", "rank")
+        _with_levels(usable, [tally.over(_so_far(BLOCK)) for tally in _tallies()])
         .groupBy(*BLOCK)
         .agg(
             F.count("*").alias("points"),
             F.max("pos").alias("last_pos"),
-            F.max_by("rise", "pos").alias("last_rise"),
-            F.min("rise").alias("min_rise"),
-            F.max("rise").alias("max_rise"),
-            F.sum("rise").alias("sum_rise"),
+            F.max_by("level", "pos").alias("last_rise"),
+            F.min("level").alias("min_rise"),
+            F.max("level").alias("max_rise"),
         )
     )
 
 
-def _chain_blocks(summaries: DataFrame) -> DataFrame:
-    """Add each block's starting level, `offset`, and its series' least, greatest and mean level."""
-    order = Window.partitionBy(*SERIES).orderBy("block")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset = F.col("offset")
-    level_sum = F.sum(offset * F.col("points") + F.col("sum_rise")).over(whole)
-    return summaries.withColumns(
-        {
-            "offset": F.coalesce(F.sum("last_rise").over(earlier), F.lit(0.0)),
-            "points_before": F.coalesce(F.sum("points").over(earlier), F.lit(0)),
-        }
-    ).withColumns(
-        {
-            "min_level": F.min(offset + F.col("min_rise")).over(whole),
-            "max_level": F.max(offset + F.col("max_rise")).over(whole),
-            "mean_level": level_sum / F.sum("points").over(whole),
-        }
-    )
-
-
 def _whole_levels(short: DataFrame) -> DataFrame:
     """Short series, copies included, fit a task, so one shuffle serves every step."""
-    levels = _running(usable_steps(short.repartition(*SERIES)), SERIES, "level", "ordinal")
+    running = [tally.over(_so_far(SERIES)) for tally in _tallies()]
+    levels = _with_levels(usable_steps(short.repartition(*SERIES)), running)
     whole = Window.partitionBy(*SERIES)
-    extent = {"min_level": F.min, "max_level": F.max, "mean_level": F.avg}
-    return levels.withColumns({name: of("level").over(whole) for name, of in extent.items()})
+    return levels.withColumns({name: of("level").over(whole) for name, of in EXTENT.items()})
 
 
 def _blocked_levels(blocked: DataFrame) -> DataFrame:
     usable = with_keys(usable_steps(blocked), BLOCK)
-    return (
-        _running(usable, BLOCK, "rise", "rank")
-        .join(_chain_blocks(summarize_blocks(usable)).select(*BLOCK, *LINKS), BLOCK)
-        .withColumn("level", F.col("offset") + F.col("rise"))
-        .withColumn("ordinal", F.col("points_before") + F.col("rank"))
+    order = Window.partitionBy(*SERIES).orderBy("block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    tallies = {f"tally_{number}": tally for number, tally in enumerate(_tallies())}
+    starts = (
+        usable.groupBy(*BLOCK)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in tallies})
     )
+    running = [F.col(name) + tally.over(_so_far(BLOCK)) for name, tally in tallies.items()]
+    levels = materialize(_with_levels(usable.join(starts, BLOCK), running).drop(*tallies))
+    extents = levels.groupBy(*SERIES).agg(*(of("level").alias(n) for n, of in EXTENT.items()))
+    return join_hot_keys(levels, materialize(extents), SERIES)
+
+
+def measure_series(steps: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """One row for every series, usable or not, from a pass over the keys and positions."""
+    return measure_groups(steps, SERIES, "pos", block_points)
 
 
-def running_levels(steps: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
-    """Each usable point with its `level`, its `ordinal` in the series and the series' extent.
+def running_levels(
+    steps: DataFrame, block_points: int = BLOCK_POINTS, measured: DataFrame | None = None
+) -> DataFrame:
+    """Each usable point with its `level`, its `ordinal` in the series and the series' `EXTENT`.
 
-    The extent is `min_level`, `max_level` and `mean_level`. The series' rows are counted at once,
-    in a pass of its own over the keys and positions.
+    The series are measured at once, unless the caller has the result of `measure_series` already.
     """
-    long_series = crowded_groups(steps, SERIES, "pos", block_points)
+    long_series = only_crowded(measured or measure_series(steps, block_points))
     if long_series.isEmpty():
         return _whole_levels(steps)
     short = _whole_levels(join_hot_keys(steps, long_series, SERIES, "left_anti"))

@@ -49,7 +49,7 @@ def _narrow(
     return bins.where((below < rank) & (rank <= below + inside)).drop("bin")
 
 
-def _midpoint(lower: Column, upper: Column) -> Column:
+def midpoint(lower: Column, upper: Column) -> Column:
     """Halfway between two values, but above the lower even if no double lies between them."""
     middle = (lower + upper) / 2
     return F.when(middle <= lower, upper).otherwise(middle)
@@ -93,10 +93,10 @@ def nearest_count_cut(
 
     fewer, more = F.col("below"), F.col("below") + F.col("inside")
     stop_short = target - fewer <= more - target
-    under = F.coalesce(_midpoint(F.col("previous"), lo), F.lit(0.0))
+    under = F.coalesce(midpoint(F.col("previous"), lo), F.lit(0.0))
     return _narrow(inside(settled), keys, target, distance).select(
         *keys,
         "points",
-        F.when(stop_short, under).otherwise(_midpoint(hi, F.col("following"))).alias("alpha"),
+        F.when(stop_short, under).otherwise(midpoint(hi, F.col("following"))).alias("alpha"),
         F.when(stop_short, fewer).otherwise(more).alias("flagged"),
     )

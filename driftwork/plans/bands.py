@@ -11,6 +11,7 @@ from driftwork.operators import bands, levels
 from driftwork.operators.bands import Band
 from driftwork.operators.levels import SCALE, SERIES
 from driftwork.operators.scoring import SERVICE
+from driftwork.sources.folders import materialize
 from driftwork.sources.tables import METRICS, read_table
 
 # How many points of a bundle a calibrated band should flag.
@@ -55,8 +56,10 @@ def count_out_of_band(
     spark: SparkSession, tables: str, *, low: float = 0.1, high: float = 0.95
 ) -> DataFrame:
     """Count each bundle's points outside a band. A bundle without usable points gets zeros."""
-    every_bundle = read_table(spark, tables, "series_steps").select("bundle_id")
-    rows = _points(spark, tables).unionByName(every_bundle, allowMissingColumns=True)
+    steps = read_table(spark, tables, "series_steps")
+    every_series = materialize(levels.measure_series(steps))
+    points = levels.rescaled_points(levels.running_levels(steps, measured=every_series))
+    rows = points.unionByName(every_series.select("bundle_id"), allowMissingColumns=True)
     return bands.count_out_of_band(rows, Band(low, high), by=["bundle_id"])
 
 

@@ -1,6 +1,8 @@
 """Levels and alert bands on small series with known answers, and against brute force."""
 
 import random
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -41,6 +43,20 @@ def test_levels_are_centered_and_rescaled(spark, five_points):
     assert rows_of(result) == [(0, -2, 0), (1, 0, 5), (2, -1, 2.5), (3, 2, 10), (4, 1, 7.5)]
 
 
+def test_flags_counts_excursions_and_columns_by_hand(spark, tmp_path):
+    rescaled = [0, 0.25, 1, 10, 9.75, 9.5, 0.75]
+    steps = [(1, 2, 10 * n, delta) for n, delta in enumerate(np.diff(rescaled, prepend=-3))]
+    write_table(tmp_path, "series_steps", [*steps, (1, 2, 5, NAN), (7, 1, 0, 1.0)])
+    tables = str(tmp_path)
+    flags = [(0, "low"), (10, "low"), (30, "high"), (40, "high")]
+    assert rows_of(bands.flag_out_of_band(spark, tables), "pos", "side") == flags
+    assert rows_of(bands.count_out_of_band(spark, tables)) == [(1, 7, 3, 2, 5), (7, 0, 0, 0, 0)]
+    excursions = [(1, 2, 0, 10, 2, "low", 0.5), (1, 2, 30, 40, 2, "high", 0.5)]
+    assert rows_of(bands.band_excursions(spark, tables)) == excursions
+    columns = [(10 * n, None, x) for n, x in enumerate(rescaled)]
+    assert rows_of(bands.pivot_series(spark, tables), "pos", "s1", "s2") == columns
+
+
 def test_points_on_an_edge_are_inside(spark, five_points):
     curve = dict(rows_of(bands.band_loss_curve(spark, five_points), "alpha_pct", "flagged"))
     assert [curve[pct] for pct in (0, 1, 25, 26, 50, 51, 100)] == [0, 2, 2, 4, 4, 5, 5]
@@ -77,6 +93,18 @@ def test_levels_do_not_depend_on_the_block_size(spark, awkward, block_positions)
     )
 
 
+@pytest.mark.parametrize(("copies", "block_points"), [(1, 1000), (2, 1000), (1, 7)])
+def test_levels_are_the_rounded_exact_sums_however_they_are_cut(
+    spark, tmp_path, copies, block_points
+):
+    chance = random.Random(7)
+    deltas = [chance.randint(-15, 15) / 10 for _ in range(3000)]
+    write_table(tmp_path, "series_steps", [(1, 1, *step) for step in enumerate(deltas)] * copies)
+    found = levels.running_levels(read_table(spark, str(tmp_path), "series_steps"), block_points)
+    exact = map(float, accumulate(map(Fraction, deltas)))
+    assert sorted(rows_of(found, "pos", "level")) == list(enumerate(exact))
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -126,7 +154,22 @@ def test_the_search_finds_the_least_loss_and_stops_at_a_hit(spark, sample, awkwa
         for bundle, points, alpha, flagged, loss, trials in found:
             x = values[bundle]
             assert (points, flagged) == (len(x), ((x < 10 * alpha) | (x > 10 * (1 - alpha))).sum())
-            assert (trials < 30) == (loss == 0)
+            assert 1 <= trials <= 8
+
+
+def test_the_first_trial_that_hits_ends_the_search(spark, five_points):
+    assert rows_of(bands.search_band(spark, five_points, target=4)) == [(1, 5, 0.375, 4, 0, 1)]
+    assert rows_of(bands.search_band(spark, five_points, target=2)) == [(1, 5, 0.125, 2, 0, 2)]
+
+
+@pytest.mark.parametrize("target", [100, 1500])
+def test_the_search_tells_apart_levels_that_an_outlier_squeezes(spark, tmp_path, target):
+    deltas = [1.0] * 3000 + [1e15]
+    write_table(tmp_path, "series_steps", [(1, 1, *step) for step in enumerate(deltas)])
+    result = bands.search_band(spark, str(tmp_path), target=target)
+    [(alpha, flagged, loss)] = rows_of(result, "alpha", "flagged", "loss")
+    x = levels_by_bundle(tmp_path)[1]
+    assert (flagged, loss) == (((x < 10 * alpha) | (x > 10 * (1 - alpha))).sum(), 0)
 
 
 def test_quantile_bands_keep_their_rank_error(spark, sample, awkward):
