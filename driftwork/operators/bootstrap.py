@@ -1,13 +1,17 @@
 """Confidence intervals for matrix shares by a Poisson bootstrap over whole loans.
 
-A loan's months are not independent, so a replicate takes all of a loan's moves or none. Loans are
-hashed into a fixed number of lots that are resampled in their place (Chamandy et al., "Estimating
-Uncertainty for Massive Data Streams", 2012). Spark sums the book by cell and lot in one pass. All
-replicates of a cell are then one small matrix product, however large the book is.
+A loan's months are not independent, so a replicate takes all of a loan's moves equally often. That
+number is drawn from a hash of the loan, the replicate and the seed, so every task draws the same
+for a loan without any table of weights (Chamandy et al., "Estimating Uncertainty for Massive Data
+Streams", 2012). Tasks sum their loans to one vector of replicates per cell.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +19,17 @@ from driftwork.functions.credit import money_sum
 from driftwork.operators.matrix import MATRIX_ROW
 from driftwork.operators.panel import CELL
 from driftwork.operators.relational import normalize_shares, task_count
+from driftwork.sources.folders import materialize
+
+# A cell's loans are summed by up to this many tasks. It has no bearing on the result.
+TASKS_PER_CELL = 64
+
+# The Poisson(1) distribution function, on the scale of a 53-bit draw.
+POISSON_STEPS = np.cumsum([2**53 / math.e / math.factorial(k) for k in range(18)]).astype(np.uint64)
 
-LOTS = 1024
+# The increment and the two shift-and-multiply steps of the SplitMix64 generator.
+SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
+SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 # Whole matrix rows are resampled together, those of all days past due at once.
 ORIGIN = ["segment", "rating_from", "mob"]
@@ -27,24 +40,49 @@ INTERVALS = """
     replicates int"""
 
 
-def _cells_with_lots(moves: DataFrame, seed: int) -> DataFrame:
-    """The positive cells, each with the arrays `lots` and `amounts`."""
-    lots = F.sort_array(F.collect_list(F.struct("lot", F.col("balance").cast("double").alias("x"))))
-    return (
-        moves.groupBy(*CELL, "loan_id")
-        .agg(F.sum("balance").alias("balance"))
-        .groupBy(*CELL, F.pmod(F.xxhash64("loan_id", F.lit(seed)), LOTS).alias("lot"))
-        .agg(F.count("*").alias("loans"), F.sum("balance").alias("balance"))
-        .repartition(task_count(moves), *ORIGIN)
-        .groupBy(*CELL)
-        .agg(
-            F.sum("loans").alias("loans"),
-            money_sum("balance").alias("balance"),
-            lots["lot"].alias("lots"),
-            lots["x"].alias("amounts"),
-        )
-        .where(F.col("balance") > 0)
+def loan_weights(hashes: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each replicate takes each loan, from the loans' 64-bit hashes."""
+    bits = hashes.view(np.uint64)[:, None] + SPLITMIX_STEP * np.arange(replicates, dtype=np.uint64)
+    for shift, multiplier in SPLITMIX_MIXERS:
+        bits ^= bits >> shift
+        bits *= np.uint64(multiplier)
+    return np.searchsorted(POISSON_STEPS, bits >> 11)
+
+
+def _sum_runs(cells: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+    return cells[starts], np.add.reduceat(vectors, starts)
+
+
+def _cells_with_draws(moves: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """The positive cells, each with `draws`: the tasks' vectors of replicated balances in a row."""
+
+    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = []
+        for batch in batches:
+            cell, loan, amount = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            sums.append(_sum_runs(cell, amount[:, None] * loan_weights(loan, replicates)))
+        if sums:
+            cell, draws = _sum_runs(*map(np.concatenate, zip(*sums, strict=True)))
+            vectors = pa.ListArray.from_arrays(np.arange(len(cell) + 1) * replicates, draws.ravel())
+            yield pa.record_batch({"cell": cell, "draws": vectors})
+
+    loans = materialize(moves.groupBy(*CELL, "loan_id").agg(F.sum("balance").alias("balance")))
+    cell = F.to_json(F.array(*CELL)).alias("cell")
+    draws = (
+        loans.repartition(task_count(moves), *CELL, F.pmod(F.hash("loan_id"), TASKS_PER_CELL))
+        .sortWithinPartitions(*CELL)
+        .select(cell, F.xxhash64("loan_id", F.lit(seed)), F.col("balance").cast("double"))
+        .toDF("cell", "loan", "amount")
+        .mapInArrow(replicate, "cell string, draws array<double>")
+        .groupBy("cell")
+        .agg(F.flatten(F.collect_list("draws")).alias("draws"))
+    )
+    totals = loans.groupBy(*CELL, cell).agg(
+        F.count("*").alias("loans"), money_sum("balance").alias("balance")
     )
+    cells = totals.where(F.col("balance") > 0).join(draws.hint("merge"), "cell").drop("cell")
+    return cells.repartition(task_count(moves), *ORIGIN)
 
 
 def share_intervals(
@@ -58,11 +96,10 @@ def share_intervals(
     """
     if replicates < 2 or not 0 < confidence < 1:
         raise ValueError("need at least 2 replicates and a confidence between 0 and 1")
-    draws = np.random.default_rng(seed).poisson(1, (LOTS, replicates)).astype(np.int8)
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
-        parts = zip(cells.pop("lots"), cells.pop("amounts"), strict=True)
-        drawn = np.maximum([amounts @ draws[lots] for lots, amounts in parts], 0)
+        parts = (draws.reshape(-1, replicates) for draws in cells.pop("draws"))
+        drawn = np.maximum([vectors.sum(axis=0) for vectors in parts], 0)
         row_totals = pd.DataFrame(drawn).groupby(cells["dpd"]).transform("sum").to_numpy()
         shares = np.sort(drawn / np.where(row_totals > 0, row_totals, np.nan))
         counted, share = (row_totals > 0).sum(axis=1), cells["share"].to_numpy()
@@ -75,5 +112,5 @@ def share_intervals(
             replicates=counted,
         )
 
-    cells = normalize_shares(_cells_with_lots(moves, seed), MATRIX_ROW)
+    cells = normalize_shares(_cells_with_draws(moves, replicates, seed), MATRIX_ROW)
     return cells.groupBy(*ORIGIN).applyInPandas(resample, INTERVALS)

@@ -96,6 +96,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return computed_once(rows, status=status, params=envelope["params"]).drop("envelope")
 
 
+def _params_text() -> Column:
+    """The parameters as JSON text. A variant would write 1.0 as 1, and -0.0 as 0."""
+    return F.get_json_object("payload", "$.params")
+
+
 def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == VALID)
 
@@ -131,7 +136,7 @@ def split(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "request_id", "received_at", "status",
         F.when(~is_valid, F.col("payload")).alias("payload"),
-        F.when(is_valid, F.to_json("params")).alias("params"),
+        F.when(is_valid, _params_text()).alias("params"),
         F.when(is_valid, F.col("times")).alias("times"),
         F.when(is_valid, metrics).alias("metrics"),
     )
@@ -155,16 +160,18 @@ def typed_params(parsed: DataFrame) -> DataFrame:
     """One row per parameter of each valid request, with its JSON type and value."""
     value, kind = F.col("value"), F.col("kind")
     kinds = F.create_map(*map(F.lit, chain.from_iterable(KIND_BY_FIRST_CHARACTER.items())))
+    as_written = F.when(kind != "string", F.try_element_at("written", F.col("name")))
     return (
         _valid(parsed)
-        .select("request_id", F.explode(F.col("params").cast(OBJECT)).alias("name", "value"))
+        .withColumn("written", F.from_json(_params_text(), "map<string, string>"))
+        .select("*", F.explode(F.col("params").cast(OBJECT)).alias("name", "value"))
         .withColumn("json_value", F.to_json(value))
         .withColumn("kind", F.coalesce(kinds[F.substring("json_value", 1, 1)], F.lit("number")))
         .select(
             "request_id", "name", "kind",
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
             F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-            "json_value",
+            F.coalesce(as_written, "json_value").alias("json_value"),
         )
     )
 

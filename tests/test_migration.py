@@ -240,6 +240,19 @@ def test_intervals_match_the_binomial_and_treat_a_loan_as_one_draw(spark):
     assert_rows(ten_months.select(*columns), result)
 
 
+def test_any_two_loans_with_different_outcomes_give_a_wide_interval(spark):
+    pairs = [(170, 32), *((1000 + 2 * n, 1001 + 2 * n) for n in range(300))]
+    rows = [(loan, n, to, 100) for n, pair in enumerate(pairs) for to, loan in enumerate(pair)]
+    result = bootstrap.share_intervals(loan_flows(spark, rows))
+    assert set(rows_of(result, "share_low", "share_high")) == {(0, 1)}
+
+
+def test_weights_are_independent_poisson_draws():
+    weights = bootstrap.loan_weights(np.arange(-10_000, 10_000), 20)
+    assert weights.mean() == pytest.approx(1, abs=0.01)
+    np.testing.assert_allclose(np.cov(weights.T), np.eye(20), atol=0.05)
+
+
 def test_intervals_surround_the_shares_of_the_matrix(spark, sample):
     result = migration.matrix_share_intervals(spark, sample)
     cells = migration_sql.MIGRATION_MATRIX

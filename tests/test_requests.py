@@ -175,3 +175,14 @@ def test_every_request_is_answered(spark, tables):
     expected += [(i, "rejected", None, None) for i, _, _ in invalid_requests(tables)]
     assert_rows(requests.score_requests(spark, tables), expected)
     assert {row[1] for row in expected} == {"scored", "rejected", "too_short", "no_data"}
+
+
+def test_numbers_among_the_parameters_keep_their_type_and_sign(spark, tmp_path):
+    params = {"one": 1.0, "zero": -0.0, "count": 10, "inner": {"list": [2.0, 1e-9]}, "text": "1.0"}
+    request = (1, datetime(2024, 3, 5), envelope(["2024-03-05"], params))
+    write_table(tmp_path, "scoring_requests", [request])
+    requests.split_requests(spark, str(tmp_path), store=str(tmp_path))
+    [(_, whole)] = rows_of(stored(spark, tmp_path, "request_params"))
+    assert repr(json.loads(whole)) == repr(params)
+    for name, text in rows_of(requests.request_params(spark, str(tmp_path)), "name", "json_value"):
+        assert repr(json.loads(text)) == repr(params[name])
