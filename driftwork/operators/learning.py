@@ -3,22 +3,29 @@
 *Examples* are rows with feature columns and a boolean `label`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise, product
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.numbers import squared, total
+from driftwork.operators.scoring import Classifier, LinearClassifier
+from driftwork.sources.folders import materialize
 
 FAMILIES = {
     "logistic": LogisticRegression,
@@ -28,30 +35,48 @@ FAMILIES = {
 
 PARALLEL_FITS = 10
 BLEND_PICKS = 10
-SCORE_BINS = 10_000
+
+# A fit uses at most about this many examples. Validation and scoring always use all.
+MAX_EXAMPLES = 2_000_000
 
 
 @dataclass(frozen=True)
-class Candidate:
-    """A model family with its MLlib settings."""
+class TrainingSet:
+    """Examples as a scratch table of vectors, which any number of fits can share."""
 
-    family: str
-    settings: Mapping[str, Any]
+    assembler: VectorAssembler
+    vectors: DataFrame
 
-    def fit(self, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-        """Fit a model that carries its own feature order.
+    @classmethod
+    def of(cls, examples: DataFrame, features: Sequence[str], most: int = MAX_EXAMPLES) -> Self:
+        """Take all examples, or about `most` by a hash of their rows if there are more.
 
-        One neutral example of each outcome acts as a prior, so the fit is defined even when the
+        One neutral example of each outcome acts as a prior, so a fit is defined even when the
         examples are all alike or there are none.
         """
+        draw = F.pmod(F.xxhash64(*examples.columns), F.lit(max(examples.count(), 1)))
+        chosen = examples.where(draw < most).select(*features, F.col("label").cast("long"))
         prior = examples.sparkSession.range(2, numPartitions=1).select(
             *(F.lit(0.0).alias(name) for name in features), F.col("id").alias("label")
         )
-        rows = examples.select(*features, F.col("label").cast("long")).unionByName(prior)
         assembler = VectorAssembler(
             inputCols=list(features), outputCol="features", handleInvalid="keep"
         )
-        return Pipeline(stages=[assembler, FAMILIES[self.family](**self.settings)]).fit(rows)
+        vectors = assembler.transform(chosen.unionByName(prior)).select("features", "label")
+        return cls(assembler, materialize(vectors))
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """A model family with its MLlib settings."""
+
+    family: str
+    settings: Mapping[str, Any]
+
+    def fit(self, training: TrainingSet) -> PipelineModel:
+        """Fit a model that carries its own feature order."""
+        fitted = FAMILIES[self.family](**self.settings).fit(training.vectors)
+        return PipelineModel([training.assembler, fitted])
 
 
 LOGISTIC = Candidate("logistic", {"regParam": 0.001, "maxIter": 40, "tol": 1e-4})
@@ -85,18 +110,32 @@ class Blend:
         return voted.withColumn("score", F.when(mean > 1, 1.0).otherwise(mean)).drop(*names)
 
 
-def _fit_all(
-    tasks: Sequence[tuple[DataFrame, Candidate]], features: Sequence[str]
-) -> list[PipelineModel]:
+def as_linear(classifier: Classifier) -> LinearClassifier:
+    """The weights behind a logistic model. Raises ValueError for any other."""
+    if isinstance(classifier, LinearClassifier):
+        return classifier
+    if isinstance(classifier, Blend) and len(classifier.members) == 1:
+        assembler, fitted = classifier.members[0].stages
+        if isinstance(fitted, LogisticRegressionModel):
+            weights = zip(assembler.getInputCols(), fitted.coefficients.tolist(), strict=True)
+            return LinearClassifier(dict(weights), fitted.intercept)
+    raise ValueError("only the score of a single logistic model is a sum of parts")
+
+
+def _fit_all(tasks: Iterable[tuple[TrainingSet, Candidate]]) -> list[PipelineModel]:
     """Fit side by side, as one fit's many short stages leave most of a cluster idle."""
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return list(pool.map(lambda task: task[1].fit(task[0], features), tasks))
+        return list(pool.map(lambda task: task[1].fit(task[0]), tasks))
 
 
 def cross_validate(
-    examples: DataFrame, features: Sequence[str], candidates: Sequence[Candidate], folds: int
-) -> np.ndarray:
-    """The mean product of the out-of-fold errors of every two candidates.
+    examples: DataFrame,
+    features: Sequence[str],
+    candidates: Sequence[Candidate],
+    folds: int,
+    max_examples: int = MAX_EXAMPLES,
+) -> np.ndarray | None:
+    """The mean product of the out-of-fold errors of every two candidates; None without a fold.
 
     The examples are cut into `folds + 1` parts by `tick`, and each later part is predicted from all
     before it. With this matrix M, a blend with weights w has the mean squared error w'Mw.
@@ -105,10 +144,11 @@ def cross_validate(
     fractions = [part / (folds + 1) for part in range(1, folds + 2)]
     cuts = examples.agg(F.percentile(tick, fractions)).first()[0]
     if cuts is None or cuts[0] == cuts[-1]:
-        return np.full((len(candidates), len(candidates)), np.nan)
+        return None
 
-    pasts = [examples.where(tick <= cut) for cut in cuts[:-1]]
-    models = iter(_fit_all(list(product(pasts, candidates)), features))
+    pasts = (examples.where(tick <= cut) for cut in cuts[:-1])
+    training = [TrainingSet.of(past, features, max_examples) for past in pasts]
+    models = iter(_fit_all(product(training, candidates)))
     parts = []
     for start, end in pairwise(cuts):
         fitted = [next(models) for _ in candidates]
@@ -130,35 +170,39 @@ def blend_weights(error_products: np.ndarray) -> np.ndarray:
 
 
 def fit_blend(
-    examples: DataFrame,
-    features: Sequence[str],
-    candidates: Sequence[Candidate],
-    weights: Sequence[float],
+    training: TrainingSet, candidates: Sequence[Candidate], weights: Sequence[float]
 ) -> Blend:
-    """Fit the candidates that have a weight on all the examples."""
-    tasks = [(examples, one) for one, weight in zip(candidates, weights, strict=True) if weight]
-    return Blend(_fit_all(tasks, features), [float(weight) for weight in weights if weight])
+    """Fit the candidates that have a weight."""
+    tasks = [(training, one) for one, weight in zip(candidates, weights, strict=True) if weight]
+    return Blend(_fit_all(tasks), [float(weight) for weight in weights if weight])
 
 
 def score_quality(scored: DataFrame, by: str) -> DataFrame:
-    """For each value of `by`: the `examples`, mean squared error `mse` and ROC area `auc`.
+    """For each value of `by`: the `examples`, mean squared error `mse` and exact ROC area `auc`.
 
-    The area is taken from a fine histogram of the scores, which needs no sort.
+    The distinct scores are cut into ranges. Pairs are counted within each range, and then between
+    the ranges from one summary row each.
     """
     label, hits, others = F.col("label"), F.col("hits"), F.col("others")
-    bins = scored.groupBy(by, F.floor(F.col("score") * SCORE_BINS).alias("bin")).agg(
+    scores = scored.groupBy(by, "score").agg(
         F.count_if(label).alias("hits"),
         F.count_if(~label).alias("others"),
         F.sum(squared(F.col("score") - label.cast("double"))).alias("error"),
     )
-    outranked = F.sum(others).over(Window.partitionBy(by).orderBy("bin")) - others / 2
-    pairs = F.sum(hits).cast("double") * F.sum(others)
-    return (
-        bins.withColumn("outranked", outranked)
-        .groupBy(by)
-        .agg(
-            F.sum(hits + others).alias("examples"),
-            (F.sum("error") / F.sum(hits + others)).alias("mse"),
-            F.try_divide(F.sum(hits * F.col("outranked")), pairs).alias("auc"),
-        )
+    ranged = materialize(
+        scores.repartitionByRange(by, "score").withColumn("range", F.spark_partition_id())
+    )
+
+    def merge(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+        below = F.sum(others).over(Window.partitionBy(*group).orderBy(order)) - others
+        won = parts.withColumn("wins", F.col("wins") + hits * below.cast("double"))
+        sums = (F.sum(name).alias(name) for name in ("hits", "others", "error", "wins"))
+        return won.groupBy(*group).agg(*sums)
+
+    with_ties = ranged.withColumn("wins", hits * (others / 2))
+    return merge(merge(with_ties, [by, "range"], "score"), [by], "range").select(
+        by,
+        (hits + others).alias("examples"),
+        (F.col("error") / (hits + others)).alias("mse"),
+        F.try_divide("wins", hits.cast("double") * others).alias("auc"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwork.functions.credit import DEFAULT_RATING, MONEY, money_sum, on_scale
-from driftwork.operators.matrix import on_scale_moves, pool_transitions
+from driftwork.operators.matrix import is_absorbing_row, on_scale_moves, pool_transitions
 from driftwork.operators.relational import join_nulls_equal
 
 RATINGS = np.arange(1, DEFAULT_RATING + 1)
@@ -165,3 +165,32 @@ def default_outlook(
         .groupBy("loan_id")
         .agg(money_sum("balance").alias("balance"), *expected)
     )
+
+
+def default_curves(runs: DataFrame, months: int) -> DataFrame:
+    """Per stored run, segment and rating, the chance that a new loan is in default by each month.
+
+    A run's cap on months on book is read off its absorbing row.
+    """
+
+    def follow(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        run_id, segment, max_mob = key
+        steps = _steps_by_age(cells.dropna(subset="balance").astype(dict.fromkeys(move, int)))
+        _, *path = _age(np.eye(DEFAULT_RATING)[:-1], steps, 0, max_mob, months)
+        axes = {"month_no": range(1, months + 1), "rating": RATINGS[:-1]}
+        grid = pd.MultiIndex.from_product(axes.values(), names=list(axes)).to_frame(index=False)
+        chances = np.minimum(np.array(path)[..., -1].ravel(), 1)
+        return grid.assign(run_id=run_id, segment=segment, default_probability=chances)
+
+    move = ["rating_from", "rating_to"]
+    curve = ["run_id", "segment", "max_mob"]
+    caps = runs.where(is_absorbing_row()).groupBy("run_id").agg(F.max("mob").alias("max_mob"))
+    balance = F.sum(F.when(on_scale("rating_from") & on_scale("rating_to"), F.col("balance")))
+    schema = "run_id bigint, segment int, rating int, month_no int, default_probability double"
+    return (
+        runs.join(caps, "run_id")
+        .groupBy(*curve, "mob", *move)
+        .agg(balance.cast("double").alias("balance"))
+        .groupBy(*curve)
+        .applyInPandas(follow, schema)
+    )

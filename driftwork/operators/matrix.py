@@ -8,7 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions.credit import DEFAULT_RATING, MONEY, money_sum, on_scale
+from driftwork.functions.credit import (
+    DEFAULT_RATING,
+    MONEY,
+    is_month_end,
+    money_sum,
+    next_period_end,
+    on_scale,
+)
 from driftwork.functions.nesting import struct_of
 from driftwork.operators.panel import (
     CELL,
@@ -70,14 +77,30 @@ BY_SEGMENT = MatrixRules(
 )
 
 
+def _is_ordinary(day: Column, rules: MatrixRules) -> Column:
+    ordinary = ~day.isin(*rules.skip_dates)
+    for first, last in rules.skip_ranges:
+        ordinary &= ~day.between(first, last)
+    return ordinary
+
+
+def _is_modelled(rules: MatrixRules) -> Column:
+    product = rules.product_type
+    return F.lit(True) if product is None else F.col("product_type") == product
+
+
 def filter_transitions(flows: DataFrame, rules: MatrixRules = ONE_PRODUCT) -> DataFrame:
     """Keep the flows of performing loans of the rules' product that end on an ordinary date."""
-    keep = (F.col("dpd") < rules.dpd_below) & ~F.col("date_to").isin(*rules.skip_dates)
-    for first, last in rules.skip_ranges:
-        keep &= ~F.col("date_to").between(first, last)
-    if rules.product_type is not None:
-        keep &= F.col("product_type") == rules.product_type
-    return flows.where(keep)
+    performs = F.col("dpd") < rules.dpd_below
+    return flows.where(performs & _is_ordinary(F.col("date_to"), rules) & _is_modelled(rules))
+
+
+def _may_take_part(history: DataFrame, rules: MatrixRules) -> DataFrame:
+    """Keep the rows at which a flow that passes `filter_transitions` could start or end."""
+    day = F.col("snapshot_dt")
+    starts = _is_modelled(rules) & _is_ordinary(next_period_end(day), rules)
+    ends = is_month_end("snapshot_dt") & (F.col("dpd") < rules.dpd_below) & _is_ordinary(day, rules)
+    return history.where(starts | ends)
 
 
 @contextmanager
@@ -92,7 +115,7 @@ def eligible_moves(
         max_mob=max(run.max_mob for run in runs),
         rules=rules.panel,
     )
-    with loan_moves(history) as moves:
+    with loan_moves(_may_take_part(history, rules)) as moves:
         yield filter_transitions(moves, rules)
 
 
@@ -154,6 +177,11 @@ def add_absorbing_state(
     )
 
 
+def is_absorbing_row(rules: MatrixRules = ONE_PRODUCT) -> Column:
+    """Whether a matrix row is the added one. No observed cell is as far past due."""
+    return F.col("dpd") == rules.panel.dpd_cap
+
+
 def migration_matrix(
     flows: DataFrame, runs: Sequence[Run], rules: MatrixRules = ONE_PRODUCT
 ) -> DataFrame:

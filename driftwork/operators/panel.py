@@ -20,7 +20,7 @@ from driftwork.functions.credit import (
     next_period_end,
     outstanding,
 )
-from driftwork.operators.relational import cached
+from driftwork.operators.relational import HOT_KEY_ROWS, cached, has_hot_key
 from driftwork.sources.folders import materialize
 
 SNAPSHOT = ["loan_id", "snapshot_dt"]
@@ -95,13 +95,29 @@ def filter_snapshots(
 
 
 def rating_history(
-    book: LoanBook, start: date, end: date, max_mob: int, rules: PanelRules = PanelRules()
+    book: LoanBook,
+    start: date,
+    end: date,
+    max_mob: int,
+    rules: PanelRules = PanelRules(),
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Balance by loan, date, rating, the rules' attributes, issue date and days past due.
 
     Rows without a rating, details or an application vanish. Details meet applications before any
     grouping, which lets adaptive execution split a blanket application across tasks.
+
+    One partitioning by loan and date serves each side's grouping and the join. Only if a first look
+    finds a loan with `hot_rows` on one date are the sides reduced by shuffles of their own.
     """
+    in_period = F.col("snapshot_dt").between(start, end)
+    rated = filter_snapshots(book.risk_snapshots, start, end, rules.source_code)
+    details = book.loan_details.where(in_period)
+    is_hot = has_hot_key(rated.select(SNAPSHOT).union(details.select(SNAPSHOT)), SNAPSHOT, hot_rows)
+
+    def by_snapshot(rows: DataFrame) -> DataFrame:
+        return rows if is_hot else rows.repartition(*SNAPSHOT)
+
     attributes = [*rules.detail_attributes, *rules.application_attributes]
     number = F.col("app_id").cast("string").alias("application_no")
     applications = (
@@ -111,16 +127,11 @@ def rating_history(
     )
     dpd = capped_dpd("days_past_due", rules.dpd_cap)
     balances = (
-        book.loan_details.where(F.col("snapshot_dt").between(start, end))
-        .join(applications, "application_no")
+        by_snapshot(details.join(applications, "application_no"))
         .groupBy(*SNAPSHOT, *attributes, "issue_dt", dpd.alias("dpd"))
         .agg(F.sum(outstanding() * F.col("copies")).alias("balance"))
     )
-    ratings = (
-        filter_snapshots(book.risk_snapshots, start, end, rules.source_code)
-        .groupBy(*SNAPSHOT, "rating")
-        .agg(F.count("*").alias("copies"))
-    )
+    ratings = by_snapshot(rated).groupBy(*SNAPSHOT, "rating").agg(F.count("*").alias("copies"))
     return ratings.join(balances, SNAPSHOT).select(
         *SNAPSHOT,
         "rating",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from driftwork.functions.clock import epoch_minute, minute_start, utc_day
 from driftwork.functions.nesting import struct_of
 from driftwork.functions.numbers import finite, total
-from driftwork.operators.gaps import minute_points
 from driftwork.operators.rolling import feature_names
 from driftwork.operators.scoring import LinearClassifier, Scaler
 
@@ -72,22 +71,31 @@ def widen_events(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_scaler(readings: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Each metric's mean and population deviation over minute averages, which all weigh the same.
+def level_minutes(readings: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Like `minute_points`, but the average of equal readings is exactly their value."""
+
+    def mean(value: Column) -> Column:
+        return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+    means = (mean(finite(name)).alias(name) for name in metrics)
+    return readings.groupBy(*keys, epoch_minute("ts").alias("tick")).agg(*means)
+
+
+def scaler_figures(metric: str) -> dict[str, Column]:
+    """Aggregates for a metric's mean and population deviation.
 
     A metric without values is centered on 0, and one that never varies gets a spread of 1.
     """
+    return {
+        "value_count": F.count(metric),
+        "center": F.coalesce(F.avg(metric), F.lit(0.0)),
+        "spread": F.when(F.min(metric) < F.max(metric), F.stddev_pop(metric)).otherwise(1.0),
+    }
 
-    def aggregates(metric: str) -> dict[str, Column]:
-        # Averages of equal readings can differ in their last digits.
-        varies = F.max(metric) - F.min(metric) > 1e-13 * F.abs(F.max(metric))
-        return {
-            "value_count": F.count(metric),
-            "center": F.coalesce(F.avg(metric), F.lit(0.0)),
-            "spread": F.when(varies, F.stddev_pop(metric)).otherwise(1.0),
-        }
 
-    return summarize_metrics(minute_points(readings, keys, metrics), [], metrics, aggregates)
+def fit_scaler(readings: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Each metric's `scaler_figures` over minute averages, which all weigh the same."""
+    return summarize_metrics(level_minutes(readings, keys, metrics), [], metrics, scaler_figures)
 
 
 def scaler_drift(

@@ -12,6 +12,10 @@ from driftwork.functions.numbers import ascending
 # The most rows that one input row is expanded to within one task.
 EXPANSION_CHUNK = 16_384
 
+# A key with this many rows would hold up its task. A sample tells so by about this many of them.
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_WITNESSES = 50
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null."""
@@ -32,6 +36,13 @@ def join_hot_keys(
     return join_nulls_equal(rows, per_key, keys, how)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> bool:
+    """Whether some key has about `hot_rows` rows or more, from a thin sample of the key columns."""
+    share = min(HOT_KEY_WITNESSES / hot_rows, 1.0)
+    sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return not sampled.where(F.col("count") >= share * hot_rows).isEmpty()
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys are all set, before they are combined with their own summary.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftwork.functions.clock import MINUTES_PER_DAY, minute_start
 from driftwork.functions.numbers import logistic, total
 from driftwork.operators.gaps import minute_points, trailing_slice
-from driftwork.operators.rolling import filled_stats, latest_stats
+from driftwork.operators.rolling import feature_names, filled_stats, latest_stats
 from driftwork.operators.runs import consecutive_runs
 
 SERVICE = ["service_id"]
@@ -34,6 +34,11 @@ class Scaler:
         """The metrics' names, in order."""
         return list(self.parameters)
 
+    @property
+    def features(self) -> list[str]:
+        """The names of the metrics' features, in order."""
+        return feature_names(self.metrics)
+
     def scale(self, metric: str, value: Column) -> Column:
         """A metric's value in units of its spread from its center."""
         center, spread = self.parameters[metric]

@@ -1,6 +1,8 @@
 """Jobs that forecast with the migration matrix of a period and test how far it can be trusted.
 
-The *closing portfolio* is the modelled product's part of the panel on the period's last day.
+The *closing portfolio* is the modelled product's part of the panel on the period's last day. Given
+`runs`, the folder of a published matrix table, a job takes the stored run of that id instead of
+building it from the loan tables again.
 """
 
 from collections.abc import Sequence
@@ -11,25 +13,40 @@ from pyspark.sql import functions as F
 
 from driftwork.operators import markov, matrix, panel
 from driftwork.operators.matrix import Run
-from driftwork.plans.migration import END, MAX_MOB, START, read_book
-from driftwork.sources.folders import materialize
+from driftwork.plans.migration import END, MAX_MOB, START, matrix_table, read_book, replace_run
+from driftwork.sources.folders import materialize, scratch_folder
 
 STANDARD_RUN = Run(1, START, END, MAX_MOB)
 
 
-def _cells(book: panel.LoanBook, run: Run) -> DataFrame:
-    with matrix.eligible_moves(book, [run]) as moves:
+def _stored_runs(spark: SparkSession, runs: str, run_ids: Sequence[int]) -> DataFrame:
+    """The published rows of some runs, or of all. Raises ValueError for a run that is not there."""
+    rows = spark.read.schema(matrix.MATRIX_SCHEMA).parquet(runs)
+    if run_ids:
+        rows = rows.where(F.col("run_id").isin(*run_ids))
+        if absent := set(run_ids) - set(rows.agg(F.collect_set("run_id")).first()[0]):
+            raise ValueError(f"{runs} holds no runs {sorted(absent)}")
+    return rows
+
+
+def _cells(spark: SparkSession, tables: str, run: Run, runs: str | None) -> DataFrame:
+    if runs is not None:
+        observed = _stored_runs(spark, runs, [run.run_id]).where(~matrix.is_absorbing_row())
+        return observed.select(*panel.CELL, "balance")
+    with matrix.eligible_moves(read_book(spark, tables), [run]) as moves:
         return materialize(matrix.pool_transitions(moves, panel.CELL))
 
 
-def _closing_portfolio(book: panel.LoanBook, run: Run) -> DataFrame:
-    closing = panel.rating_history(book, run.end, run.end, run.max_mob)
+def _closing_portfolio(spark: SparkSession, tables: str, run: Run) -> DataFrame:
+    closing = panel.rating_history(read_book(spark, tables), run.end, run.end, run.max_mob)
     return closing.where(F.col("product_type") == panel.PRODUCT_TYPE)
 
 
-def rating_matrix(spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN) -> DataFrame:
+def rating_matrix(
+    spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN, runs: str | None = None
+) -> DataFrame:
     """Pool the matrix into one full 26-by-26 transition matrix per segment, default absorbing."""
-    return markov.rating_matrix(_cells(read_book(spark, tables), run))
+    return markov.rating_matrix(_cells(spark, tables, run, runs))
 
 
 def matrix_horizon(
@@ -37,40 +54,75 @@ def matrix_horizon(
     tables: str,
     *,
     run: Run = STANDARD_RUN,
+    runs: str | None = None,
     horizons: Sequence[int] = (3, 6, 12, 24, 36, 60),
 ) -> DataFrame:
     """Chain the monthly matrix into transition and default probabilities over many months."""
-    return markov.horizon_matrices(rating_matrix(spark, tables, run=run), horizons)
+    return markov.horizon_matrices(rating_matrix(spark, tables, run=run, runs=runs), horizons)
 
 
-def months_to_absorption(spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN) -> DataFrame:
+def months_to_absorption(
+    spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN, runs: str | None = None
+) -> DataFrame:
     """Give each rating's chance of ever reaching default and the expected months until it does."""
-    return markov.absorption(rating_matrix(spark, tables, run=run))
+    return markov.absorption(rating_matrix(spark, tables, run=run, runs=runs))
 
 
 def balance_forecast(
-    spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN, months: int = 24
+    spark: SparkSession,
+    tables: str,
+    *,
+    run: Run = STANDARD_RUN,
+    runs: str | None = None,
+    months: int = 24,
 ) -> DataFrame:
     """Roll the closing portfolio forward, each month by the matrix for the age it has reached."""
-    book = read_book(spark, tables)
-    portfolio = _closing_portfolio(book, run)
-    return markov.balance_forecast(portfolio, _cells(book, run), run.max_mob, months)
+    portfolio = _closing_portfolio(spark, tables, run)
+    return markov.balance_forecast(portfolio, _cells(spark, tables, run, runs), run.max_mob, months)
 
 
 def loan_default_outlook(
-    spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN, horizons: Sequence[int] = (12, 36)
+    spark: SparkSession,
+    tables: str,
+    *,
+    run: Run = STANDARD_RUN,
+    runs: str | None = None,
+    horizons: Sequence[int] = (12, 36),
 ) -> DataFrame:
     """Give every loan of the closing portfolio its expected balance in default at each horizon."""
-    book = read_book(spark, tables)
-    portfolio = _closing_portfolio(book, run)
-    return markov.default_outlook(portfolio, _cells(book, run), run.max_mob, horizons)
+    portfolio, cells = _closing_portfolio(spark, tables, run), _cells(spark, tables, run, runs)
+    return markov.default_outlook(portfolio, cells, run.max_mob, horizons)
+
+
+def forecast_stored_runs(
+    spark: SparkSession,
+    tables: str,
+    *,
+    runs: str | None = None,
+    run_ids: Sequence[int] = (),
+    months: int = 36,
+) -> DataFrame:
+    """Forecast a new loan's chance of default, month by month, from published matrix runs alone.
 
+    Given `runs`, no loan table is read. Without it, the standard refreshes are published first.
+    """
+    if runs is None:
+        store = scratch_folder(spark)
+        replace_run(spark, tables, store=store)
+        runs = matrix_table(spark, store).published
+    return markov.default_curves(_stored_runs(spark, runs, run_ids), months)
 
-def matrix_coverage_gaps(spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN) -> DataFrame:
+
+def matrix_coverage_gaps(
+    spark: SparkSession, tables: str, *, run: Run = STANDARD_RUN, runs: str | None = None
+) -> DataFrame:
     """Find the parts of the closing portfolio for which the matrix has no row to forecast with."""
-    book = read_book(spark, tables)
-    rows = matrix.migration_matrix(matrix.eligible_flows(book, [run]), [run])
-    return matrix.coverage_gaps(_closing_portfolio(book, run), rows, run.max_mob)
+    if runs is None:
+        flows = matrix.eligible_flows(read_book(spark, tables), [run])
+        rows = matrix.migration_matrix(flows, [run])
+    else:
+        rows = _stored_runs(spark, runs, [run.run_id])
+    return matrix.coverage_gaps(_closing_portfolio(spark, tables, run), rows, run.max_mob)
 
 
 def matrix_backtest(

@@ -11,7 +11,7 @@ from driftwork.functions.clock import midnight, utc_day
 from driftwork.operators import loads
 from driftwork.operators.panel import FLOW_KEY, SNAPSHOT, loan_moves, rating_history, sum_flows
 from driftwork.plans.migration import END, MAX_MOB, START, read_book
-from driftwork.sources.stored import StoredTable, store_path
+from driftwork.sources.stored import Layout, StoredTable, store_path
 from driftwork.sources.tables import read_table
 
 LOAD_CUTOFFS = (date(2022, 7, 1), date(2023, 1, 1), date(2023, 4, 3))
@@ -21,6 +21,9 @@ FLOWS = """
     mob int, dpd int, balance decimal(38,2), first_load int, last_load int"""
 RATINGS = "loan_id bigint, snapshot_dt date, source_code string, rating int, loaded_at timestamp"
 
+# A load holds a few dates of many loans, and a correction a few loans.
+BY_LOAN_AND_DATE = Layout(bucket_by=["loan_id"], sort_by=["snapshot_dt", "loan_id"])
+
 
 def merge_late_flows(
     spark: SparkSession,
@@ -59,11 +62,11 @@ def upsert_rating_snapshots(
     """
     ratings = read_table(spark, tables, "risk_snapshots")
     path = store_path(spark, store, "current_ratings")
-    table = StoredTable(spark, path, RATINGS, [*SNAPSHOT, "source_code"])
+    table = StoredTable(spark, path, RATINGS, [*SNAPSHOT, "source_code"], BY_LOAN_AND_DATE)
     loaded_at = F.col("loaded_at")
     for year in years or sorted(ratings.agg(F.collect_set(F.year(utc_day(loaded_at)))).first()[0]):
         since, until = midnight(date(year, 1, 1)), midnight(date(year + 1, 1, 1))
         load = ratings.where((loaded_at >= since) & (loaded_at < until))
         batch = table.versions.next_number()
-        table.write(loads.newer_ratings(table.lookup(load, ["snapshot_dt"], batch), load), batch)
+        table.write(loads.newer_ratings(table.lookup(load, SNAPSHOT, batch), load), batch)
     return table.read()

@@ -1,7 +1,8 @@
 """Jobs that prepare, describe and score service metrics.
 
 A *minute* of a service is the mean of its finite readings in that minute. `model` is the folder of
-a retrained model and `scaler` that of a refitted scaler; both default to the `metric_model` table.
+a stored model or the file of one fitted elsewhere, and `scaler` the folder of a refitted scaler.
+Both default to the `metric_model` table, and both decide which metrics are read.
 """
 
 from collections.abc import Sequence
@@ -11,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwork.functions.clock import midnight, minute_start
-from driftwork.operators import gaps, profiles, scoring
-from driftwork.operators.rolling import feature_names
+from driftwork.operators import gaps, long_scoring, profiles, scoring
+from driftwork.operators.learning import as_linear
 from driftwork.operators.scoring import SERVICE
-from driftwork.sources.models import load_incident_model, load_scaler
+from driftwork.sources.folders import materialize, scratch_folder
+from driftwork.sources.models import (
+    TABLE_INTERCEPT,
+    load_incident_model,
+    load_outside_model,
+    load_scaler,
+)
+from driftwork.sources.predictors import deviation_rule, save_predictor
 from driftwork.sources.stored import publish
-from driftwork.sources.tables import METRICS, conform, open_table, read_table, require_columns
+from driftwork.sources.tables import METRICS, conform, metric_columns, read_readings, read_table
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
-FEATURES = feature_names(METRICS)
 
 # Models and scalers learn from the readings before this day and are judged on the rest.
 HOLDOUT_FROM = date(2024, 3, 7)
 
-SCORER_INPUT = "service_id bigint, ts timestamp, " + ", ".join(f"{m} double" for m in METRICS)
-
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "metric_readings")
@@ -37,13 +42,15 @@ def _minutes(spark: SparkSession, tables: str) -> DataFrame:
 
 def _scored_minutes(spark: SparkSession, tables: str, model: str | None) -> DataFrame:
     incident_model = load_incident_model(spark, tables, model)
-    return scoring.score_history(_readings(spark, tables), incident_model)
+    readings = read_readings(spark, tables, incident_model.scaler.metrics)
+    return scoring.score_history(readings, incident_model)
 
 
 def load_metrics(spark: SparkSession, tables: str, *, scaler: str | None = None) -> DataFrame:
     """Load the readings as one row per metric, with unusable values null and the rest scaled."""
-    keep = ["service_id", "host", "ts"]
-    return profiles.long_metrics(_readings(spark, tables), keep, load_scaler(spark, tables, scaler))
+    scaling = load_scaler(spark, tables, scaler)
+    readings = read_readings(spark, tables, scaling.metrics)
+    return profiles.long_metrics(readings, ["service_id", "host", "ts"], scaling)
 
 
 def widen_event_metrics(
@@ -91,14 +98,16 @@ def metric_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, tables: str, *, scaler: str | None = None) -> DataFrame:
     """Compute the scaled values with their one-day means and deviations for every minute."""
-    features = scoring.feature_history(_readings(spark, tables), load_scaler(spark, tables, scaler))
-    return features.select("service_id", "ts", *FEATURES)
+    scaling = load_scaler(spark, tables, scaler)
+    features = scoring.feature_history(read_readings(spark, tables, scaling.metrics), scaling)
+    return features.select("service_id", "ts", *scaling.features)
 
 
 def latest_features(spark: SparkSession, tables: str, *, scaler: str | None = None) -> DataFrame:
     """Give the one feature row per service that an incident model scores now."""
-    features = scoring.latest_features(_readings(spark, tables), load_scaler(spark, tables, scaler))
-    return features.select("service_id", "ts", *FEATURES)
+    scaling = load_scaler(spark, tables, scaler)
+    features = scoring.latest_features(read_readings(spark, tables, scaling.metrics), scaling)
+    return features.select("service_id", "ts", *scaling.features)
 
 
 def score_latest(
@@ -112,18 +121,54 @@ def score_latest(
 
     Scores `readings` if given, else the stored ones. Raises ValueError if they lack a column.
     """
-    if readings is None:
-        require_columns(open_table(spark, tables, "metric_readings"), SCORER_INPUT)
-        readings = _readings(spark, tables)
     incident_model = load_incident_model(spark, tables, model)
-    return scoring.score_latest(conform(readings, SCORER_INPUT), incident_model)
+    metrics = incident_model.scaler.metrics
+    if readings is None:
+        readings = read_readings(spark, tables, metrics)
+    needed = conform(readings, f"service_id bigint, ts timestamp, {metric_columns(metrics)}")
+    return scoring.score_latest(needed, incident_model)
 
 
-def score_contributions(spark: SparkSession, tables: str) -> DataFrame:
+def score_contributions(spark: SparkSession, tables: str, *, model: str | None = None) -> DataFrame:
     """Break each service's current score down by metric, to show what raises it or is missing."""
-    model = load_incident_model(spark, tables)
-    features = scoring.latest_features(_readings(spark, tables), model.scaler)
-    return profiles.score_contributions(features, [*SERVICE, "ts"], METRICS, model.classifier)
+    incident_model = load_incident_model(spark, tables, model)
+    scaler, weights = incident_model.scaler, as_linear(incident_model.classifier)
+    features = scoring.latest_features(read_readings(spark, tables, scaler.metrics), scaler)
+    return profiles.score_contributions(features, [*SERVICE, "ts"], scaler.metrics, weights)
+
+
+def score_outside_model(
+    spark: SparkSession, tables: str, *, model_file: str | None = None, scaler: str | None = None
+) -> DataFrame:
+    """Score every minute of every service with a predictor that was handed over as a file.
+
+    The score is the predictor's first output, or null where a feature is. Without a file, the
+    library's `deviation_rule` is written to one and used like any other.
+    """
+    if model_file is None:
+        model_file = save_predictor(spark, scratch_folder(spark), "rule.pickle", deviation_rule)
+    model = load_outside_model(spark, model_file, load_scaler(spark, tables, scaler))
+    scored = scoring.score_history(read_readings(spark, tables, model.scaler.metrics), model)
+    return scored.select("service_id", "ts", "score")
+
+
+def score_any_metrics(
+    spark: SparkSession,
+    tables: str,
+    *,
+    w_value: float = 0.8,
+    w_mean: float = -0.6,
+    w_std: float = 0.1,
+    store: str | None = None,
+) -> DataFrame:
+    """Take every event type of the log as a metric, fit their scaler and score each day's close.
+
+    The model table is stored as `<store>/event_model`, which the scoring jobs take as `model`.
+    """
+    points = materialize(long_scoring.event_points(read_table(spark, tables, "events")))
+    weights = {"w_value": w_value, "w_mean": w_mean, "w_std": w_std}
+    model = publish(long_scoring.fit_model_table(points, weights), store, "event_model")
+    return long_scoring.score_days(points, model, TABLE_INTERCEPT)
 
 
 def score_history(
@@ -150,8 +195,8 @@ def score_threshold_report(
 
 def scaler_drift(spark: SparkSession, tables: str, *, scaler: str | None = None) -> DataFrame:
     """Show by service and day how far the metrics have moved from what the scaler expects."""
-    readings = _readings(spark, tables)
-    return profiles.scaler_drift(readings, SERVICE, load_scaler(spark, tables, scaler))
+    scaling = load_scaler(spark, tables, scaler)
+    return profiles.scaler_drift(read_readings(spark, tables, scaling.metrics), SERVICE, scaling)
 
 
 def approx_metric_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,8 +31,9 @@ def read_book(spark: SparkSession, tables: str) -> panel.LoanBook:
 
 
 def matrix_table(spark: SparkSession, store: str | None) -> RunTable:
-    """The stored table that holds all matrix runs."""
-    return RunTable(spark, store_path(spark, store, "migration_matrix"), matrix.MATRIX_SCHEMA)
+    """The stored table of all matrix runs. Any Parquet reader can query `<store>/matrix`."""
+    path = store_path(spark, store, "migration_matrix")
+    return RunTable(spark, path, matrix.MATRIX_SCHEMA, published=store and f"{store}/matrix")
 
 
 def _refresh(

@@ -1,27 +1,33 @@
-"""Jobs that learn a model from earlier data, store it, and apply the stored copy to later data."""
+"""Jobs that learn a model from earlier data, store it, and apply the stored copy to later data.
+
+A fit uses a sample of about `max_examples` rows if there are more.
+"""
 
 import json
 from datetime import date
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from driftwork.functions.clock import midnight, minute_start
 from driftwork.functions.numbers import is_finite, total
 from driftwork.operators import anomalies, learning
 from driftwork.operators.downgrades import DOWNGRADE_FEATURES, downgrade_cases
 from driftwork.operators.gaps import minute_points
-from driftwork.operators.learning import LOGISTIC, Blend, Candidate
+from driftwork.operators.learning import LOGISTIC, MAX_EXAMPLES, Blend, Candidate, TrainingSet
 from driftwork.operators.matrix import ONE_PRODUCT
 from driftwork.operators.panel import SNAPSHOT, trusted_ratings
 from driftwork.operators.scoring import SERVICE, Scaler, feature_history
-from driftwork.plans.metrics import FEATURES, HOLDOUT_FROM
+from driftwork.plans.metrics import HOLDOUT_FROM
 from driftwork.sources import models
 from driftwork.sources.folders import materialize
-from driftwork.sources.stored import publish, store_path
-from driftwork.sources.tables import METRICS, read_table
+from driftwork.sources.stored import is_published, publish, store_path
+from driftwork.sources.tables import METRICS, read_readings, read_table
 
 CANDIDATES = (
     LOGISTIC,
@@ -31,12 +37,16 @@ CANDIDATES = (
     Candidate("boosting", {"maxIter": 8, "maxDepth": 3, "stepSize": 0.3, "seed": 1}),
 )
 
+LEADERBOARD = """
+    model string, family string, settings string, fold_mse double, weight double, fate string"""
+
 
 def train_downgrade_model(
     spark: SparkSession,
     tables: str,
     *,
     holdout_from: date = date(2022, 12, 31),
+    max_examples: int = MAX_EXAMPLES,
     store: str | None = None,
 ) -> DataFrame:
     """Learn each loan's chance of a downgrade by next month-end, where matrix cells are too thin.
@@ -49,7 +59,8 @@ def train_downgrade_model(
     examples = cases.where(~is_held_out & ~F.col("date_to").isin(*ONE_PRODUCT.skip_dates))
 
     path = store_path(spark, store, "downgrade_model")
-    models.save_model(spark, path, LOGISTIC.fit(examples, DOWNGRADE_FEATURES))
+    training = TrainingSet.of(examples, DOWNGRADE_FEATURES, max_examples)
+    models.save_model(spark, path, LOGISTIC.fit(training))
     model = models.load_model(spark, path)
     return learning.with_probability(cases.where(is_held_out), model, "probability").select(
         *SNAPSHOT, "rating", F.col("label").alias("downgraded"), "probability"
@@ -61,10 +72,10 @@ def _labelled_minutes(
 ) -> tuple[DataFrame, DataFrame]:
     """The learning and the held-out minutes that have a label and all features."""
     minutes = materialize(
-        feature_history(read_table(spark, tables, "metric_readings"), scaler)
+        feature_history(read_readings(spark, tables, scaler.metrics), scaler)
         .where(F.col("incident").isNotNull())
-        .select("service_id", "tick", "ts", F.col("incident").alias("label"), *FEATURES)
-    ).where(is_finite(total(map(F.col, FEATURES))))
+        .select("service_id", "tick", "ts", F.col("incident").alias("label"), *scaler.features)
+    ).where(is_finite(total(map(F.col, scaler.features))))
     is_held_out = F.col("ts") >= midnight(holdout_from)
     return minutes.where(~is_held_out), minutes.where(is_held_out)
 
@@ -75,6 +86,7 @@ def train_incident_model(
     *,
     holdout_from: date = HOLDOUT_FROM,
     scaler: str | None = None,
+    max_examples: int = MAX_EXAMPLES,
     store: str | None = None,
 ) -> DataFrame:
     """Retrain the incident model on labelled minutes and score the held-out ones.
@@ -84,7 +96,7 @@ def train_incident_model(
     scaling = models.load_scaler(spark, tables, scaler)
     examples, held_out = _labelled_minutes(spark, tables, scaling, holdout_from)
     path = store_path(spark, store, "incident_model")
-    fitted = Blend([LOGISTIC.fit(examples, FEATURES)], [1.0])
+    fitted = Blend([LOGISTIC.fit(TrainingSet.of(examples, scaling.features, max_examples))], [1.0])
     models.save_incident_model(spark, path, scaling, fitted)
     scored = models.load_incident_model(spark, tables, path).classifier.score_rows(held_out)
     return scored.select(
@@ -92,16 +104,21 @@ def train_incident_model(
     )
 
 
-def _leaderboard(errors: np.ndarray, weights: np.ndarray) -> list[tuple]:
-    tried = [
-        (f"candidate_{i}", one.family, json.dumps(one.settings), errors[i, i], weights[i])
+def _leaderboard(spark: SparkSession, errors: np.ndarray | None, in_use: str) -> DataFrame:
+    rows = [
+        {"model": f"candidate_{i}", "family": one.family, "settings": json.dumps(one.settings)}
         for i, one in enumerate(CANDIDATES)
     ]
-    return [
-        *tried,
-        ("selected", "blend", None, weights @ errors @ weights, None),
-        ("in_use", "logistic", None, None, None),
-    ]
+    if errors is not None:
+        weights = learning.blend_weights(errors)
+        for row, error, weight in zip(rows, errors.diagonal(), weights, strict=True):
+            row.update(fold_mse=error, weight=weight)
+        error = weights @ errors @ weights
+        rows.append({"model": "selected", "family": "blend", "fold_mse": error, "fate": "stored"})
+    fate = "kept: too few labelled minutes to validate on" if errors is None else "replaced"
+    rows.append({"model": "in_use", "family": in_use, "fate": fate})
+    schema = StructType.fromDDL(LEADERBOARD)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)))
 
 
 def select_incident_model(
@@ -110,33 +127,36 @@ def select_incident_model(
     *,
     folds: int = 2,
     holdout_from: date = HOLDOUT_FROM,
+    max_examples: int = MAX_EXAMPLES,
     store: str | None = None,
 ) -> DataFrame:
     """Try several model families on time-ordered folds and store the best blend as the new model.
 
     Returns a row per candidate with its out-of-fold error and its weight, then the `selected` blend
-    and the model `in_use`. Only those two are judged on the held-out minutes, which take no part in
-    the choice.
+    and the model `in_use`: the stored one, or else the table's. Only those two are judged on the
+    held-out minutes, which take no part in the choice. Without a fold nothing is selected or
+    stored, as the column `fate` tells.
     """
-    in_use = models.load_incident_model(spark, tables)
-    examples, held_out = _labelled_minutes(spark, tables, in_use.scaler, holdout_from)
-    errors = learning.cross_validate(examples, FEATURES, CANDIDATES, folds)
-    weights = learning.blend_weights(errors)
     path = store_path(spark, store, "incident_model")
-    blend = learning.fit_blend(examples, FEATURES, CANDIDATES, weights)
-    models.save_incident_model(spark, path, in_use.scaler, blend)
-
-    selected = models.load_incident_model(spark, tables, path)
-    new = selected.classifier.score_rows(held_out).withColumn("model", F.lit("selected"))
-    old = in_use.classifier.score_rows(held_out).withColumn("model", F.lit("in_use"))
-    quality = learning.score_quality(new.unionByName(old), by="model")
-    columns = ["model", "family", "settings", "fold_mse", "weight"]
-    board = spark.createDataFrame(
-        pd.DataFrame(_leaderboard(errors, weights), columns=columns),
-        "model string, family string, settings string, fold_mse double, weight double",
-    ).replace(float("nan"), None)
-    held_out_quality = quality.toDF("model", "holdout_minutes", "holdout_mse", "holdout_auc")
-    return board.join(held_out_quality, "model", "left")
+    retrained = is_published(spark, path)
+    judged = {"in_use": models.load_incident_model(spark, tables, path if retrained else None)}
+    scaler = judged["in_use"].scaler
+    examples, held_out = _labelled_minutes(spark, tables, scaler, holdout_from)
+    errors = learning.cross_validate(examples, scaler.features, CANDIDATES, folds, max_examples)
+    if errors is not None:
+        training = TrainingSet.of(examples, scaler.features, max_examples)
+        blend = learning.fit_blend(training, CANDIDATES, learning.blend_weights(errors))
+        models.save_incident_model(spark, path, scaler, blend)
+        judged["selected"] = models.load_incident_model(spark, tables, path)
+
+    scored = (
+        model.classifier.score_rows(held_out).withColumn("model", F.lit(name))
+        for name, model in judged.items()
+    )
+    quality = learning.score_quality(reduce(DataFrame.unionByName, scored), by="model")
+    quality = quality.toDF("model", "holdout_minutes", "holdout_mse", "holdout_auc")
+    board = _leaderboard(spark, errors, "blend" if retrained else "logistic")
+    return board.join(quality, "model", "left")
 
 
 def learn_metric_anomalies(

@@ -1,10 +1,23 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams depend on these, and apply them in any session that has not chosen otherwise.
+STREAM_SETTINGS = {
+    # The default, INT96, has no statistics by which files could be skipped.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The ids of answered requests outgrow the heap, where streaming state is kept by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STREAM_SETTINGS,
     # Results do not depend on the zone, but times then print as they are stored.
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
@@ -13,13 +26,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Payloads and curves cost far more work than their bytes suggest, so coalesce them less.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The default, INT96, has no statistics by which files could be skipped.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The ids of answered requests outgrow the heap, where streaming state is kept by default.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job can hold more generated classes than the default of 100, and streams reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time to build a plan.
@@ -31,3 +37,16 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Get or create a session. Its master, size and shared folder come from `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,13 +32,36 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._new_path(self._root, name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file; fails if it exists."""
-        self._files.create(self._new_path(self._root, name), False).close()
-
-    def new_temporary_child(self) -> str:
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._files.isFile(self._root)
+
+    def content(self) -> bytes:
+        """The bytes of the file that the path names."""
+        with closing(self._files.open(self._root)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Create a file; fails if it exists."""
+        with closing(self._files.create(self._new_path(self._root, name), False)) as stream:
+            stream.write(content)
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Make the file at the path `draft` the new content of `name`, in one rename."""
+        source, target = self._new_path(draft), self._new_path(self._root, name)
+        # A local file's checksum is a second file, which could not follow in the same step.
+        is_local = self._files.getUri().getScheme() == "file"
+        if is_local and self._files.getRawFileSystem().rename(source, target):
+            return
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        system = self._files.getUri(), self._files.getConf()
+        self._hadoop.FileContext.getFileContext(*system).rename(source, target, options)
+
+    def new_temporary_child(self, prefix: str = "driftwork") -> str:
         """Create a new subfolder, removed when the `scratch_scope` or the application ends."""
-        name = f"driftwork-{uuid.uuid4().hex}"
+        name = f"{prefix}-{uuid.uuid4().hex}"
         child = self._new_path(self._root, name)
         self._files.mkdirs(child)
         if scope := _scope.get():

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from driftwork.operators.learning import Blend
 from driftwork.operators.scoring import IncidentModel, LinearClassifier, Scaler
+from driftwork.sources.folders import Folder
+from driftwork.sources.predictors import load_predictor
 from driftwork.sources.stored import Versions, published_path
-from driftwork.sources.tables import METRICS, read_table
+from driftwork.sources.tables import METRICS, SCHEMAS, conform, read_table
 
 # The log-odds of an incident in the `metric_model` table when all features are 0.
 TABLE_INTERCEPT = -3.0
@@ -17,13 +19,18 @@ TABLE_INTERCEPT = -3.0
 # The column of that table that weighs each kind of feature.
 WEIGHT_COLUMNS = {"": "w_value", "_mean": "w_mean", "_std": "w_std"}
 
+# The most metrics that are scored as columns. `long_scoring` takes any number.
+MAX_METRICS = 1000
 
-def _row_per_metric(table: DataFrame, metrics: Sequence[str]) -> list[Row]:
-    rows = table.where(F.col("metric").isin(*metrics)).take(len(metrics) + 1)
-    found = sorted(row.metric for row in rows)
-    if found != sorted(metrics):
-        raise ValueError(f"expected one row for each of {list(metrics)}, found {found}")
-    return sorted(rows, key=lambda row: metrics.index(row.metric))
+
+def _row_per_metric(table: DataFrame) -> list[Row]:
+    """The rows of a model table: the standard metrics in their order, then the others by name."""
+    rows = table.take(MAX_METRICS + 1)
+    names = [row.metric for row in rows]
+    if not 0 < len(rows) == len(set(names) - {None}) <= MAX_METRICS:
+        raise ValueError(f"expected one row for each of 1 to {MAX_METRICS} metrics, found {names}")
+    order = [*METRICS, *sorted(names)]
+    return sorted(rows, key=lambda row: order.index(row.metric))
 
 
 def _scaler(rows: Sequence[Row]) -> Scaler:
@@ -36,20 +43,39 @@ def load_scaler(spark: SparkSession, tables: str, path: str | None = None) -> Sc
         table = read_table(spark, tables, "metric_model")
     else:
         table = spark.read.parquet(published_path(spark, path))
-    return _scaler(_row_per_metric(table, METRICS))
+    return _scaler(_row_per_metric(table))
+
+
+def _linear_model(table: DataFrame) -> IncidentModel:
+    rows = _row_per_metric(conform(table, SCHEMAS["metric_model"]))
+    weights = {
+        row.metric + suffix: row[column]
+        for row in rows
+        for suffix, column in WEIGHT_COLUMNS.items()
+    }
+    return IncidentModel(_scaler(rows), LinearClassifier(weights, TABLE_INTERCEPT))
+
+
+def load_outside_model(spark: SparkSession, path: str, scaler: Scaler) -> IncidentModel:
+    """The predictor in a file, for features of the scaler's metrics."""
+    if not Folder(spark, path).is_file():
+        raise ValueError(f"cannot load a model from {path}: there is no such file")
+    return IncidentModel(scaler, load_predictor(spark, path, scaler.features))
 
 
 def load_incident_model(spark: SparkSession, tables: str, path: str | None = None) -> IncidentModel:
-    """The retrained model stored at `path`, or by default the one in the `metric_model` table."""
+    """The model at `path`, or by default the one in the `metric_model` table.
+
+    `path` holds a retrained model, a published table like `metric_model`, or the file of a model
+    that was fitted outside Spark on features scaled by `metric_model`.
+    """
     if path is None:
-        rows = _row_per_metric(read_table(spark, tables, "metric_model"), METRICS)
-        weights = {
-            row.metric + suffix: row[column]
-            for row in rows
-            for suffix, column in WEIGHT_COLUMNS.items()
-        }
-        return IncidentModel(_scaler(rows), LinearClassifier(weights, TABLE_INTERCEPT))
+        return _linear_model(read_table(spark, tables, "metric_model"))
+    if Folder(spark, path).is_file():
+        return load_outside_model(spark, path, load_scaler(spark, tables))
     folder = published_path(spark, path)
+    if not Folder(spark, folder).has("about"):
+        return _linear_model(spark.read.parquet(folder))
     about = spark.read.parquet(f"{folder}/about").first()
     members = [PipelineModel.load(f"{folder}/member-{i}") for i in range(len(about.weights))]
     scaler = Scaler(dict(zip(about.metrics, map(tuple, about.scales), strict=True)))

@@ -1,22 +1,25 @@
 """Result tables that change atomically although they are plain Parquet.
 
 Every write goes to a new numbered folder and counts only once an empty marker file stands in it.
-A write that stops midway is therefore invisible, and readers are never disturbed. Nothing stored is
-ever deleted: superseded folders are left to the owner's retention rules.
+A write that stops midway is therefore invisible, and readers are never disturbed. No such folder is
+ever deleted here; `Versions.retirable` tells the owner's retention job which ones may go.
 """
 
 import math
+import operator
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwork.operators.relational import join_hot_keys
-from driftwork.sources.folders import Folder, materialize, scratch_folder
+from driftwork.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 
 MARKER = "_COMMITTED"
 
@@ -24,6 +27,41 @@ MARKER = "_COMMITTED"
 # few folders, and a row is rewritten only a few times in the table's life.
 MERGE_EVERY = 16
 
+# Parquet can skip rows in pages of this many.
+PAGE_ROWS = 2_000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged, so that a lookup reads little of it.
+
+    Rows are partitioned into `buckets` by a hash of `bucket_by`, and each file is sorted by
+    `sort_by`. Where a batch touches many keys but few times, the time should lead the sort. The
+    buckets of an existing table cannot be changed.
+    """
+
+    bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    buckets: int = 16
+
+    def bucket(self) -> Column:
+        """A row's bucket."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
+    def write(self, rows: DataFrame, path: str, *, in_ranges: bool = False) -> None:
+        """Write rows in this layout. `in_ranges` costs a sample, but no two files overlap."""
+        folders = ["_bucket"] if self.bucket_by else []
+        if folders:
+            rows = rows.withColumn("_bucket", self.bucket())
+        if order := [*folders, *self.sort_by]:
+            if in_ranges:
+                rows = rows.repartitionByRange(*order)
+            elif folders:
+                rows = rows.hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*order)
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy(folders).parquet(path)
+
 
 class Version(NamedTuple):
     """A finished write. It stands for the `span` numbers that end with its own."""
@@ -68,7 +106,7 @@ class Versions:
         """Like `commit`, whatever has been written under that number already."""
         name = f"{number:010d}-{span:010d}-{uuid.uuid4().hex[:12]}"
         write(f"{self._folder.path}/{name}")
-        self._folder.touch(f"{name}/{MARKER}")
+        self._folder.create(f"{name}/{MARKER}")
         return f"{self._folder.path}/{name}"
 
     def supersede(self, write: Callable[[str], None]) -> str:
@@ -76,6 +114,17 @@ class Versions:
         number = self.next_number()
         return self.commit_new(write, number, span=number + 1)
 
+    def retirable(self, keep: int = 2) -> list[str]:
+        """The superseded and abandoned folders that none of the `keep` newest states needs.
+
+        Two states let a stream replay its last batch. Keep more if readers may still hold older.
+        """
+        states = sorted({version.number for version in self.newest_first()})[-keep:]
+        needed = {one.path for state in states for one in self.newest_first(state + 1, live=True)}
+        numbered = (name for name in self._folder.names() if name[0].isdigit())
+        old = (name for name in numbered if states and int(name.split("-")[0]) < states[0])
+        return [path for name in old if (path := f"{self._folder.path}/{name}") not in needed]
+
 
 class StoredTable:
     """A table that one writer changes in numbered batches.
@@ -84,10 +133,18 @@ class StoredTable:
     its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        layout: Layout = Layout(),
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.layout = layout
         self.versions = Versions(spark, path)
         self._file_schema = schema + (", _version bigint, _removed boolean" if keys else "")
 
@@ -98,17 +155,22 @@ class StoredTable:
     def lookup(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """What stood before a batch for the values that `rows` have in the non-null columns `on`.
 
-        The values' ranges are pushed into the scan, so that files outside them are skipped.
+        Only the values' buckets are opened. Their ranges in each bucket are pushed into the scan,
+        which then skips the files and pages outside them.
         """
         live = list(self.versions.newest_first(before, live=True))
-        held = self._current(live)
         if not live:
-            return held
-        wanted = materialize(rows.select(*on).distinct())
-        ranges = wanted.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in on))
+            return self._current([])
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in on)
+        wanted = materialize(rows.select(*typed).distinct())
+        by_bucket = self.layout.bucket_by and set(self.layout.bucket_by) <= set(on)
+        bucket = self.layout.bucket() if by_bucket else F.lit(None).cast("long")
+        extremes = (F.array(F.min(name), F.max(name)).alias(name) for name in on)
         # Arrow hands times over with their zone; a collected row would give ambiguous local ones.
-        for name, (least, greatest) in ranges.toArrow().to_pylist()[0].items():
-            held = held.where(F.col(name).between(least, greatest))
+        ranges = wanted.groupBy(bucket.alias("_bucket")).agg(*extremes).toArrow().to_pylist()
+        held = self._current(live, {one["_bucket"] for one in ranges} if by_bucket else None)
+        inside = (reduce(operator.and_, (F.col(n).between(*one[n]) for n in on)) for one in ranges)
+        held = held.where(reduce(operator.or_, inside, F.lit(False)))
         return join_hot_keys(held, wanted, on, "left_semi")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -119,23 +181,31 @@ class StoredTable:
         if self.keys:
             removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False)
             columns += [F.lit(batch).cast("long").alias("_version"), removed.alias("_removed")]
-        path = self.versions.commit(rows.select(*columns).write.parquet, batch)
+        path = self.versions.commit(partial(self.layout.write, rows.select(*columns)), batch)
         self._merge_up_to(batch)
         return self._current([Version(batch, 1, path)])
 
     def _merge_up_to(self, batch: int) -> None:
         """Merge the newest folders under each size in turn, once together they reach that size."""
         for size in (MERGE_EVERY**level for level in count(1)):
-            live = self.versions.newest_first(before=batch + 1, live=True)
+            live = list(self.versions.newest_first(before=batch + 1, live=True))
             small = [version for version in live if version.span < size]
             span = batch - small[-1].number + small[-1].span if small else 0
             if span < size:
                 return
-            self.versions.commit(self._newest(small).write.parquet, batch, span)
-
-    def _newest(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self.spark.read.schema(self._file_schema).parquet(*(v.path for v in versions))
-        if not versions:
+            merged = self._newest(small)
+            if self.keys and small == live:
+                merged = merged.where(~F.col("_removed"))
+            self.versions.commit(partial(self.layout.write, merged, in_ranges=True), batch, span)
+
+    def _newest(self, versions: Sequence[Version], buckets: Collection | None = None) -> DataFrame:
+        paths = [version.path for version in versions]
+        if buckets is not None and len(buckets) < self.layout.buckets:
+            wanted = {f"_bucket={bucket}" for bucket in buckets}
+            found = ((path, name) for path in paths for name in Folder(self.spark, path).names())
+            paths = [f"{path}/{name}" for path, name in found if name in wanted]
+        rows = self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
+        if not paths:
             # An explicitly empty relation lets the optimizer drop every join with it.
             return rows.limit(0)
         if len(versions) == 1 or not self.keys:
@@ -143,34 +213,54 @@ class StoredTable:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _current(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._newest(versions)
+    def _current(self, versions: Sequence[Version], buckets: Collection | None = None) -> DataFrame:
+        rows = self._newest(versions, buckets)
         return (rows.where(~F.col("_removed")) if self.keys else rows).select(*self.schema.names)
 
 
 class RunTable:
     """A table partitioned by `run_id`, in which a write replaces exactly the runs it holds.
 
-    Different runs may be refreshed at the same time.
+    Different runs may be refreshed at the same time. The folder `published`, if given, mirrors the
+    current runs as a plain Parquet table for readers without this library. A run is one file there,
+    which changes in a single rename, so it must be of moderate size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, published: str | None = None):
         self.spark = spark
         self.schema = schema
+        self.published = published
         self.versions = Versions(spark, path)
 
     def replace_runs(self, rows: DataFrame) -> None:
-        """Replace every run that has a row in `rows`, all of them or none."""
+        """Replace every run that has a row in `rows`, all of them or none, then publish each."""
         writer = rows.withColumn("run", F.col("run_id")).write.partitionBy("run")
-        self.versions.commit_new(writer.parquet, self.versions.next_number())
+        path = self.versions.commit_new(writer.parquet, self.versions.next_number())
+        if self.published:
+            self._publish(path)
+
+    def _runs_in(self, path: str) -> dict[int, str]:
+        names = (name for name in Folder(self.spark, path).names() if name.startswith("run="))
+        return {int(name.removeprefix("run=")): f"{path}/{name}" for name in names}
+
+    def _publish(self, path: str) -> None:
+        mirror = Folder(self.spark, self.published)
+        with scratch_scope():
+            drafts = f"{mirror.new_temporary_child('_draft')}/runs"
+            rows = self.spark.read.schema(f"{self.schema}, run bigint").parquet(path)
+            writer = rows.repartition("run").write.option("maxRecordsPerFile", 0)
+            writer.partitionBy("run").parquet(drafts)
+            for run, draft in self._runs_in(drafts).items():
+                (name,) = Folder(self.spark, draft).names()
+                mirror.put_in_place(f"{draft}/{name}", f"run-{run}.parquet")
 
     def read(self, run_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the last finished refresh of the given runs, or of all runs."""
         newest: dict[int, str] = {}
         for version in self.versions.newest_first():
-            for name in Folder(self.spark, version.path).names():
-                if name.startswith("run="):
-                    newest.setdefault(int(name.removeprefix("run=")), f"{version.path}/{name}")
+            newest = self._runs_in(version.path) | newest
+            if run_ids is not None and newest.keys() >= set(run_ids):
+                break
         paths = [path for run, path in newest.items() if run_ids is None or run in run_ids]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -187,6 +277,11 @@ def publish(rows: DataFrame, store: str | None, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a table or model has been stored under the path."""
+    return Versions(spark, path).next_number() > 0
+
+
 def published_path(spark: SparkSession, path: str) -> str:
     """The folder that holds the current content of a published table or a stored model."""
     for version in Versions(spark, path).newest_first():

@@ -1,14 +1,18 @@
 """The input tables and their schemas.
 
-`tables` is a folder that holds each table as `<name>.parquet`, one file or a folder of files.
-Batch jobs also accept `catalog:<database>`. Times are stored without a zone and mean UTC.
+`tables` is a folder that holds each table as `<name>.parquet`, one file or a folder of files,
+partitioned or not. Batch jobs also accept `catalog:<database>`. Times are stored without a zone and
+mean UTC.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from driftwork.functions.clock import as_utc
+from driftwork.sources.folders import Folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -52,11 +56,17 @@ def open_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _as_declared(rows: DataFrame, schema: str) -> DataFrame:
+    """Spark puts partition columns last, and adds those that the schema does not have."""
+    names = StructType.fromDDL(schema).names
+    return rows if rows.columns == names else rows.select(*names)
+
+
 def read_with_schema(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
     """A table with the given schema. The Parquet reader takes zoneless times as UTC."""
     if tables.startswith(CATALOG_PREFIX):
         return conform(open_table(spark, tables, name), schema)
-    return spark.read.schema(schema).parquet(f"{tables}/{name}.parquet")
+    return _as_declared(spark.read.schema(schema).parquet(f"{tables}/{name}.parquet"), schema)
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -64,15 +74,42 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_with_schema(spark, tables, name, SCHEMAS[name])
 
 
+def metric_columns(metrics: Sequence[str]) -> str:
+    """The schema of one column per metric. Raises ValueError if the names cannot be columns'."""
+    if len({name.lower() for name in metrics if not {".", "`"} & set(name)}) < len(metrics):
+        raise ValueError(f"these metrics can be scored only from a log of rows: {list(metrics)}")
+    return ", ".join(f"`{name}` double" for name in metrics)
+
+
+def readings_schema(metrics: Sequence[str]) -> str:
+    """The schema of `metric_readings`, with a column for any of `metrics` that it lacks."""
+    further = metric_columns([name for name in metrics if name not in METRICS])
+    return ", ".join(filter(None, [SCHEMAS["metric_readings"], further]))
+
+
+def read_readings(spark: SparkSession, tables: str, metrics: Sequence[str]) -> DataFrame:
+    """The readings with a model's metrics. Raises ValueError if a needed column is absent."""
+    needed = f"service_id bigint, ts timestamp, {metric_columns(metrics)}"
+    require_columns(open_table(spark, tables, "metric_readings"), needed)
+    return read_with_schema(spark, tables, "metric_readings", readings_schema(metrics))
+
+
 def stream_table(
-    spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables: str,
+    name: str,
+    files_per_batch: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """A table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A table as a stream of its files, oldest first, by default with its declared schema."""
+    schema = schema or SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{tables}/{name}.parquet"
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{tables}/{{{name}.parquet}}")
+    pattern = f"{tables}/{{{name}.parquet}}" if Folder(spark, path).is_file() else path
+    return _as_declared(reader.parquet(pattern), schema)
 
 
 def require_columns(rows: DataFrame, schema: str) -> None:

@@ -15,7 +15,7 @@ from driftwork.operators.panel import RATING_SOURCE, SNAPSHOT, trusted_ratings
 from driftwork.operators.panel_audit import rating_moves
 from driftwork.operators.relational import normalize_shares
 from driftwork.plans.audits import COMBINATION
-from driftwork.plans.loads import RATINGS
+from driftwork.plans.loads import BY_LOAN_AND_DATE, RATINGS
 from driftwork.sources.folders import materialize
 from driftwork.sources.tables import SCHEMAS, read_table
 from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob, add_up
@@ -61,7 +61,7 @@ def stream_rated_balances(
     """
     job = StreamJob(spark, tables, store, "rated_balances", pace)
     too_late = job.table("too_late", FEED_ROWS)
-    tallies = job.table("tallies", FEED_TALLIES)
+    tallies = job.table("tallies", FEED_TALLIES, layout=BY_LOAN_AND_DATE)
     balances = job.table("balances", RATED_BALANCES, ["snapshot_dt", "rating"])
     is_late = F.datediff(utc_day("loaded_at"), "snapshot_dt") > late_days
     is_wanted = ~F.col("is_rating") | (F.col("source_code") == RATING_SOURCE)
@@ -93,7 +93,7 @@ def stream_rating_transitions(
     Around every changed rating, the moves counted so far are withdrawn and the new ones added.
     """
     job = StreamJob(spark, tables, store, "rating_transitions", pace)
-    ratings = job.table("ratings", RATINGS, SNAPSHOT)
+    ratings = job.table("ratings", RATINGS, SNAPSHOT, BY_LOAN_AND_DATE)
     counts = job.table("counts", MOVE_COUNTS, MOVE)
     day = F.col("snapshot_dt")
     adjoining = F.explode(F.array(previous_period_end(day), day, next_period_end(day)))

@@ -1,32 +1,47 @@
 """Streams over service readings and scoring requests."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_minute, minute_start
+from driftwork.functions.clock import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    epoch_minute,
+    midnight,
+    minute_start,
+)
 from driftwork.functions.moments import MOMENTS, Moments, merge_all
+from driftwork.functions.nesting import struct_of
 from driftwork.functions.numbers import finite, floor_div
-from driftwork.operators import requests
+from driftwork.operators import bands, requests
 from driftwork.operators.gaps import trailing_slice
 from driftwork.operators.profiles import summarize_metrics
-from driftwork.operators.relational import computed_once, join_nulls_equal
+from driftwork.operators.relational import computed_once
 from driftwork.operators.scoring import LOOKBACK_MINUTES, SERVICE, newest_features
+from driftwork.plans.metrics import HOLDOUT_FROM
 from driftwork.sources.folders import materialize
 from driftwork.sources.models import load_incident_model
-from driftwork.sources.tables import METRICS, SCHEMAS
+from driftwork.sources.stored import Layout
+from driftwork.sources.tables import METRICS, SCHEMAS, metric_columns, read_table, readings_schema
 from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob, add_up
 
 MINUTE = ["service_id", "tick"]
 WINDOW = ["service_id", "metric", "end_hour"]
 DAY_HOURS = 24
 
-MINUTE_SUMS = "tick bigint, readings bigint, " + ", ".join(
-    f"{name}_sum double, {name}_count bigint" for name in METRICS
-)
-MINUTES = f"service_id bigint, ts timestamp, {MINUTE_SUMS}, " + ", ".join(
-    f"{name} double" for name in METRICS
-)
-RECENT_MINUTES = f"service_id bigint, minutes array<struct<{MINUTE_SUMS}>>"
+# A batch holds a few recent minutes of many services.
+BY_MINUTE = Layout(bucket_by=SERVICE, sort_by=["tick", "service_id"])
+BY_WINDOW = Layout(bucket_by=SERVICE, sort_by=["end_hour", "service_id"])
+BY_ARRIVAL = Layout(sort_by=["received_at"])
+
+RECEIPTS = "received_at timestamp, digest binary"
+LIMITS = "service_id bigint, metric string, low double, high double"
+ALERTS = """
+    service_id bigint, metric string, ts timestamp, side string, breaches bigint, threshold double,
+    worst double, first_received_at timestamp, tick bigint"""
 SCORES = "service_id bigint, ts timestamp, grid_points int, score double"
 WINDOWS = f"""
     service_id bigint, metric string, window_end timestamp, value_count bigint, mean double,
@@ -34,20 +49,32 @@ WINDOWS = f"""
 ANSWERS = "request_id bigint, received_at timestamp, status string, ts timestamp, score double"
 
 
-def _minute_sums(readings: DataFrame) -> DataFrame:
+def _sums_schema(metrics: Sequence[str]) -> str:
+    figures = (f"`{name}_sum` double, `{name}_count` bigint" for name in metrics)
+    return ", ".join(["service_id bigint, tick bigint, readings bigint", *figures])
+
+
+def _minute_sums(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Sums and counts rather than means, so that later batches can add to them."""
     figures = [F.count("*").alias("readings")]
-    for name in METRICS:
+    for name in metrics:
         value = finite(name)
         figures += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
     return readings.groupBy("service_id", epoch_minute("ts").alias("tick")).agg(*figures)
 
 
-def _with_means(sums: DataFrame) -> DataFrame:
-    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in METRICS}
+def _with_means(sums: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in metrics}
     return sums.withColumns(means)
 
 
+def _digest() -> Column:
+    """Sixteen bytes that tell apart readings received at one time. Adding 0 makes -0 equal 0."""
+    values = struct_of(ts=F.unix_micros("ts"), **{name: F.col(name) + 0.0 for name in METRICS})
+    reading = F.struct("service_id", "host", "incident", values)
+    return F.substring(F.unhex(F.sha2(F.to_json(reading), 256)), 1, 16)
+
+
 def stream_minute_metrics(
     spark: SparkSession,
     tables: str,
@@ -60,20 +87,23 @@ def stream_minute_metrics(
 
     Readings received more than `late_minutes` after their time are set aside in `too_late`. A
     watermark would silently drop a file that turns up out of order, so copies are looked up among
-    the stored readings instead. Copies share `received_at`, which confines that to a few files.
+    stored digests instead. Copies share `received_at`, which confines that to a few pages.
     """
     job = StreamJob(spark, tables, store, "minute_metrics", pace)
     too_late = job.table("too_late", SCHEMAS["metric_readings"])
-    readings = job.table("readings", SCHEMAS["metric_readings"])
-    minutes = job.table("minutes", MINUTES, MINUTE)
+    receipts = job.table("receipts", RECEIPTS, layout=BY_ARRIVAL)
+    schema = f"ts timestamp, {_sums_schema(METRICS)}, {metric_columns(METRICS)}"
+    minutes = job.table("minutes", schema, MINUTE, BY_MINUTE)
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     is_late = delay > late_minutes * MICROS_PER_MINUTE
 
     def process(rows: DataFrame, batch: int) -> None:
         too_late.write(rows.where(is_late), batch)
-        seen = readings.lookup(rows, ["received_at"], batch)
-        unseen = join_nulls_equal(rows.where(~is_late).distinct(), seen, rows.columns, "left_anti")
-        arrived = _minute_sums(readings.write(unseen, batch))
+        seen = receipts.lookup(rows, ["received_at"], batch)
+        timely = rows.where(~is_late).distinct().withColumn("digest", _digest())
+        unseen = materialize(timely.join(seen, seen.columns, "left_anti"))
+        receipts.write(unseen, batch)
+        arrived = _minute_sums(unseen)
         merged = add_up(minutes.lookup(arrived, MINUTE, batch), arrived, MINUTE)
         minutes.write(_with_means(merged).withColumn("ts", minute_start(F.col("tick"))), batch)
 
@@ -116,7 +146,7 @@ def stream_day_windows(
     table instead of the stream's state.
     """
     job = StreamJob(spark, tables, store, "day_windows", pace)
-    windows = job.table("windows", WINDOWS, WINDOW)
+    windows = job.table("windows", WINDOWS, WINDOW, BY_WINDOW)
     summary = Moments.unpack(F.col("summary"))
     merged = summary.merge(Moments.unpack(F.col("held"))).pack()
     updated = F.when(F.col("held").isNotNull(), merged).otherwise(F.col("summary"))
@@ -149,33 +179,65 @@ def stream_score_latest(
     """Keep every service's incident probability current as its readings arrive, in any order.
 
     A service's newest minute only moves forward, so its state is just the minutes of its look-back.
+    A batch writes only the minutes that it changes or that leave the look-back.
     """
     incident_model = load_incident_model(spark, tables, model)
+    metrics = incident_model.scaler.metrics
     job = StreamJob(spark, tables, store, "latest_scores", pace)
-    recent = job.table("recent_minutes", RECENT_MINUTES, SERVICE)
+    recent = job.table("minutes", _sums_schema(metrics), MINUTE, Layout(SERVICE, sort_by=MINUTE))
     scores = job.table("scores", SCORES, SERVICE)
     age = F.max("tick").over(Window.partitionBy(*SERVICE)) - F.col("tick")
 
     def process(rows: DataFrame, batch: int) -> None:
-        arrived = _minute_sums(trailing_slice(rows, SERVICE, LOOKBACK_MINUTES))
-        held = recent.lookup(rows, SERVICE, batch).select(*SERVICE, F.inline("minutes"))
-        touched = recent.write(
-            add_up(held, arrived, MINUTE)
-            .withColumn("age", age)
-            .where(F.col("age") <= LOOKBACK_MINUTES)
-            .groupBy(*SERVICE)
-            .agg(F.collect_list(F.struct(*arrived.drop(*SERVICE).columns)).alias("minutes")),
-            batch,
-        )
-        points = _with_means(touched.select(*SERVICE, F.inline("minutes")))
+        arrived = _minute_sums(trailing_slice(rows, SERVICE, LOOKBACK_MINUTES), metrics)
+        held = recent.lookup(rows, SERVICE, batch).withColumn("changes", F.lit(0))
+        minutes = add_up(held, arrived.withColumn("changes", F.lit(1)), MINUTE)
+        minutes = materialize(minutes.withColumn("_removed", age > LOOKBACK_MINUTES))
+        recent.write(minutes.where("changes > 0 OR _removed"), batch)
+
+        points = _with_means(minutes.where("NOT _removed"), metrics)
         features = newest_features(points, SERVICE, incident_model.scaler)
+        touched = minutes.select(*SERVICE).distinct()
         scored = touched.join(incident_model.classifier.score_rows(features), SERVICE, "left")
         scores.write(scored.withColumn("_removed", F.col("ts").isNull()), batch)
 
-    job.run(job.source("metric_readings"), process)
+    job.run(job.source("metric_readings", readings_schema(metrics)), process)
     return scores.read()
 
 
+def stream_band_alerts(
+    spark: SparkSession,
+    tables: str,
+    *,
+    judge_from: date = HOLDOUT_FROM,
+    percent: float = 1.0,
+    store: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Raise an alert for every minute in which new readings breach their service's limits.
+
+    The first start calibrates the limits on the readings before `judge_from` and stores them. They
+    then stay fixed, and every later reading is judged by them, however late it comes.
+    """
+    job = StreamJob(spark, tables, store, "band_alerts", pace)
+    limits = job.table("limits", LIMITS, layout=Layout(sort_by=SERVICE))
+    alerts = job.table("alerts", ALERTS, [*MINUTE, "metric", "side"], BY_MINUTE)
+    is_judged = F.col("ts") >= midnight(judge_from)
+    if limits.versions.next_number() == 0:
+        past = read_table(spark, tables, "metric_readings").where(~is_judged)
+        limits.write(bands.calibrate_metric_bands(past, SERVICE, METRICS, percent), 0)
+
+    def process(rows: DataFrame, batch: int) -> None:
+        breaches = bands.find_breaches(rows, limits.lookup(rows, SERVICE, 1), SERVICE, METRICS)
+        raised = materialize(bands.merge_alerts(breaches, alerts.keys))
+        held = alerts.lookup(raised, alerts.keys, batch).drop("ts")
+        merged = bands.merge_alerts(held.unionByName(raised), alerts.keys)
+        alerts.write(merged.withColumn("ts", minute_start(F.col("tick"))), batch)
+
+    job.run(job.source("metric_readings").where(is_judged), process)
+    return alerts.read().drop("tick")
+
+
 def stream_score_requests(
     spark: SparkSession,
     tables: str,

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwork.session import STREAM_SETTINGS, defaults
 from driftwork.sources.folders import scratch_scope
-from driftwork.sources.stored import StoredTable, store_path
+from driftwork.sources.stored import Layout, StoredTable, store_path
 from driftwork.sources.tables import stream_table
 
 
@@ -34,13 +35,15 @@ class StreamJob:
         self._folder = store_path(spark, store, name)
         self._pace = pace
 
-    def source(self, name: str) -> DataFrame:
+    def source(self, name: str, schema: str | None = None) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self._spark, self._tables, name, self._pace.files_per_batch)
+        return stream_table(self._spark, self._tables, name, self._pace.files_per_batch, schema)
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), layout: Layout = Layout()
+    ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self._spark, f"{self._folder}/{name}", schema, keys)
+        return StoredTable(self._spark, f"{self._folder}/{name}", schema, keys, layout)
 
     def run(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
         """Call `process` with each batch's new or changed rows and its id, and wait for the end.
@@ -55,17 +58,18 @@ class StreamJob:
 
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(process_in_scope)
-            .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with defaults(self._spark, STREAM_SETTINGS):
+            query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
 
 def add_up(held: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from driftwork.functions.numbers import floor_div
 from driftwork.operators import curves, levels, tracks
 from driftwork.operators.bands import Band
 from driftwork.operators.levels import BLOCK, SERIES
+from driftwork.operators.tracks import TRACK
+from driftwork.sources.stored import Layout
 from driftwork.sources.tables import SCHEMAS
 from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -19,12 +21,16 @@ STREAM_BLOCK_POSITIONS = 4096
 
 BLOCKS = """
     bundle_id bigint, series_no int, block bigint, points bigint, last_pos bigint, last_rise double,
-    min_rise double, max_rise double, sum_rise double"""
+    min_rise double, max_rise double"""
 LEVELS = """
     bundle_id bigint, series_no int, points bigint, last_pos bigint, level double, min_level double,
     max_level double, flagged boolean"""
 TRACK_COSTS = "track_id bigint, points bigint, status string, cost double"
 
+BY_SERIES = Layout(bucket_by=SERIES, sort_by=SERIES)
+BY_BLOCK = Layout(bucket_by=SERIES, sort_by=BLOCK)
+BY_TRACK = Layout(bucket_by=TRACK, sort_by=TRACK)
+
 
 def stream_series_levels(
     spark: SparkSession,
@@ -37,9 +43,9 @@ def stream_series_levels(
 ) -> DataFrame:
     """Follow each series as its increments arrive and tell whether it now lies outside the band."""
     job = StreamJob(spark, tables, store, "series_levels", pace)
-    steps = job.table("steps", SCHEMAS["series_steps"] + ", block bigint")
-    blocks = job.table("blocks", BLOCKS, BLOCK)
-    series = job.table("series", LEVELS, SERIES)
+    steps = job.table("steps", SCHEMAS["series_steps"] + ", block bigint", layout=BY_BLOCK)
+    blocks = job.table("blocks", BLOCKS, BLOCK, BY_BLOCK)
+    series = job.table("series", LEVELS, SERIES, BY_SERIES)
     block = floor_div(F.col("pos"), STREAM_BLOCK_POSITIONS)
     flagged = Band(low, high).is_outside(levels.rescaled())
 
@@ -60,12 +66,13 @@ def stream_track_costs(
 ) -> DataFrame:
     """Keep each track's status and roughness current; a late point may mend or spoil a track."""
     job = StreamJob(spark, tables, store, "track_costs", pace)
-    points = job.table("points", SCHEMAS["track_points"])
-    costs = job.table("costs", TRACK_COSTS, ["track_id"])
+    points = job.table("points", SCHEMAS["track_points"], layout=BY_TRACK)
+    costs = job.table("costs", TRACK_COSTS, TRACK, BY_TRACK)
 
     def process(rows: DataFrame, batch: int) -> None:
         fresh = points.write(rows, batch)
-        touched = points.lookup(fresh, ["track_id"], batch).unionByName(fresh)
+        held = points.lookup(fresh, TRACK, batch)
+        touched = tracks.gather_tracks(held.unionByName(fresh)).materialized()
         cost = curves.jerk_cost(curves.fit_curves(touched)).select("track_id", "cost")
         costs.write(tracks.validate_tracks(touched).join(cost, "track_id", "left"), batch)
 

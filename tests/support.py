@@ -111,3 +111,20 @@ def final_plan(result):
     """The physical plan as it was executed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def rows_scanned(result):
+    """How many rows the executed plan takes from files."""
+
+    def below(node):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

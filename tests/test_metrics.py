@@ -167,14 +167,16 @@ def test_a_python_model_scores_like_the_same_model_as_an_expression(spark, awkwa
         chance = 1 / (1 + np.exp(3 - frame @ weights))
         return np.column_stack([chance, 1 - chance])
 
-    outside = replace(model, classifier=scoring.PythonClassifier(lambda: predict, metrics.FEATURES))
+    classifier = scoring.PythonClassifier(lambda: predict, model.scaler.features)
+    outside = replace(model, classifier=classifier)
     result = scoring.score_latest(read_table(spark, awkward, "metric_readings"), outside)
     assert_matches_sql(result, awkward, metrics_sql.LATEST_SCORES)
 
 
-def test_a_model_without_one_of_its_metrics_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("rows", [0, 2])
+def test_a_model_without_metrics_or_with_one_twice_is_refused(spark, tmp_path, rows):
     write_table(tmp_path, "metric_readings", [])
-    write_table(tmp_path, "metric_model", [("latency_ms", 0.0, 1.0, 1.0, 1.0, 1.0)])
+    write_table(tmp_path, "metric_model", [("latency_ms", 0.0, 1.0, 1.0, 1.0, 1.0)] * rows)
     with pytest.raises(ValueError, match="one row for each"):
         metrics.score_latest(spark, str(tmp_path))
 

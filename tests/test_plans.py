@@ -8,7 +8,7 @@ import pytest
 from driftwork.operators import panel, panel_audit
 from driftwork.plans import audits, bands, metrics, migration, requests, tracks
 from driftwork.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -84,6 +84,15 @@ def test_a_blanket_application_is_split_across_tasks(spark, sample, everything_i
         assert re.search(r"Join\(skew=true\) \[application_no", final_plan(result))
 
 
+def test_one_partitioning_serves_the_panel_unless_a_loan_is_hot(spark, sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    period = migration.read_book(spark, sample), migration.START, migration.END, 12
+    usual, wary = panel.rating_history(*period), panel.rating_history(*period, hot_rows=2)
+    assert final_plan(usual).count("Exchange hashpartitioning(loan_id") == 2
+    assert final_plan(wary).count("Exchange hashpartitioning(loan_id") == 4
+    assert rows_of(usual) == rows_of(wary)
+
+
 def test_a_busy_service_is_split_across_tasks(spark, sample, everything_is_large):
     readings = read_table(spark, sample, "metric_readings").repartition(8, "ts")
     assert "Join(skew=true)" in final_plan(metrics.score_latest(spark, sample, readings))

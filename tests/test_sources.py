@@ -1,5 +1,6 @@
 """Reading tables, and stored tables that survive stops and replays."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from driftwork.sources import stored
 from driftwork.sources.folders import scratch_folder, scratch_scope
-from driftwork.sources.stored import RunTable, StoredTable, publish, published_path
+from driftwork.sources.stored import Layout, RunTable, StoredTable, publish, published_path
 from driftwork.sources.tables import conform, read_table
-from tests.support import rows_of
+from tests.support import rows_of, rows_scanned
 
 
 def frame(spark, values, columns):
@@ -39,13 +40,14 @@ def test_a_catalog_table_reads_like_its_files(spark, sample):
 
 
 def test_a_refresh_that_stops_midway_leaves_the_run_as_it_was(spark, tmp_path):
-    table = RunTable(spark, str(tmp_path), "run_id bigint, id bigint")
+    table = RunTable(spark, f"{tmp_path}/runs", "run_id bigint, id bigint", f"{tmp_path}/current")
     assert table.read().count() == 0
     table.replace_runs(frame(spark, "(1L, 10L), (2L, 20L)", "run_id, id"))
     failing = F.when(F.col("id") < 999, F.col("id")).otherwise(F.raise_error("lost"))
     with pytest.raises(SparkRuntimeException):
         table.replace_runs(spark.range(1000).select(F.lit(1).alias("run_id"), failing.alias("id")))
     assert rows_of(table.read()) == [(1, 10), (2, 20)]
+    assert rows_of(spark.read.parquet(table.published)) == [(1, 10), (2, 20)]
 
 
 def test_publishing_replaces_the_whole_table(spark, tmp_path):
@@ -83,6 +85,24 @@ def test_merging_folders_changes_no_version(spark, tmp_path, monkeypatch, keys):
         assert rows_of(table.read(before=batch + 1)) == sorted(rows)
     assert len(list(table.versions.newest_first(live=True))) <= 3
 
+    for path in table.versions.retirable():
+        shutil.rmtree(path)
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir())[:3] == [4, 6, 8]
+    assert [rows_of(table.read(before)) for before in (9, 10)] == [
+        sorted(expected[batch]) for batch in (8, 9)
+    ]
+
+
+@pytest.mark.parametrize("batches", [3, 4])
+def test_a_lookup_of_a_few_keys_reads_little_of_the_table(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(stored, "MERGE_EVERY", 4)
+    table = StoredTable(spark, str(tmp_path), "k bigint, v int", ["k", "v"], Layout(["k"], ["k"]))
+    for batch in range(batches):
+        table.write(spark.range(200_000).selectExpr("id * 7919 % 200000 k", f"{batch} v"), batch)
+    found = table.lookup(frame(spark, "(5), (199990)", "k"), ["k"], before=batches)
+    assert rows_of(found) == [(k, v) for k in (199_990, 5) for v in range(batches)]
+    assert rows_scanned(found.select("*")) < 0.03 * 200_000 * batches
+
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     kept = Path(scratch_folder(spark))

@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from driftwork.operators.panel import RATING_SOURCE
 from driftwork.plans import metrics_sql, requests, tracks
 from driftwork.sources.stored import StoredTable
-from driftwork.sources.tables import SCHEMAS
+from driftwork.sources.tables import SCHEMAS, read_table
 from driftwork.streaming import loans, metrics, results_sql, sequences
-from driftwork.streaming.runner import Pace
+from driftwork.streaming.runner import Pace, StreamJob
 from tests.support import (
     NAN,
     assert_matches_sql,
@@ -107,6 +107,28 @@ def test_track_costs_follow_points_in_any_order(spark, interrupted, feeds):
     assert_rows(interrupted(sequences.stream_track_costs), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("risk_snapshots", "snapshot_dt"),
+        ("loan_details", "snapshot_dt"),
+        ("calibration_rows", "segment"),
+        ("metric_readings", "service_id"),
+        ("series_steps", "series_no"),
+        ("scoring_requests", "shard"),
+        ("track_points", "shard"),
+    ],
+)
+def test_a_partitioned_table_streams_like_a_plain_one(spark, sample, tmp_path, name, column):
+    write_table(tmp_path, name, [tuple(row.values()) for row in read_rows(sample, name)[:20]])
+    stored = spark.read.parquet(f"{tmp_path}/{name}.parquet").selectExpr("*", "hash(*) % 2 shard")
+    stored.write.partitionBy(column).parquet(f"{tmp_path}/parts/{name}.parquet")
+    job = StreamJob(spark, f"{tmp_path}/parts", str(tmp_path), "copy", Pace())
+    seen = []
+    job.run(job.source(name), lambda rows, _: seen.extend(rows_of(rows)))
+    assert repr(seen) == repr(rows_of(read_table(spark, str(tmp_path), name)))
+
+
 def test_a_correction_withdraws_the_move_it_replaces(spark, tmp_path):
     january, february = date(2022, 1, 31), date(2022, 2, 28)
 

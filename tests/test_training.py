@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftwork.operators import learning
 from driftwork.operators.downgrades import downgrade_cases
 from driftwork.plans import metrics, training
+from driftwork.sources.stored import published_path
 from driftwork.sources.tables import read_table
 from tests.support import (
     NAN,
@@ -73,6 +74,20 @@ def test_the_retrained_incident_model_beats_the_base_rate_and_serves(spark, samp
     assert len(pairs) == len(scores)
     np.testing.assert_allclose(*np.transpose(pairs), atol=1e-12)
 
+    stored = published_path(spark, f"{tmp_path}/incident_model")
+    unfounded = training.select_incident_model(
+        spark, sample, holdout_from=date(2020, 1, 1), store=str(tmp_path)
+    )
+    [(model, family, fate)] = rows_of(unfounded.dropna(subset="fate"), "model", "family", "fate")
+    assert (model, family) == ("in_use", "blend") and fate.startswith("kept")
+    assert published_path(spark, f"{tmp_path}/incident_model") == stored
+
+    parts = metrics.score_contributions(spark, sample, model=f"{tmp_path}/incident_model")
+    latest = metrics.score_latest(spark, sample, model=f"{tmp_path}/incident_model").dropna()
+    summed = parts.groupBy("service_id").agg(F.sum("log_odds").alias("sum"))
+    intercepts = summed.join(latest, "service_id").selectExpr("ln(score / (1 - score)) - sum")
+    assert np.ptp(rows_of(intercepts)) < 1e-6
+
 
 def test_held_out_labels_change_no_model(spark, sample, tmp_path):
     flipped = [
@@ -113,6 +128,22 @@ def test_score_quality(spark):
     assert_rows(learning.score_quality(scored, by="m"), [(1, 4, 0.13, 0.875)])
 
 
+def test_the_roc_area_is_exact_for_tiny_and_tied_scores(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = np.random.default_rng(1)
+    scores = chance.integers(0, 200, 1000) * 1e-9
+    labels = {"ranked": scores > 1e-7, "noisy": chance.random(1000) < scores * 4e6}
+    rows = [(m, bool(hit), float(score)) for m in labels for hit, score in zip(labels[m], scores)]
+    scored = spark.createDataFrame(rows, "m string, label boolean, score double")
+    expected = [("ranked", 1.0), ("noisy", roc_area(labels["noisy"], scores))]
+    assert_rows(learning.score_quality(scored, by="m").select("m", "auc"), expected)
+
+
+def test_a_fit_takes_a_bounded_sample(spark):
+    examples = spark.range(20_000).selectExpr("double(id) AS x", "id % 2 = 0 AS label")
+    assert 900 < learning.TrainingSet.of(examples, ["x"], 1000).vectors.count() < 1100
+
+
 def test_anomalies_rank_incidents_high(spark, sample):
     labels = {row[:2]: row[2] for row in run_sql(sample, MINUTE_LABELS)[1]}
     rated = rows_of(training.learn_metric_anomalies(spark, sample))
