@@ -1,7 +1,8 @@
 """Grading the toxicity of texts by ordinal regression on their words and word stems.
 
 Spark counts the terms of a bounded sample of labelled texts and keeps those that go with toxicity.
-Weights are never negative, so no amount of harmless text can hide an abusive passage.
+No term weighs negatively, so harmless words cannot cancel abuse. Only the logarithm of a text's
+length may count in its favour, since a long text holds some doubtful words by chance.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ from driftwork.sources.folders import materialize
 STEM_LETTERS = (4, 5, 6)
 LONGEST_TERM_BYTES = 128
 
+# Under about this length, texts are all equally brief.
+SHORT_TEXT_BYTES = 1000
+
 # A term is considered if this many toxic texts hold it, with a chi-square beyond p = 0.001.
 FEWEST_TEXTS = 2
 SIGNIFICANCE = 10.83
@@ -55,17 +59,24 @@ def _occurrences(words: Words, terms: pa.ListArray, codes: np.ndarray, width: in
 
 
 def _features(texts: pa.Array, vocabulary: list[str]) -> SparseRows:
-    """log2(1 + count) of each of the vocabulary's terms in each text."""
+    """log2(1 + count) of each of the vocabulary's terms in each text, and then its brevity."""
     words = Words.split(texts)
     terms = _terms(words.distinct)
     codes = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.string())).fill_null(-1)
     found = _occurrences(words, terms, codes.to_numpy(), len(vocabulary))
-    return SparseRows(found.row, found.column, np.log2(1 + found.value), found.shape)
+    ends = np.searchsorted(found.row, np.arange(len(texts)), side="right")
+    brevity = -np.log2(1 + arrays.byte_lengths(texts) / SHORT_TEXT_BYTES)
+    return SparseRows(
+        np.insert(found.row, ends, np.arange(len(texts))),
+        np.insert(found.column, ends, len(vocabulary)),
+        np.insert(np.log2(1 + found.value), ends, brevity),
+        (len(texts), len(vocabulary) + 1),
+    )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of terms, and the ascending cuts between the grades that were seen in training."""
+    """Weights of the terms and of brevity, and ascending cuts between the grades that were seen."""
 
     terms: list[str]
     weights: list[float]
@@ -136,7 +147,7 @@ def _collect_features(examples: DataFrame, vocabulary: list[str]) -> tuple[Spars
     table = examples.withColumn("x", features).select("grade", "x.term", "x.value").toArrow()
     row = arrays.owners_of(arrays.list_lengths(table["term"]))
     columns = (arrays.list_values(table[name]) for name in ("term", "value"))
-    return SparseRows(row, *columns, (len(table), len(vocabulary))), table["grade"].to_numpy()
+    return SparseRows(row, *columns, (len(table), len(vocabulary) + 1)), table["grade"].to_numpy()
 
 
 def _split_toxic(toxic: np.ndarray, abuse: np.ndarray, parts: int) -> np.ndarray:
@@ -177,12 +188,13 @@ def fit_toxicity(
     shares = _select_terms(examples, total, toxic, max_terms)
     features, grades = _collect_features(examples, list(shares))
     if grades.max() == 1:
-        abusive = np.array(list(shares.values())) >= ABUSIVE_SHARE
+        abusive = np.array([*shares.values(), 0]) >= ABUSIVE_SHARE
         grades = _split_toxic(grades > 0, features.times(abusive), toxic_grades)
     seen, ranks = np.unique(grades, return_inverse=True)
     weights, cuts = fit_ordinal(features, ranks, lasso=lasso, ridge=ridge, epochs=epochs)
-    terms = [term for term, weight in zip(shares, weights, strict=True) if weight > 0]
-    return ToxicityModel(terms, weights[weights > 0].tolist(), cuts.tolist(), seen.tolist())
+    *of_terms, of_brevity = weights.tolist()
+    used = {term: weight for term, weight in zip(shares, of_terms, strict=True) if weight > 0}
+    return ToxicityModel(list(used), [*used.values(), of_brevity], cuts.tolist(), seen.tolist())
 
 
 def drop_toxic(

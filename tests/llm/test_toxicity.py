@@ -85,7 +85,8 @@ def test_yes_or_no_labels_are_graded_by_the_amount_of_abuse(spark):
     docs = documents(spark, [text_with(amount, seed) for seed, amount in enumerate(amounts)])
     labels = spark.createDataFrame(list(enumerate(min(amount, 1) for amount in amounts)), LABELS)
     model = fit_toxicity(docs, labels, toxic_grades=2, max_examples=300)
-    found = column_for(spark, [text_with(amount, -1) for amount in (0, 2, 16)], model.assess("text"))
+    texts = [text_with(amount, -1) for amount in (0, 2, 16)]
+    found = column_for(spark, texts, model.assess("text"))
     assert [one.grade for one in found] == [0, 1, 2]
 
 
