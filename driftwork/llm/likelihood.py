@@ -29,7 +29,7 @@ from driftwork.operators.relational import join_hot_keys
 from driftwork.sources.folders import materialize
 
 # The bytes of words whose lattices are held at once.
-LATTICE_BYTES = 500_000
+LATTICE_BYTES = 100_000
 
 # Counts of up to this many words, of up to this many bytes, travel with the tasks. That takes the
 # hot keys out of the join by which all other words find their counts.
@@ -66,7 +66,7 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(arrays.byte_lengths(batch[0]), 4 * arrays.SLICE_BYTES):
+            for part in arrays.slices(arrays.byte_lengths(batch[0]), 2 * arrays.SLICE_BYTES):
                 words = _words(batch[0][part])
                 yield pa.record_batch([words.distinct, words.counts()], ["word", "count"])
 

@@ -13,9 +13,19 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Spark sends Python up to 10,000 rows or 64 MB at a time, which is too much for whole documents.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small from now on, unless it has chosen a size itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A corpus table from a folder or from `catalog:<database>`."""
+    """A corpus table from a folder or from `catalog:<database>`. Also applies `limit_batches`."""
+    limit_batches(spark)
     return read_with_schema(spark, tables, name, SCHEMAS[name])
 
 
