@@ -8,7 +8,7 @@ and goes in the second stage. Repeated ids and rows without an id go in the thir
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwork.llm import jaccard, jobs, language, packing, toxicity
-from driftwork.llm.tables import read_table, tokenizer_file
+from driftwork.llm.tables import limit_batches, read_table, tokenizer_file
 from driftwork.sources.folders import materialize
 
 
@@ -25,11 +25,13 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    limit_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences, and give each piece's ids with their checksum."""
+    limit_batches(spark)
     tokenizer = tokenizer_file(jobs.PACKING_TOKENIZER)
     return packing.with_checksums(packing.pack_documents(docs, tokenizer, end_id=jobs.END_ID))
 
