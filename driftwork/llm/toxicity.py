@@ -183,7 +183,7 @@ def fit_toxicity(
     examples = materialize(_examples(texts, graded, max_examples))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if toxic in (0, total):
-        return ToxicityModel([], [], [], [0])
+        return ToxicityModel(terms=[], weights=[0.0], cuts=[], grades=[0])
 
     shares = _select_terms(examples, total, toxic, max_terms)
     features, grades = _collect_features(examples, list(shares))
