@@ -27,8 +27,10 @@ LONGEST_TERM_BYTES = 128
 # Under about this length, texts are all equally brief.
 SHORT_TEXT_BYTES = 1000
 
-# A term is considered if this many toxic texts hold it, with a chi-square beyond p = 0.001.
+# A term is considered if this many toxic texts hold it, if it raises the odds of toxicity this many
+# times, and if its chi-square lies beyond p = 0.001.
 FEWEST_TEXTS = 2
+LEAST_LIFT = 3
 SIGNIFICANCE = 10.83
 
 # A term counts as abusive by itself when this share of the texts that hold it are toxic.
@@ -132,7 +134,8 @@ def _select_terms(examples: DataFrame, texts: int, toxic: int, most: int) -> dic
     holders, rate = F.col("texts"), toxic / texts
     excess = F.col("toxic") - holders * rate
     chi_square = F.try_divide(excess**2, holders * (1 - holders / texts) * rate * (1 - rate))
-    tied = (F.col("toxic") >= FEWEST_TEXTS) & (excess > 0) & (chi_square > SIGNIFICANCE)
+    lifts = F.col("toxic") * (1 - rate) >= LEAST_LIFT * rate * (holders - F.col("toxic"))
+    tied = (F.col("toxic") >= FEWEST_TEXTS) & lifts & (chi_square > SIGNIFICANCE)
     best = counts.where(tied).orderBy(chi_square.desc(), "term").limit(most)
     return dict(best.select("term", F.col("toxic") / holders).collect())
 
