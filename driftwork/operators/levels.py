@@ -43,21 +43,6 @@ def _with_levels(usable: DataFrame, tallies: Sequence[Column]) -> DataFrame:
     return usable.withColumns({"level": rejoin(parts), "ordinal": ordinal})
 
 
-def summarize_blocks(usable: DataFrame) -> DataFrame:
-    """One row per block, with levels measured from the block's own start."""
-    return (
-        _with_levels(usable, [tally.over(_so_far(BLOCK)) for tally in _tallies()])
-        .groupBy(*BLOCK)
-        .agg(
-            F.count("*").alias("points"),
-            F.max("pos").alias("last_pos"),
-            F.max_by("level", "pos").alias("last_rise"),
-            F.min("level").alias("min_rise"),
-            F.max("level").alias("max_rise"),
-        )
-    )
-
-
 def _whole_levels(short: DataFrame) -> DataFrame:
     """Short series, copies included, fit a task, so one shuffle serves every step."""
     running = [tally.over(_so_far(SERIES)) for tally in _tallies()]
@@ -127,6 +112,26 @@ def pivot_series(points: DataFrame, series_numbers: Sequence[int]) -> DataFrame:
     return points.where(number.isin(*series_numbers)).groupBy("bundle_id", "pos").agg(*columns)
 
 
+def summarize_blocks(steps: DataFrame) -> DataFrame:
+    """One row per `block`, with levels measured from the block's own start.
+
+    Each block is summed as a series of its own, so it may hold any number of points.
+    """
+    apart = steps.withColumn("series_no", F.struct("series_no", "block")).drop("block")
+    return (
+        running_levels(apart)
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("points"),
+            F.max("pos").alias("last_pos"),
+            F.max_by("level", "pos").alias("last_rise"),
+            F.min("level").alias("min_rise"),
+            F.max("level").alias("max_rise"),
+        )
+        .withColumns({name: F.col("series_no")[name] for name in ("series_no", "block")})
+    )
+
+
 def current_levels(summaries: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Each series' length, last position and level, and extent, from its block summaries.
 

@@ -4,34 +4,73 @@ A late point can land anywhere, so the points are kept in a stored table, and ea
 only what it touches with the operators of the batch jobs.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwork.functions.numbers import floor_div
 from driftwork.operators import curves, levels, tracks
 from driftwork.operators.bands import Band
 from driftwork.operators.levels import BLOCK, SERIES
+from driftwork.operators.relational import join_hot_keys
 from driftwork.operators.tracks import TRACK
+from driftwork.sources.folders import materialize
 from driftwork.sources.stored import Layout
 from driftwork.sources.tables import SCHEMAS
 from driftwork.streaming.runner import CATCH_UP, Pace, StreamJob
 
-# One new point costs the recomputation of a block this long.
-STREAM_BLOCK_POSITIONS = 4096
+# One new point costs the recomputation of a block of about this many.
+STREAM_BLOCK_POINTS = 4096
+
+# A series is cut into blocks anew once its spacing calls for a width this many times off.
+REFIT_FACTOR = 16
 
 BLOCKS = """
     bundle_id bigint, series_no int, block bigint, points bigint, last_pos bigint, last_rise double,
     min_rise double, max_rise double"""
 LEVELS = """
     bundle_id bigint, series_no int, points bigint, last_pos bigint, level double, min_level double,
-    max_level double, flagged boolean"""
+    max_level double, flagged boolean, first_pos bigint, width bigint"""
 TRACK_COSTS = "track_id bigint, points bigint, status string, cost double"
 
 BY_SERIES = Layout(bucket_by=SERIES, sort_by=SERIES)
 BY_BLOCK = Layout(bucket_by=SERIES, sort_by=BLOCK)
+BY_POSITION = Layout(bucket_by=SERIES, sort_by=[*SERIES, "pos"])
 BY_TRACK = Layout(bucket_by=TRACK, sort_by=TRACK)
 
 
+def _block_widths(fresh: DataFrame, held: DataFrame) -> DataFrame:
+    """Per touched series, its `first_pos`, its blocks' `width`, and whether that was `refitted`."""
+    pos = F.col("pos")
+    arrived = fresh.withColumns({"points": F.lit(1), "first_pos": pos, "last_pos": pos})
+    spacing = (F.max("last_pos").cast("double") - F.min("first_pos")) / F.sum("points")
+    bits = F.least(F.floor(F.log2(F.greatest(spacing, F.lit(1)) * STREAM_BLOCK_POINTS)), F.lit(62))
+    suits = (F.abs(bits - F.log2(F.max("width"))) < math.log2(REFIT_FACTOR)).eqNullSafe(True)
+    return (
+        arrived.unionByName(held, allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(
+            F.min("first_pos").alias("first_pos"),
+            F.when(suits, F.max("width")).otherwise(F.pow(2.0, bits).cast("long")).alias("width"),
+            (~suits).alias("refitted"),
+        )
+    )
+
+
+def _touched_points(fresh: DataFrame, held: DataFrame, widths: DataFrame) -> DataFrame:
+    """All points of the blocks that fresh ones fall in, and of the series that were refitted."""
+
+    def blocked(points: DataFrame) -> DataFrame:
+        block = F.col("pos").bitwiseAND(-F.col("width"))
+        return join_hot_keys(points, widths, SERIES).withColumn("block", block)
+
+    since = F.when(F.col("refitted"), F.col("first_pos")).otherwise(F.col("block"))
+    touched = materialize(blocked(fresh).select(*BLOCK, since.alias("since")).distinct())
+    recent = held.where(F.col("pos") >= touched.agg(F.min("since")).first()[0])
+    marked = join_hot_keys(blocked(recent.unionByName(fresh)), touched, BLOCK, "left")
+    return marked.where("refitted OR since IS NOT NULL").select(*BLOCK, "pos", "delta")
+
+
 def stream_series_levels(
     spark: SparkSession,
     tables: str,
@@ -43,22 +82,24 @@ def stream_series_levels(
 ) -> DataFrame:
     """Follow each series as its increments arrive and tell whether it now lies outside the band."""
     job = StreamJob(spark, tables, store, "series_levels", pace)
-    steps = job.table("steps", SCHEMAS["series_steps"] + ", block bigint", layout=BY_BLOCK)
+    steps = job.table("steps", SCHEMAS["series_steps"], layout=BY_POSITION)
     blocks = job.table("blocks", BLOCKS, BLOCK, BY_BLOCK)
     series = job.table("series", LEVELS, SERIES, BY_SERIES)
-    block = floor_div(F.col("pos"), STREAM_BLOCK_POSITIONS)
     flagged = Band(low, high).is_outside(levels.rescaled())
 
     def process(rows: DataFrame, batch: int) -> None:
-        fresh = steps.write(levels.usable_steps(rows).withColumn("block", block), batch)
-        touched = steps.lookup(fresh, BLOCK, batch).unionByName(fresh).distinct()
-        changed = blocks.write(levels.summarize_blocks(touched), batch)
-        unchanged = blocks.lookup(changed, SERIES, batch).join(changed, BLOCK, "left_anti")
-        current = levels.current_levels(unchanged.unionByName(changed))
-        series.write(current.withColumn("flagged", flagged), batch)
+        fresh = steps.write(levels.usable_steps(rows), batch)
+        widths = materialize(_block_widths(fresh, series.lookup(fresh, SERIES, batch)))
+        touched = _touched_points(fresh, steps.lookup(widths, SERIES, batch), widths)
+        changed = materialize(levels.summarize_blocks(touched)).withColumn("_removed", F.lit(False))
+        others = blocks.lookup(widths, SERIES, batch).join(changed, BLOCK, "left_anti")
+        others = join_hot_keys(others, widths.selectExpr(*SERIES, "refitted AS _removed"), SERIES)
+        blocks.write(changed.unionByName(others.where("_removed")), batch)
+        current = levels.current_levels(changed.unionByName(others.where("NOT _removed")))
+        series.write(current.join(widths, SERIES).withColumn("flagged", flagged), batch)
 
     job.run(job.source("series_steps"), process)
-    return series.read()
+    return series.read().drop("first_pos", "width")
 
 
 def stream_track_costs(

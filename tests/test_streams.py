@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from driftwork.operators.levels import BLOCK
 from driftwork.operators.panel import RATING_SOURCE
 from driftwork.plans import metrics_sql, requests, tracks
 from driftwork.sources.stored import StoredTable
@@ -143,6 +144,19 @@ def test_a_correction_withdraws_the_move_it_replaces(spark, tmp_path):
     assert after(3, (february, None, 4)) == []
 
 
+def test_a_series_whose_positions_leap_is_kept_in_few_blocks(spark, tmp_path):
+    def after(part, numbers):
+        deliver(tmp_path, "series_steps", [(1, 1, n * 10**9, 1.0) for n in numbers], part)
+        result = sequences.stream_series_levels(spark, str(tmp_path), store=f"{tmp_path}/s")
+        return rows_of(result, "points", "level", "min_level")
+
+    assert after(0, [7]) == [(1, 1, 1)]
+    assert after(1, range(1, 10_000)) == [(9_999, 9_999, 1)]
+    assert after(2, [5_000, 10_000]) == [(10_000, 10_000, 1)]
+    blocks = StoredTable(spark, f"{tmp_path}/s/series_levels/blocks", sequences.BLOCKS, BLOCK)
+    assert blocks.read().count() <= 6
+
+
 def reading(minutes, delay=0, value=1.0):
     ts = datetime(2024, 3, 5) + timedelta(minutes=minutes)
     return (1, "host", ts, value, 1.0, 1.0, 1.0, None, ts + timedelta(minutes=delay))

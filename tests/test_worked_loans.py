@@ -38,7 +38,7 @@ SNAPSHOTS = [
     (3, MAR, 4, 0, 50, EARLY),
 ]
 
-# Of the 900 that leave rating 5 in segment 2, 800 stay and 100 default.
+# Over all days past due, 900 leave rating 5 in segment 2: 800 stay and 100 default.
 STAYS = 8 / 9
 
 
@@ -69,7 +69,8 @@ def published(spark, book, tmp_path_factory):
 def test_any_reader_sees_the_last_refresh_of_each_run(published):
     sql = f"SELECT run_id, rating_to, mob, balance FROM '{published}/**/*.parquet' ORDER BY ALL"
     assert duckdb.sql(sql).fetchall() == [
-        (1, 5, 12, 800),
+        (1, 5, 12, 400),
+        (1, 5, 12, 400),
         (1, 26, 12, 100),
         (1, 26, 12, 1000),
         (2, 5, 2, 400),
@@ -94,8 +95,9 @@ def test_new_loans_start_to_default_once_they_reach_the_observed_age(spark, publ
 
 def test_matrix_by_segment(spark, book):
     result = migration.migration_matrix_by_segment(spark, book)
-    expected = [(2, 2, 5, 5, STAYS), (2, 2, 5, 26, 1 - STAYS), (1, 0, 26, 26, 1.0)]
-    assert_rows(result.select("product_code", *MOVE, "share"), expected)
+    observed = [(2, 2, 5, 5, 0, 1.0), (2, 2, 5, 5, 40, 0.8), (2, 2, 5, 26, 40, 0.2)]
+    absorbing = (1, 0, 26, 26, 1261, 1.0)
+    assert_rows(result.select("product_code", *MOVE, "dpd", "share"), [*observed, absorbing])
 
 
 def test_backfill(spark, book):
@@ -107,8 +109,9 @@ def test_backfill(spark, book):
 
 def test_run_diff(spark, book):
     result = migration.matrix_run_diff(spark, book, old=Run(1, JAN, FEB), new=Run(2, FEB, MAR))
-    expected = [(2, 5, 5, -0.2, "both"), (2, 5, 26, 0.2, "added"), (None, 26, 26, 0.0, "both")]
-    assert_rows(result.select(*MOVE, "share_change", "status"), expected)
+    expected = [(5, 0, -1.0, "removed"), (5, 40, 0.8, "added"), (26, 40, 0.2, "added")]
+    changes = result.select("rating_to", "dpd", "share_change", "status")
+    assert_rows(changes, [*expected, (26, 1261, 0.0, "both")])
 
 
 def test_period_shares_and_drift(spark, book):
