@@ -2,9 +2,11 @@
 
 It takes damped Gauss-Newton steps (Marquardt, 1963) in the times and states together, which is
 again a block-tridiagonal system. There is no limit on the steps: the search ends when the times
-pass the test of `TOLERANCE`, or when no step that a double can express lowers the cost.
+pass the test of `TOLERANCE`. Only on a curve so smooth that rounding swamps the gradient does it
+end because the cost has stopped falling.
 """
 
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,11 @@ from driftwork.functions.splines import (
 # track's cost by at most this many percent.
 TOLERANCE = 1e-3
 
+# The cost has stopped falling if this many steps together save less than this part of it. They are
+# enough to try every step length that a double can express.
+PATIENCE = 32
+NEGLIGIBLE_GAIN = 1e-4
+
 # Where a position is held twice, the cost keeps falling as the stretch between shrinks to nothing,
 # which leaves the curve ill-conditioned. Under this part of the mean duration, a stretch therefore
 # shrinks only while each 1% saves at least this many percent of the cost.
@@ -104,18 +111,21 @@ def settle(times: np.ndarray, chunks: Chunks) -> np.ndarray:
     """Improve the inner times of each chunk on its own, taking only steps that lower its value."""
     best = _try(times.copy(), chunks)
     damping = np.full(times.shape[1], 10 / len(times))
-    stuck = np.zeros(times.shape[1], bool)
-    while (live := np.flatnonzero(~stuck & (np.abs(best.gradient).max(axis=0) > TOLERANCE))).size:
+    recent = deque([np.inf], PATIENCE)
+    while True:
+        falling = recent[0] - best.value[0] > NEGLIGIBLE_GAIN
+        live = np.flatnonzero(falling & (np.abs(best.gradient).max(axis=0) > TOLERANCE))
+        if not live.size:
+            return best.times
+        recent.append(best.value[0].copy())
         current = _Trial(*(part[:, live] for part in best))
         change = _step(current, damping[live])
         trial = _try(_stretched(current.times, change), chunks.pick(live))
         gain = (current.value - trial.value)[0]
         trust = gain / np.abs((current.gradient * change).sum(axis=0) / 2)
         damping[live] *= np.where(gain > 0, np.maximum(1 - (2 * trust - 1) ** 3, 0.2), 4)
-        stuck[live] = ~(np.abs(change).max(axis=0) > np.finfo(float).eps)
         for kept, new in zip(best, trial, strict=True):
             kept[:, live[gain > 0]] = new[:, gain > 0]
-    return best.times
 
 
 @F.pandas_udf(ArrayType(DoubleType()))

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwork.functions.descent import smoother_times
+from driftwork.functions.descent import NEGLIGIBLE_GAIN, smoother_times
 from driftwork.functions.nesting import bind, joined_in_order, pairwise
 from driftwork.functions.numbers import ascending, squared
 from driftwork.functions.splines import smoothest_cost, smoothest_positions
@@ -84,42 +84,45 @@ def _durations() -> Column:
 
 
 def _search(chunks: DataFrame, ends: Column, rest: Column) -> DataFrame:
-    """Settle each chunk's inner times, and tell whether they `moved`."""
+    """Settle each chunk's inner times."""
     mean_gap = F.col("track.duration") / (F.col("track.points") - 1)
     elapsed = smoother_times("elapsed", F.flatten("positions"), ends, rest, mean_gap)
     # Chunks of one shape are searched as one array, so a task should get few shapes.
     alike = F.size("elapsed"), "track.dims", "track_id", "chunk"
-    return materialize(
-        chunks.repartitionByRange(task_count(chunks), *alike)
-        .withColumns({"moved": elapsed != F.col("elapsed"), "elapsed": elapsed})
-    )
+    dealt = chunks.repartitionByRange(task_count(chunks), *alike)
+    return materialize(dealt.withColumn("elapsed", elapsed))
+
 
+def _sweep(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search all chunks, and list the tracks whose cost that lowers by more than a trifle.
 
-def _sweep(chunks: DataFrame) -> DataFrame:
-    """Search with the times and states at the cuts held, under which the chunks are independent."""
+    The times and states at the cuts are held, which makes the chunks independent.
+    """
     cost = smoothest_cost(_durations(), F.flatten("positions"), "ends")
     priced = materialize(with_ends(chunks, _durations()).withColumn("cost", cost))
     totals = priced.groupBy(*TRACK).agg(F.sum("cost").alias("total"))
     rest = F.col("total") - F.col("cost")
-    return _search(join_hot_keys(priced, totals, TRACK), F.col("ends"), rest)
+    searched = _search(join_hot_keys(priced, totals, TRACK), F.col("ends"), rest)
+    gains = F.sum("after") < F.sum("cost") * (1 - NEGLIGIBLE_GAIN)
+    judged = searched.withColumn("after", cost).groupBy(*TRACK).agg(gains.alias("gains"))
+    return searched, materialize(judged.where("gains").select(*TRACK))
 
 
 def optimize_timing(chunks: DataFrame, chunk_stretches: int = CHUNK_STRETCHES) -> DataFrame:
     """The chunks with their inner times moved to a local minimum of the track's jerk.
 
     A track of one chunk settles in one search. A longer one is swept again and again, its cuts
-    moved by half a chunk each time, until two sweeps in a row move nothing: then all its times have
-    passed the same test on the same curve. Settled tracks take no part in later sweeps.
+    moved by half a chunk each time, until its chunks' optima under either cutting together save
+    less than `NEGLIGIBLE_GAIN` of its cost. Settled tracks take no part in later sweeps.
     """
     settled = [_search(chunks.where("NOT cut"), F.col("track.end_states"), F.lit(0.0))]
     restless = chunks.where("cut")
-    moved_before = restless.select(*TRACK)
+    gained_before = restless.select(*TRACK)
     for sweep in count(1):
         if restless.isEmpty():
             return reduce(DataFrame.union, (part.select(*chunks.columns) for part in settled))
-        searched = _sweep(restless)
-        moved = searched.where("moved").select(*TRACK)
-        going_on, moved_before = materialize(moved.union(moved_before).distinct()), moved
+        searched, gained = _sweep(restless)
+        going_on, gained_before = gained.union(gained_before).distinct(), gained
         settled.append(join_hot_keys(searched, going_on, TRACK, "left_anti"))
         pieces = owned_pieces(join_hot_keys(searched, going_on, TRACK, "left_semi"))
         restless = cut_chunks(pieces, chunk_stretches, sweep % 2 * chunk_stretches // 2)
