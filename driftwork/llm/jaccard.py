@@ -5,10 +5,11 @@ rest meet through the signatures of their `prefixes`. Candidates are never liste
 are gathered into blocks of bounded size, and a task verifies two blocks with a matrix product.
 
 For groups alone there is a shortcut: each set is first verified against the most central sets of
-its signatures. That connects a crowd of near copies in linear work, and only candidates from
-different groups remain to be verified.
+its signatures, and then against growing shares of its other candidates. That connects a crowd of
+near copies in linear work. The last pass verifies every candidate that is still in another group.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,6 +27,9 @@ from driftwork.sources.folders import materialize
 # The central sets that each set is tried against before the remaining candidates are verified.
 FIRST_TRIES = 2
 
+# Each pass tries a set against this many times the blocks of the pass before.
+PARTNER_GROWTH = 8
+
 # A set weighs at least this many tokens in a block, which bounds the sets per block too.
 LIGHTEST_SET = 128
 
@@ -37,17 +41,19 @@ MATRIX_COLUMNS = 4096
 class Similarity:
     """Texts link when their sets of `width`-word shingles overlap by `threshold` of their union.
 
-    `class_limits`, for the `PrefixScheme`, and `block_tokens` change the work but not the result.
+    The other fields change the work but not the result: the classes of the `PrefixScheme`, the size
+    of a block, and the blocks per signature that a set is tried against in the first pass.
     """
 
     width: int = 5
     threshold: float = 0.8
     class_limits: tuple[int, ...] = (32, 1024)
     block_tokens: int = 65_536
+    first_partners: int = 32
 
     def __post_init__(self):
-        if self.width < 1 or not 0 < self.ratio <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        if min(self.width, self.block_tokens, self.first_partners) < 1 or not 0 < self.ratio <= 1:
+            raise ValueError("sizes must be positive, and threshold above 0 and at most 1")
 
     @property
     def ratio(self) -> Fraction:
@@ -128,8 +134,13 @@ def _place_in_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
     return materialize(light.select("doc_id", "group", F.xxhash64("family", part).alias("block")))
 
 
-def _candidate_tiles(sets: DataFrame, entries: DataFrame, block_tokens: int) -> GroupedData:
-    """The sets of each pair of blocks between which candidates from different groups exist."""
+def _candidate_tiles(
+    sets: DataFrame, entries: DataFrame, block_tokens: int, partners: float
+) -> tuple[GroupedData, bool]:
+    """The sets of each pair of blocks between which candidates from different groups exist.
+
+    A signature offers about `partners` of its blocks; the flag tells whether that was all of them.
+    """
     placed = _place_in_blocks(sets, block_tokens)
     cells = materialize(
         entries.join(placed, "doc_id")
@@ -141,17 +152,21 @@ def _candidate_tiles(sets: DataFrame, entries: DataFrame, block_tokens: int) ->
             F.max("group").alias("high"),
         )
     )
+    figures = {"lowest": F.min("low"), "highest": F.max("high"), "blocks": F.count("*")}
+    cells = materialize(with_summary(cells, ["signature"], **figures).where("highest > lowest"))
     # Only cells beyond their signature's lowest group seek partners, so a connected crowd is idle.
-    strays = with_summary(cells, ["signature"], lowest=F.min("low")).where("high > lowest")
+    strays = cells.where("high > lowest")
+    draw = F.pmod(F.xxhash64("block", F.lit(partners)), F.lit(2**40)) / 2**40
     tiles = (
         strays.alias("one")
-        .join(cells.alias("other"), "signature")
+        .join(cells.where(draw * F.col("blocks") < partners).alias("other"), "signature")
         .where((F.col("one.high") > F.col("other.low")) & _within_reach("one", "other"))
         .select(F.sort_array(F.array("one.block", "other.block")).alias("tile"))
         .distinct()
         .withColumn("block", F.explode(F.array_distinct("tile")))
     )
-    return sets.join(placed.drop("group"), "doc_id").join(tiles, "block").groupBy("tile")
+    dealt = sets.join(placed.drop("group"), "doc_id").join(tiles, "block")
+    return dealt.groupBy("tile"), cells.where(F.col("blocks") > partners).count() == 0
 
 
 def _overlaps(tokens: pa.ChunkedArray) -> np.ndarray:
@@ -200,7 +215,7 @@ def similar_pairs(
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity.ratio)
 
-    tiles = _candidate_tiles(apart, index.entries, similarity.block_tokens)
+    tiles, _ = _candidate_tiles(apart, index.entries, similarity.block_tokens, math.inf)
     links = tiles.applyInArrow(verify, "low_id bigint, high_id bigint, jaccard double")
     return links, index.members
 
@@ -218,16 +233,19 @@ def similar_groups(
     links. Documents are taken `one_per_id`, and all other columns are ignored.
     """
     index = _build_index(identified_texts(docs, key, text), similarity)
-    cores = connected_components(_central_links(index, similarity.ratio))
-    grouped = with_root(index.sets, cores, "doc_id", "group")
 
     def connect(tile: pa.Table) -> pa.Table:
         links = _verify_tile(tile, similarity.ratio)
         forest = stars(links["low_id"].to_numpy(), links["high_id"].to_numpy())
         return pa.table(forest, ["node", "root"])
 
-    tiles = _candidate_tiles(grouped, index.entries, similarity.block_tokens)
-    roots = connected_components(tiles.applyInArrow(connect, EDGE).union(cores))
+    roots = connected_components(_central_links(index, similarity.ratio))
+    partners, complete = similarity.first_partners, False
+    while not complete:
+        sets = with_root(index.sets, roots, "doc_id", "group")
+        tiles, complete = _candidate_tiles(sets, index.entries, similarity.block_tokens, partners)
+        roots = connected_components(tiles.applyInArrow(connect, EDGE).union(roots))
+        partners *= PARTNER_GROWTH
     members = with_root(index.members, roots, "representative", "component_id")
     return members.select(F.col("doc_id").alias(key), "n_shingles", "component_id")
 

@@ -20,8 +20,8 @@ from tests.llm.support import (
 )
 from tests.support import rows_of
 
-# Small classes and blocks, so that a small corpus uses triples and many tiles.
-CRAMPED = Similarity(class_limits=(3, 20), block_tokens=2_000)
+# Small classes and blocks, so that a small corpus uses triples, many tiles and several passes.
+CRAMPED = Similarity(class_limits=(3, 20), block_tokens=2_000, first_partners=2)
 
 
 def shingle_set(text):
