@@ -1,6 +1,7 @@
 """Token ids of whole texts by a `tokenizers` file, as little-endian unsigned 32-bit numbers."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -8,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -17,10 +17,13 @@ from driftwork.llm.arrays import Words
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, of up to this many bytes: about 100 MB.
-REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many words, of up to this many bytes: about 30 MB.
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 32
 
+# Ids take several times the room of their text, so less text than usual is encoded at once.
+SLICE_BYTES = arrays.SLICE_BYTES // 2
+
 # New words are encoded this many to a line, with a token between them that no vocabulary has.
 LINE_WORDS = 512
 SEPARATOR = "\t"
@@ -32,73 +35,75 @@ PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 PROBE = " One two,  THREE.\n\nfour's 5 6\t(seven) Été, ! ?\x0b\x0c\r\N{COMBINING ACUTE ACCENT}e "
 
 
-class _Encoder:
-    """A tokenizer at work in a task."""
+class _TextEncoder:
+    """A tokenizer at work in a task, on whole texts."""
 
-    def __init__(self, definition: str, memory: Broadcast):
+    def __init__(self, definition: bytes):
         self.definition = definition
-        self.memory = memory
 
     def _load(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def plain(self) -> Tokenizer:
+    def tokenizer(self) -> Tokenizer:
         return self._load()
 
-    @cached_property
-    def separating(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_special_tokens([SEPARATOR])
-        return tokenizer
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        ids = (_ids(self.tokenizer, text).tobytes() for text in texts.to_pylist())
+        return pa.array(ids, pa.binary())
 
-    @cached_property
-    def works_by_words(self) -> bool:
-        probe = pa.array([PROBE])
-        return self._by_words(probe).equals(self._by_texts(probe))
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        return self._by_words(texts) if self.works_by_words else self._by_texts(texts)
+class _WordEncoder(_TextEncoder):
+    """The same, word by word. `memory` gives a list of batches of `word` and `ids` to add to."""
 
-    def _by_texts(self, texts: pa.Array) -> pa.BinaryArray:
-        ids = (_ids(self.plain, text).tobytes() for text in texts.to_pylist())
-        return pa.array(ids, pa.binary())
+    def __init__(self, definition: bytes, memory: Callable[[], list[pa.RecordBatch]]):
+        super().__init__(definition)
+        self.memory = memory
+
+    def _load(self) -> Tokenizer:
+        tokenizer = super()._load()
+        tokenizer.add_special_tokens([SEPARATOR])
+        return tokenizer
 
-    def _by_words(self, texts: pa.Array) -> pa.BinaryArray:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         words = Words.split(texts)
         parts = Words.split(_simplified(words.distinct))
         return _strung_together(words, _strung_together(parts, self._recall(parts.distinct)))
 
-    def _recall(self, distinct: pa.Array) -> pa.BinaryArray:
-        """The ids of words, encoding only those that this worker does not remember."""
-        known = self.memory.value
-        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(known.get, words), object, len(words))
-        new = np.equal(ids, None)
-        letters = pc.ascii_is_alpha(distinct).to_numpy(zero_copy_only=False)
-        for chosen, encode in ((letters, self._encode_letters), (~letters, self._encode_line)):
-            places = np.flatnonzero(new & chosen)
-            for start in range(0, len(places), LINE_WORDS):
-                line = places[start : start + LINE_WORDS]
-                ids[line] = encode(words[line]).to_numpy(zero_copy_only=False)
-        short = arrays.byte_lengths(distinct) <= LONGEST_REMEMBERED
-        learnt = np.flatnonzero(new & short)[: REMEMBERED_WORDS - len(known)]
-        known.update(zip(words[learnt], ids[learnt], strict=True))
-        return pa.array(ids, pa.binary())
+    def _recall(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of distinct words, encoding only those that are not remembered."""
+        memory = self.memory()
+        known = pa.Table.from_batches(memory, pa.schema({"word": words.type, "ids": pa.binary()}))
+        met = known.filter(pc.is_in(known["word"], words))
+        new = self._encode_new(words.filter(pc.invert(pc.is_in(words, met["word"]))))
+        if room := REMEMBERED_WORDS - len(known):
+            short = arrays.byte_lengths(new["word"]) <= LONGEST_REMEMBERED
+            memory.append(new.filter(short)[:room])
+        both = pa.Table.from_batches([*met.to_batches(), new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
+        is_letters = pc.ascii_is_alpha(words)
+        kinds = [words.filter(is_letters), words.filter(pc.invert(is_letters))]
+        ids = [pa.array([], pa.binary())]
+        for kind, encode in zip(kinds, (self._encode_letters, self._encode_line), strict=True):
+            for start in range(0, len(kind), LINE_WORDS):
+                ids.append(encode(kind[start : start + LINE_WORDS].to_numpy(zero_copy_only=False)))
+        return pa.record_batch({"word": pa.concat_arrays(kinds), "ids": pa.concat_arrays(ids)})
 
     def _encode_letters(self, words: np.ndarray) -> pa.BinaryArray:
         """Words of a to z need neither normalising nor splitting, which is most of the work."""
-        tokens = list(map(self.plain.model.tokenize, map(bytes.decode, words)))
+        tokens = list(map(self.tokenizer.model.tokenize, words))
         ids = np.array([token.id for token in chain.from_iterable(tokens)], ID)
         return arrays.cut_bytes(ids, arrays.bounds_of(list(map(len, tokens))))
 
     def _encode_line(self, words: np.ndarray) -> pa.BinaryArray:
-        ids = _ids(self.separating, SEPARATOR.encode().join([b"", *words, b""]).decode())
-        between = ids == self.separating.token_to_id(SEPARATOR)
+        ids = _ids(self.tokenizer, SEPARATOR.join(["", *words, ""]))
+        between = ids == self.tokenizer.token_to_id(SEPARATOR)
         return arrays.cut_bytes(ids[~between], np.flatnonzero(between) - np.arange(len(words) + 1))
 
 
@@ -124,6 +129,9 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     Where the tokenizer ignores white space and case, each distinct word is encoded once. The words
     that a worker has met are kept in its copy of an empty broadcast value, which outlives a task.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = _Encoder(definition, spark.sparkContext.broadcast({}))
-    return arrays.over_texts(encoder.encode, text, "binary")
+    definition, probe = Path(tokenizer_path).read_bytes(), pa.array([PROBE])
+    encoder = _TextEncoder(definition)
+    if _WordEncoder(definition, list).encode(probe) == _TextEncoder(definition).encode(probe):
+        memory = spark.sparkContext.broadcast([])
+        encoder = _WordEncoder(definition, lambda: memory.value)
+    return arrays.over_texts(encoder.encode, text, "binary", SLICE_BYTES)
