@@ -111,8 +111,8 @@ def word_scores(
         identified_texts(docs, key, text)
         .select("doc_id", settled.alias("settled"))
         .select("doc_id", "settled.*")
-        .select("doc_id", own.alias("own"), F.array_prepend("rare", rider).alias("rare"))
-        .select("doc_id", "own", F.posexplode("rare").alias("place", "word"))
+        .withColumn("own", own)
+        .select("*", F.posexplode(F.array_prepend("rare", rider)).alias("place", "word"))
         .select("doc_id", "word", F.when(F.col("place") == 0, F.col("own")).alias("own"))
     )
     tokens = F.sum("own.words") + 1

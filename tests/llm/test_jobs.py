@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -12,7 +13,7 @@ from driftwork.llm import jobs, jobs_sql, toxicity
 from driftwork.llm.tables import SCHEMAS, read_table, tokenizer_file
 from driftwork.sources.folders import materialize
 from tests.llm.support import by_id
-from tests.support import assert_rows, read_rows, run_sql
+from tests.support import assert_rows, final_plan, read_rows, run_sql
 
 
 def assert_matches(result, sample, sql):
@@ -68,6 +69,21 @@ def test_subwords_predict_unseen_documents_about_as_well_as_seen_ones(spark, sam
     assert 1.05 * means[False] < means[True] < 0
 
 
+@pytest.mark.parametrize(
+    ("job", "visits"),
+    [
+        (jobs.tokenizer_round_trip, 1),
+        (jobs.grade_toxicity, 1),
+        (jobs.score_likelihood, 2),
+        (jobs.identify_languages, 1),
+        (jobs.pack_sequences, 1),
+        (jobs.fingerprint_documents, 0),
+    ],
+)
+def test_texts_visit_python_no_more_often_than_needed(spark, sample, job, visits):
+    assert final_plan(job(spark, sample)).count("ArrowEvalPython") == visits
+
+
 def test_every_stage_works_on_what_the_one_before_kept(spark, sample):
     tables = [read_table(spark, sample, "documents")]
     for _, stage in corpus_pipeline.STAGES:
