@@ -20,6 +20,7 @@ from driftwork.llm import (
 from driftwork.llm.frames import literal_table, one_per_id
 from driftwork.llm.pieces import PieceModel
 from driftwork.llm.tables import read_table, tokenizer_file
+from driftwork.sources.tables import open_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -60,8 +61,8 @@ def deduplicate_embeddings(
     spark: SparkSession, tables: str, *, threshold: float = 0.9, recall: float = 0.999
 ) -> DataFrame:
     """Group the embeddings that links of high cosine connect, and keep the first of each group."""
-    search = embeddings.Search(threshold, recall)
-    return embeddings.near_duplicates(read_table(spark, tables, "embeddings"), search=search)
+    vectors = open_table(spark, tables, "embeddings")
+    return embeddings.near_duplicates(vectors, search=embeddings.Search(threshold, recall))
 
 
 def tokenizer_round_trip(

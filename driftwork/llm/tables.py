@@ -1,4 +1,7 @@
-"""The corpus tables and their schemas, and the folder of the tokenizer files."""
+"""The corpus tables and their schemas, and the folder of the tokenizer files.
+
+`embeddings`, with `vec_id` and `embedding`, is read as stored, in single or double precision.
+"""
 
 import os
 
@@ -9,7 +12,6 @@ from driftwork.sources.tables import read_with_schema
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
 }
 
