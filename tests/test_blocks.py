@@ -61,8 +61,8 @@ def test_long_and_short_series_get_the_levels_of_one_window(spark, tables):
     columns = levels.centered().alias("centered"), levels.rescaled().alias("scaled")
     result = found.select(*SERIES, "pos", *columns)
     assert_matches_sql(result, tables, bands_sql.NORMALIZED_SERIES)
-    # One scan serves the short series, and one both the long series' blocks and their summaries.
-    assert final_plan(result).count("delta:double>") == 2
+    # One scan serves the short series; the levels of the long ones are read from their table.
+    assert final_plan(result).count("delta:double>") == 1
 
 
 def test_current_levels_take_any_number_of_blocks(spark, tables):
