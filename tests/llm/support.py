@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import struct
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,18 @@ def invent_words(seed, count, letters=string.ascii_lowercase):
     return sorted(words)
 
 
+def tiny_vocabulary(scores, model_type):
+    """A SentencePiece model file with an unknown piece and these. Type 1 is unigram, 2 is BPE."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    unknown = field(1, b"<unk>") + b"\x18\x02"
+    pieces = (field(1, one.encode()) + b"\x15" + struct.pack("<f", scores[one]) for one in scores)
+    settings = field(2, bytes([0x18, model_type])) + field(3, field(1, b"identity"))
+    return b"".join(field(1, piece) for piece in (unknown, *pieces)) + settings
+
+
 def documents(spark, texts):
     """The texts with ids from 0."""
     return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(3)

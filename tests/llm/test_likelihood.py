@@ -15,7 +15,15 @@ from driftwork.llm.jobs import PIECE_MODEL
 from driftwork.llm.lattice import Lattice, PieceTrie
 from driftwork.llm.likelihood import SubwordModel, count_words, word_scores
 from driftwork.llm.tables import tokenizer_file
-from tests.llm.support import ODD_TEXTS, column_for, documents, invent_words, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    column_for,
+    documents,
+    invent_words,
+    tiny_vocabulary,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_rows
 
 WEIGHTS = {"a": 0.3, "b": 0.2, "ab": 0.15, "ba": 0.1, "aba": 0.2, "bbbb": 0.05}
@@ -72,6 +80,16 @@ def test_a_text_scores_as_one_forward_pass_over_all_its_bytes(spark, model):
     assert found == pytest.approx(list(map(slowly, ODD_TEXTS)))
 
 
+def test_a_unigram_vocabulary_brings_its_own_probabilities(spark, tmp_path):
+    chances = {"▁": 0.5, "a": 0.25, "▁a": 0.125, "aa": 0.125, "z": 1e-12}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(tiny_vocabulary({one: math.log(chances[one]) for one in chances}, 1))
+    model = SubwordModel.from_vocabulary(str(path), end_probability=1e-9)
+    ways = 0.5 * 0.25 * 0.25 + 0.125 * 0.25 + 0.5 * 0.125
+    [score] = column_for(spark, ["aA"], model.log10_probability("text"))
+    assert score == pytest.approx(math.log10(ways) - 9)
+
+
 def test_each_pass_of_adaptation_helps_unseen_texts(spark, model):
     counts = count_words(documents(spark, corpus(1, 200)))
     models = [model.adapted(counts, passes=passes, prior=100) for passes in (0, 1, 3)]

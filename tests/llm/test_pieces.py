@@ -14,7 +14,7 @@ from driftwork.llm.agenda import GONE, Merges
 from driftwork.llm.jobs import PIECE_MODEL
 from driftwork.llm.pieces import PieceModel
 from driftwork.llm.tables import tokenizer_file
-from tests.llm.support import ODD_TEXTS, column_for, documents
+from tests.llm.support import ODD_TEXTS, column_for, documents, tiny_vocabulary
 
 # Pieces with their scores, some tied. The character c is part of pieces but is none itself.
 SCORES = {"a": 0, "b": 0, "aa": -1, "ab": -1, "ba": -2, "aaa": -1, "aab": -3, "ca": -2, "abab": 0}
@@ -66,6 +66,14 @@ def test_whole_texts_encode_and_decode_as_in_the_library(spark, model, library):
     assert [trip.decoded for trip in trips] == [library.decode(ids) or "" for ids in expected]
 
 
+@pytest.mark.parametrize("more", [{"▁": 0, "▁a": -1}, {"▁": 0, "a▁": -1, "a▁b": 0}, {}])
+def test_vocabularies_without_bytes_or_with_pieces_across_words(spark, more):
+    proto, draw = tiny_vocabulary(SCORES | more, model_type=2), random.Random(4)
+    texts = ["".join(draw.choices("aaabbcx  ", k=draw.randrange(90))) for _ in range(300)]
+    expected = SentencePieceProcessor(model_proto=proto).encode(texts)
+    assert column_for(spark, texts, PieceModel(proto).encode("text")) == expected
+
+
 def test_decoding_restores_the_text(spark, model):
     texts = [text for text in ODD_TEXTS if "▁" not in (text or "")]
     decoded = column_for(spark, texts, model.decode(model.encode("text")))
