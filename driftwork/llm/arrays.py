@@ -101,6 +101,8 @@ def over_texts(
     """The column of type `kind` that `function` computes from slices of whole texts."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
+        # A worker lives long, and Arrow would keep all the memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
         parts = slices(byte_lengths(texts), slice_bytes)
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
