@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The text that is worked on at once. A longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -82,9 +82,15 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut consecutive items into runs whose sizes add up to about `budget`."""
+    """Cut consecutive items into runs whose sizes add up to about `budget`.
+
+    After the last run, freed memory goes back to the system. A worker serves many jobs, and the
+    allocators of Arrow and NumPy would each keep the most that any job has needed.
+    """
     cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // budget)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
+    yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_text(text: Column | str) -> Column:
@@ -92,19 +98,11 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def over_texts(
-    function: Callable[[pa.Array], pa.Array],
-    text: Column | str,
-    kind: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
+def over_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
     """The column of type `kind` that `function` computes from slices of whole texts."""
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        # A worker lives long, and Arrow would keep all the memory that it has ever needed.
-        pa.default_memory_pool().release_unused()
-        parts = slices(byte_lengths(texts), slice_bytes)
-        return pa.concat_arrays([function(texts[part]) for part in parts])
+        return pa.concat_arrays([function(texts[part]) for part in slices(byte_lengths(texts))])
 
     return F.arrow_udf(per_batch, kind)(whole_text(text))
 

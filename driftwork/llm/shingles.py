@@ -28,9 +28,6 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 BUCKET_SHINGLES = 1_000_000
 FEWEST_BUCKETS = 128
 
-# Shingling holds several numbers per word, so it takes less text at once than other work.
-SLICE_BYTES = arrays.SLICE_BYTES // 2
-
 # A parcel holds 32 bits of each shingle that a slice of texts sends to a bucket. The first
 # `runs[0]` of them belong to the set `owners[0]`, and so on.
 PARCEL = "bucket bigint, keys array<int>, owners array<bigint>, runs array<int>"
@@ -76,7 +73,7 @@ def _digests(sets: pa.ListArray) -> np.ndarray:
 
 def shingles_of(text: str, width: int) -> Column:
     """A text's set of shingles as an array."""
-    return arrays.over_texts(partial(shingle_sets, width=width), text, "array<bigint>", SLICE_BYTES)
+    return arrays.over_texts(partial(shingle_sets, width=width), text, "array<bigint>")
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -89,7 +86,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         return arrays.structs(size=size, owner=owner, check=check)
 
     kind = "size bigint, owner bigint, check bigint"
-    facts = arrays.over_texts(describe, "text", kind, SLICE_BYTES)
+    facts = arrays.over_texts(describe, "text", kind)
     return docs.select("doc_id", facts.alias("facts")).select("doc_id", "facts.*")
 
 
@@ -166,7 +163,7 @@ def linkable_sets(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(arrays.byte_lengths(batch["text"]), SLICE_BYTES):
+            for part in arrays.slices(arrays.byte_lengths(batch["text"])):
                 yield from _parcels(shingle_sets(batch["text"][part], width), buckets)
 
     # A task that runs again must form the same slices, since its parcels complement each other.
