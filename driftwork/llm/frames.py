@@ -74,15 +74,16 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, most: int, by: Sequence[str] = ()) -> DataFrame:
-    """The rows with the highest `count`, at most `most` per group. Equal counts share their fate.
+    """The rows with the highest `count`, at most `most` per group. Like counts share their fate.
 
-    The cut is read off the histogram of counts, so the rows themselves are never sorted. A total
-    of n has fewer than sqrt(2n) different counts, which bounds that histogram.
+    The cut is read off a histogram with eight bins to each doubling, which has at most 512 rows
+    per group, so the rows themselves are never sorted.
     """
-    descending = Window.partitionBy(*by).orderBy(F.desc("count"))
-    histogram = counts.groupBy(*by, "count").agg(F.count("*").alias("rows"))
-    ahead = histogram.withColumn("rows", F.sum("rows").over(descending))
-    return counts.join(F.broadcast(ahead.where(F.col("rows") <= most)), [*by, "count"], "semi")
+    binned = counts.withColumn("_bin", F.floor(F.log2("count") * 8))
+    descending = Window.partitionBy(*by).orderBy(F.desc("_bin"))
+    histogram = binned.groupBy(*by, "_bin").agg(F.count("*").alias("rows"))
+    kept = histogram.withColumn("rows", F.sum("rows").over(descending)).where(F.col("rows") <= most)
+    return binned.join(F.broadcast(kept), [*by, "_bin"], "semi").drop("_bin")
 
 
 def with_rank(rows: DataFrame, order: Sequence[str]) -> DataFrame:
