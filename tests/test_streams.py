@@ -101,6 +101,11 @@ def test_each_request_is_answered_once(spark, interrupted, feeds, tmp_path):
     assert rows_of(quarantine.read()) == rows_of(answers.where("status = 'rejected'"), "request_id")
 
 
+def test_alerts_survive_stops_and_batch_boundaries(spark, interrupted, feeds):
+    expected = rows_of(metrics.stream_band_alerts(spark, feeds))
+    assert rows_of(interrupted(metrics.stream_band_alerts)) == expected != []
+
+
 def test_track_costs_follow_points_in_any_order(spark, interrupted, feeds):
     verdicts = tracks.validate_tracks(spark, feeds).select("track_id", "points", "status")
     costs = tracks.jerk_cost(spark, feeds).select("track_id", "cost")
