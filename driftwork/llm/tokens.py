@@ -21,6 +21,9 @@ ID = np.dtype("<u4")
 REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 32
 
+# They are learnt in batches, which are joined into one when there are this many.
+REMEMBERED_BATCHES = 256
+
 # New words are encoded this many to a line, with a token between them that no vocabulary has.
 LINE_WORDS = 512
 SEPARATOR = "\t"
@@ -79,6 +82,8 @@ class _WordEncoder(_TextEncoder):
         new = self._encode_new(words.filter(pc.invert(pc.is_in(words, met["word"]))))
         if room := REMEMBERED_WORDS - len(known):
             short = arrays.byte_lengths(new["word"]) <= LONGEST_REMEMBERED
+            if len(memory) >= REMEMBERED_BATCHES:
+                memory[:] = known.combine_chunks().to_batches()
             memory.append(new.filter(short)[:room])
         both = pa.Table.from_batches([*met.to_batches(), new])
         return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
