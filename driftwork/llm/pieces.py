@@ -178,6 +178,8 @@ class _Codec:
         text = characters.tobytes().decode("utf-32-le").replace(BLANK, " ")
         added = len(self.library.normalize("a")) - 1
         lines = [text[start + added : stop] for start, stop in pairwise(bounds[firsts].tolist())]
+        # A lone blank has nothing to merge, and would reach the library as an empty text.
+        ours, lines = ours.filter(list(map(bool, lines))), list(filter(None, lines))
         theirs = self.library.encode(lines, num_threads=1)
         flat = np.fromiter(chain.from_iterable(theirs), np.int32)
         if not np.array_equal(arrays.list_values(ours), flat):

@@ -74,6 +74,12 @@ def test_vocabularies_without_bytes_or_with_pieces_across_words(spark, more):
     assert column_for(spark, texts, PieceModel(proto).encode("text")) == expected
 
 
+def test_texts_that_differ_only_in_their_trailing_blanks(spark, model, library):
+    texts = ["a  ", "a ", "a", " "]
+    encoded = documents(spark, texts).coalesce(1).select(model.encode("text")).collect()
+    assert [ids for (ids,) in encoded] == library.encode(texts)
+
+
 def test_decoding_restores_the_text(spark, model):
     texts = [text for text in ODD_TEXTS if "▁" not in (text or "")]
     decoded = column_for(spark, texts, model.decode(model.encode("text")))
