@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from driftwork.functions.splines import (
     POWERS,
     best_boundaries,
+    fitted_joints,
     inner_joints,
     jerk_modes,
     stacked,
@@ -38,6 +39,9 @@ NEGLIGIBLE_GAIN = 1e-4
 SHORT_STRETCH = 0.05
 SQUEEZE_PENALTY = 0.007
 
+# Normal equations keep a few correct digits up to about this condition number.
+WORST_CONDITION = 1e13
+
 
 class Chunks(NamedTuple):
     """A stack of chunks, with the cost of the `rest` of their tracks and those tracks' mean gap."""
@@ -81,22 +85,37 @@ def _try(times: np.ndarray, chunks: Chunks) -> _Trial:
     return _Trial(times, jerks, easing, squeeze, cost, value, gradient)
 
 
-def _step(trial: _Trial, damping: np.ndarray) -> np.ndarray:
-    """The relative change of each duration that the damped linear model of the jerks favours."""
+def _residuals(trial: _Trial, damping: np.ndarray) -> np.ndarray:
+    """Each stretch's jerks and its resistance to change, linear in its joints' times and states."""
     gaps, dims = np.diff(trial.times, axis=0), trial.jerks.shape[-1]
     by_state = np.kron(jerk_modes(gaps)[..., :4], np.eye(dims))
     by_time = (trial.easing / gaps[..., None, None]).reshape(*gaps.shape, -1, 1)
     entry, departure = np.split(by_state, 2, axis=-1)
     jerks = trial.jerks.reshape(by_time.shape)
     model = np.concatenate([-by_time, entry, by_time, departure, jerks], axis=-1)
-    links = model[..., :-1].mT @ model * (2 / trial.cost[..., None, None])
-
-    lengthening = np.zeros(links.shape[-2])
-    lengthening[[0, 1 + 2 * dims]] = -1, 1
-    stiffness = damping + SQUEEZE_PENALTY * (trial.squeeze > 0) / np.cosh(trial.squeeze) ** 2
-    links[..., :-1] += (stiffness / gaps**2)[..., None, None] * np.outer(lengthening, lengthening)
-    links[..., -1] -= (SQUEEZE_PENALTY * np.tanh(trial.squeeze) / gaps)[..., None] * lengthening
-    change = np.diff(inner_joints(links)[..., 0, 0], axis=0, prepend=0, append=0) / gaps
+    model *= np.sqrt(2 / trial.cost[..., None, None])
+
+    root = np.sqrt(damping + SQUEEZE_PENALTY * (trial.squeeze > 0) / np.cosh(trial.squeeze) ** 2)
+    resistance = np.zeros_like(model[..., 0, :])
+    resistance[..., 0], resistance[..., 1 + 2 * dims] = -root / gaps, root / gaps
+    resistance[..., -1] = -SQUEEZE_PENALTY * np.tanh(trial.squeeze) / root
+    return np.concatenate([model, resistance[..., None, :]], axis=-2)
+
+
+def _step(trial: _Trial, damping: np.ndarray) -> np.ndarray:
+    """The relative change of each duration that the damped linear model of the jerks favours.
+
+    Rounding would swamp the normal equations of a long, smooth chunk, so it is solved without them.
+    """
+    gaps, rows = np.diff(trial.times, axis=0), _residuals(trial, damping)
+    steepest = (trial.easing**2).sum(axis=(2, 3)).max(axis=0) / trial.cost[0]
+    delicate = len(gaps) ** 2 * steepest / damping > WORST_CONDITION
+    shifts = np.empty_like(gaps[1:])
+    if delicate.any():
+        shifts[:, delicate] = fitted_joints(rows[:, delicate])[..., 0, 0]
+        rows = rows[:, ~delicate]
+    shifts[:, ~delicate] = inner_joints(rows[..., :-1].mT @ rows)[..., 0, 0]
+    change = np.diff(shifts, axis=0, prepend=0, append=0) / gaps
     return change / np.maximum(np.abs(change).max(axis=0), 1)
 
 

@@ -96,6 +96,33 @@ def inner_joints(links: np.ndarray) -> np.ndarray:
     )
 
 
+def fitted_joints(rows: np.ndarray) -> np.ndarray:
+    """Like `inner_joints`, but from the residuals whose squares the links add up.
+
+    A row holds the factors of its stretch's two joints, and then a constant. Neighbours are merged
+    by orthogonal transformations (Wright, 1992), which takes twice the time and loses half the
+    digits. A stretch has at least as many rows as a joint has values, and at most twice as many.
+    """
+    (stretches, chunks, height, _), width = rows.shape, rows.shape[-1] // 2
+    pairs = stretches // 2
+    if not pairs:
+        return np.zeros((0, chunks, width, 1))
+    before, after, none = rows[0:-1:2], rows[1::2], np.zeros((pairs, chunks, height, width))
+    shared_first = [
+        [before[..., width:-1], before[..., :width], none, before[..., -1:]],
+        [after[..., :width], none, after[..., width:]],
+    ]
+    triangle = np.linalg.qr(np.block(shared_first), mode="r")
+    shared, merged = triangle[..., :width, :], triangle[..., width : 3 * width, width:]
+    unpaired = np.pad(rows[2 * pairs :], [(0, 0), (0, 0), (0, merged.shape[-2] - height), (0, 0)])
+
+    kept = fitted_joints(np.concatenate([merged, unpaired]))
+    outer = np.pad(kept, [(1, 1), (0, 0), (0, 0), (0, 0)])
+    known = np.block([[outer[:pairs]], [outer[1 : pairs + 1]], [np.ones((pairs, chunks, 1, 1))]])
+    between = -_invert(shared[..., :width]) @ (shared[..., width:] @ known)
+    return np.insert(kept, np.arange(pairs), between, axis=0)
+
+
 def joint_states(links: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Velocity and acceleration at every joint and both ends, as [joint, chunk, 2, coordinate]."""
     loaded = links.copy()

@@ -325,11 +325,20 @@ def test_a_long_track_is_searched_in_chunks(spark, tmp_path):
     np.testing.assert_allclose(samples, list(map(spline, spline.sample_times())), atol=1e-7)
 
 
-def test_points_on_a_line_reach_the_cost_of_a_single_move(spark, tmp_path):
-    line = track(1, [0, *[None] * 998, 1000], [[float(x)] for x in range(1000)])
+@pytest.mark.parametrize("stretches", [1, 2, 3, 7, 12])
+@pytest.mark.parametrize(("height", "width"), [(4, 3), (10, 7)])
+def test_both_solves_find_the_same_joints(stretches, height, width):
+    rows = np.random.default_rng(stretches).normal(size=(stretches, 3, height, 2 * width + 1))
+    expected = splines.inner_joints(rows[..., :-1].mT @ rows)
+    np.testing.assert_allclose(splines.fitted_joints(rows), expected, atol=1e-9, strict=True)
+
+
+@pytest.mark.parametrize("points", [1000, 8192])
+def test_points_on_a_line_reach_the_cost_of_a_single_move(spark, tmp_path, points):
+    line = track(1, [0, *[None] * (points - 2), points], [[float(x)] for x in range(points)])
     write_table(tmp_path, "track_points", line)
     [(cost,)] = rows_of(tracks.smooth_untimed_tracks(spark, str(tmp_path)), "cost")
-    assert cost == pytest.approx(720 * 999**2 / 1000**5, rel=1e-3)
+    assert cost == pytest.approx(720 * (points - 1) ** 2 / points**5, rel=1e-3)
 
 
 def test_a_late_start_changes_no_cost(spark, tmp_path):
