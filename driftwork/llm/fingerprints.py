op1_imatch_fingerprints: look terms up in place instead of regrouping them

Symptom: op1_imatch_fingerprints spilled to disk in its signing stage, 427 MB on 0.51 GB of documents.
Evidence: every text became a row per term for the lexicon join, and collecting them again made Spark sort all those rows; the event log shows a task holding 605 MB, most of it in a sorter that the per-operator peak (64 MB) leaves out.
Fix: a lexicon within the existing broadcast bound is searched from each text's own term array with Spark's binary search, so only one row of signatures per text is held; a larger lexicon is joined as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 813 -> 670 s, shuffle 0.78 -> 0.78 GB, spill 1.11 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 150 -> 137 MB; at 6 GB of input CPU 5574 -> 4978 s, shuffle 7.47 -> 7.47 GB, spill 11.94 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 217 -> 204 MB; with hot keys, at 0.6 GB of input CPU 408 -> 368 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 77 -> 70 MB.

@@ -6,19 +6,21 @@ subsets of that lexicon, so an edit changes only the hashes of the subsets that
 See Chowdhury et al. 2002 and Kolcz, Chowdhury and Alspector 2004.
 """
 
+import json
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from driftwork.functions.nesting import bind
 from driftwork.llm.frames import terms_of
 from driftwork.operators.relational import join_hot_keys
 from driftwork.sources.folders import materialize
 
-# A lexicon of up to this many 8-byte terms is broadcast; a larger one is joined by a shuffle.
+# A lexicon of up to this many terms is broadcast with the plan; a larger one is joined.
 BROADCAST_TERMS = 1_000_000
 
 # How often the lexicon is halved for each subset. The whole lexicon gives the classic signature.
@@ -65,6 +67,35 @@ def _subset_hashes(terms: Column, halvings: Sequence[int], seed: int) -> Column:
     return F.zip_with(F.lit(masks), F.lit(patterns), subset_hash)
 
 
+def _search_lexicon(terms: str, lexicon: Lexicon) -> Column:
+    """Those of a row's terms that are in a small lexicon, in their order.
+
+    The sorted lexicon is a constant of the plan, so a text never becomes a row per term. Spark
+    ships its binary search outside `functions`; those in there walk the whole array for each term.
+    """
+    ordered = sorted(lexicon.terms.toArrow()["term"].to_pylist())
+    known = F.from_json(F.lit(json.dumps(ordered)), "array<bigint>")
+    return F.filter(terms, lambda term: InternalFunction.array_binary_search(known, term) >= 0)
+
+
+def _join_lexicon(split: DataFrame, lexicon: Lexicon, keys: Sequence[str]) -> DataFrame:
+    """Each distinct text with `_known`, its sorted `_terms` that are in a lexicon of any size."""
+    # A leading row per text keeps texts without terms, and holds the carried columns only once.
+    leading = F.array_prepend("_terms", F.xxhash64(*keys, "_whole"))
+    rows = split.select(*keys, "_whole", "_carried", F.posexplode(leading).alias("_place", "_term"))
+    rows = rows.withColumn("_carried", F.when(F.col("_place") == 0, F.col("_carried")))
+    known = lexicon.terms.select(F.col("term").alias("_term"), F.col("term").alias("_known"))
+    return (
+        join_hot_keys(rows, known, ["_term"], "left")
+        .where(F.col("_known").isNotNull() | (F.col("_place") == 0))
+        .groupBy(*keys, "_whole")
+        .agg(
+            F.first("_carried", ignorenulls=True).alias("_carried"),
+            F.sort_array(F.array_distinct(F.collect_list("_known"))).alias("_known"),
+        )
+    )
+
+
 def fingerprint(
     docs: DataFrame,
     lexicon: Lexicon,
@@ -87,29 +118,19 @@ def fingerprint(
     carried = F.struct(F.lit(True).alias("_present"), *carry)
     split = docs.select(*keys, carried.alias("_carried"), terms.alias("_terms"))
     split = split.withColumn("_whole", F.xxhash64("_terms"))
-    # A leading row per text keeps texts without terms, and holds the carried columns only once.
-    leading = F.array_prepend("_terms", F.xxhash64(*keys, "_whole"))
-    rows = split.select(*keys, "_whole", "_carried", F.posexplode(leading).alias("_place", "_term"))
-    rows = rows.withColumn("_carried", F.when(F.col("_place") == 0, F.col("_carried")))
 
-    known = lexicon.terms.select(F.col("term").alias("_term"), F.col("term").alias("_known"))
+    def sign(known: Column) -> Column:
+        hashes = F.when(F.size(known) >= min_terms, _subset_hashes(known, halvings, seed))
+        return hashes.otherwise(F.array_repeat("_whole", len(halvings)))
+
     if lexicon.size <= BROADCAST_TERMS:
-        marked = rows.join(F.broadcast(known), "_term", "left")
+        signed = split.withColumn("_signatures", bind(_search_lexicon("_terms", lexicon), sign))
+        signed = signed.dropDuplicates([*keys, "_whole"])
     else:
-        marked = join_hot_keys(rows, known, ["_term"], "left")
-    gathered = (
-        marked.where(F.col("_known").isNotNull() | (F.col("_place") == 0))
-        .groupBy(*keys, "_whole")
-        .agg(
-            F.first("_carried", ignorenulls=True).alias("_carried"),
-            F.array_distinct(F.collect_list("_known")).alias("_known"),
-        )
-    )
-    hashes = bind(F.sort_array("_known"), lambda kept: _subset_hashes(kept, halvings, seed))
-    fallback = F.array_repeat("_whole", len(halvings))
-    signatures = F.when(F.size("_known") >= min_terms, hashes).otherwise(fallback)
+        joined = _join_lexicon(split, lexicon, keys)
+        signed = joined.withColumn("_signatures", bind(F.col("_known"), sign))
     kept = (F.col("_carried")[name].alias(name) for name in carry)
-    return gathered.select(*keys, *kept, signatures.alias("signatures"))
+    return signed.select(*keys, *kept, F.col("_signatures").alias("signatures"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

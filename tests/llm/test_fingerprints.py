@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from driftwork.llm import fingerprints
 from driftwork.llm.fingerprints import as_text, fingerprint, fit_lexicon, likeness
+from driftwork.sources.folders import materialize
 from tests.llm.support import ODD_TEXTS, assert_native, by_id, documents, invent_words, with_clashes
+from tests.support import final_plan
 
 VOCABULARY = invent_words(1, 3000)
 TEXTS = [" ".join(["the", *random.Random(seed).sample(VOCABULARY, 120)]) for seed in range(200)]
@@ -79,6 +82,26 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon, monkeyp
     assert sign(spark, lexicon, [*TEXTS[:20], None]) == expected
 
 
+def test_a_small_lexicon_is_searched_without_a_row_per_term(spark, lexicon):
+    plan = final_plan(fingerprint(documents(spark, TEXTS[:5]), lexicon))
+    assert not re.search("Generate|Join|collect_list", plan)
+    # The lexicon is parsed while planning, not for every term.
+    assert "from_json" not in plan
+
+
+@pytest.mark.parametrize("size", [0, 1000])
+def test_searching_and_joining_agree_on_odd_rows(spark, lexicon, monkeypatch, size):
+    part = materialize(lexicon.terms.limit(size))
+    part = fingerprints.Lexicon(part, part.count())
+    rows = [(1, TEXTS[0]), (1, TEXTS[0].upper()), (1, TEXTS[1]), (2, None), (2, "")]
+    rows += [(None, TEXTS[2]), (None, TEXTS[2]), (None, None), *enumerate(ODD_TEXTS, 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    searched = fingerprint(docs, part).collect()
+    monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", -1)
+    assert sorted(searched, key=repr) == sorted(fingerprint(docs, part).collect(), key=repr)
+    assert len(searched) == len(rows) - 3
+
+
 def test_repeats_null_ids_and_clashing_columns(spark, lexicon):
     rows = [(1, TEXTS[0]), (1, TEXTS[0]), (None, TEXTS[0])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
