@@ -3,7 +3,7 @@
 All operators give the values, then every `<value>_mean`, then every `<value>_std`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -90,10 +90,18 @@ def rolling_stats(
 
 
 def filled_stats(
-    points: DataFrame, keys: Sequence[str], values: Sequence[str], width: int
+    points: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    width: int,
+    scale: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """`interpolate_gaps` and `rolling_stats` in one stage, so the full grid is never shuffled."""
-    shards = _shards(self_contained_blocks(points, keys, values, width), keys)
+    """`interpolate_gaps` and `rolling_stats` in one stage, so the full grid is never shuffled.
+
+    `scale` converts the values of each point before filling, and must leave nulls null. It runs
+    after the shuffle, because measurements have few digits and compress better than scaled values.
+    """
+    shards = scale(_shards(self_contained_blocks(points, keys, values, width), keys))
     return _roll(fill_blocks(shards, [*keys, "shard"], values, width), keys, values, width)
 
 

@@ -138,7 +138,7 @@ def feature_history(
     """
     label = [F.max("incident").alias("incident")] if "incident" in readings.columns else []
     points = minute_points(readings, keys, scaler.metrics, *label)
-    features = filled_stats(scaler.apply(points), keys, scaler.metrics, WINDOW_MINUTES)
+    features = filled_stats(points, keys, scaler.metrics, WINDOW_MINUTES, scaler.apply)
     return features.where(F.col("position") > 0).withColumn("ts", minute_start(F.col("tick")))
 
 

@@ -87,6 +87,14 @@ def test_rolling_and_latest_statistics_match_pandas(spark, width):
     assert_rows(rolling.latest_stats(points, ["k"], ["a", "b"], width).select(columns), last)
 
 
+def test_scaling_after_the_shuffle_changes_no_bit(spark):
+    rows = [*sparse_points(3), (None, 2, 1.5, None), (None, 40, 0.1, 3.0), (9, None, 1.0, 1.0)]
+    scale = scoring.Scaler({"a": (0.3, 7.0), "b": (-2.0, 0.1)}).apply
+    for points in (points_of(spark, rows), points_of(spark, [])):
+        early = rolling.filled_stats(scale(points), ["k"], ["a", "b"], 5)
+        assert rows_of(rolling.filled_stats(points, ["k"], ["a", "b"], 5, scale)) == rows_of(early)
+
+
 def test_an_outlier_leaves_no_trace_after_its_window(spark):
     points = points_of(spark, [(1, tick, 1e15 if tick == 3 else 0.1, 7e8) for tick in range(30)])
     rolled = rolling.rolling_stats(points.withColumn("position", F.col("tick")), ["k"], "ab", 10)

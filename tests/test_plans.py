@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from driftwork.operators import panel, panel_audit
+from driftwork.operators import panel, panel_audit, scoring
 from driftwork.plans import audits, bands, metrics, migration, requests, tracks
 from driftwork.sources.tables import read_table
 from tests.support import final_plan, rows_of
@@ -47,6 +47,14 @@ def test_the_filled_grid_is_never_shuffled(spark, sample):
     assert "Exchange" not in after_filling
 
 
+def test_metrics_are_scaled_only_after_their_last_shuffle(spark, sample):
+    readings = read_table(spark, sample, "metric_readings")
+    plan = final_plan(scoring.feature_history(readings, scoring.Scaler({"queue_depth": (7.25, 3)})))
+    after_shuffles, _, before = plan.partition("Exchange")
+    assert "- 7.25" in after_shuffles
+    assert "- 7.25" not in before
+
+
 def test_short_series_are_shuffled_once(spark, sample):
     assert final_plan(bands.normalize_series(spark, sample)).count("Exchange") == 1
 
