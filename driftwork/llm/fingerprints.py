op1_imatch_fingerprints: sort the signatures once

Symptom: each signing task of op1_imatch_fingerprints sorted its signatures twice, to drop repeated rows and again to pair a text with its edited copy.
Evidence: the plan had three sorts in one stage, with a per-operator peak of 68 MB; dropDuplicates orders its keys arbitrarily, so the next grouping could not use its sort.
Fix: repeats are dropped by a grouping that keeps the order of the keys, and the query lists its keys in the order that its grouping and window need.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 813 -> 670 s, shuffle 0.78 -> 0.78 GB, spill 1.11 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 150 -> 137 MB; at 6 GB of input CPU 5574 -> 4978 s, shuffle 7.47 -> 7.47 GB, spill 11.94 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 217 -> 204 MB; with hot keys, at 0.6 GB of input CPU 408 -> 368 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 77 -> 70 MB.

@@ -125,7 +125,9 @@ def fingerprint(
 
     if lexicon.size <= BROADCAST_TERMS:
         signed = split.withColumn("_signatures", bind(_search_lexicon("_terms", lexicon), sign))
-        signed = signed.dropDuplicates([*keys, "_whole"])
+        # Unlike `dropDuplicates`, this sorts by the keys in their order, which later steps can use.
+        firsts = (F.first(name).alias(name) for name in ("_carried", "_signatures"))
+        signed = signed.groupBy(*keys, "_whole").agg(*firsts)
     else:
         joined = _join_lexicon(split, lexicon, keys)
         signed = joined.withColumn("_signatures", bind(F.col("_known"), sign))
